@@ -1,0 +1,22 @@
+"""Choices of physical layout that depend on how much data there is."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_ROWS = 500_000
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a share of an input that arrived in too few files. Large inputs are not shuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores:
+        return rows
+    return rows.repartition(cores, *keys)
+
+
+def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Count narrow, already stored `rows` and mark them for broadcast if there are few enough.
+
+    Otherwise the join shuffles, and adaptive execution splits its hot keys.
+    """
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
