@@ -23,7 +23,8 @@ _PROFILES_PER_TASK = 20_000
 
 def trading_profiles(candles: DataFrame) -> DataFrame:
     """Each symbol's share of trades in the 24 UTC hours, and the hour with the most."""
-    hours = candles.where("trades > 0").groupBy("symbol", F.hour("minute").alias("hour")).agg(F.sum("trades").alias("trades"))
+    traded = candles.where("trades > 0").withColumn("hour", F.hour("minute"))
+    hours = traded.groupBy("symbol", "hour").agg(F.sum("trades").alias("trades"))
     symbols = hours.groupBy("symbol").agg(
         F.expr("map_from_entries(collect_list(struct(hour, trades))) AS by_hour"), F.sum("trades").alias("total")
     )
@@ -35,7 +36,8 @@ def trading_profiles(candles: DataFrame) -> DataFrame:
 
 def _k_means_labels(points: DataFrame, count: int, clusters: int) -> DataFrame:
     """Label the distinct profiles. Their layout is fixed by their content, so reruns draw the same samples."""
-    placed = points.repartition(math.ceil(count / _PROFILES_PER_TASK), "first_symbol").sortWithinPartitions("first_symbol")
+    tasks = math.ceil(count / _PROFILES_PER_TASK)
+    placed = points.repartition(tasks, "first_symbol").sortWithinPartitions("first_symbol")
     features = array_to_vector(F.col("profile"))
     with cached(placed.withColumn("features", features)) as training:
         runs = [KMeans(k=clusters, seed=seed, weightCol="symbols", maxIter=_MAX_ITERATIONS, tol=1e-9) for seed in SEEDS]

@@ -72,7 +72,9 @@ def correlated_peers(candles: DataFrame, count: int = 5, block_symbols: int = BL
     return ranked.select("symbol", "peer_rank", "peer", "shared_hours", "correlation")
 
 
-def comovement_groups(candles: DataFrame, threshold: float = LINK_THRESHOLD, block_symbols: int = BLOCK_SYMBOLS) -> DataFrame:
+def comovement_groups(
+    candles: DataFrame, threshold: float = LINK_THRESHOLD, block_symbols: int = BLOCK_SYMBOLS
+) -> DataFrame:
     """Group symbols that are linked, directly or through others, by a correlation of at least `threshold`."""
     schema = "symbol string, reaches string, links bigint"
     linked = materialize(_over_tiles(candles, lambda tile: tiles.link_summary(tile, threshold), schema, block_symbols))

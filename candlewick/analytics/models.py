@@ -37,7 +37,8 @@ def volume_anomalies(candles: DataFrame, min_score: float = ANOMALY_SCORE) -> Da
 
     score = ratio(F.expr("x - center"), F.col("spread") * MAD_TO_SIGMA)
     scored = traded.where(F.col("dt") == newest).join(norms, "symbol").withColumn("score", score)
-    return scored.where(F.col("score") > min_score).select("symbol", "minute", "quote_volume", "center", "spread", "score")
+    spikes = scored.where(F.col("score") > min_score)
+    return spikes.select("symbol", "minute", "quote_volume", "center", "spread", "score")
 
 
 def _hourly_examples(candles: DataFrame) -> DataFrame:
@@ -70,8 +71,9 @@ def trade_rate_forecast(candles: DataFrame) -> DataFrame:
         "covar_pop(hour_before, day_before) AS hd",
         "covar_pop(hour_before, actual) AS hy",
         "covar_pop(day_before, actual) AS dy",
+        "min(hour_before) < max(hour_before) AND min(day_before) < max(day_before) AS both_vary",
     )
-    weights = moments.where(f"hh * dd - hd * hd > {_COLLINEAR} * hh * dd").selectExpr(
+    weights = moments.where(f"both_vary AND hh * dd - hd * hd > {_COLLINEAR} * hh * dd").selectExpr(
         "*", "(hy * dd - dy * hd) / (hh * dd - hd * hd) AS per_h", "(dy * hh - hy * hd) / (hh * dd - hd * hd) AS per_d"
     )
     fit = weights.selectExpr("struct(mean_y - per_h * mean_h - per_d * mean_d AS constant, per_h, per_d)").scalar()
@@ -98,7 +100,11 @@ def stream_fault_risk(candles: DataFrame, bars: DataFrame) -> DataFrame:
     """
     examples = materialize(
         compare_layers(candles, bars).select(
-            "symbol", "minute", "dt", F.expr("verdict != 'exact' AS is_faulty"), _market_conditions().alias("conditions")
+            "symbol",
+            "minute",
+            "dt",
+            F.expr("verdict != 'exact' AS is_faulty"),
+            _market_conditions().alias("conditions"),
         )
     )
     is_held_out = F.col("dt") == examples.agg(F.max("dt")).scalar()

@@ -63,7 +63,8 @@ def close_moving_averages(candles: DataFrame, spans: Sequence[int] = EMA_SPANS)
 
     local = _averages_within_blocks(candles, decays, block_minutes)
     summaries = local.groupBy("symbol", "block").agg(F.max(F.struct("step", "first_close", *decays)).alias("last"))
-    histories = summaries.groupBy("symbol").agg(F.sort_array(F.collect_list(F.struct("block", "last.*"))).alias("blocks"))
+    in_order = F.sort_array(F.collect_list(F.struct("block", "last.*")))
+    histories = summaries.groupBy("symbol").agg(in_order.alias("blocks"))
     starts = histories.select(
         "symbol", "blocks", *[_starting_values(name, decay).alias(f"{name}_start") for name, decay in decays.items()]
     ).select("symbol", F.inline(F.arrays_zip(F.col("blocks.block"), *[f"{name}_start" for name in decays])))
@@ -81,7 +82,10 @@ def _averages_within_blocks(candles: DataFrame, decays: dict[str, float], block_
     so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     close, step = F.col("close"), F.col("step")
     closes = candles.select(
-        "symbol", "minute", close.cast("double"), F.floor(since_epoch("MINUTE", "minute") / block_minutes).alias("block")
+        "symbol",
+        "minute",
+        close.cast("double"),
+        F.floor(since_epoch("MINUTE", "minute") / block_minutes).alias("block"),
     ).withColumns(
         {
             "step": F.row_number().over(in_block),

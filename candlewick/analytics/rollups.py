@@ -79,7 +79,8 @@ def select_universe(candles: DataFrame, count: int = 20, min_range: Fraction = M
     )
     swing = difference("high", "low")
     qualified = symbols.where("high > 0 AND quote_volume_24h > 0").where(
-        (F.col("first_date") == candles.agg(F.min("dt")).scalar()) & (compare_to_share(swing, F.col("high"), min_range) >= 0)
+        (F.col("first_date") == candles.agg(F.min("dt")).scalar())
+        & (compare_to_share(swing, F.col("high"), min_range) >= 0)
     )
     order = [F.desc("quote_volume_24h"), F.asc("symbol")]
     return qualified.orderBy(*order).limit(count).select(

@@ -114,5 +114,6 @@ def link_summary(tile: Tile, threshold: float) -> pd.DataFrame:
         while (least != least[least]).any():
             least = least[least]
 
-    summary = pd.DataFrame({"symbol": symbols, "reaches": symbols[least], "links": np.bincount(source, minlength=len(symbols))})
+    links = np.bincount(source, minlength=len(symbols))
+    summary = pd.DataFrame({"symbol": symbols, "reaches": symbols[least], "links": links})
     return summary[summary["links"] > 0]

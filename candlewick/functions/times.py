@@ -1,6 +1,7 @@
 """Time arithmetic on `timestamp_ntz` values that hold UTC.
 
 Nothing here converts to a zoned timestamp, so results do not depend on the session's time zone.
+That rules out `date_trunc` and `timestamp_diff`, which are an hour off where that zone skips one.
 """
 
 from datetime import UTC, datetime
@@ -17,6 +18,8 @@ EPOCH = datetime(1970, 1, 1)
 FIRST_EPOCH_MS = -62_135_596_800_000
 LAST_EPOCH_MS = 253_402_300_799_999
 
+_UNIT_SECONDS = {"SECOND": 1, "MINUTE": 60, "HOUR": 3600}
+
 
 def as_utc(moment: datetime) -> datetime:
     """Drop the zone of `moment` after converting to UTC. A naive value is UTC already."""
@@ -34,13 +37,13 @@ def from_epoch_ms(milliseconds: ColumnOrName) -> Column:
 
 
 def since_epoch(unit: str, timestamp: ColumnOrName) -> Column:
-    """Whole units, such as 'MINUTE', from the epoch to `timestamp`."""
-    return F.timestamp_diff(unit, instant(EPOCH), timestamp)
+    """Whole units of 'SECOND', 'MINUTE' or 'HOUR' from the epoch to `timestamp`."""
+    return F.floor((column(timestamp) - instant(EPOCH)).cast("bigint") / _UNIT_SECONDS[unit])
 
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
-    """Signed seconds from `start` to `end`, fractions included."""
-    return F.timestamp_diff("MICROSECOND", start, end) / 1e6
+    """Signed seconds from `start` to `end`, as an exact decimal."""
+    return (column(end) - column(start)).cast("decimal(18,6)")
 
 
 def plus_minutes(timestamp: ColumnOrName, minutes: Column | int) -> Column:
@@ -50,8 +53,7 @@ def plus_minutes(timestamp: ColumnOrName, minutes: Column | int) -> Column:
 
 def floor_minutes(timestamp: ColumnOrName, width: int) -> Column:
     """Start of the bucket of `width` minutes that holds `timestamp`. Buckets are aligned to the epoch."""
-    excess = F.pmod(since_epoch("MICROSECOND", timestamp), F.lit(width * 60_000_000))
-    return F.timestamp_add("MICROSECOND", -excess, timestamp)
+    return plus_minutes(instant(EPOCH), F.floor(since_epoch("MINUTE", timestamp) / width) * width)
 
 
 def utc_date(timestamp: ColumnOrName) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.numbers import AMOUNT, PRICE, QUANTITY, TRADE_SCALE, difference, is_finite
-from candlewick.functions.times import plus_minutes, utc_date
+from candlewick.functions.times import plus_minutes, since_epoch, utc_date
 from candlewick.operators.trades import ARRIVAL_ORDER
 from candlewick.sources.schemas import MEASURES, PRICES
 
@@ -50,9 +50,10 @@ def single_trade_bars(trades: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -
     )
 
 
-def merge_partial_bars(partials: DataFrame) -> DataFrame:
+def merge_partial_bars(partials: DataFrame, *also_by: Column) -> DataFrame:
     """One partial bar per symbol and minute."""
-    return partials.groupBy(*BAR_KEY).agg(*[F.expr(f"{how}({name}) AS {name}") for name, how in _MERGE.items()])
+    merged = [F.expr(f"{how}({name}) AS {name}") for name, how in _MERGE.items()]
+    return partials.groupBy(*BAR_KEY, *also_by).agg(*merged)
 
 
 def finish_bars(partials: DataFrame) -> DataFrame:
@@ -90,7 +91,8 @@ def corrected_bars(trades: DataFrame) -> DataFrame:
 def densify_bars(bars: DataFrame) -> DataFrame:
     """Fill the minutes between a symbol's bars of one day with flat candles at the previous close."""
     day = Window.partitionBy("symbol", utc_date("minute")).orderBy("minute")
-    span = F.coalesce(F.timestamp_diff("MINUTE", "minute", F.lead("minute").over(day)), F.lit(1))
+    clock = since_epoch("MINUTE", "minute")
+    span = F.coalesce(F.lead(clock).over(day) - clock, F.lit(1))
     steps = bars.withColumn("span", span).withColumn("step", F.expr("explode(sequence(0, span - 1))"))
     measures = [f"IF(step = 0, {name}, {'close' if name in PRICES else 0}) AS {name}" for name in MEASURES]
     moved = steps.withColumn("minute", plus_minutes("minute", F.col("step")))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.functions.numbers import any_decimal
+from candlewick.functions.numbers import QUANTITY, TRADE_SCALE, any_decimal
 from candlewick.functions.times import floor_minutes, seconds_between, since_epoch, utc_date
 from candlewick.operators.quantiles import sketch_quantiles
 from candlewick.operators.sequences import with_previous
@@ -64,7 +64,7 @@ def latency_quantiles(trades: DataFrame) -> DataFrame:
     delays = trades.select(
         "msg_partition",
         floor_minutes("received_at", 60).alias("hour_start"),
-        (F.timestamp_diff("MICROSECOND", "event_time", "received_at") / 1000).alias("delay_ms"),
+        (seconds_between("event_time", "received_at") * 1000).cast("double").alias("delay_ms"),
     )
     return delays.groupBy("msg_partition", "hour_start").agg(
         F.count("*").alias("trades"),
@@ -107,6 +107,18 @@ def _enforceable(limit: str) -> Column:
     return F.when(number > 0, number).alias(limit)
 
 
+def _in_units(value: str) -> str:
+    """SQL for `value` counted in a trade's last decimal. Null unless that is a 64-bit whole number."""
+    narrow = f"try_cast({value} AS {QUANTITY})"
+    return f"IF({narrow} = {value}, try_cast({narrow} * {10**TRADE_SCALE} AS bigint), NULL)"
+
+
+def _count_off_grid(value: str, step: str) -> Column:
+    """Count the values that are no multiple of `step`. A decimal remainder is slow, so integers go first."""
+    whole = f"try_cast({value} * {10**TRADE_SCALE} AS bigint) % {step}_units"
+    return F.expr(f"count_if(coalesce({whole} != 0, {value} % {step} != 0))")
+
+
 def trade_rule_violations(trades: DataFrame, listings: DataFrame) -> DataFrame:
     """Per symbol-day, the trades that break the tick size, step size or minimum notional listed then.
 
@@ -120,15 +132,19 @@ def trade_rule_violations(trades: DataFrame, listings: DataFrame) -> DataFrame:
         F.coalesce(F.date_sub(superseded_on, 1), last_listing_date).alias("last_day"),
         *[_enforceable(limit) for limit in ("tick_size", "step_size", "min_notional")],
     )
-    daily_rules = rules.withColumn("rules_day", F.explode(F.sequence("rules_date", "last_day")))
+    daily_rules = rules.selectExpr(
+        "*",
+        *[f"{_in_units(step)} AS {step}_units" for step in ("tick_size", "step_size")],
+        "explode(sequence(rules_date, last_day)) AS rules_day",
+    )
     dated = trades.withColumn("dt", utc_date("event_time")).withColumn("rules_day", F.least("dt", last_listing_date))
     return (
         dated.join(daily_rules, ["symbol", "rules_day"], "left")
         .groupBy("symbol", "dt", "rules_date")
         .agg(
             F.count("*").alias("trades"),
-            F.expr("count_if(price % tick_size != 0) AS off_tick"),
-            F.expr("count_if(qty % step_size != 0) AS off_step"),
+            _count_off_grid("price", "tick_size").alias("off_tick"),
+            _count_off_grid("qty", "step_size").alias("off_step"),
             F.expr("count_if(price * qty < min_notional) AS below_notional"),
         )
     )

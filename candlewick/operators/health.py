@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions.numbers import AMOUNT, PLAIN_DECIMAL, WHOLE_NUMBER, difference
-from candlewick.functions.times import seconds_between, since_epoch
+from candlewick.functions.times import EPOCH, instant, seconds_between, since_epoch
 from candlewick.operators.sequences import runs_where, with_previous
 
 
@@ -44,7 +44,7 @@ def _policy(setting: str, policies: Mapping[str, Policy]) -> Column:
 def heartbeat_status(heartbeats: DataFrame, policies: Mapping[str, Policy] = POLICIES) -> DataFrame:
     """Add each reading's `status`: 'unreadable', 'stale', 'stalled' or 'ok', whichever applies first."""
     written, counter = (F.nullif(F.regexp_extract("body", _BODY, group), F.lit("")) for group in (1, 2))
-    checked = since_epoch("MICROSECOND", "checked_at").cast("decimal(20,0)") / 1_000_000
+    checked = seconds_between(instant(EPOCH), "checked_at")
     age = F.when(F.isnotnull("counter"), difference(checked, written.try_cast(AMOUNT)))
     readings = heartbeats.withColumn("counter", counter.try_cast("bigint")).withColumn("age_s", age).drop("body")
     status = (
@@ -66,16 +66,22 @@ def health_report(statuses: DataFrame, services: tuple[str, ...] = tuple(POLICIE
     )
     failed = {service: F.when(F.col(name) != "ok", service) for service, name in columns.items()}
     findings = [F.concat(failed[service], F.lit(" is "), name) for service, name in columns.items()]
+    complaint = F.concat(F.lit("degraded: "), F.concat_ws("; ", *findings))
     is_healthy = F.coalesce(*failed.values()).isNull()
     return checks.fillna("unreadable", list(columns.values())).withColumns(
         {
             "is_healthy": is_healthy,
             "failed_services": F.concat_ws(",", *failed.values()),
-            "summary": F.when(is_healthy, "healthy").otherwise(F.concat(F.lit("degraded: "), F.concat_ws("; ", *findings))),
+            "summary": F.when(is_healthy, "healthy").otherwise(complaint),
         }
     )
 
 
+def latest_checks(report: DataFrame) -> DataFrame:
+    """Each host's newest row of a health report."""
+    return report.groupBy("host_id").agg(F.max_by(F.struct("*"), "checked_at").alias("latest")).select("latest.*")
+
+
 def health_incidents(statuses: DataFrame) -> DataFrame:
     """Runs of failed readings of one service, with the time to its recovery if it has recovered."""
     failing = runs_where(statuses, F.col("status") != "ok", **_in_check_order())

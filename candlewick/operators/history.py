@@ -47,7 +47,10 @@ def symbol_history(snapshots: DataFrame, checked: Sequence[str] = CHECKED_ATTRIB
 
     # A version ends at the capture after its last day, whether that showed a change or an absence.
     last_day_first = Window.partitionBy("symbol", "version").orderBy(F.desc("snapshot_date"))
-    bounds = {"valid_from": midnight("snapshot_date"), "valid_to": midnight(F.first("next_capture").over(last_day_first))}
+    bounds = {
+        "valid_from": midnight("snapshot_date"),
+        "valid_to": midnight(F.first("next_capture").over(last_day_first)),
+    }
     return numbered.withColumns(bounds).where("opens").select(*_version_columns(snapshots))
 
 
@@ -85,7 +88,9 @@ def change_log(history: DataFrame, checked: Sequence[str] = CHECKED_ATTRIBUTES)
         "map({}) AS attributes".format(", ".join(f"'{name}', {as_text(name)}" for name in checked)),
     )
     by_start = Window.partitionBy("symbol").orderBy("valid_from")
-    paired = versions.withColumns({"before": F.lag("attributes").over(by_start), "days_held": F.lag("days").over(by_start)})
+    paired = versions.withColumns(
+        {"before": F.lag("attributes").over(by_start), "days_held": F.lag("days").over(by_start)}
+    )
     return (
         paired.where("before IS NOT NULL")
         .selectExpr("*", "explode(attributes) AS (attribute_name, new_value)")

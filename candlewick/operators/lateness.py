@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.numbers import ratio
 from candlewick.functions.times import from_epoch_ms, seconds_between, utc_date
-from candlewick.operators.partitioning import broadcast_if_small
 from candlewick.operators.sequences import with_position, with_running
 from candlewick.operators.trades import ARRIVAL_ORDER
+from candlewick.sources.partitioning import broadcast_if_small
 from candlewick.sources.scratch import materialize
 
 GRACE_S = 5
@@ -37,19 +37,21 @@ def minute_closings(stamps: DataFrame, graces_s: Sequence[int]) -> DataFrame:
     `stamps` has the `event_time_ms` and the `arrival` of each trade. The result grows with the time
     that they span, not with their number.
     """
-    seconds = stamps.groupBy(F.expr("event_time_ms div 1000 AS second")).agg(F.min("arrival").alias("arrival"))
-    # Each second lists its own minute, and closes the newest minute that ended a grace period before it.
-    evidence = seconds.withColumn("grace_s", F.explode(F.lit(list(graces_s)))).selectExpr(
+    # Event times only matter as far as they pass the start of a minute or the end of a grace period.
+    marks = [f"event_time_ms - pmod(event_time_ms - {grace * 1000}, 60000)" for grace in (0, *graces_s)]
+    firsts = stamps.groupBy(F.expr(f"greatest({', '.join(marks)}) AS mark")).agg(F.min("arrival").alias("arrival"))
+    # Each mark lists its own minute, and closes the newest minute that ended a grace period before it.
+    evidence = firsts.withColumn("grace_s", F.explode(F.lit(list(graces_s)))).selectExpr(
         "grace_s",
-        "stack(2, second div 60, NULL, floor((second - grace_s) / 60) - 1, arrival) AS (epoch_minute, arrival)",
+        """stack(2, mark div 60000, NULL, floor((mark - grace_s * 1000L) / 60000) - 1, arrival)
+           AS (epoch_minute, arrival)""",
     )
-    minutes = evidence.groupBy("grace_s", "epoch_minute").agg(F.min("arrival").alias("arrival"))
     this_or_later = Window.partitionBy("grace_s").orderBy(F.desc("epoch_minute"))
-    return minutes.select(
+    return evidence.select(
         "grace_s",
         from_epoch_ms(F.col("epoch_minute") * 60_000).alias("minute"),
         F.min("arrival").over(this_or_later).alias("closed_by"),
-    )
+    ).distinct()
 
 
 def is_late() -> Column:

@@ -67,8 +67,11 @@ def dedup_candles(decoded: DataFrame) -> DataFrame:
 
 
 def fetched_candles(pages: DataFrame) -> DataFrame:
-    """The candles that `pages` contribute to Bronze."""
-    return dedup_candles(decode_pages(pages))
+    """The candles that `pages` contribute to Bronze.
+
+    A page that landed twice only repeats candles, so the pages themselves need no shuffle here.
+    """
+    return dedup_candles(_candles_on(pages)).drop("copies")
 
 
 def fetched_earlier(candles: DataFrame, stored: DataFrame) -> DataFrame:

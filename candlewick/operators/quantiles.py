@@ -25,11 +25,12 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
     first brackets the middle, and values outside the bracket are moved to its edge. The median stays
     the same, while all but a sliver of the values collapse into two.
     """
+    rows = rows.select(*keys, value).dropna()
     margin = 3 / ACCURACY
     sketched = rows.groupBy(*keys).agg(
         F.count(value).alias("observations"), *sketch_quantiles(value, lower=0.5 - margin, upper=0.5 + margin)
     )
     brackets = sketched.where(F.col("observations") > MAX_PLAIN_MEDIAN_ROWS).drop("observations")
     clamped = F.least(F.greatest(value, "lower"), "upper")
-    bracketed = rows.select(*keys, value).join(brackets, list(keys), "left")
+    bracketed = rows.join(brackets, list(keys), "left")
     return bracketed.groupBy(*keys).agg(F.median(clamped).alias(name), F.count("*").alias("observations"))

@@ -83,7 +83,9 @@ def bar_alerts(candles: DataFrame, bars: DataFrame) -> DataFrame:
         rounded = f"decimal(38,{TRADE_SCALE})"
         return F.expr(f"try_cast(stream_{price} AS {rounded}) <=> CAST(batch_{price} AS {rounded})")
 
-    compared = _side_by_side(candles, bars).withColumns({f"{price}_matches": matches(price) for price in ("open", "close")})
+    compared = _side_by_side(candles, bars).withColumns(
+        {"open_matches": matches("open"), "close_matches": matches("close")}
+    )
     judged = compared.select(*BAR_KEY, _fault().alias("verdict"), "batch_trades", "stream_trades")
     return judged.where("verdict IS NOT NULL")
 

@@ -101,7 +101,9 @@ def join_valid_version(candles: DataFrame, versions: DataFrame, how: str = "inne
     Spark broadcasts the versions while they are small. Beyond that it shuffles by symbol, and adaptive
     execution splits the busiest ones.
     """
-    windows = versions.selectExpr("symbol AS version_symbol", "symbol_version_key", "symbol_key", "valid_from", "valid_to")
+    windows = versions.selectExpr(
+        "symbol AS version_symbol", "symbol_version_key", "symbol_key", "valid_from", "valid_to"
+    )
     valid = F.expr("symbol = version_symbol AND valid_from <= minute AND (valid_to IS NULL OR minute < valid_to)")
     return candles.join(windows, valid, how).drop("version_symbol")
 

@@ -5,14 +5,13 @@ A message is a JSON object holding a trade, either under `data` or bare. A trade
 `m` (whether the buyer was the maker).
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions.columns import computed_once
 from candlewick.functions.documents import is_absent, members, parse_object, typed
 from candlewick.functions.numbers import PRICE, QUANTITY, trade_decimal, whole_number
 from candlewick.functions.times import LAST_EPOCH_MS, from_epoch_ms, utc_date
-from candlewick.operators.partitioning import spread
 
 ARRIVAL_ORDER = ("received_at", "msg_partition", "msg_offset")
 
@@ -74,7 +73,7 @@ def parse_feed(feed: DataFrame) -> DataFrame:
                  WHEN parsed.is_incomplete THEN 'missing_field'
                  WHEN {any_unacceptable} THEN 'bad_value' END"""
     )
-    frames = _validate_frames(_read_frames(spread(feed, "msg_partition", "msg_offset")))
+    frames = _validate_frames(_read_frames(feed))
     return frames.select(*feed.columns, computed_once(**fields, reason=reason))
 
 

@@ -9,6 +9,7 @@ from candlewick.operators.bars import repair_bars
 from candlewick.operators.health import health_report, heartbeat_status
 from candlewick.operators.reconciliation import reconcile_layers, stream_coverage
 from candlewick.operators.trades import parse_feed, rejected_records
+from candlewick.sources.partitioning import spread
 from candlewick.sources.scratch import materialize
 from candlewick.sources.warehouse import Warehouse
 
@@ -31,7 +32,8 @@ def build_repaired_bars(warehouse: Warehouse) -> None:
 
 def quarantine_feed(warehouse: Warehouse) -> None:
     """Store the landed records that hold no valid trade, by the date on which they were received."""
-    warehouse.quarantine.replace_partitions(rejected_records(parse_feed(warehouse.trade_feed.read())))
+    records = parse_feed(spread(warehouse.trade_feed.read(), "msg_offset"))
+    warehouse.quarantine.replace_partitions(rejected_records(records))
 
 
 def check_health(warehouse: Warehouse) -> DataFrame:

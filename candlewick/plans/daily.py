@@ -17,18 +17,20 @@ _LOADS = {"raw_candles": load_candles, "symbol_snapshots": load_snapshots, "raw_
 
 @dataclass(frozen=True)
 class DailyReport:
-    """What was loaded into each raw table, and how each table fared."""
+    """What was loaded into each raw table, how each table fared, and which failed a blocking check."""
 
     loads: dict[str, list[DateOutcome]]
     tables: dict[str, TableOutcome]
-
-    @property
-    def blocked(self) -> list[str]:
-        return [name for name, outcome in self.tables.items() if not outcome.is_built]
+    failed: list[str]
 
 
 def run_daily(
-    warehouse: Warehouse, run_time: datetime, refresh: Refresh = Refresh.DATES, strict: bool = False
+    warehouse: Warehouse,
+    run_time: datetime,
+    *,
+    refresh: Refresh = Refresh.DATES,
+    strict: bool = False,
+    merge_history: bool = False,
 ) -> DailyReport:
     """Run the whole warehouse once and store an inventory of its tables.
 
@@ -37,10 +39,11 @@ def run_daily(
     new was loaded. Every step replaces what it wrote before, so a stopped run is simply started again.
     """
     loaded = in_parallel(warehouse.spark, *[partial(load, warehouse, run_time) for load in _LOADS.values()])
-    tables = build_marts(warehouse, refresh, strict)
+    tables = build_marts(warehouse, refresh=refresh, strict=strict, merge_at=run_time if merge_history else None)
     stored = [_inventory_row(warehouse, outcome) for name, outcome in tables.items() if name != STAGING_VIEW]
     warehouse.table_inventory.overwrite(reduce(DataFrame.union, stored))
-    return DailyReport(dict(zip(_LOADS, loaded, strict=True)), tables)
+    failed = [name for name, outcome in tables.items() if name in outcome.blockers(strict)]
+    return DailyReport(dict(zip(_LOADS, loaded, strict=True)), tables, failed)
 
 
 def _inventory_row(warehouse: Warehouse, outcome: TableOutcome) -> DataFrame:
@@ -52,5 +55,8 @@ def _inventory_row(warehouse: Warehouse, outcome: TableOutcome) -> DataFrame:
         rows, row_count = table.read(), "count(*)"
         symbols = "count(DISTINCT symbol)" if "symbol" in table.schema else "NULL"
     return rows.selectExpr(
-        f"'{outcome.name}' AS table_name", f"{outcome.is_built} AS is_built", f"{row_count} AS row_count", f"{symbols} AS symbols"
+        f"'{outcome.name}' AS table_name",
+        f"{outcome.is_built} AS is_built",
+        f"{row_count} AS row_count",
+        f"{symbols} AS symbols",
     )

@@ -7,6 +7,7 @@ from candlewick.operators.pages import fetched_candles
 from candlewick.plans.audit import build_reconciliation
 from candlewick.plans.loads import load_bars, load_candles
 from candlewick.session import in_parallel
+from candlewick.sources.partitioning import spread
 from candlewick.sources.warehouse import Warehouse
 from candlewick.streaming.aggregator import start_aggregator
 
@@ -15,7 +16,8 @@ def reconcile_end_to_end(warehouse: Warehouse, run_time: datetime) -> None:
     """Take all landed pages to candles and the landed feed to bars, load both and compare them."""
 
     def candle_branch() -> None:
-        warehouse.bronze_candles.upsert(fetched_candles(warehouse.candle_pages.read()), SYMBOL_DAY)
+        pages = spread(warehouse.candle_pages.read(), *SYMBOL_DAY)
+        warehouse.bronze_candles.upsert(fetched_candles(pages), SYMBOL_DAY)
         load_candles(warehouse, run_time, force=True, allow_partial=True)
 
     def trade_branch() -> None:

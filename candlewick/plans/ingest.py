@@ -13,6 +13,7 @@ from candlewick.operators.calendar import date_range, days_ending, on_dates, on_
 from candlewick.operators.completeness import SYMBOL_DAY, completeness_gate, missing_symbol_days, symbol_day_summary
 from candlewick.operators.listings import active_universe, flatten_listings
 from candlewick.operators.pages import fetched_candles
+from candlewick.sources.partitioning import spread
 from candlewick.sources.scratch import materialize
 from candlewick.sources.warehouse import Warehouse
 
@@ -26,6 +27,10 @@ class NothingTradableError(RuntimeError):
     """The current listing has none of the tracked symbols, which points at a broken listing."""
 
 
+def _pages(warehouse: Warehouse, dates: Sequence[date]) -> DataFrame:
+    return spread(warehouse.candle_pages.read().where(on_dates("dt", dates)), *SYMBOL_DAY)
+
+
 def _tradable_symbols(warehouse: Warehouse) -> DataFrame:
     listings = flatten_listings(warehouse.symbol_responses.read())
     universe = materialize(active_universe(warehouse.symbol_universe.read(), listings))
@@ -46,7 +51,7 @@ def ingest_candles(warehouse: Warehouse, run_dates: Sequence[date], now: datetim
     """
     tradable = _tradable_symbols(warehouse)
     begun = [day for day in run_dates if day <= as_utc(now).date()]
-    pages = warehouse.candle_pages.read().where(on_dates("dt", begun)).join(tradable, "symbol", "left_semi")
+    pages = _pages(warehouse, begun).join(tradable, "symbol", "left_semi")
     warehouse.bronze_candles.upsert(fetched_candles(pages), SYMBOL_DAY)
 
     stored = warehouse.bronze_candles.read_partitions(begun)
@@ -56,7 +61,8 @@ def ingest_candles(warehouse: Warehouse, run_dates: Sequence[date], now: datetim
     register = sorted(warehouse.ingest_register.read_partitions(run_dates).collect())
     for day in register:
         level = logging.ERROR if day.status == "failed" else logging.INFO
-        log.log(level, "%s %s: %d symbols, %d rows, %d damaged", day.dt, day.status, day.symbols, day.total_rows, day.damaged_symbols)
+        message = "%(dt)s %(status)s: %(total_rows)d rows of %(symbols)d symbols, %(damaged_symbols)d damaged"
+        log.log(level, message, day.asDict())
     return {day.dt: day.status for day in register}
 
 
@@ -88,7 +94,7 @@ def backfill_candles(
 
     wanted = on_each_date(universe, dates)
     work = wanted if force else materialize(missing_symbol_days(bronze.read_partitions(dates), universe, dates))
-    pages = warehouse.candle_pages.read().where(on_dates("dt", dates)).join(work, SYMBOL_DAY, "left_semi")
+    pages = _pages(warehouse, dates).join(work, SYMBOL_DAY, "left_semi")
     candles = materialize(fetched_candles(pages))
     if force:
         bronze.upsert(candles, SYMBOL_DAY)

@@ -5,7 +5,7 @@ source vanish here too, and loading twice equals loading once. Having nothing to
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime
 
@@ -16,12 +16,15 @@ from candlewick.operators.completeness import symbols_per_date
 from candlewick.operators.listings import flatten_listings, universe_snapshots
 from candlewick.operators.loading import typed_rows
 from candlewick.quality.gates import bar_gate, candle_gate, snapshot_gate
+from candlewick.sources.partitioning import spread
 from candlewick.sources.scratch import materialize
 from candlewick.sources.table import Table
 from candlewick.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+Gate = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True, order=True)
 class DateOutcome:
@@ -32,28 +35,34 @@ class DateOutcome:
     rows: int | None = None
     symbols: int | None = None
 
+    def __str__(self) -> str:
+        sizes = {"symbols": self.symbols, "rows": self.rows}
+        return ", ".join([f"{self.day} {self.status}", *(f"{n} {unit}" for unit, n in sizes.items() if n is not None)])
+
 
 def _only(rows: DataFrame, name: str, dates: Sequence[date] | None) -> DataFrame:
     return rows if dates is None else rows.where(on_dates(name, dates))
 
 
-def _load_accepted(bronze: DataFrame, verdicts: DataFrame, target: Table, loaded_at: datetime) -> list[DateOutcome]:
-    """Replace the dates of `target` that a gate's `verdicts` accept."""
+def _load_accepted(
+    bronze: DataFrame, gate: Gate, target: Table, loaded_at: datetime, rebalance: bool = True
+) -> list[DateOutcome]:
+    """Replace the dates of `target` by those of `bronze` that `gate` accepts."""
     (name,) = target.partition_by
     outcomes = [
         DateOutcome(verdict[name], "loaded" if verdict.is_accepted else "rejected", verdict.row_count)
-        for verdict in verdicts.collect()
+        for verdict in gate(bronze).collect()
     ]
     accepted = [outcome.day for outcome in outcomes if outcome.status == "loaded"]
     if accepted:
-        target.replace_partitions(typed_rows(_only(bronze, name, accepted), target.schema, loaded_at))
+        target.replace_partitions(typed_rows(_only(bronze, name, accepted), target.schema, loaded_at), rebalance)
     return outcomes
 
 
 def _reported(subject: str, outcomes: list[DateOutcome]) -> list[DateOutcome]:
     for outcome in sorted(outcomes):
         level = logging.INFO if outcome.status == "loaded" else logging.WARNING
-        log.log(level, "%s of %s %s (symbols: %s, rows: %s)", subject, outcome.day, outcome.status, outcome.symbols, outcome.rows)
+        log.log(level, "%s of %s", subject, outcome)
     return sorted(outcomes)
 
 
@@ -77,7 +86,8 @@ def load_candles(
     tracked = None if allow_partial else warehouse.symbol_universe.read().count()
     due = [day for day, count in symbols.items() if allow_partial or count == tracked]
 
-    outcomes = _load_accepted(bronze, candle_gate(_only(bronze, "dt", due)), warehouse.raw_candles, loaded_at)
+    candles = spread(_only(bronze, "dt", due), "dt", "symbol")
+    outcomes = _load_accepted(candles, candle_gate, warehouse.raw_candles, loaded_at, rebalance=False)
     outcomes += [DateOutcome(day, "incomplete") for day in symbols if day not in due]
     return _reported("candles", [replace(outcome, symbols=symbols[outcome.day]) for outcome in outcomes])
 
@@ -85,7 +95,7 @@ def load_candles(
 def load_bars(warehouse: Warehouse, loaded_at: datetime, dates: Sequence[date] | None = None) -> list[DateOutcome]:
     """Load the aggregator's bars, for all Bronze dates by default. A partial or absent day is normal."""
     bronze = _only(warehouse.bronze_bars.read(), "dt", dates)
-    return _reported("bars", _load_accepted(bronze, bar_gate(bronze), warehouse.raw_bars, loaded_at))
+    return _reported("bars", _load_accepted(bronze, bar_gate, warehouse.raw_bars, loaded_at))
 
 
 def load_snapshots(warehouse: Warehouse, loaded_at: datetime, dates: Sequence[date] | None = None) -> list[DateOutcome]:
@@ -97,7 +107,8 @@ def load_snapshots(warehouse: Warehouse, loaded_at: datetime, dates: Sequence[da
     snapshots = materialize(universe_snapshots(warehouse.symbol_universe.read(), flatten_listings(responses)))
     warehouse.bronze_listings.replace_partitions(snapshots)
 
-    outcomes = _load_accepted(snapshots, snapshot_gate(snapshots), warehouse.symbol_snapshots, loaded_at)
+    outcomes = _load_accepted(snapshots, snapshot_gate, warehouse.symbol_snapshots, loaded_at)
     captured = {outcome.day for outcome in outcomes}
-    outcomes += [DateOutcome(day, "failed") for day in distinct_dates(responses, "snapshot_date") if day not in captured]
+    expected = distinct_dates(responses, "snapshot_date") if dates is None else dates
+    outcomes += [DateOutcome(day, "failed") for day in expected if day not in captured]
     return _reported("listing", outcomes)

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -58,13 +59,19 @@ class TableOutcome:
         ]
 
 
-def _layers(refresh: star.Refresh) -> list[list[Model]]:
+def _layers(refresh: star.Refresh, merge_at: datetime | None) -> list[list[Model]]:
     """The tables in build order. Those of one layer do not depend on each other."""
+    version_symbols = partial(history.merge_history, run_time=merge_at) if merge_at else history.rebuild_history
     return [
-        [Model("raw_candles"), Model("raw_bars"), Model("symbol_snapshots"), Model("dim_time", (), star.build_dim_time)],
+        [
+            Model("raw_candles"),
+            Model("raw_bars"),
+            Model("symbol_snapshots"),
+            Model("dim_time", (), star.build_dim_time),
+        ],
         [
             Model(star.STAGING_VIEW, ("raw_candles",), star.expose_staging),
-            Model("symbol_history", ("symbol_snapshots",), history.rebuild_history),
+            Model("symbol_history", ("symbol_snapshots",), version_symbols),
             Model("layer_reconciliation", ("raw_candles", "raw_bars"), audit.build_reconciliation),
             Model("stream_coverage", ("raw_candles", "raw_bars"), audit.build_coverage),
         ],
@@ -98,12 +105,17 @@ def check_table(warehouse: Warehouse, name: str) -> TableOutcome:
 
 
 def build_marts(
-    warehouse: Warehouse, refresh: star.Refresh = star.Refresh.DATES, strict: bool = False
+    warehouse: Warehouse,
+    *,
+    refresh: star.Refresh = star.Refresh.DATES,
+    strict: bool = False,
+    merge_at: datetime | None = None,
 ) -> dict[str, TableOutcome]:
     """Build and check all marts from the raw tables, and store the result of every check.
 
     A table that fails a blocking check stops the tables made from it, so that the fault cannot spread
-    into tables that then look fine. With `strict`, every check is blocking.
+    into tables that then look fine. With `strict`, every check is blocking. With `merge_at`, the newest
+    snapshot is merged into the symbol history at that time, instead of the history being rebuilt.
     """
     outcomes: dict[str, TableOutcome] = {}
 
@@ -116,9 +128,10 @@ def build_marts(
             model.build(warehouse)
         return check_table(warehouse, model.name)
 
-    for layer in _layers(refresh):
+    for layer in _layers(refresh, merge_at):
         built = in_parallel(warehouse.spark, *[partial(build, model) for model in layer])
         outcomes.update({outcome.name: outcome for outcome in built})
 
-    warehouse.check_results.overwrite_report(result for outcome in outcomes.values() for result in outcome.check_results())
+    results = [result for outcome in outcomes.values() for result in outcome.check_results()]
+    warehouse.check_results.overwrite_report(results)
     return outcomes

@@ -1,6 +1,7 @@
 """Building the star schema and keeping its fact up to date."""
 
 import logging
+from datetime import date
 from enum import StrEnum
 from functools import partial
 
@@ -12,6 +13,7 @@ from candlewick.operators import star
 from candlewick.operators.calendar import distinct_dates, on_dates
 from candlewick.quality.audits import lost_rows
 from candlewick.session import in_parallel
+from candlewick.sources.partitioning import spread
 from candlewick.sources.table import Table
 from candlewick.sources.warehouse import Warehouse
 
@@ -59,28 +61,30 @@ def refresh_fact(warehouse: Warehouse, refresh: Refresh = Refresh.DATES) -> None
     Selecting by load time rather than by date catches backfills and corrections. The mark is saved
     only once a run is complete, so a run that stopped between two dates is redone from the old one.
     """
-    fact, marks = warehouse.fact_ohlcv_1m, warehouse.fact_marks
-    raw, versions = warehouse.raw_candles.read(), warehouse.dim_symbol.read()
+    fact, marks, raw = warehouse.fact_ohlcv_1m, warehouse.fact_marks, warehouse.raw_candles.read()
+
+    def fact_rows(candles: DataFrame) -> DataFrame:
+        return star.fact_rows(spread(candles, "dt", "symbol"), warehouse.dim_symbol.read())
+
     if refresh == Refresh.FULL or not fact.exists():
         if marks.exists():
             marks.overwrite(marks.empty())
-        fact.overwrite(star.fact_rows(raw, versions))
+        fact.overwrite(fact_rows(raw), rebalance=False)
     else:
         (mark,) = marks.read().agg(F.max("loaded_at")).first()
         fresh = raw if mark is None else raw.where(F.col("loaded_at") > instant(mark))
         if refresh == Refresh.KEYS:
-            fact.upsert(star.fact_rows(fresh, versions), FACT_KEY)
+            fact.upsert(fact_rows(fresh), FACT_KEY)
         else:
             touched = distinct_dates(fresh)
-            rebuilt = star.fact_rows(raw.where(on_dates("dt", touched)), versions)
-            _replace_dates(fact, rebuilt, [int(f"{day:%Y%m%d}") for day in touched])
+            _replace_dates(fact, fact_rows(raw.where(on_dates("dt", touched))), touched)
     marks.overwrite(fact.read().agg(F.max("loaded_at").alias("loaded_at")))
 
 
-def _replace_dates(fact: Table, rows: DataFrame, date_keys: list[int]) -> None:
-    """Replace the given dates by `rows`, including any date that is left with none."""
-    fact.replace_partitions(rows)
-    for date_key in set(date_keys) - set(fact.partitions_of(rows)):
+def _replace_dates(fact: Table, rows: DataFrame, dates: list[date]) -> None:
+    """Replace `dates` by `rows`, including any date that is left with none."""
+    fact.replace_partitions(rows, rebalance=False)
+    for date_key in {int(f"{day:%Y%m%d}") for day in dates} - set(fact.partitions_of(rows)):
         emptied = fact.partition(date_key)
         emptied.overwrite(emptied.empty())
 
@@ -88,7 +92,8 @@ def _replace_dates(fact: Table, rows: DataFrame, date_keys: list[int]) -> None:
 def build_star(warehouse: Warehouse, refresh: Refresh = Refresh.DATES) -> int:
     """Build the dimensions and refresh the fact. Returns how many raw candles the fact is short of."""
     expose_staging(warehouse)
-    in_parallel(warehouse.spark, *[partial(build, warehouse) for build in (build_dim_date, build_dim_time, build_dim_symbol)])
+    dimensions = (build_dim_date, build_dim_time, build_dim_symbol)
+    in_parallel(warehouse.spark, *[partial(build, warehouse) for build in dimensions])
     refresh_fact(warehouse, refresh)
     loss = lost_rows(warehouse.raw_candles.read(), warehouse.fact_ohlcv_1m.read()).first()
     if loss is None:

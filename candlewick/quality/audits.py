@@ -10,16 +10,17 @@ from candlewick.functions.numbers import plain_decimal
 from candlewick.functions.times import MINUTES_PER_DAY
 from candlewick.operators.bars import BAR_KEY
 from candlewick.operators.star import join_valid_version
+from candlewick.quality.checks import never, not_null
 from candlewick.sources.schemas import MEASURES, PRICES
 
-# What makes a row no candle, by name. A comparison with null breaks nothing.
-CANDLE_FAULTS = {
-    **{f"{name}_null": f"{name} IS NULL" for name in (*PRICES, "volume", "trades")},
-    **{f"high_below_{name}": f"high < {name}" for name in ("low", "open", "close")},
-    **{f"low_above_{name}": f"low > {name}" for name in ("open", "close")},
-    **{f"{name}_not_positive": f"{name} <= 0" for name in ("open", "close")},
-    **{f"{name}_negative": f"{name} < 0" for name in ("volume", "trades")},
-}
+# What makes a row a candle.
+CANDLE_RULES = [
+    *(not_null(name) for name in (*PRICES, "volume", "trades")),
+    *(never(f"high_below_{name}", f"high < {name}") for name in ("low", "open", "close")),
+    *(never(f"low_above_{name}", f"low > {name}") for name in ("open", "close")),
+    *(never(f"{name}_not_positive", f"{name} <= 0") for name in ("open", "close")),
+    *(never(f"{name}_negative", f"{name} < 0") for name in ("volume", "trades")),
+]
 
 # Every tracked pair is quoted in this asset.
 QUOTE_ASSET = "USDT"
@@ -28,7 +29,7 @@ QUOTE_ASSET = "USDT"
 def broken_candle_rules(bronze_candles: DataFrame) -> DataFrame:
     """How many Bronze rows of each minute break each candle rule. Unreadable text counts as null."""
     numbers = bronze_candles.withColumns({name: plain_decimal(name) for name in (*PRICES, "volume")})
-    names = ", ".join(f"IF({condition}, '{name}', NULL)" for name, condition in CANDLE_FAULTS.items())
+    names = ", ".join(f"IF({rule.broken_when}, '{rule.name}', NULL)" for rule in CANDLE_RULES)
     broken = numbers.selectExpr("dt", *BAR_KEY, f"explode(array({names})) AS rule_name")
     return broken.where("rule_name IS NOT NULL").groupBy(*broken.columns).agg(F.count("*").alias("violations"))
 

@@ -21,7 +21,8 @@ def _any_not_plain(names: Sequence[str]) -> Column:
 
 
 def _verdicts(rows: DataFrame, date: str, **faults: Column) -> DataFrame:
-    counts = rows.groupBy(date).agg(F.count("*").alias("row_count"), *[count.alias(name) for name, count in faults.items()])
+    named = [count.alias(name) for name, count in faults.items()]
+    counts = rows.groupBy(date).agg(F.count("*").alias("row_count"), *named)
     return counts.withColumn("is_accepted", F.expr(" AND ".join(f"{name} = 0" for name in faults)))
 
 

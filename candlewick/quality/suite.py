@@ -16,7 +16,7 @@ CHECKS: dict[str, list[Check]] = {
     "staging_candles": [
         *map(not_null, ("symbol", "minute", "minute_key", "date_key")),
         in_range("minute_key", 0, MINUTES_PER_DAY - 1),
-        *(never(name, condition).as_blocking() for name, condition in audits.CANDLE_FAULTS.items()),
+        *(rule.as_blocking() for rule in audits.CANDLE_RULES),
         unique("symbol", "minute"),
     ],
     "symbol_history": [],

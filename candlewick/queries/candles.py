@@ -12,6 +12,7 @@ from candlewick.plans.loads import load_candles
 from candlewick.quality.gates import candle_gate
 from candlewick.queries.common import AS_OF, present, read_tables, scratch_warehouse
 from candlewick.sources.dataset import read_table
+from candlewick.sources.partitioning import spread
 from candlewick.sources.schemas import MEASURES
 
 
@@ -22,7 +23,7 @@ def decode_candle_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first fetched copy of each candle that lies in the day it was fetched for."""
-    candles = pages.fetched_candles(read_table(spark, data_dir, "candle_pages"))
+    candles = pages.dedup_candles(decode_candle_pages(spark, data_dir))
     return present(candles, *pages.CANDLE_KEY, *MEASURES, "copies")
 
 
@@ -30,7 +31,8 @@ def symbol_day_summary(spark: SparkSession, data_dir: str, now: datetime = AS_OF
     """How complete each tradable symbol is on each fetched date."""
     landed, responses, universe = read_tables(spark, data_dir, "candle_pages", "symbol_responses", "symbol_universe")
     wanted = on_each_date(tradable_symbols(universe, flatten_listings(responses)), landed)
-    return present(completeness.symbol_day_summary(pages.fetched_candles(landed), wanted, now))
+    candles = pages.fetched_candles(spread(landed, "dt", "symbol"))
+    return present(completeness.symbol_day_summary(candles, wanted, now))
 
 
 def completeness_gate(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
@@ -50,7 +52,8 @@ def candle_ingest_daily(spark: SparkSession, data_dir: str, now: datetime = AS_O
 
 def candle_backfill(spark: SparkSession, data_dir: str, now: datetime = AS_OF, days: int = 4) -> DataFrame:
     """Backfill the `days` ending yesterday into a copy of Bronze, and return each symbol-day's outcome."""
-    warehouse = scratch_warehouse(spark, data_dir, "candle_pages", "symbol_universe").restore(data_dir, "bronze_candles")
+    warehouse = scratch_warehouse(spark, data_dir, "candle_pages", "symbol_universe")
+    warehouse.restore(data_dir, "bronze_candles")
     return present(backfill_candles(warehouse, now, days=days).symbol_days)
 
 
@@ -68,7 +71,8 @@ def symbol_extent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which Bronze dates are loaded, ready to load or still incomplete."""
-    return present(completeness.pending_dates(*read_tables(spark, data_dir, "bronze_candles", "raw_candles", "symbol_universe")))
+    bronze, raw, universe = read_tables(spark, data_dir, "bronze_candles", "raw_candles", "symbol_universe")
+    return present(completeness.pending_dates(bronze, raw, universe))
 
 
 def warehouse_load_pending(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:

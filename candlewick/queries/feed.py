@@ -7,17 +7,19 @@ from candlewick.operators.listings import flatten_listings
 from candlewick.plans.audit import quarantine_feed
 from candlewick.queries.common import present, scratch_warehouse
 from candlewick.sources.dataset import read_table
+from candlewick.sources.partitioning import spread
 
 _RECORD = ("msg_partition", "msg_offset", "received_at")
 
 
 def _trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trades.decode_trades(read_table(spark, data_dir, "trade_feed"))
+    return trades.decode_trades(spread(read_table(spark, data_dir, "trade_feed"), "msg_offset"))
 
 
 def decode_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed trade of every record that holds one, enveloped or bare."""
-    return present(_trades(spark, data_dir), *_RECORD, "symbol", "trade_id", "event_time", "price", "qty", "is_buyer_maker")
+    trade = ("symbol", "trade_id", "event_time", "price", "qty", "is_buyer_maker")
+    return present(_trades(spark, data_dir), *_RECORD, *trade)
 
 
 def malformed_messages(spark: SparkSession, data_dir: str) -> DataFrame:

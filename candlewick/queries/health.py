@@ -11,7 +11,8 @@ from candlewick.sources.dataset import read_table
 def heartbeat_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading as unreadable, stale, stalled or ok."""
     statuses = health.heartbeat_status(read_table(spark, data_dir, "heartbeats"))
-    return present(statuses, *health.SERVICE_KEY, "checked_at", "status", "age_s", "counter", "previous_counter", "counter_delta")
+    counters = ("counter", "previous_counter", "counter_delta")
+    return present(statuses, *health.SERVICE_KEY, "checked_at", "status", "age_s", *counters)
 
 
 def health_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,7 +62,8 @@ def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fact_after_reload(spark: SparkSession, data_dir: str, now: datetime, refresh: Refresh) -> DataFrame:
-    warehouse = scratch_warehouse(spark, data_dir, "bronze_candles", "symbol_snapshots").restore(data_dir, "raw_candles")
+    warehouse = scratch_warehouse(spark, data_dir, "bronze_candles", "symbol_snapshots")
+    warehouse.restore(data_dir, "raw_candles")
     rebuild_history(warehouse)
     build_star(warehouse, refresh)
     load_candles(warehouse, now, force=True, allow_partial=True)
@@ -82,6 +83,7 @@ def fact_replace_dates(spark: SparkSession, data_dir: str, now: datetime = AS_OF
 
 def warehouse_daily_run(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Run the daily job from loads to checked marts, and return the size of each table."""
-    warehouse = scratch_warehouse(spark, data_dir, "bronze_candles", "bronze_bars", "symbol_responses", "symbol_universe")
+    inputs = ("bronze_candles", "bronze_bars", "symbol_responses", "symbol_universe")
+    warehouse = scratch_warehouse(spark, data_dir, *inputs)
     run_daily(warehouse.restore(data_dir, "raw_candles", "raw_bars", "symbol_snapshots"), now)
     return present(warehouse.table_inventory.read())

@@ -2,5 +2,5 @@ SELECT symbol, open_time, minute, dt,
     open, high, low, close, volume, quote_volume, trades, taker_base, taker_quote,
     count(*) OVER (PARTITION BY symbol, open_time) AS copies
 FROM {{decode_candle_pages}}
-WHERE open_time - epoch_ms(dt) BETWEEN 0 AND 86399999
+WHERE CAST(minute AS DATE) = dt
 QUALIFY row_number() OVER (PARTITION BY symbol, open_time ORDER BY page, page_position) = 1

@@ -19,6 +19,7 @@ from candlewick.streaming.corrections import start_corrections
 from candlewick.streaming.pages import start_page_ingest
 from candlewick.streaming.receiver import start_receiver
 from candlewick.streaming.replay import replay
+from candlewick.streaming.watermark import start_watermark_bars
 
 # An instant in the middle of a minute, at which the restart drill stops the aggregator by default.
 STOP_AT = datetime(2023, 1, 5, 23, 30, 36)
@@ -81,6 +82,13 @@ def stream_restart_recovery(spark: SparkSession, data_dir: str, stop_at: datetim
     return present(totals)
 
 
+def stream_watermark_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars that Spark's own watermark closes. A backlog drained in one batch loses no late trade."""
+    warehouse = scratch_warehouse(spark, data_dir, "trade_feed")
+    start_watermark_bars(warehouse).awaitTermination()
+    return _stored(warehouse.watermark_bars)
+
+
 def stream_corrected_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The self-correcting bars, in which resent trades count once and late ones revise their minute."""
     warehouse = scratch_warehouse(spark, data_dir, "trade_feed")

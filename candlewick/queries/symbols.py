@@ -29,7 +29,8 @@ def active_universe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def symbol_snapshot_load(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """The daily snapshots after capturing each landed listing, with absent symbols as delisted."""
-    warehouse = scratch_warehouse(spark, data_dir, "symbol_responses", "symbol_universe").restore(data_dir, "symbol_snapshots")
+    warehouse = scratch_warehouse(spark, data_dir, "symbol_responses", "symbol_universe")
+    warehouse.restore(data_dir, "symbol_snapshots")
     load_snapshots(warehouse, now)
     return present(warehouse.symbol_snapshots.read())
 

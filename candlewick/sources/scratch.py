@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.sources import files
 
+_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder for this application inside the shared folder named by `spark.checkpoint.dir`.
@@ -36,7 +38,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the actions inside the block. Lost partitions are recomputed."""
+    # Without this setting a cached aggregate keeps one partition per shuffle partition, however small.
+    settings = rows.sparkSession.conf
+    before = settings.get(_COALESCE_CACHED)
+    settings.set(_COALESCE_CACHED, "true")
     rows.persist()
+    settings.set(_COALESCE_CACHED, before)
     try:
         yield rows
     finally:

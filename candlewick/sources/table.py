@@ -3,6 +3,9 @@
 Partitions are replaced through Spark's dynamic overwrite: new files are staged and swapped in only
 after every task has succeeded, so a failed or empty write leaves the old rows in place. Parquet has
 no transactions, so a table must have one writer at a time.
+
+Writes shuffle rows into well-sized files. Rows that were mapped one to one from such files keep their
+layout, and are written with `rebalance=False`.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -76,10 +79,10 @@ class Table:
         schema = {other: data_type for other, data_type in self.schema.items() if other != name}
         return replace(self, path=f"{self.path}/{name}={value}", schema=schema, partition_by=tuple(rest))
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Replace the whole table. `rows` must not be read from it."""
-        writer = self._writer(self._balanced(rows)).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").save(self.path)
+        writer = self._writer(self._balanced(rows) if rebalance else rows)
+        writer.option("partitionOverwriteMode", "static").mode("overwrite").save(self.path)
 
     def overwrite_report(self, records: Iterable[Mapping[str, object]]) -> None:
         """Replace the whole table by a job's short report."""
@@ -100,12 +103,12 @@ class Table:
         """Add the rows of one micro-batch. A batch that is run again replaces only its own rows."""
         self.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)))
 
-    def replace_partitions(self, rows: DataFrame) -> None:
+    def replace_partitions(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Replace the partitions that `rows` fall into, and leave all others untouched."""
         if not self.partition_by:
             raise ValueError(f"{self.path} has no partitions to replace")
-        writer = self._writer(self._balanced(rows)).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").save(self.path)
+        writer = self._writer(self._balanced(rows) if rebalance else rows)
+        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").save(self.path)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Let `rows` take the place of the stored rows with the same `key`.

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from candlewick.session import in_parallel
 from candlewick.sources import schemas
 from candlewick.sources.dataset import dataset_table
+from candlewick.sources.partitioning import has_few_splits
 from candlewick.sources.table import Table
 
 
@@ -40,6 +41,7 @@ class Warehouse:
         self.bronze_listings = table("bronze/listings", schemas.BRONZE_LISTINGS, "snapshot_date")
         self.bronze_bars = table("bronze/bars", schemas.BRONZE_BARS, *symbol_day, "batch_id")
         self.late_trades = table("bronze/late_trades", schemas.LATE_TRADES, *symbol_day, "batch_id")
+        self.watermark_bars = table("bronze/watermark_bars", schemas.BARS, *symbol_day)
         self.forwarded_frames = table("bronze/forwarded_frames", schemas.FORWARDED_FRAMES)
         self.trade_ledger = table("bronze/trade_ledger", schemas.TRADE_LEDGER, "epoch_hour", "batch_id")
         self.quarantine = table("bronze/quarantine", schemas.QUARANTINE, "dt")
@@ -88,7 +90,8 @@ class Warehouse:
 
         def copy(name: str) -> None:
             table = self.table(name)
-            table.overwrite(replace(dataset_table(self.spark, data_dir, name), schema=table.schema).read())
+            rows = replace(dataset_table(self.spark, data_dir, name), schema=table.schema).read()
+            table.overwrite(rows, rebalance=has_few_splits(rows))
 
         in_parallel(self.spark, *[partial(copy, name) for name in names])
         return self

@@ -18,9 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 from candlewick.functions.numbers import PRICE
 from candlewick.operators.bars import finish_bars, merge_partial_bars, single_trade_bars
 from candlewick.operators.lateness import GRACE_S, arrival, is_late, late_records, minute_closings
-from candlewick.operators.partitioning import broadcast_if_small
 from candlewick.operators.trades import parse_feed, reject_future_trades, rejected_records, valid_trades
 from candlewick.session import in_parallel
+from candlewick.sources.partitioning import broadcast_if_small, spread
 from candlewick.sources.scratch import cached
 from candlewick.sources.warehouse import Warehouse
 from candlewick.streaming.counters import record_counters
@@ -67,7 +67,8 @@ class Aggregator:
             records = caches.enter_context(cached(self._parse(feed)))
             trades, rejected = valid_trades(records), rejected_records(records)
 
-            stamps = trades.select("event_time_ms", arrival()).union(carried.selectExpr("newest_event_ms", _EARLIER_BATCH))
+            earlier = carried.selectExpr("newest_event_ms", _EARLIER_BATCH)
+            stamps = trades.select("event_time_ms", arrival()).union(earlier)
             closings = broadcast_if_small(caches.enter_context(cached(minute_closings(stamps, [self._grace_s]))))
             judged = trades.join(closings, "minute").withColumn("is_late", is_late())
 
@@ -84,7 +85,7 @@ class Aggregator:
             )
 
     def _parse(self, feed: DataFrame) -> DataFrame:
-        records = parse_feed(feed.drop("msg_key"))
+        records = parse_feed(spread(feed, "msg_offset").drop("msg_key"))
         if self._max_lead_s is not None:
             records = reject_future_trades(records, self._max_lead_s)
         # Only the quarantine needs the message text.

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from candlewick.functions.times import since_epoch
 from candlewick.operators.bars import BAR_KEY, corrected_bars
 from candlewick.operators.trades import decode_trades
+from candlewick.sources.partitioning import spread
 from candlewick.sources.scratch import cached
 from candlewick.sources.warehouse import Warehouse
 from candlewick.streaming.runner import start_batches
@@ -25,14 +26,16 @@ def _by_hour(rows: DataFrame) -> DataFrame:
 def revise_bars(warehouse: Warehouse, feed: DataFrame, batch_id: int) -> None:
     """Add a batch's trades to the ledger and rebuild the bars of their minutes from it."""
     ledger = warehouse.trade_ledger
-    with cached(_by_hour(decode_trades(feed))) as trades:
+    with cached(_by_hour(decode_trades(spread(feed, "msg_offset")))) as trades:
         ledger.append_batch(trades, batch_id)
         hours = ledger.read_partitions(ledger.partitions_of(trades))
         affected = hours.join(trades.select(*BAR_KEY).distinct(), BAR_KEY, "left_semi")
         warehouse.corrected_bars.upsert(_by_hour(corrected_bars(affected)), BAR_KEY)
 
 
-def start_corrections(warehouse: Warehouse, feed: DataFrame | None = None, *, every: timedelta | None = None) -> StreamingQuery:
+def start_corrections(
+    warehouse: Warehouse, feed: DataFrame | None = None, *, every: timedelta | None = None
+) -> StreamingQuery:
     """Maintain the corrected bars from `feed`, the landed one by default. Batches may come in any order."""
     stream = warehouse.trade_feed.read_stream() if feed is None else feed
     return start_batches(stream, partial(revise_bars, warehouse), warehouse.checkpoint("corrections"), every)

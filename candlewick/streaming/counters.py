@@ -12,7 +12,9 @@ SLOT_MINUTES = 5
 COUNTERS = ("received", "consumed", "late", "malformed", "windows_written")
 
 
-def record_counters(table: Table, trades: DataFrame, rejected: DataFrame, closed_bars: DataFrame, batch_id: int) -> None:
+def record_counters(
+    table: Table, trades: DataFrame, rejected: DataFrame, closed_bars: DataFrame, batch_id: int
+) -> None:
     """Store the counters of the slots that one batch reaches, continuing from the batch before it.
 
     The last slot of that batch is written again, so each batch needs only its predecessor's rows.

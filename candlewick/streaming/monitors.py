@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlewick.functions.times import utc_date
-from candlewick.operators.calendar import distinct_dates, on_dates
+from candlewick.operators.calendar import distinct_dates
 from candlewick.operators.feed_audit import MAX_SILENCE_S, activity_spans, silences
 from candlewick.operators.health import SERVICE_KEY, heartbeat_status, status_changes
 from candlewick.operators.reconciliation import bar_alerts
@@ -35,7 +35,8 @@ def start_silence_monitor(
         carried = last_activity.read(batch_id).withColumn("active_from", F.col("active_until"))
         with cached(activity_spans(records, max_silence_s).unionByName(carried)) as spans:
             warehouse.feed_silences.append_batch(silences(spans, max_silence_s), batch_id)
-            last_activity.write(spans.groupBy("msg_partition").agg(F.max("active_until").alias("active_until")), batch_id)
+            latest = spans.groupBy("msg_partition").agg(F.max("active_until").alias("active_until"))
+            last_activity.write(latest, batch_id)
 
     stream = warehouse.trade_feed.read_stream() if feed is None else feed
     return start_batches(stream, process, warehouse.checkpoint(job), every)
@@ -50,7 +51,8 @@ def start_health_monitor(warehouse: Warehouse, *, every: timedelta | None = None
     last_readings = Carry(warehouse, job, HEARTBEATS)
 
     def process(heartbeats: DataFrame, batch_id: int) -> None:
-        readings = heartbeats.withColumn("is_new", F.lit(True)).unionByName(last_readings.read(batch_id), allowMissingColumns=True)
+        carried = last_readings.read(batch_id).withColumn("is_new", F.lit(False))
+        readings = heartbeats.withColumn("is_new", F.lit(True)).unionByName(carried)
         events = status_changes(heartbeat_status(readings)).where("is_new")
         recency = F.row_number().over(Window.partitionBy(*SERVICE_KEY).orderBy(F.desc("checked_at")))
         in_parallel(
@@ -69,7 +71,11 @@ def start_live_reconciliation(warehouse: Warehouse, *, every: timedelta | None =
     def process(bars: DataFrame, batch_id: int) -> None:
         days = distinct_dates(bars.select(utc_date("minute").alias("dt")))
         # Loads file each candle under its own date. An attached table makes no such promise.
-        candles = raw.read_partitions(days) if raw.partition_by else raw.read().where(on_dates("CAST(minute AS date)", days))
+        if raw.partition_by:
+            candles = raw.read_partitions(days)
+        else:
+            candles = raw.read().where(utc_date("minute").isin(days))
         warehouse.bar_alerts.append_batch(bar_alerts(candles, bars), batch_id)
 
-    return start_batches(warehouse.bronze_bars.read_stream(), process, warehouse.checkpoint("live_reconciliation"), every)
+    checkpoint = warehouse.checkpoint("live_reconciliation")
+    return start_batches(warehouse.bronze_bars.read_stream(), process, checkpoint, every)

@@ -33,7 +33,8 @@ class Carry:
 
     def __init__(self, warehouse: Warehouse, job: str, schema: Schema):
         folder = warehouse.checkpoint(job)
-        self._slots = [Table(warehouse.spark, f"{folder}/carry/{name}", schema, required=True) for name in ("even", "odd")]
+        paths = [f"{folder}/carry/{name}" for name in ("even", "odd")]
+        self._slots = [Table(warehouse.spark, path, schema, required=True) for path in paths]
 
     def read(self, batch_id: int) -> DataFrame:
         """What the batch before `batch_id` left."""

@@ -1,0 +1,60 @@
+"""Blocked operators against the plain windows and aggregates that they stand in for."""
+
+import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from candlewick.operators.quantiles import exact_median
+from candlewick.operators.sequences import runs_where, with_position, with_previous, with_running
+from tests.rows import values
+
+
+@pytest.fixture
+def rows(spark):
+    """One key has most rows, one is null, and both values and whole blocks are missing."""
+    return spark.range(600).where("id NOT BETWEEN 200 AND 300").selectExpr(
+        "id", "CASE WHEN id % 11 = 0 THEN 'rare' WHEN id % 7 > 0 THEN 'hot' END AS key", "nullif(hash(id) % 9, 0) AS x"
+    )
+
+
+def blocked():
+    return {"keys": ["key"], "order": "id", "block": F.expr("id div 25")}
+
+
+def test_previous_values_cross_blocks(rows):
+    plain = rows.withColumn("previous_x", F.lag("x").over(Window.partitionBy("key").orderBy("id")))
+    assert values(with_previous(rows, ["x"], **blocked()), *plain.columns) == values(plain, *plain.columns)
+
+
+@pytest.mark.parametrize("backwards", [False, True])
+@pytest.mark.parametrize("combine", [F.sum, F.max])
+def test_running_aggregates_cross_blocks(rows, combine, backwards):
+    order = F.desc("id") if backwards else F.asc("id")
+    plain = rows.withColumn("y", combine("x").over(Window.partitionBy("key").orderBy(order)))
+    result = with_running(rows, "y", combine, F.col("x"), backwards=backwards, **blocked())
+    assert values(result, *plain.columns) == values(plain, *plain.columns)
+
+
+def test_a_run_spans_blocks_until_a_row_ends_it(rows):
+    runs = runs_where(rows.where("key = 'hot'"), F.expr("id NOT IN (2, 400)"), **blocked())
+    assert values(runs.groupBy("ended_at").agg(F.min("id").alias("start")), "start", "ended_at") == [
+        (1, 2),
+        (3, 400),
+        (401, None),
+    ]
+
+
+def test_positions_follow_the_order_through_ties(rows):
+    order = ["x", "id"]
+    by_position = with_position(rows, order).orderBy("position").select("id").collect()
+    assert by_position == rows.orderBy(*order).select("id").collect()
+
+
+def test_the_bracketed_median_is_exact(spark):
+    sizes = {"even": 60_000, "odd": 30_001, "tied": 20_000, "pair": 2, "single": 1}
+    groups = spark.createDataFrame(list(sizes.items()), "key string, size int")
+    rows = groups.selectExpr("key", "explode(sequence(1, size)) AS n").repartition(7).selectExpr(
+        "key", "IF(key = 'tied', n % 2, exp(hash(n) / 1e9)) AS x"
+    )
+    plain = rows.groupBy("key").agg(F.median("x").alias("middle"), F.count("*").alias("observations"))
+    assert values(exact_median(rows, ["key"], "x", "middle"), *plain.columns) == values(plain, *plain.columns)
