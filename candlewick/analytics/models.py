@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.numbers import difference, ratio
 from candlewick.functions.times import floor_minutes, plus_minutes, utc_date
+from candlewick.operators.lookup import Lookup
 from candlewick.operators.quantiles import exact_median
 from candlewick.operators.reconciliation import compare_layers
 from candlewick.sources.scratch import materialize
@@ -28,15 +29,16 @@ def volume_anomalies(candles: DataFrame, min_score: float = ANOMALY_SCORE) -> Da
     """
     newest = candles.agg(F.max("dt")).scalar()
     traded = candles.where("quote_volume > 0").withColumn("x", F.log("quote_volume"))
-    history = materialize(traded.where(F.col("dt") < newest).select("symbol", "x"))
+    history = materialize(traded.where(F.col("dt") < newest).select("symbol", "dt", "x"))
 
     centers = exact_median(history, ["symbol"], "x", "center").where(F.col("observations") >= MIN_TRAINING_MINUTES)
     centers = materialize(centers.drop("observations"))
-    deviations = history.join(centers, "symbol").withColumn("deviation", F.expr("abs(x - center)"))
-    norms = exact_median(deviations, ["symbol"], "deviation", "spread").join(centers, "symbol")
+    centered = Lookup(centers, ["symbol"]).join(history, salt_by="dt")
+    deviations = centered.withColumn("deviation", F.expr("abs(x - center)"))
+    norms = Lookup(materialize(exact_median(deviations, ["symbol", "center"], "deviation", "spread")), ["symbol"])
 
     score = ratio(F.expr("x - center"), F.col("spread") * MAD_TO_SIGMA)
-    scored = traded.where(F.col("dt") == newest).join(norms, "symbol").withColumn("score", score)
+    scored = norms.join(traded.where(F.col("dt") == newest), salt_by="minute").withColumn("score", score)
     spikes = scored.where(F.col("score") > min_score)
     return spikes.select("symbol", "minute", "quote_volume", "center", "spread", "score")
 

@@ -20,7 +20,7 @@ QUANTITY = f"decimal(19,{TRADE_SCALE})"
 
 PLAIN_DECIMAL = r"-?[0-9]{1,26}(?:\.[0-9]+)?"
 WHOLE_NUMBER = r"[+-]?[0-9]+"
-_ANY_DECIMAL = r"\A[+-]?(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]{1,4}))?\z"
+_ANY_DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]{1,4})?\z"
 
 
 def is_plain_decimal(text: ColumnOrName) -> Column:
@@ -43,13 +43,14 @@ def any_decimal(text: Column, decimal_type: str) -> Column:
     return F.when(text.rlike(_ANY_DECIMAL), text.try_cast(decimal_type))
 
 
-def trade_decimal(text: Column, decimal_type: str) -> Column:
-    """`text` as a PRICE or QUANTITY, or null if that would change its value."""
-    whole, fraction, exponent = (F.regexp_extract(text, _ANY_DECIMAL, group) for group in (1, 2, 3))
-    significant = F.rtrim(F.concat(whole, fraction), F.lit("0"))
-    shift = F.when(exponent == "", 0).otherwise(exponent.cast("int"))
-    decimals = F.length(significant) - F.length(whole) - shift
-    return F.when((decimals <= TRADE_SCALE) | (significant == ""), any_decimal(text, decimal_type))
+def _significant_digits(text: Column) -> Column:
+    return F.btrim(F.regexp_replace(text, "[eE].*|[^0-9]", ""), F.lit("0"))
+
+
+def exact_decimal(text: Column, decimal_type: str) -> Column:
+    """Like `any_decimal`, but also null if rounding would change the value."""
+    value = any_decimal(text, decimal_type)
+    return F.when(_significant_digits(value.cast("string")) == _significant_digits(text), value)
 
 
 def is_finite(value: ColumnOrName) -> Column:

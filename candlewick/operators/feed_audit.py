@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.numbers import QUANTITY, TRADE_SCALE, any_decimal
 from candlewick.functions.times import floor_minutes, seconds_between, since_epoch, utc_date
+from candlewick.operators.lookup import Lookup
 from candlewick.operators.quantiles import sketch_quantiles
 from candlewick.operators.sequences import with_previous
 from candlewick.operators.trades import ARRIVAL_ORDER
+from candlewick.sources.scratch import materialize
 
 MAX_SILENCE_S = 30
 HOT_KEY_PERCENT = 5
@@ -98,7 +100,7 @@ def silences(spans: DataFrame, max_silence_s: int = MAX_SILENCE_S) -> DataFrame:
         F.max("active_until").over(earlier).alias("silent_from"),
         F.col("active_from").alias("silent_until"),
     )
-    timed = pauses.withColumn("silence_s", seconds_between("silent_from", "silent_until"))
+    timed = pauses.withColumn("silence_s", seconds_between("silent_from", "silent_until").cast("double"))
     return timed.where(F.col("silence_s") > max_silence_s)
 
 
@@ -119,32 +121,31 @@ def _count_off_grid(value: str, step: str) -> Column:
     return F.expr(f"count_if(coalesce({whole} != 0, {value} % {step} != 0))")
 
 
-def trade_rule_violations(trades: DataFrame, listings: DataFrame) -> DataFrame:
-    """Per symbol-day, the trades that break the tick size, step size or minimum notional listed then.
-
-    Each listing is copied to the days on which it is the newest, so a trade meets exactly one row.
-    """
-    last_listing_date = listings.agg(F.max("snapshot_date")).scalar()
+def _daily_rules(listings: DataFrame) -> DataFrame:
+    """Each symbol's limits, copied to every `rules_day` on which they are the newest, up to the last listing."""
     superseded_on = F.lead("snapshot_date").over(Window.partitionBy("symbol").orderBy("snapshot_date"))
     rules = listings.select(
         "symbol",
         F.col("snapshot_date").alias("rules_date"),
-        F.coalesce(F.date_sub(superseded_on, 1), last_listing_date).alias("last_day"),
+        F.coalesce(F.date_sub(superseded_on, 1), listings.agg(F.max("snapshot_date")).scalar()).alias("last_day"),
         *[_enforceable(limit) for limit in ("tick_size", "step_size", "min_notional")],
     )
-    daily_rules = rules.selectExpr(
-        "*",
+    return rules.selectExpr(
+        "* EXCEPT (last_day)",
         *[f"{_in_units(step)} AS {step}_units" for step in ("tick_size", "step_size")],
         "explode(sequence(rules_date, last_day)) AS rules_day",
     )
-    dated = trades.withColumn("dt", utc_date("event_time")).withColumn("rules_day", F.least("dt", last_listing_date))
-    return (
-        dated.join(daily_rules, ["symbol", "rules_day"], "left")
-        .groupBy("symbol", "dt", "rules_date")
-        .agg(
-            F.count("*").alias("trades"),
-            _count_off_grid("price", "tick_size").alias("off_tick"),
-            _count_off_grid("qty", "step_size").alias("off_step"),
-            F.expr("count_if(price * qty < min_notional) AS below_notional"),
-        )
+
+
+def trade_rule_violations(trades: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per symbol-day, the trades that break the tick size, step size or minimum notional listed then."""
+    rules = materialize(_daily_rules(listings))
+    rules_day = F.least("dt", rules.agg(F.max("rules_day")).scalar())
+    dated = trades.withColumn("dt", utc_date("event_time")).withColumn("rules_day", rules_day)
+    ruled = Lookup(rules, ["symbol", "rules_day"]).join(dated, "left", salt_by="msg_offset")
+    return ruled.groupBy("symbol", "dt", "rules_date").agg(
+        F.count("*").alias("trades"),
+        _count_off_grid("price", "tick_size").alias("off_tick"),
+        _count_off_grid("qty", "step_size").alias("off_step"),
+        F.expr("count_if(price * qty < min_notional) AS below_notional"),
     )

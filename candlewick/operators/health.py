@@ -90,8 +90,8 @@ def health_incidents(statuses: DataFrame) -> DataFrame:
         F.min_by("status", "checked_at").alias("first_status"),
         F.count("*").alias("failed_checks"),
     )
-    recovery = {"recovered_at": F.col("ended_at"), "downtime_s": seconds_between("started_at", "ended_at")}
-    return incidents.withColumns(recovery).drop("ended_at")
+    downtime = seconds_between("started_at", "ended_at").cast("double")
+    return incidents.withColumns({"recovered_at": F.col("ended_at"), "downtime_s": downtime}).drop("ended_at")
 
 
 def status_changes(statuses: DataFrame) -> DataFrame:

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.numbers import ratio
 from candlewick.functions.times import from_epoch_ms, seconds_between, utc_date
+from candlewick.operators.lookup import Lookup
 from candlewick.operators.sequences import with_position, with_running
 from candlewick.operators.trades import ARRIVAL_ORDER
-from candlewick.sources.partitioning import broadcast_if_small
 from candlewick.sources.scratch import materialize
 
 GRACE_S = 5
@@ -61,7 +61,7 @@ def is_late() -> Column:
 
 def late_records(late_trades: DataFrame) -> DataFrame:
     """Add what the late store keeps besides the trade: its own date, and how long it took to arrive."""
-    lateness = seconds_between("event_time", "received_at")
+    lateness = seconds_between("event_time", "received_at").cast("double")
     return late_trades.withColumns({"dt": utc_date("minute"), "lateness_s": lateness})
 
 
@@ -93,7 +93,7 @@ def grace_period_sweep(trades: DataFrame, graces_s: Sequence[int] = CANDIDATE_GR
     """For each candidate grace, how many trades would be late and how many bars would lack them."""
     stored = materialize(trades.select(*ARRIVAL_ORDER, "symbol", "minute", "event_time_ms", "price", "qty"))
     closings = materialize(minute_closings(stored.select("event_time_ms", arrival()), graces_s))
-    late = stored.join(broadcast_if_small(closings), "minute").where(is_late())
+    late = Lookup(closings, ["minute"]).join(stored, salt_by="msg_offset", where=is_late())
     per_bar = late.groupBy("grace_s", "symbol", "minute").agg(
         F.count("*").alias("trades"), F.expr("sum(price * qty) AS quote_volume")
     )

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.operators.lookup import Lookup
+from candlewick.sources.scratch import materialize
+
 # A sketched quantile is off by at most 1 / ACCURACY in rank.
 ACCURACY = 2_000
 
@@ -30,7 +33,7 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
     sketched = rows.groupBy(*keys).agg(
         F.count(value).alias("observations"), *sketch_quantiles(value, lower=0.5 - margin, upper=0.5 + margin)
     )
-    brackets = sketched.where(F.col("observations") > MAX_PLAIN_MEDIAN_ROWS).drop("observations")
+    brackets = materialize(sketched.where(F.col("observations") > MAX_PLAIN_MEDIAN_ROWS).drop("observations"))
     clamped = F.least(F.greatest(value, "lower"), "upper")
-    bracketed = rows.join(brackets, list(keys), "left")
+    bracketed = Lookup(brackets, keys).join(rows, "left", salt_by=value)
     return bracketed.groupBy(*keys).agg(F.median(clamped).alias(name), F.count("*").alias("observations"))

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from candlewick.functions.columns import surrogate_key
 from candlewick.functions.numbers import difference, ratio
 from candlewick.functions.times import EPOCH, MINUTES_PER_DAY, date_key, instant, minute_of_day
+from candlewick.operators.lookup import Lookup
 from candlewick.sources.schemas import DIM_SYMBOL, FACT, MEASURES
+from candlewick.sources.scratch import materialize
 
 
 def staging_candles(raw_candles: DataFrame) -> DataFrame:
@@ -96,16 +98,22 @@ def dim_symbol(history: DataFrame, candles: DataFrame) -> DataFrame:
 
 
 def join_valid_version(candles: DataFrame, versions: DataFrame, how: str = "inner") -> DataFrame:
-    """Join each candle to the version of its symbol that was valid at its minute.
+    """Join each candle to the version of its symbol that was valid at its minute."""
+    windows = versions.select("symbol", "symbol_version_key", "symbol_key", "valid_from", "valid_to")
+    valid = F.expr("valid_from <= minute AND (valid_to IS NULL OR minute < valid_to)")
+    return Lookup(windows, ["symbol"]).join(candles, how, salt_by="dt", where=valid)
 
-    Spark broadcasts the versions while they are small. Beyond that it shuffles by symbol, and adaptive
-    execution splits the busiest ones.
-    """
-    windows = versions.selectExpr(
-        "symbol AS version_symbol", "symbol_version_key", "symbol_key", "valid_from", "valid_to"
+
+def reversioned_candles(candles: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """The candles from the first instant at which two sets of versions disagree about their symbol."""
+    old, new = (
+        versions.selectExpr("symbol", "valid_from", f"struct(valid_to) AS {name}")
+        for name, versions in (("old", before), ("new", after))
     )
-    valid = F.expr("symbol = version_symbol AND valid_from <= minute AND (valid_to IS NULL OR minute < valid_to)")
-    return candles.join(windows, valid, how).drop("version_symbol")
+    changed = old.join(new, ["symbol", "valid_from"], "full").where("NOT old <=> new")
+    since = F.expr("min(IF(old IS NULL OR new IS NULL, valid_from, least(old.valid_to, new.valid_to))) AS since")
+    changes = Lookup(materialize(changed.groupBy("symbol").agg(since)), ["symbol"])
+    return changes.join(candles, "left_semi", salt_by="dt", where=F.expr("minute >= since"))
 
 
 def fact_rows(raw_candles: DataFrame, versions: DataFrame) -> DataFrame:

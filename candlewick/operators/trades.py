@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.columns import computed_once
 from candlewick.functions.documents import is_absent, members, parse_object, typed
-from candlewick.functions.numbers import PRICE, QUANTITY, trade_decimal, whole_number
+from candlewick.functions.numbers import PRICE, QUANTITY, exact_decimal, whole_number
 from candlewick.functions.times import LAST_EPOCH_MS, from_epoch_ms, utc_date
 
 ARRIVAL_ORDER = ("received_at", "msg_partition", "msg_offset")
@@ -51,8 +51,8 @@ def _validate_frames(frames: DataFrame) -> DataFrame:
     parsed = F.struct(
         typed(trade["s"], "string").alias("symbol"),
         whole_number(F.col("trade_id_text")).alias("trade_id"),
-        trade_decimal(F.col("price_text"), PRICE).alias("price"),
-        trade_decimal(F.col("qty_text"), QUANTITY).alias("qty"),
+        exact_decimal(F.col("price_text"), PRICE).alias("price"),
+        exact_decimal(F.col("qty_text"), QUANTITY).alias("qty"),
         F.when(event_time_ms.between(0, LAST_EPOCH_MS), event_time_ms).alias("event_time_ms"),
         typed(trade["m"], "boolean").alias("is_buyer_maker"),
         F.exists(F.lit(list(_MEMBERS)), lambda key: is_absent(trade[key])).alias("is_incomplete"),

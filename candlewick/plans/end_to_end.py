@@ -3,7 +3,7 @@
 from datetime import datetime
 
 from candlewick.operators.completeness import SYMBOL_DAY
-from candlewick.operators.pages import fetched_candles
+from candlewick.operators.pages import PAGE_KEY, fetched_candles
 from candlewick.plans.audit import build_reconciliation
 from candlewick.plans.loads import load_bars, load_candles
 from candlewick.session import in_parallel
@@ -16,7 +16,7 @@ def reconcile_end_to_end(warehouse: Warehouse, run_time: datetime) -> None:
     """Take all landed pages to candles and the landed feed to bars, load both and compare them."""
 
     def candle_branch() -> None:
-        pages = spread(warehouse.candle_pages.read(), *SYMBOL_DAY)
+        pages = spread(warehouse.candle_pages.read(), *PAGE_KEY)
         warehouse.bronze_candles.upsert(fetched_candles(pages), SYMBOL_DAY)
         load_candles(warehouse, run_time, force=True, allow_partial=True)
 

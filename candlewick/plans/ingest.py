@@ -12,7 +12,7 @@ from candlewick.functions.times import MINUTES_PER_DAY, as_utc
 from candlewick.operators.calendar import date_range, days_ending, on_dates, on_each_date
 from candlewick.operators.completeness import SYMBOL_DAY, completeness_gate, missing_symbol_days, symbol_day_summary
 from candlewick.operators.listings import active_universe, flatten_listings
-from candlewick.operators.pages import fetched_candles
+from candlewick.operators.pages import PAGE_KEY, fetched_candles
 from candlewick.sources.partitioning import spread
 from candlewick.sources.scratch import materialize
 from candlewick.sources.warehouse import Warehouse
@@ -28,7 +28,7 @@ class NothingTradableError(RuntimeError):
 
 
 def _pages(warehouse: Warehouse, dates: Sequence[date]) -> DataFrame:
-    return spread(warehouse.candle_pages.read().where(on_dates("dt", dates)), *SYMBOL_DAY)
+    return spread(warehouse.candle_pages.read().where(on_dates("dt", dates)), *PAGE_KEY)
 
 
 def _tradable_symbols(warehouse: Warehouse) -> DataFrame:

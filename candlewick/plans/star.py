@@ -27,7 +27,7 @@ class Refresh(StrEnum):
     """How newly loaded candles reach the stored fact.
 
     KEYS replaces rows one by one, so a minute that vanished at the source stays. DATES rebuilds each
-    date that was loaded again. FULL rebuilds everything, which a rewritten symbol history calls for.
+    date that was loaded again or whose symbol versions changed. FULL rebuilds everything.
     """
 
     KEYS = "keys"
@@ -58,27 +58,29 @@ def build_dim_symbol(warehouse: Warehouse) -> None:
 def refresh_fact(warehouse: Warehouse, refresh: Refresh = Refresh.DATES) -> None:
     """Bring the fact up to date from the candles loaded since its newest row. The first run builds it all.
 
-    Selecting by load time rather than by date catches backfills and corrections. The mark is saved
-    only once a run is complete, so a run that stopped between two dates is redone from the old one.
+    Selecting by load time rather than by date catches backfills and corrections. The fact's basis, its
+    newest load time and the versions it used, is saved only once a run is complete. A run that stopped
+    between two dates is therefore redone from the old basis.
     """
-    fact, marks, raw = warehouse.fact_ohlcv_1m, warehouse.fact_marks, warehouse.raw_candles.read()
+    fact, basis = warehouse.fact_ohlcv_1m, warehouse.fact_basis
+    raw, versions = warehouse.raw_candles.read(), warehouse.dim_symbol.read()
 
     def fact_rows(candles: DataFrame) -> DataFrame:
-        return star.fact_rows(spread(candles, "dt", "symbol"), warehouse.dim_symbol.read())
+        return star.fact_rows(spread(candles, "dt", "symbol"), versions)
 
     if refresh == Refresh.FULL or not fact.exists():
-        if marks.exists():
-            marks.overwrite(marks.empty())
+        if basis.exists():
+            basis.overwrite(basis.empty())
         fact.overwrite(fact_rows(raw), rebalance=False)
     else:
-        (mark,) = marks.read().agg(F.max("loaded_at")).first()
+        (mark,) = basis.read().agg(F.max("loaded_up_to")).first()
         fresh = raw if mark is None else raw.where(F.col("loaded_at") > instant(mark))
         if refresh == Refresh.KEYS:
             fact.upsert(fact_rows(fresh), FACT_KEY)
         else:
-            touched = distinct_dates(fresh)
+            touched = distinct_dates(fresh.union(star.reversioned_candles(raw, basis.read(), versions)))
             _replace_dates(fact, fact_rows(raw.where(on_dates("dt", touched))), touched)
-    marks.overwrite(fact.read().agg(F.max("loaded_at").alias("loaded_at")))
+    basis.overwrite(versions.withColumn("loaded_up_to", fact.read().agg(F.max("loaded_at")).scalar()))
 
 
 def _replace_dates(fact: Table, rows: DataFrame, dates: list[date]) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from candlewick.functions.numbers import plain_decimal
 from candlewick.functions.times import MINUTES_PER_DAY
 from candlewick.operators.bars import BAR_KEY
+from candlewick.operators.lookup import Lookup
 from candlewick.operators.star import join_valid_version
 from candlewick.quality.checks import never, not_null
 from candlewick.sources.schemas import MEASURES, PRICES
@@ -96,8 +97,8 @@ def symbol_version_audit(history: DataFrame, quote_asset: str = QUOTE_ASSET) ->
 
 def candles_without_version(raw_candles: DataFrame, versions: DataFrame) -> DataFrame:
     """The symbol-days that the fact drops because no symbol version covers them, and why."""
-    last_starts = versions.groupBy("symbol").agg(F.max("valid_from").alias("last_start"))
-    dropped = join_valid_version(raw_candles, versions, "left_anti").join(last_starts, "symbol", "left")
+    last_starts = Lookup(versions.groupBy("symbol").agg(F.max("valid_from").alias("last_start")), ["symbol"])
+    dropped = last_starts.join(join_valid_version(raw_candles, versions, "left_anti"), "left", salt_by="dt")
     reason = F.expr(
         """CASE WHEN last_start IS NULL THEN 'unknown_symbol'
                 WHEN last_start > minute THEN 'between_versions'

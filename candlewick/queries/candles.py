@@ -31,7 +31,7 @@ def symbol_day_summary(spark: SparkSession, data_dir: str, now: datetime = AS_OF
     """How complete each tradable symbol is on each fetched date."""
     landed, responses, universe = read_tables(spark, data_dir, "candle_pages", "symbol_responses", "symbol_universe")
     wanted = on_each_date(tradable_symbols(universe, flatten_listings(responses)), landed)
-    candles = pages.fetched_candles(spread(landed, "dt", "symbol"))
+    candles = pages.fetched_candles(spread(landed, *pages.PAGE_KEY))
     return present(completeness.symbol_day_summary(candles, wanted, now))
 
 

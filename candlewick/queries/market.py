@@ -46,7 +46,8 @@ def session_liquidity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_by_symbol_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trading under each version of a symbol's rules."""
-    return present(liquidity.activity_by_version(exact_fact(spark, data_dir), exact_versions(spark, data_dir)))
+    versions = exact_versions(spark, data_dir)
+    return present(liquidity.activity_by_version(star.fact_rows(_candles(spark, data_dir), versions), versions))
 
 
 def quiet_minutes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,11 +13,12 @@ from candlewick.plans.loads import load_candles
 from candlewick.plans.star import Refresh, build_star
 from candlewick.queries.common import AS_OF, present, read_tables, scratch_warehouse
 from candlewick.sources.dataset import read_table
+from candlewick.sources.scratch import materialize
 
 
 def exact_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dataset's keyed symbol versions, unstored and with exact decimals, for other reports to build on."""
-    return star.symbol_versions(symbol_history(read_table(spark, data_dir, "symbol_snapshots")))
+    """The dataset's keyed symbol versions, with exact decimals, for other reports to build on."""
+    return materialize(star.symbol_versions(symbol_history(read_table(spark, data_dir, "symbol_snapshots"))))
 
 
 def exact_fact(spark: SparkSession, data_dir: str) -> DataFrame:

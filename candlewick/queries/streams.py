@@ -33,10 +33,11 @@ def _replayed(
     name: str,
     start_job: Callable[[Warehouse], StreamingQuery],
     cuts: Sequence[datetime] | None = None,
+    unused: Sequence[str] = (),
 ) -> Warehouse:
-    """A scratch warehouse in which a job has consumed the table `name` in time order."""
+    """A scratch warehouse in which a job has consumed the table `name`, less its `unused` columns, in time order."""
     warehouse = scratch_warehouse(spark, data_dir)
-    archive = read_table(spark, data_dir, name)
+    archive = read_table(spark, data_dir, name).drop(*unused)
     replay(archive, _TIME_COLUMNS[name], warehouse.table(name), lambda: start_job(warehouse), cuts)
     return warehouse
 
@@ -117,4 +118,5 @@ def stream_health_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The times at which a feed partition went silent for more than 30 seconds."""
-    return _stored(_replayed(spark, data_dir, "trade_feed", monitors.start_silence_monitor).feed_silences)
+    warehouse = _replayed(spark, data_dir, "trade_feed", monitors.start_silence_monitor, unused=["msg_value"])
+    return _stored(warehouse.feed_silences)

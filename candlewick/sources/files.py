@@ -22,6 +22,14 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(hadoop_path)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename the folder `source` to `target`, which must be new and on the same file system."""
+    file_system, target_path = _resolve(spark, target)
+    file_system.mkdirs(target_path.getParent())
+    if file_system.exists(target_path) or not file_system.rename(_resolve(spark, source)[1], target_path):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def new_session_folder(spark: SparkSession, parent: str) -> str:
     """Create a uniquely named folder in `parent` that is removed when the application ends."""
     path = f"{parent.rstrip('/')}/candlewick-{uuid4().hex}"

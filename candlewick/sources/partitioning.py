@@ -1,9 +1,6 @@
-"""Choices of physical layout that depend on how much data there is."""
+"""Keeping the cores busy on inputs that are too small for Spark to split."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-MAX_BROADCAST_ROWS = 500_000
 
 
 def has_few_splits(scan: DataFrame) -> bool:
@@ -15,11 +12,3 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of a small scan that is costly to process. A large one is not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores, *keys) if has_few_splits(scan) else scan
-
-
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Count narrow, already stored `rows` and mark them for broadcast if there are few enough.
-
-    Otherwise the join shuffles, and adaptive execution splits its hot keys.
-    """
-    return F.broadcast(rows) if rows.count() <= max_rows else rows

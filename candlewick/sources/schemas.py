@@ -185,7 +185,7 @@ CORRECTED_BARS = {**BARS, "epoch_hour": "bigint"}
 # Records of what the jobs did and found.
 
 INGEST_REGISTER = {"dt": "date", **_all("bigint", "symbols", "total_rows", "damaged_symbols"), "status": "string"}
-FACT_MARKS = {"loaded_at": TIMESTAMP}
+FACT_BASIS = {"symbol": "string", **_all(TIMESTAMP, "valid_from", "valid_to", "loaded_up_to")}
 CHECK_RESULTS = {
     **_all("string", "table_name", "check_name", "kind", "status"),
     "violations": "bigint",

@@ -71,7 +71,8 @@ class Table:
             reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
         # The file source takes a single file only when it is named by a pattern.
         folder, _, name = self.path.rpartition("/")
-        return reader.parquet(f"{folder}/{{{name}}}" if files.is_file(self.spark, self.path) else self.path)
+        path = f"{folder}/{{{name}}}" if files.is_file(self.spark, self.path) else self.path
+        return reader.parquet(path).select(*self.schema)
 
     def partition(self, value: object) -> "Table":
         """One value of the leading partition column, as a table of its own."""

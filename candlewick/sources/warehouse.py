@@ -62,7 +62,7 @@ class Warehouse:
         self.corrected_bars = table("marts/corrected_bars", schemas.CORRECTED_BARS, "epoch_hour")
 
         self.ingest_register = table("ops/ingest_register", schemas.INGEST_REGISTER, "dt")
-        self.fact_marks = table("ops/fact_marks", schemas.FACT_MARKS)
+        self.fact_basis = table("ops/fact_basis", schemas.FACT_BASIS)
         self.check_results = table("ops/check_results", schemas.CHECK_RESULTS)
         self.table_inventory = table("ops/table_inventory", schemas.TABLE_INVENTORY)
         self.stream_counters = table("ops/stream_counters", schemas.STREAM_COUNTERS, "batch_id")

@@ -18,9 +18,10 @@ from pyspark.sql.streaming import StreamingQuery
 from candlewick.functions.numbers import PRICE
 from candlewick.operators.bars import finish_bars, merge_partial_bars, single_trade_bars
 from candlewick.operators.lateness import GRACE_S, arrival, is_late, late_records, minute_closings
+from candlewick.operators.lookup import Lookup
 from candlewick.operators.trades import parse_feed, reject_future_trades, rejected_records, valid_trades
 from candlewick.session import in_parallel
-from candlewick.sources.partitioning import broadcast_if_small, spread
+from candlewick.sources.partitioning import spread
 from candlewick.sources.scratch import cached
 from candlewick.sources.warehouse import Warehouse
 from candlewick.streaming.counters import record_counters
@@ -69,11 +70,11 @@ class Aggregator:
 
             earlier = carried.selectExpr("newest_event_ms", _EARLIER_BATCH)
             stamps = trades.select("event_time_ms", arrival()).union(earlier)
-            closings = broadcast_if_small(caches.enter_context(cached(minute_closings(stamps, [self._grace_s]))))
-            judged = trades.join(closings, "minute").withColumn("is_late", is_late())
+            closings = Lookup(caches.enter_context(cached(minute_closings(stamps, [self._grace_s]))), ["minute"])
+            judged = closings.join(trades, salt_by="msg_offset").withColumn("is_late", is_late())
 
             partials = merge_partial_bars(single_trade_bars(judged.where("NOT is_late")).unionByName(carried))
-            bars = caches.enter_context(cached(partials.join(closings, "minute")))
+            bars = caches.enter_context(cached(closings.join(partials, salt_by="symbol")))
             closed = bars.where("closed_by IS NOT NULL")
             in_parallel(
                 warehouse.spark,

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from candlewick.operators.pages import CANDLE_KEY, fetched_candles, fetched_earlier
+from candlewick.operators.pages import CANDLE_KEY, PAGE_KEY, fetched_candles, fetched_earlier
 from candlewick.sources.partitioning import spread
 from candlewick.sources.table import Table
 from candlewick.sources.warehouse import Warehouse
@@ -15,7 +15,7 @@ from candlewick.streaming.runner import start_batches
 def merge_pages(bronze: Table, pages: DataFrame) -> None:
     """Merge `pages` into Bronze. Each stored candle remembers its page, so the lowest wins whenever it lands."""
     stored = bronze.read_partitions(bronze.partitions_of(pages))
-    bronze.upsert(fetched_earlier(fetched_candles(spread(pages, "dt", "symbol")), stored), CANDLE_KEY)
+    bronze.upsert(fetched_earlier(fetched_candles(spread(pages, *PAGE_KEY)), stored), CANDLE_KEY)
 
 
 def start_page_ingest(

@@ -1,27 +1,33 @@
 """Replaying an archived table through a streaming job in time order.
 
 An archive's files are in no particular order, while most jobs need their batches to be. So the archive
-lands slice by slice, and the job is started on each, resuming from its checkpoint as after any stop.
+is cut into slices of time in one pass. They land one after another, and the job is started on each,
+resuming from its checkpoint as after any stop.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from datetime import datetime
-from itertools import pairwise
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlewick.functions.times import instant
+from candlewick.sources import files
 from candlewick.sources.table import Table
 
-SLICES = 2
+MIN_SLICES = 2
+ROWS_PER_CORE = 5_000_000
 
 
-def even_cuts(archive: DataFrame, time: str, slices: int = SLICES) -> list[datetime]:
-    """The instants that divide the span of the column `time` into equal `slices`."""
-    first, last = archive.agg(F.min(time), F.max(time)).first()
-    return [] if first == last else [first + (last - first) * step / slices for step in range(1, slices)]
+def even_cuts(archive: DataFrame, time: str) -> list[datetime]:
+    """The instants that divide the span of the column `time` into slices that suit the cluster's size."""
+    rows, first, last = archive.agg(F.count("*"), F.min(time), F.max(time)).first()
+    cores = archive.sparkSession.sparkContext.defaultParallelism
+    slices = max(MIN_SLICES, math.ceil(rows / (ROWS_PER_CORE * cores)))
+    return [first + (last - first) * step / slices for step in range(1, slices)] if rows else []
 
 
 def replay(
@@ -32,9 +38,15 @@ def replay(
     cuts: Sequence[datetime] | None = None,
 ) -> None:
     """Land the rows of `archive` before each cut, and then the rest, draining the job after each slice."""
+    spark = landing.spark
     if cuts is None:
         cuts = even_cuts(archive, time)
-    for start, end in pairwise([None, *sorted(cuts), None]):
-        rows = archive if start is None else archive.where(F.col(time) >= instant(start))
-        landing.append(rows if end is None else rows.where(F.col(time) < instant(end)))
-        start_job().awaitTermination()
+    cuts_passed = sum(((F.col(time) >= instant(cut)).cast("int") for cut in cuts), F.lit(0))
+    staged = f"{files.new_session_folder(spark, landing.path.rpartition('/')[0])}/slices"
+    archive.withColumn("slice", cuts_passed).write.partitionBy("slice").parquet(staged)
+
+    for number in range(len(cuts) + 1):
+        folder = f"{staged}/slice={number}"
+        if files.exists(spark, folder):
+            files.move(spark, folder, f"{landing.path}/slice={number}_{uuid4().hex}")
+            start_job().awaitTermination()

@@ -1,9 +1,10 @@
-"""Blocked operators against the plain windows and aggregates that they stand in for."""
+"""The operators that split hot keys, against the plain windows, joins and aggregates that they stand in for."""
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from candlewick.operators import lookup
 from candlewick.operators.quantiles import exact_median
 from candlewick.operators.sequences import runs_where, with_position, with_previous, with_running
 from tests.rows import values
@@ -50,6 +51,18 @@ def test_positions_follow_the_order_through_ties(rows):
     assert by_position == rows.orderBy(*order).select("id").collect()
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+@pytest.mark.parametrize("max_broadcast_rows", [2, 3])
+def test_a_lookup_joins_alike_whether_broadcast_or_salted(spark, rows, monkeypatch, how, max_broadcast_rows):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    limits = spark.sql("SELECT * FROM VALUES ('hot', 0), ('hot', 4), (NULL, 0) AS limits (key, lowest)")
+    table = lookup.Lookup(limits, ["key"])
+    assert table.is_broadcast == (max_broadcast_rows == 3)
+    plain = rows.join(limits, (rows.key == limits.key) & (rows.x > limits.lowest), how).drop(limits.key)
+    joined = table.join(rows, how, salt_by="id", where=F.expr("x > lowest"))
+    assert values(joined, *joined.columns) == values(plain, *plain.columns)
+
+
 def test_the_bracketed_median_is_exact(spark):
     sizes = {"even": 60_000, "odd": 30_001, "tied": 20_000, "pair": 2, "single": 1}
     groups = spark.createDataFrame(list(sizes.items()), "key string, size int")

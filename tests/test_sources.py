@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import AnalysisException, NumberFormatException
 
 from candlewick.sources.dataset import dataset_table, read_table
-from candlewick.sources.partitioning import broadcast_if_small, spread
+from candlewick.sources.partitioning import spread
 from candlewick.sources.schemas import RAW_CANDLES
 from candlewick.sources.scratch import materialize, scratch_folder
 from candlewick.sources.warehouse import Warehouse
@@ -49,9 +49,7 @@ def test_symbol_folders_give_the_hive_layout(spark, tmp_path):
     assert values(table.read_partitions([DAY]), "dt", "symbol") == [(DAY, "007")]
 
 
-def test_layout_choices_depend_on_size(spark):
+def test_only_narrow_scans_are_spread(spark):
     narrow, wide = spark.range(10, numPartitions=1), spark.range(10, numPartitions=64)
     assert spread(narrow, "id").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     assert spread(wide, "id") is wide
-    assert broadcast_if_small(wide, max_rows=9) is wide
-    assert broadcast_if_small(wide, max_rows=10) is not wide

@@ -87,6 +87,17 @@ def test_a_date_that_is_left_without_rows_is_emptied(built):
     assert values(built.fact_ohlcv_1m.read(), "date_key") == [20240311, 20240312]
 
 
+def test_a_rewritten_history_reaches_the_dates_that_it_concerns(built):
+    refresh_fact(built)
+    untouched = set(built.fact_ohlcv_1m.partition(20240311).read().inputFiles())
+    store(built.symbol_snapshots, [snapshot(0), snapshot(2, tick_size=1), snapshot(2, "UNKNOWN")])
+    rebuild_history(built)
+    assert build_star(built) == 0
+    fact, rebuilt = built.fact_ohlcv_1m.read(), star.fact_rows(built.raw_candles.read(), built.dim_symbol.read())
+    assert values(fact, *fact.columns) == values(rebuilt, *fact.columns)
+    assert untouched < set(fact.inputFiles())
+
+
 def test_a_refresh_that_stopped_between_dates_is_completed(built, monkeypatch):
     replace_partitions = Table.replace_partitions
 
