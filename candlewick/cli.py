@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from candlewick.functions.times import as_utc
+from candlewick.operators.calendar import days_ending
 from candlewick.operators.health import latest_checks
 from candlewick.operators.lateness import GRACE_S
-from candlewick.plans import audit, daily, end_to_end, ingest, loads
+from candlewick.plans import daily, end_to_end, health, ingest, loads
 from candlewick.plans.star import Refresh
 from candlewick.session import build_session
 from candlewick.sources.broker import Topic
@@ -61,7 +62,12 @@ def _load(warehouse: Warehouse, options: Options) -> bool:
 def _daily(warehouse: Warehouse, options: Options) -> bool:
     """Load candles, listings and bars, then build and check every mart."""
     report = daily.run_daily(
-        warehouse, options.now, refresh=options.refresh, strict=options.strict, merge_history=options.merge_history
+        warehouse,
+        options.now,
+        dates=days_ending(as_utc(options.now).date(), options.days) if options.days else None,
+        refresh=options.refresh,
+        strict=options.strict,
+        merge_history=options.merge_history,
     )
     return not report.failed
 
@@ -73,9 +79,11 @@ def _reconcile(warehouse: Warehouse, options: Options) -> bool:
     return True
 
 
-def _health(warehouse: Warehouse, _: Options) -> bool:
+def _health(warehouse: Warehouse, options: Options) -> bool:
     """Record alerts for degraded checks. Fails if any host's latest check is one."""
-    degraded = latest_checks(audit.check_health(warehouse)).where("NOT is_healthy").count()
+    if options.read_as is not None:
+        health.take_readings(warehouse, options.now, options.read_as)
+    degraded = latest_checks(health.check_health(warehouse)).where("NOT is_healthy").count()
     log.info("%d hosts are degraded", degraded)
     return degraded == 0
 
@@ -163,12 +171,15 @@ def _parser() -> argparse.ArgumentParser:
     add("--allow-partial", action="store_true", help="also load the dates that are short of symbols")
 
     add = command("daily", _daily)
+    add("--days", type=int, help="load only this many dates, up to today; by default all that have landed")
     add("--refresh", type=Refresh, choices=list(Refresh), default=Refresh.DATES, help="how to update the fact")
     add("--strict", action="store_true", help="let every failed check block the tables that depend on it")
     add("--merge-history", action="store_true", help="merge the newest snapshot instead of rebuilding the history")
 
     command("reconcile", _reconcile)
-    command("health", _health)
+
+    add = command("health", _health)
+    add("--read-as", type=int, metavar="HOST_ID", help="first take readings of this warehouse's own streaming jobs")
 
     add = command("receive", _receive, _stream_options())
     add("--to-topic", help="publish to this Kafka topic instead of the warehouse")

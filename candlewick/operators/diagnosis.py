@@ -9,18 +9,19 @@ from candlewick.functions.numbers import ratio
 from candlewick.functions.times import plus_minutes, utc_date
 from candlewick.operators.bars import BAR_KEY, late_totals
 from candlewick.operators.completeness import SYMBOL_DAY
-from candlewick.operators.reconciliation import compare_layers, differs_beyond, stream_coverage
+from candlewick.operators.reconciliation import (
+    compare_layers,
+    differs_beyond,
+    is_settled,
+    side_by_side,
+    stream_coverage,
+    with_verdict,
+)
 from candlewick.operators.sequences import runs_where
 
 VOLUME_TOLERANCE = Fraction(1, 1_000_000)
 
 
-def _traded_candles(candles: DataFrame, bars: DataFrame) -> DataFrame:
-    """The candles that have trades, with `is_missed` where the stream has no bar for them."""
-    captured = bars.select(*BAR_KEY, F.lit(False).alias("is_missed"))
-    return candles.where("trades > 0").join(captured, BAR_KEY, "left").fillna({"is_missed": True})
-
-
 def explain_late(reconciliation: DataFrame, late_trades: DataFrame) -> DataFrame:
     """For minutes that are short of trades or have late ones: do the late trades make up the difference?"""
     minutes = reconciliation.join(late_totals(late_trades), BAR_KEY, "left")
@@ -82,15 +83,17 @@ def loss_by_load(reconciliation: DataFrame) -> DataFrame:
 def stream_outages(candles: DataFrame, bars: DataFrame) -> DataFrame:
     """Runs of traded minutes without a bar while the stream was in service. Quiet minutes do not end one."""
     first, newest = (bars.agg(edge("minute")).scalar() for edge in (F.min, F.max))
-    in_service = candles.where((F.col("minute") >= first) & (F.col("minute") < newest))
-    traded = _traded_candles(in_service.select(*BAR_KEY, "trades", "quote_volume"), bars)
+    in_service = candles.where("trades > 0").where((F.col("minute") >= first) & (F.col("minute") < newest))
+    traded = side_by_side(in_service, bars, "left").select(
+        *BAR_KEY, "batch_trades", "batch_quote_volume", F.isnull("stream_trades").alias("is_missed")
+    )
     missed = runs_where(traded, F.col("is_missed"), keys=["symbol"], order="minute", block=utc_date("minute"))
     outages = missed.groupBy("symbol", "ended_at").agg(
         F.min("minute").alias("first_minute"),
         F.max("minute").alias("last_minute"),
         F.count("*").alias("missed_minutes"),
-        F.sum("trades").alias("missed_trades"),
-        F.sum("quote_volume").alias("missed_quote_volume"),
+        F.sum("batch_trades").alias("missed_trades"),
+        F.sum("batch_quote_volume").alias("missed_quote_volume"),
     )
     return outages.drop("ended_at")
 
@@ -103,16 +106,15 @@ def stream_scorecard(candles: DataFrame, bars: DataFrame) -> DataFrame:
         "missed_minutes": "stream_missed_trades",
         "doubled_minutes": "stream_double_counted",
     }
-    accuracy = compare_layers(candles, bars).groupBy(*SYMBOL_DAY).agg(
-        F.count("*").alias("minutes_compared"),
-        *[F.expr(f"count_if(verdict = '{verdict}') AS {name}") for name, verdict in verdict_counts.items()],
-        F.max("volume_diff_pct").alias("worst_volume_diff_pct"),
-    )
-    traded = _traded_candles(candles, bars).groupBy(*SYMBOL_DAY).agg(
-        F.expr("count_if(NOT is_missed) / count(*) AS traded_coverage")
+    minutes = with_verdict(side_by_side(candles, bars, "left"))
+    minutes = minutes.withColumn("is_compared", F.isnotnull("stream_trades") & is_settled(bars))
+    accuracy = minutes.groupBy(*SYMBOL_DAY).agg(
+        F.expr("avg(CAST(stream_trades IS NOT NULL AS int)) FILTER (WHERE batch_trades > 0) AS traded_coverage"),
+        F.count_if("is_compared").alias("minutes_compared"),
+        *[F.expr(f"count_if(is_compared AND verdict = '{kind}') AS {name}") for name, kind in verdict_counts.items()],
+        F.expr("max(volume_diff_pct) FILTER (WHERE is_compared) AS worst_volume_diff_pct"),
     )
-    days = stream_coverage(candles, bars).join(traded, SYMBOL_DAY, "left").join(accuracy, SYMBOL_DAY, "left")
-    return days.fillna(0, ["minutes_compared", *verdict_counts]).select(
+    return accuracy.join(stream_coverage(candles, bars), SYMBOL_DAY).select(
         *SYMBOL_DAY,
         "coverage_pct",
         "traded_coverage",

@@ -1,8 +1,7 @@
-"""Is the stream right? Its bars beside the exchange's candles for the same minutes.
+"""The stream's bars beside the exchange's candles for the same minutes.
 
-A stream that loses one trade in fifty raises no error and leaves no gap. It only shows when the same
-minute is computed twice. Accuracy and coverage are kept apart, so that an outage is not taken for a
-fault: only minutes that both sides have are compared.
+Lost or doubled trades still give plausible bars, so the exchange's own candle is the only yardstick.
+Only minutes that both sides have are compared. The others count towards coverage instead.
 """
 
 from fractions import Fraction
@@ -19,7 +18,8 @@ from candlewick.sources.schemas import LAYER_RECONCILIATION, MEASURES
 VERDICTS = ("exact", "boundary_mismatch", "stream_missed_trades", "stream_double_counted", "volume_only")
 
 
-def _side_by_side(candles: DataFrame, bars: DataFrame, how: str = "inner") -> DataFrame:
+def side_by_side(candles: DataFrame, bars: DataFrame, how: str = "inner") -> DataFrame:
+    """Join on symbol and minute. The candle's measures are prefixed `batch_`, and the bar's `stream_`."""
     batch = candles.selectExpr(*BAR_KEY, "dt", *[f"{name} AS batch_{name}" for name in MEASURES])
     stream = bars.selectExpr(*BAR_KEY, *[f"{name} AS stream_{name}" for name in MEASURES])
     return batch.join(stream, BAR_KEY, how)
@@ -40,19 +40,19 @@ def differs_beyond(measure: str, tolerance: Fraction) -> Column:
     return compare_to_share(gap, F.abs(f"batch_{measure}"), tolerance) > 0
 
 
-def settled_bars(bars: DataFrame) -> DataFrame:
-    """The bars before the newest minute, which a live stream is always still writing."""
-    return bars.where(F.col("minute") < bars.agg(F.max("minute")).scalar())
+def is_settled(bars: DataFrame) -> Column:
+    """Whether a row's minute is before the newest in `bars`, which may not be complete yet."""
+    return F.col("minute") < bars.agg(F.max("minute")).scalar()
 
 
-def compare_layers(candles: DataFrame, bars: DataFrame, volume_tolerance: Fraction | None = None) -> DataFrame:
-    """All measures of both sides for each settled minute, with their differences and a verdict.
+def with_verdict(pairs: DataFrame, volume_tolerance: Fraction | None = None) -> DataFrame:
+    """Add the differences between the two sides of each minute, and a verdict.
 
     Volume does not affect the verdict unless a tolerance is given; beyond it, it is 'volume_only'.
     """
     trade_count_diff = F.expr("CAST(stream_trades AS bigint) - batch_trades")
     volume_diff = difference("stream_volume", "batch_volume")
-    compared = _side_by_side(candles, settled_bars(bars)).withColumns(
+    compared = pairs.withColumns(
         {
             "trade_count_diff": trade_count_diff,
             "volume_diff": volume_diff,
@@ -68,6 +68,11 @@ def compare_layers(candles: DataFrame, bars: DataFrame, volume_tolerance: Fracti
     return compared.withColumn("verdict", F.coalesce(*faults, F.lit("exact")))
 
 
+def compare_layers(candles: DataFrame, bars: DataFrame, volume_tolerance: Fraction | None = None) -> DataFrame:
+    """All measures of both sides for each settled minute, with their differences and a verdict."""
+    return with_verdict(side_by_side(candles, bars.where(is_settled(bars))), volume_tolerance)
+
+
 def reconcile_layers(candles: DataFrame, bars: DataFrame, volume_tolerance: Fraction | None = None) -> DataFrame:
     """The columns of `compare_layers` that the warehouse keeps."""
     return compare_layers(candles, bars, volume_tolerance).select(*LAYER_RECONCILIATION)
@@ -83,7 +88,7 @@ def bar_alerts(candles: DataFrame, bars: DataFrame) -> DataFrame:
         rounded = f"decimal(38,{TRADE_SCALE})"
         return F.expr(f"try_cast(stream_{price} AS {rounded}) <=> CAST(batch_{price} AS {rounded})")
 
-    compared = _side_by_side(candles, bars).withColumns(
+    compared = side_by_side(candles, bars).withColumns(
         {"open_matches": matches("open"), "close_matches": matches("close")}
     )
     judged = compared.select(*BAR_KEY, _fault().alias("verdict"), "batch_trades", "stream_trades")

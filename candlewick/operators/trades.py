@@ -112,4 +112,4 @@ def route_frames(feed: DataFrame) -> DataFrame:
     """Key each enveloped frame by its symbol and skip all others. Nothing else is validated."""
     symbol = F.coalesce(F.get("usual", 0), typed(members(F.col("frame")["data"])["s"], "string"))
     keyed = _read_frames(feed).select(*ARRIVAL_ORDER, "msg_value", computed_once(route_key=symbol))
-    return keyed.where("route_key IS NOT NULL")
+    return keyed.where("route_key IS NOT NULL").withColumn("dt", utc_date("received_at"))

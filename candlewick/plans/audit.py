@@ -2,15 +2,10 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
-
-from candlewick.functions.times import utc_date
 from candlewick.operators.bars import repair_bars
-from candlewick.operators.health import health_report, heartbeat_status
 from candlewick.operators.reconciliation import reconcile_layers, stream_coverage
 from candlewick.operators.trades import parse_feed, rejected_records
 from candlewick.sources.partitioning import spread
-from candlewick.sources.scratch import materialize
 from candlewick.sources.warehouse import Warehouse
 
 
@@ -34,10 +29,3 @@ def quarantine_feed(warehouse: Warehouse) -> None:
     """Store the landed records that hold no valid trade, by the date on which they were received."""
     records = parse_feed(spread(warehouse.trade_feed.read(), "msg_offset"))
     warehouse.quarantine.replace_partitions(rejected_records(records))
-
-
-def check_health(warehouse: Warehouse) -> DataFrame:
-    """Judge every host at every check, record an alert for each degraded one and return the report."""
-    report = materialize(health_report(heartbeat_status(warehouse.heartbeats.read())))
-    warehouse.health_alerts.replace_partitions(report.where("NOT is_healthy").withColumn("dt", utc_date("checked_at")))
-    return report

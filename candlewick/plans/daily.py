@@ -1,7 +1,8 @@
 """The daily warehouse run: load everything that is due, then build and check every mart."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -28,17 +29,19 @@ def run_daily(
     warehouse: Warehouse,
     run_time: datetime,
     *,
+    dates: Sequence[date] | None = None,
     refresh: Refresh = Refresh.DATES,
     strict: bool = False,
     merge_history: bool = False,
 ) -> DailyReport:
-    """Run the whole warehouse once and store an inventory of its tables.
+    """Load what has landed, for all dates or only `dates`, build the marts and store an inventory of the tables.
 
     The three loads are independent. The exchange only serves its current listing, so the metadata is
     captured even if the candle load has nothing to do or fails. The marts are built even when nothing
     new was loaded. Every step replaces what it wrote before, so a stopped run is simply started again.
     """
-    loaded = in_parallel(warehouse.spark, *[partial(load, warehouse, run_time) for load in _LOADS.values()])
+    loads = [partial(load, warehouse, run_time, dates=dates) for load in _LOADS.values()]
+    loaded = in_parallel(warehouse.spark, *loads)
     tables = build_marts(warehouse, refresh=refresh, strict=strict, merge_at=run_time if merge_history else None)
     stored = [_inventory_row(warehouse, outcome) for name, outcome in tables.items() if name != STAGING_VIEW]
     warehouse.table_inventory.overwrite(reduce(DataFrame.union, stored))

@@ -70,7 +70,7 @@ def refresh_fact(warehouse: Warehouse, refresh: Refresh = Refresh.DATES) -> None
 
     if refresh == Refresh.FULL or not fact.exists():
         if basis.exists():
-            basis.overwrite(basis.empty())
+            basis.clear()
         fact.overwrite(fact_rows(raw), rebalance=False)
     else:
         (mark,) = basis.read().agg(F.max("loaded_up_to")).first()
@@ -87,8 +87,7 @@ def _replace_dates(fact: Table, rows: DataFrame, dates: list[date]) -> None:
     """Replace `dates` by `rows`, including any date that is left with none."""
     fact.replace_partitions(rows, rebalance=False)
     for date_key in {int(f"{day:%Y%m%d}") for day in dates} - set(fact.partitions_of(rows)):
-        emptied = fact.partition(date_key)
-        emptied.overwrite(emptied.empty())
+        fact.partition(date_key).clear()
 
 
 def build_star(warehouse: Warehouse, refresh: Refresh = Refresh.DATES) -> int:

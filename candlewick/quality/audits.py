@@ -46,7 +46,7 @@ def repeated_minutes(candles: DataFrame) -> DataFrame:
 def minutes_in_several_dates(candles: DataFrame, date: str = "dt") -> DataFrame:
     """Symbol-minutes filed under more than one date, the mark of a day that included its end."""
     minutes = candles.groupBy(*BAR_KEY).agg(
-        F.count_distinct(date).alias("dates_claiming_this_minute"),
+        F.size(F.collect_set(date)).alias("dates_claiming_this_minute"),
         F.min(date).alias(f"first_{date}"),
         F.max(date).alias(f"last_{date}"),
     )

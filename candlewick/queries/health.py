@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.operators import health
-from candlewick.plans.audit import check_health
+from candlewick.plans.health import check_health
 from candlewick.queries.common import present, scratch_warehouse
 from candlewick.sources.dataset import read_table
 

@@ -50,7 +50,7 @@ def stream_forward_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frames that the receiver forwards, unchanged and keyed by symbol."""
     warehouse = scratch_warehouse(spark, data_dir, "trade_feed")
     start_receiver(warehouse).awaitTermination()
-    return _stored(warehouse.forwarded_frames).drop("received_at")
+    return _stored(warehouse.forwarded_frames).drop("received_at", "dt")
 
 
 def stream_trade_aggregator(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,7 +65,7 @@ HEARTBEATS = {**_SERVICE_CHECK, "body": "string"}
 TEXT_CANDLES = {**_minute_rows("string", "bigint"), "open_time": "bigint"}
 BRONZE_CANDLES = {**TEXT_CANDLES, **_all("bigint", "page", "page_position")}
 BRONZE_LISTINGS = {"snapshot_date": "date", "symbol": "string", **_symbol_attributes("string")}
-FORWARDED_FRAMES = {**_LOG_PLACE, "route_key": "string", "msg_value": "string", "received_at": TIMESTAMP}
+FORWARDED_FRAMES = {**_LOG_PLACE, **_all("string", "route_key", "msg_value"), "received_at": TIMESTAMP, "dt": "date"}
 BARS = {**_minute_rows(AMOUNT, "bigint"), **_TRADE_IDS}
 BRONZE_BARS = {**BARS, **_BATCH}
 LATE_TRADES = {
@@ -193,7 +193,7 @@ CHECK_RESULTS = {
 }
 TABLE_INVENTORY = {"table_name": "string", "is_built": "boolean", **_all("bigint", "row_count", "symbols")}
 STREAM_COUNTERS = {
-    "slot_start": TIMESTAMP,
+    **_all(TIMESTAMP, "slot_start", "received_at"),
     **_all("bigint", "received", "consumed", "late", "malformed", "windows_written", "slot_records"),
     **_BATCH,
 }

@@ -85,6 +85,10 @@ class Table:
         writer = self._writer(self._balanced(rows) if rebalance else rows)
         writer.option("partitionOverwriteMode", "static").mode("overwrite").save(self.path)
 
+    def clear(self) -> None:
+        """Replace the whole table by no rows."""
+        self.overwrite(self.empty())
+
     def overwrite_report(self, records: Iterable[Mapping[str, object]]) -> None:
         """Replace the whole table by a job's short report."""
         report = pa.Table.from_pylist(list(records))
@@ -115,14 +119,20 @@ class Table:
         """Let `rows` take the place of the stored rows with the same `key`.
 
         The key must determine the partition. Only partitions that receive rows are read and rewritten.
+        Their other rows exist nowhere else, so a copy is held beside the table until the swap is over.
+        If it is cut short, the next upsert puts back whichever of them it lost.
         """
         if set(key) == set(self.partition_by) or not self.exists():
             self.replace_partitions(rows)
             return
+        kept = Table(self.spark, f"{self.path}.kept", self.schema)
+        if unfinished := self.partitions_of(kept.read()):
+            self.append(kept.read().exceptAll(self.read_partitions(unfinished)))
         with cached(self._conformed(rows)) as new:
             stored = self.read_partitions(self.partitions_of(new))
-            kept = stored.join(new.select(*key).distinct(), list(key), "left_anti")
-            self.replace_partitions(kept.unionByName(new))
+            kept.overwrite(stored.join(new.select(*key).distinct(), list(key), "left_anti"))
+            self.replace_partitions(kept.read().unionByName(new))
+        kept.clear()
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The values of the leading partition column in `rows`. It is a period of time, so they are few."""

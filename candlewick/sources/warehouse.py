@@ -42,7 +42,7 @@ class Warehouse:
         self.bronze_bars = table("bronze/bars", schemas.BRONZE_BARS, *symbol_day, "batch_id")
         self.late_trades = table("bronze/late_trades", schemas.LATE_TRADES, *symbol_day, "batch_id")
         self.watermark_bars = table("bronze/watermark_bars", schemas.BARS, *symbol_day)
-        self.forwarded_frames = table("bronze/forwarded_frames", schemas.FORWARDED_FRAMES)
+        self.forwarded_frames = table("bronze/forwarded_frames", schemas.FORWARDED_FRAMES, "dt")
         self.trade_ledger = table("bronze/trade_ledger", schemas.TRADE_LEDGER, "epoch_hour", "batch_id")
         self.quarantine = table("bronze/quarantine", schemas.QUARANTINE, "dt")
         self.stream_quarantine = table("bronze/stream_quarantine", schemas.STREAM_QUARANTINE, "dt", "batch_id")

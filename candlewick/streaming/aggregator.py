@@ -25,7 +25,7 @@ from candlewick.sources.partitioning import spread
 from candlewick.sources.scratch import cached
 from candlewick.sources.warehouse import Warehouse
 from candlewick.streaming.counters import record_counters
-from candlewick.streaming.runner import Carry, start_batches
+from candlewick.streaming.runner import Carry, checkpoint_for, start_batches
 
 JOB = "aggregator"
 
@@ -108,4 +108,5 @@ def start_aggregator(
     further ahead of their arrival are quarantined instead of moving the horizon.
     """
     stream = warehouse.trade_feed.read_stream() if feed is None else feed
-    return start_batches(stream, Aggregator(warehouse, grace_s, max_lead_s), warehouse.checkpoint(JOB), every)
+    checkpoint = checkpoint_for(warehouse, JOB, warehouse.stream_counters)
+    return start_batches(stream, Aggregator(warehouse, grace_s, max_lead_s), checkpoint, every)

@@ -29,11 +29,12 @@ def record_counters(
     slot = F.greatest(floor_minutes("received_at", SLOT_MINUTES), last.select("slot_start").scalar())
     increments = reduce(DataFrame.union, events).withColumn("slot_start", slot).selectExpr(
         "slot_start",
+        "received_at",
         *[f"CAST(counter != 'windows_written' AS bigint) AS {name}" for name in ("received", "slot_records")],
         *[f"CAST(counter = '{name}' AS bigint) AS {name}" for name in COUNTERS if name != "received"],
     )
     slots = increments.unionByName(last).groupBy("slot_start").agg(
-        *[F.sum(name).alias(name) for name in (*COUNTERS, "slot_records")]
+        F.max("received_at").alias("received_at"), *[F.sum(name).alias(name) for name in (*COUNTERS, "slot_records")]
     )
     so_far = Window.orderBy("slot_start")
     table.append_batch(slots.withColumns({name: F.sum(name).over(so_far) for name in COUNTERS}), batch_id)

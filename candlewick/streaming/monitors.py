@@ -15,7 +15,7 @@ from candlewick.session import in_parallel
 from candlewick.sources.schemas import HEARTBEATS, TIMESTAMP
 from candlewick.sources.scratch import cached
 from candlewick.sources.warehouse import Warehouse
-from candlewick.streaming.runner import Carry, start_batches
+from candlewick.streaming.runner import Carry, checkpoint_for, start_batches
 
 _LAST_ACTIVITY = {"msg_partition": "bigint", "active_until": TIMESTAMP}
 
@@ -39,7 +39,7 @@ def start_silence_monitor(
             last_activity.write(latest, batch_id)
 
     stream = warehouse.trade_feed.read_stream() if feed is None else feed
-    return start_batches(stream, process, warehouse.checkpoint(job), every)
+    return start_batches(stream, process, checkpoint_for(warehouse, job, warehouse.feed_silences), every)
 
 
 def start_health_monitor(warehouse: Warehouse, *, every: timedelta | None = None) -> StreamingQuery:
@@ -61,7 +61,8 @@ def start_health_monitor(warehouse: Warehouse, *, every: timedelta | None = None
             lambda: last_readings.write(readings.withColumn("recency", recency).where("recency <= 2"), batch_id),
         )
 
-    return start_batches(warehouse.heartbeats.read_stream(), process, warehouse.checkpoint(job), every)
+    checkpoint = checkpoint_for(warehouse, job, warehouse.status_changes)
+    return start_batches(warehouse.heartbeats.read_stream(), process, checkpoint, every)
 
 
 def start_live_reconciliation(warehouse: Warehouse, *, every: timedelta | None = None) -> StreamingQuery:
@@ -77,5 +78,5 @@ def start_live_reconciliation(warehouse: Warehouse, *, every: timedelta | None =
             candles = raw.read().where(utc_date("minute").isin(days))
         warehouse.bar_alerts.append_batch(bar_alerts(candles, bars), batch_id)
 
-    checkpoint = warehouse.checkpoint("live_reconciliation")
+    checkpoint = checkpoint_for(warehouse, "live_reconciliation", warehouse.bar_alerts)
     return start_batches(warehouse.bronze_bars.read_stream(), process, checkpoint, every)

@@ -6,6 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from candlewick.sources import files
 from candlewick.sources.schemas import Schema
 from candlewick.sources.table import Table
 from candlewick.sources.warehouse import Warehouse
@@ -24,6 +25,17 @@ def start_batches(
     return start(stream.writeStream.foreachBatch(process), checkpoint, every)
 
 
+def checkpoint_for(warehouse: Warehouse, job: str, output: Table) -> str:
+    """The checkpoint of a job that stores `output` by batch number.
+
+    A new checkpoint counts from zero again and would write over the old batches, so that is refused.
+    """
+    checkpoint = warehouse.checkpoint(job)
+    if output.exists() and not files.exists(warehouse.spark, checkpoint):
+        raise RuntimeError(f"{output.path} holds batches, but their checkpoint {checkpoint} is gone")
+    return checkpoint
+
+
 class Carry:
     """Rows that a micro-batch leaves for the next, stored as a table beside the job's checkpoint.
 

@@ -106,6 +106,12 @@ def test_few_profiles_get_a_cluster_each(spark, distinct):
     assert values(found, "symbol", "cluster_id", "distance") == expected
 
 
+def test_clusters_that_k_means_leaves_empty_are_filled(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "_k_means_labels", lambda points, *_: points.selectExpr("*", "0 AS label"))
+    found = clustering.liquidity_clusters(candles(spark, *[candle(60 * n, f"S{n}") for n in range(6)]))
+    assert set(values(found, "cluster_id")) == {0, 1, 2, 3}
+
+
 def test_the_forecast_is_the_least_squares_fit_of_earlier_dates(spark, data_root):
     examples = run_sql(
         data_root / "sf0.01",

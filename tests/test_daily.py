@@ -9,7 +9,7 @@ from candlewick.quality import checks
 from candlewick.quality.suite import CHECKS
 from candlewick.queries import quality
 from tests import rows
-from tests.rows import NOW, candle, day, entry, heartbeat, message, response, snapshot, store, universe, values
+from tests.rows import NOW, candle, day, entry, message, response, snapshot, store, universe, values
 
 
 @pytest.fixture
@@ -89,22 +89,23 @@ def test_the_suite_agrees_with_the_single_audits(spark, data_root):
 
 
 def test_the_command_line_takes_landed_data_to_a_verdict(warehouse):
-    def run(*arguments):
-        return main(["--warehouse", warehouse.root, "--now", NOW.isoformat(), *arguments])
+    def run(*arguments, now=NOW):
+        return main(["--warehouse", warehouse.root, "--now", now.isoformat(), *arguments])
 
     store(warehouse.candle_pages, [rows.day_page("AAA"), rows.day_page("AAA", offset=1, minutes=0)])
     prices = {1: "10", 2: "12", 3: "11", 61: "10", 62: "11", 121: "10", 300: "10"}
     store(warehouse.trade_feed, rows.records(*[message(second, p=price) for second, price in prices.items()]))
-    store(warehouse.heartbeats, [heartbeat(0, 1)])
 
     assert run("ingest", str(day(0))) == 0
     assert run("ingest", str(day(1))) == 1
     assert run("aggregate") == 0
-    assert run("health") == 1
+    assert run("receive") == 0
+    assert run("health", "--read-as", "1", now=rows.at(minutes=61)) == 0
+    assert run("health", "--read-as", "1", now=rows.at(minutes=66)) == 1
     assert run("daily") == 0
     inventory = warehouse.table_inventory.read().collect()
     assert values(warehouse.layer_reconciliation.read(), "verdict") == ["exact", "stream_missed_trades"]
     assert values(warehouse.check_results.read(), "status") == ["passed"] * 64
 
-    assert run("daily", "--merge-history") == 0
+    assert run("daily", "--merge-history", "--days", "2") == 0
     assert sorted(warehouse.table_inventory.read().collect()) == sorted(inventory)

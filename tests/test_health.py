@@ -1,5 +1,5 @@
 from candlewick.operators.health import health_incidents, heartbeat_status
-from candlewick.plans.audit import check_health
+from candlewick.plans.health import check_health
 from candlewick.sources.schemas import HEARTBEATS
 from tests.rows import at, frame, heartbeat, store, values
 

@@ -8,6 +8,7 @@ from candlewick.sources.dataset import dataset_table, read_table
 from candlewick.sources.partitioning import spread
 from candlewick.sources.schemas import RAW_CANDLES
 from candlewick.sources.scratch import materialize, scratch_folder
+from candlewick.sources.table import Table
 from candlewick.sources.warehouse import Warehouse
 from tests.rows import DAY, candle, frame, store, values
 
@@ -42,6 +43,21 @@ def test_a_failed_or_empty_write_leaves_the_old_date(spark, warehouse):
     assert values(warehouse.raw_candles.read(), "close") == [11]
 
 
+def test_an_upsert_that_was_cut_short_in_its_swap_loses_no_stored_row(spark, warehouse, monkeypatch):
+    def lose_partition(table, rows):
+        table.partition(DAY).clear()
+        raise InterruptedError
+
+    table, correction = warehouse.raw_candles, frame(spark, RAW_CANDLES, [candle(1, close=12)])
+    store(table, [candle(0), candle(1)])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "replace_partitions", lose_partition)
+        table.upsert(correction, ["symbol", "minute"])
+    assert table.read().isEmpty()
+    table.upsert(correction, ["symbol", "minute"])
+    assert values(table.read(), "close") == [11, 12]
+
+
 def test_symbol_folders_give_the_hive_layout(spark, tmp_path):
     table = Warehouse(spark, str(tmp_path), symbol_folders=True).bronze_candles
     store(table, [candle(0, "007")])

@@ -87,6 +87,13 @@ def test_a_batch_that_crashed_after_writing_is_not_counted_twice(warehouse, data
     assert_aggregated(warehouse, dataset)
 
 
+def test_old_batches_are_not_written_over_after_losing_the_checkpoint(warehouse):
+    store(warehouse.stream_counters, [{"slot_start": at(), "batch_id": 0}])
+    land(warehouse.trade_feed, FEED)
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        start_aggregator(warehouse)
+
+
 def test_a_running_aggregator_waits_for_event_time(warehouse):
     land(warehouse.trade_feed, records(message(0), message(64.999, s="BBB")))
     query = start_aggregator(warehouse, every=timedelta(seconds=0.2))
