@@ -18,6 +18,7 @@ from candlewick.session import build_session
 from candlewick.sources.broker import Topic
 from candlewick.sources.warehouse import Warehouse
 from candlewick.streaming import aggregator, corrections, monitors, pages, receiver, watermark
+from candlewick.streaming.counters import COUNTERS
 
 log = logging.getLogger(__name__)
 
@@ -119,7 +120,10 @@ def _aggregate(warehouse: Warehouse, options: Options) -> bool:
     query = aggregator.start_aggregator(
         warehouse, _feed(warehouse, options), every=options.every, grace_s=options.grace, max_lead_s=options.max_lead
     )
-    return _wait(query, options)
+    _wait(query, options)
+    totals = warehouse.stream_counters.read().selectExpr(*[f"max({name}) AS {name}" for name in COUNTERS])
+    log.info("so far: %s", totals.first().asDict())
+    return True
 
 
 def _stream(warehouse: Warehouse, options: Options) -> bool:

@@ -53,7 +53,8 @@ def single_trade_bars(trades: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -
 def merge_partial_bars(partials: DataFrame, *also_by: Column) -> DataFrame:
     """One partial bar per symbol and minute."""
     merged = [F.expr(f"{how}({name}) AS {name}") for name, how in _MERGE.items()]
-    return partials.groupBy(*BAR_KEY, *also_by).agg(*merged)
+    # Spark sorts by the keys to merge structs, and a feed is already nearly in order of minutes.
+    return partials.groupBy("minute", "symbol", *also_by).agg(*merged)
 
 
 def finish_bars(partials: DataFrame) -> DataFrame:
@@ -82,7 +83,7 @@ def ohlcv_bars(trades: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> DataF
 
 def corrected_bars(trades: DataFrame) -> DataFrame:
     """Bars as the exchange would build them: a resent trade counts once, and ids decide the order."""
-    identity = [*BAR_KEY, "trade_id", "event_time_ms"]
+    identity = ["event_time_ms", "trade_id", *BAR_KEY]
     first_arrival = F.min(F.struct(*ARRIVAL_ORDER, "price", "qty", "is_buyer_maker")).alias("first_arrival")
     distinct = trades.groupBy(*identity).agg(first_arrival).select(*identity, "first_arrival.*")
     return ohlcv_bars(distinct, order=("trade_id", "event_time_ms"))

@@ -116,13 +116,16 @@ def missing_candle_runs(candles: DataFrame) -> DataFrame:
             AS (first_slot, last_slot)""",
     ).where("first_slot <= last_slot")
 
-    blackouts = slots.groupBy("day").agg(
-        F.expr(f"array_except(sequence(0, {MINUTES_PER_DAY - 1}), collect_set(slot)) AS blackout")
-    )
-    return holes.join(blackouts, "day").select(
+    # One character per minute of each day: 'x' where no symbol has a candle.
+    marks = f"transform(sequence(0, {MINUTES_PER_DAY - 1}), slot -> IF(array_contains(seen, slot), '.', 'x'))"
+    days = slots.groupBy("day").agg(F.collect_set("slot").alias("seen"))
+    blackouts = days.selectExpr("day", f"array_join({marks}, '') AS blackout")
+    length = F.expr("last_slot - first_slot + 1")
+    in_hole = F.substring("blackout", F.col("first_slot") + 1, length)
+    return holes.join(F.broadcast(blackouts), "day").select(
         "symbol",
         plus_minutes(midnight("day"), F.col("first_slot")).alias("first_minute"),
         plus_minutes(midnight("day"), F.col("last_slot")).alias("last_minute"),
-        F.expr("last_slot - first_slot + 1 AS minutes_missing"),
-        F.expr("size(filter(blackout, s -> s BETWEEN first_slot AND last_slot)) AS minutes_missing_everywhere"),
+        length.alias("minutes_missing"),
+        F.length(F.replace(in_hole, F.lit("."))).alias("minutes_missing_everywhere"),
     )

@@ -38,14 +38,14 @@ def trade_id_gaps(trades: DataFrame) -> DataFrame:
 def resent_trades(trades: DataFrame) -> DataFrame:
     """The trades that were delivered more than once, and whether their copies disagree."""
     content = "struct(price, qty, event_time_ms, is_buyer_maker)"
-    deliveries = trades.groupBy("symbol", "trade_id").agg(
+    deliveries = trades.groupBy("trade_id", "symbol").agg(
         F.count("*").alias("copies"),
         F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"),
         (F.sum("qty") - F.min_by("qty", F.struct(*ARRIVAL_ORDER))).alias("surplus_volume"),
         F.expr(f"min({content}) != max({content}) AS is_conflicting"),
     )
-    return deliveries.where("copies > 1")
+    return deliveries.where("copies > 1").selectExpr("symbol", "* EXCEPT (symbol)")
 
 
 def distinct_trades_estimate(trades: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from fractions import Fraction
 from candlewick.operators.bars import repair_bars
 from candlewick.operators.reconciliation import reconcile_layers, stream_coverage
 from candlewick.operators.trades import parse_feed, rejected_records
-from candlewick.sources.partitioning import spread
+from candlewick.sources.partitioning import spread_feed
 from candlewick.sources.warehouse import Warehouse
 
 
@@ -27,5 +27,5 @@ def build_repaired_bars(warehouse: Warehouse) -> None:
 
 def quarantine_feed(warehouse: Warehouse) -> None:
     """Store the landed records that hold no valid trade, by the date on which they were received."""
-    records = parse_feed(spread(warehouse.trade_feed.read(), "msg_offset"))
+    records = parse_feed(spread_feed(warehouse.trade_feed.read()))
     warehouse.quarantine.replace_partitions(rejected_records(records))

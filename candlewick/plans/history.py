@@ -27,6 +27,7 @@ def merge_history(warehouse: Warehouse, run_time: datetime) -> None:
 
     The first run creates the history, and a repeated run changes nothing.
     """
+    warehouse.symbol_history.recover()
     history = warehouse.symbol_history.read()
     (last_change,) = history.agg(F.max(F.greatest("valid_from", "valid_to"))).first()
     if last_change and as_utc(run_time) < last_change:

@@ -7,13 +7,13 @@ from candlewick.operators.listings import flatten_listings
 from candlewick.plans.audit import quarantine_feed
 from candlewick.queries.common import present, scratch_warehouse
 from candlewick.sources.dataset import read_table
-from candlewick.sources.partitioning import spread
+from candlewick.sources.partitioning import spread_feed
 
 _RECORD = ("msg_partition", "msg_offset", "received_at")
 
 
 def _trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trades.decode_trades(spread(read_table(spark, data_dir, "trade_feed"), "msg_offset"))
+    return trades.decode_trades(spread_feed(read_table(spark, data_dir, "trade_feed")))
 
 
 def decode_trades(spark: SparkSession, data_dir: str) -> DataFrame:

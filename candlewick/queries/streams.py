@@ -101,7 +101,7 @@ def stream_live_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised for landing bars that disagree with the exchange's candles."""
     warehouse = scratch_warehouse(spark, data_dir, "bronze_bars", "raw_candles")
     monitors.start_live_reconciliation(warehouse).awaitTermination()
-    return _stored(warehouse.bar_alerts)
+    return _stored(warehouse.bar_alerts).drop("dt")
 
 
 def stream_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

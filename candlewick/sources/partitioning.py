@@ -1,6 +1,9 @@
 """Keeping the cores busy on inputs that are too small for Spark to split."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_STRETCH_BITS = 8
 
 
 def has_few_splits(scan: DataFrame) -> bool:
@@ -8,7 +11,12 @@ def has_few_splits(scan: DataFrame) -> bool:
     return 2 * scan.rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism
 
 
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
+def spread(scan: DataFrame, *keys: Column | str) -> DataFrame:
     """Give every core a share of a small scan that is costly to process. A large one is not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores, *keys) if has_few_splits(scan) else scan
+
+
+def spread_feed(feed: DataFrame) -> DataFrame:
+    """Spread a small feed in stretches of the log, so that the trades of a minute mostly stay together."""
+    return spread(feed, "msg_partition", F.shiftright("msg_offset", _STRETCH_BITS))

@@ -213,6 +213,7 @@ FEED_SILENCES = {
 BAR_ALERTS = {
     "symbol": "string",
     "minute": TIMESTAMP,
+    "dt": "date",
     "verdict": "string",
     **_all("bigint", "batch_trades", "stream_trades"),
     **_BATCH,

@@ -120,24 +120,31 @@ class Table:
 
         The key must determine the partition. Only partitions that receive rows are read and rewritten.
         Their other rows exist nowhere else, so a copy is held beside the table until the swap is over.
-        If it is cut short, the next upsert puts back whichever of them it lost.
         """
         if set(key) == set(self.partition_by) or not self.exists():
             self.replace_partitions(rows)
             return
-        kept = Table(self.spark, f"{self.path}.kept", self.schema)
-        if unfinished := self.partitions_of(kept.read()):
-            self.append(kept.read().exceptAll(self.read_partitions(unfinished)))
+        self.recover()
+        kept = self._kept()
         with cached(self._conformed(rows)) as new:
             stored = self.read_partitions(self.partitions_of(new))
             kept.overwrite(stored.join(new.select(*key).distinct(), list(key), "left_anti"))
             self.replace_partitions(kept.read().unionByName(new))
         kept.clear()
 
+    def recover(self) -> None:
+        """Put back any rows that an upsert meant to keep but lost, because its swap was cut short."""
+        kept = self._kept()
+        if kept.exists() and (unfinished := self.partitions_of(kept.read())):
+            self.append(kept.read().exceptAll(self.read_partitions(unfinished)))
+
     def partitions_of(self, rows: DataFrame) -> list:
         """The values of the leading partition column in `rows`. It is a period of time, so they are few."""
         return [value for (value,) in rows.select(self.partition_by[0]).distinct().collect()]
 
+    def _kept(self) -> "Table":
+        return Table(self.spark, f"{self.path}.kept", self.schema)
+
     def _conformed(self, rows: DataFrame) -> DataFrame:
         if self.read_only:
             raise PermissionError(f"{self.path} is an input and cannot be written")

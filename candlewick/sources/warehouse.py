@@ -69,7 +69,7 @@ class Warehouse:
         self.health_alerts = table("ops/health_alerts", schemas.HEALTH_ALERTS, "dt")
         self.status_changes = table("ops/status_changes", schemas.STATUS_CHANGES, "batch_id")
         self.feed_silences = table("ops/feed_silences", schemas.FEED_SILENCES, "batch_id")
-        self.bar_alerts = table("ops/bar_alerts", schemas.BAR_ALERTS, "batch_id")
+        self.bar_alerts = table("ops/bar_alerts", schemas.BAR_ALERTS, "dt", "batch_id")
 
     def table(self, name: str) -> Table:
         """The table with the attribute name `name`."""

@@ -21,7 +21,7 @@ from candlewick.operators.lateness import GRACE_S, arrival, is_late, late_record
 from candlewick.operators.lookup import Lookup
 from candlewick.operators.trades import parse_feed, reject_future_trades, rejected_records, valid_trades
 from candlewick.session import in_parallel
-from candlewick.sources.partitioning import spread
+from candlewick.sources.partitioning import spread_feed
 from candlewick.sources.scratch import cached
 from candlewick.sources.warehouse import Warehouse
 from candlewick.streaming.counters import record_counters
@@ -86,7 +86,7 @@ class Aggregator:
             )
 
     def _parse(self, feed: DataFrame) -> DataFrame:
-        records = parse_feed(spread(feed, "msg_offset").drop("msg_key"))
+        records = parse_feed(spread_feed(feed).drop("msg_key"))
         if self._max_lead_s is not None:
             records = reject_future_trades(records, self._max_lead_s)
         # Only the quarantine needs the message text.

@@ -13,10 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 from candlewick.functions.times import since_epoch
 from candlewick.operators.bars import BAR_KEY, corrected_bars
 from candlewick.operators.trades import decode_trades
-from candlewick.sources.partitioning import spread
+from candlewick.session import in_parallel
+from candlewick.sources.partitioning import spread_feed
 from candlewick.sources.scratch import cached
 from candlewick.sources.warehouse import Warehouse
-from candlewick.streaming.runner import start_batches
+from candlewick.streaming.runner import checkpoint_for, start_batches
 
 
 def _by_hour(rows: DataFrame) -> DataFrame:
@@ -24,13 +25,17 @@ def _by_hour(rows: DataFrame) -> DataFrame:
 
 
 def revise_bars(warehouse: Warehouse, feed: DataFrame, batch_id: int) -> None:
-    """Add a batch's trades to the ledger and rebuild the bars of their minutes from it."""
+    """Add a batch's trades to the ledger, and rebuild their minutes from them and the ledger's earlier ones."""
     ledger = warehouse.trade_ledger
-    with cached(_by_hour(decode_trades(spread(feed, "msg_offset")))) as trades:
-        ledger.append_batch(trades, batch_id)
-        hours = ledger.read_partitions(ledger.partitions_of(trades))
-        affected = hours.join(trades.select(*BAR_KEY).distinct(), BAR_KEY, "left_semi")
-        warehouse.corrected_bars.upsert(_by_hour(corrected_bars(affected)), BAR_KEY)
+    with cached(_by_hour(decode_trades(spread_feed(feed))).drop("event_time")) as trades:
+        hours = ledger.read_partitions(ledger.partitions_of(trades)).where(f"batch_id != {batch_id}")
+        earlier = hours.join(trades.select(*BAR_KEY).distinct(), BAR_KEY, "left_semi").drop("batch_id")
+        revised = _by_hour(corrected_bars(trades.unionByName(earlier)))
+        in_parallel(
+            warehouse.spark,
+            lambda: ledger.append_batch(trades, batch_id),
+            lambda: warehouse.corrected_bars.upsert(revised, BAR_KEY),
+        )
 
 
 def start_corrections(
@@ -38,4 +43,5 @@ def start_corrections(
 ) -> StreamingQuery:
     """Maintain the corrected bars from `feed`, the landed one by default. Batches may come in any order."""
     stream = warehouse.trade_feed.read_stream() if feed is None else feed
-    return start_batches(stream, partial(revise_bars, warehouse), warehouse.checkpoint("corrections"), every)
+    checkpoint = checkpoint_for(warehouse, "corrections", warehouse.trade_ledger)
+    return start_batches(stream, partial(revise_bars, warehouse), checkpoint, every)

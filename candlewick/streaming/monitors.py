@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlewick.functions.times import utc_date
+from candlewick.operators.bars import BAR_KEY
 from candlewick.operators.calendar import distinct_dates
 from candlewick.operators.feed_audit import MAX_SILENCE_S, activity_spans, silences
 from candlewick.operators.health import SERVICE_KEY, heartbeat_status, status_changes
@@ -76,7 +77,10 @@ def start_live_reconciliation(warehouse: Warehouse, *, every: timedelta | None =
             candles = raw.read_partitions(days)
         else:
             candles = raw.read().where(utc_date("minute").isin(days))
-        warehouse.bar_alerts.append_batch(bar_alerts(candles, bars), batch_id)
+        # A bar lands again when the aggregator repeats a batch.
+        alerts = bar_alerts(candles, bars).distinct().withColumn("dt", utc_date("minute"))
+        raised = warehouse.bar_alerts.read_partitions(days).where(F.col("batch_id") < batch_id)
+        warehouse.bar_alerts.append_batch(alerts.join(raised, BAR_KEY, "left_anti"), batch_id)
 
     checkpoint = checkpoint_for(warehouse, "live_reconciliation", warehouse.bar_alerts)
     return start_batches(warehouse.bronze_bars.read_stream(), process, checkpoint, every)

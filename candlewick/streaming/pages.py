@@ -14,6 +14,7 @@ from candlewick.streaming.runner import start_batches
 
 def merge_pages(bronze: Table, pages: DataFrame) -> None:
     """Merge `pages` into Bronze. Each stored candle remembers its page, so the lowest wins whenever it lands."""
+    bronze.recover()
     stored = bronze.read_partitions(bronze.partitions_of(pages))
     bronze.upsert(fetched_earlier(fetched_candles(spread(pages, *PAGE_KEY)), stored), CANDLE_KEY)
 

@@ -164,7 +164,8 @@ def test_the_lowest_page_wins_even_if_it_lands_last(warehouse):
 
 def test_live_reconciliation_follows_the_aggregator_and_repeats_no_alert(warehouse):
     store(warehouse.raw_candles, map(candle, range(3)))
-    batches = [[candle(0, trades=2, batch_id=0), candle(1, batch_id=0)], [candle(2, trades=4, batch_id=1)], []]
+    first = [candle(0, trades=2, batch_id=0), candle(1, batch_id=0)]
+    batches = [first, [candle(2, trades=4, batch_id=1)], [], first]
     drain_each(warehouse.bronze_bars, batches, lambda: monitors.start_live_reconciliation(warehouse))
     assert values(warehouse.bar_alerts.read(), "minute", "verdict") == [
         (at(), "stream_missed_trades"),
