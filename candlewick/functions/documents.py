@@ -25,7 +25,8 @@ def parse_document(text: ColumnOrName, data_type: str) -> Column:
 def parse_object(text: ColumnOrName) -> Column:
     """The members of a JSON object as a map of variants, or null if `text` is anything else.
 
-    Map keys are case-sensitive, unlike struct fields, and variants keep each member's JSON type.
+    Map keys are case-sensitive, unlike struct fields, and variants keep each member's JSON type. A text
+    in which an object repeats a key is ambiguous, and counts as unreadable.
     """
     return F.try_variant_get(F.try_parse_json(_enclosed(text)), "$[0].value", _OBJECT)
 

@@ -101,7 +101,7 @@ def grace_period_sweep(trades: DataFrame, graces_s: Sequence[int] = CANDIDATE_GR
         F.sum("trades").alias("trades"), F.count("*").alias("bars"), F.sum("quote_volume").alias("quote_volume")
     )
     candidates = stored.agg(F.count("*").alias("all_trades")).withColumn("grace_s", F.explode(F.lit(list(graces_s))))
-    return candidates.join(losses, "grace_s", "left").select(
+    return candidates.join(F.broadcast(losses), "grace_s", "left").select(
         "grace_s",
         F.zeroifnull("trades").alias("late_count"),
         ratio(F.zeroifnull("trades"), "all_trades").alias("late_share"),

@@ -36,6 +36,7 @@ _USUAL_FRAME = (
 
 def _read_frames(feed: DataFrame) -> DataFrame:
     """Add `usual`, the member texts of a usually worded message, and `frame`, any other one parsed."""
+    # Any other message matches the second alternative, which leaves only the spaces.
     texts = F.regexp_replace("msg_value", rf"(?s)\A(?:{_USUAL_FRAME}|.*+)\z", "$1 $2 $3 $4 $5 $6")
     usual = F.when(~F.col("usual").startswith(" "), F.split("usual", " "))
     matched = feed.withColumn("usual", texts).withColumn("usual", usual)
@@ -55,6 +56,7 @@ def _validate_frames(frames: DataFrame) -> DataFrame:
         exact_decimal(F.col("qty_text"), QUANTITY).alias("qty"),
         F.when(event_time_ms.between(0, LAST_EPOCH_MS), event_time_ms).alias("event_time_ms"),
         typed(trade["m"], "boolean").alias("is_buyer_maker"),
+        # `exists` also keeps this struct out of whole-stage code, which would grow too large to compile.
         F.exists(F.lit(list(_MEMBERS)), lambda key: is_absent(trade[key])).alias("is_incomplete"),
     )
     return located.withColumns(texts).withColumn("parsed", F.when(frame.isNotNull(), parsed))

@@ -1,6 +1,6 @@
 """Starting a Spark session and sharing it between independent steps.
 
-The operators need no particular session settings. Those below only make jobs faster.
+No result depends on the session's settings. Those below only make jobs quieter and faster.
 """
 
 from collections.abc import Callable, Mapping
@@ -15,7 +15,6 @@ T = TypeVar("T")
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -1,7 +1,5 @@
 """The aggregator's cumulative counters, as they stood at the end of each five-minute slot of arrivals."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +10,20 @@ SLOT_MINUTES = 5
 COUNTERS = ("received", "consumed", "late", "malformed", "windows_written")
 
 
+def _increments(trades: DataFrame, rejected: DataFrame, closed_bars: DataFrame) -> DataFrame:
+    """What each record adds to the counters. A bar counts at the arrival that closed its minute."""
+    events = (
+        trades.selectExpr("received_at", "IF(is_late, 'late', 'consumed') AS counter")
+        .union(rejected.selectExpr("received_at", "'malformed'"))
+        .union(closed_bars.selectExpr("closed_by.received_at", "'windows_written'"))
+    )
+    return events.selectExpr(
+        "received_at",
+        *[f"IF(counter = 'windows_written', 0, 1) AS {name}" for name in ("received", "slot_records")],
+        *[f"IF(counter = '{name}', 1, 0) AS {name}" for name in COUNTERS if name != "received"],
+    )
+
+
 def record_counters(
     table: Table, trades: DataFrame, rejected: DataFrame, closed_bars: DataFrame, batch_id: int
 ) -> None:
@@ -20,19 +32,9 @@ def record_counters(
     The last slot of that batch is written again, so each batch needs only its predecessor's rows.
     """
     last = table.read_partitions([batch_id - 1]).orderBy(F.desc("slot_start")).limit(1).drop("batch_id")
-    events = [
-        trades.selectExpr("received_at", "IF(is_late, 'late', 'consumed') AS counter"),
-        rejected.selectExpr("received_at", "'malformed'"),
-        closed_bars.selectExpr("closed_by.received_at", "'windows_written'"),
-    ]
     # A record that a broker delivers after its slot counts in the current one, so no counter ever falls.
     slot = F.greatest(floor_minutes("received_at", SLOT_MINUTES), last.select("slot_start").scalar())
-    increments = reduce(DataFrame.union, events).withColumn("slot_start", slot).selectExpr(
-        "slot_start",
-        "received_at",
-        *[f"CAST(counter != 'windows_written' AS bigint) AS {name}" for name in ("received", "slot_records")],
-        *[f"CAST(counter = '{name}' AS bigint) AS {name}" for name in COUNTERS if name != "received"],
-    )
+    increments = _increments(trades, rejected, closed_bars).withColumn("slot_start", slot)
     slots = increments.unionByName(last).groupBy("slot_start").agg(
         F.max("received_at").alias("received_at"), *[F.sum(name).alias(name) for name in (*COUNTERS, "slot_records")]
     )

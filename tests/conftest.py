@@ -8,10 +8,12 @@ from candlewick.sources.warehouse import Warehouse
 
 
 @pytest.fixture(scope="session")
-def shared_session(tmp_path_factory):
+def spark(tmp_path_factory):
+    """A session in a zone with daylight saving, because no result may depend on the zone."""
     settings = {
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.session.timeZone": "America/New_York",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
@@ -20,13 +22,6 @@ def shared_session(tmp_path_factory):
     return session
 
 
-@pytest.fixture
-def spark(shared_session):
-    """The session, in a zone with daylight saving, because no result may depend on the zone."""
-    shared_session.conf.set("spark.sql.session.timeZone", "America/New_York")
-    return shared_session
-
-
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

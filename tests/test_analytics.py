@@ -13,7 +13,7 @@ from tests.rows import at, bars, candle, candles, frame, values
 
 
 @pytest.fixture(scope="module")
-def patchy_market(shared_session, tmp_path_factory):
+def patchy_market(spark, tmp_path_factory):
     """Forty symbols in three loose camps, with missing hours, exact copies and nearly pegged pairs."""
     chance = np.random.default_rng(3)
     camps = chance.normal(size=(3, 60))
@@ -26,7 +26,7 @@ def patchy_market(shared_session, tmp_path_factory):
         for hour, move in enumerate(series[: 20 if symbol.endswith("7") else 60])
     ]
     folder = tmp_path_factory.mktemp("market")
-    candles(shared_session, *rows).write.parquet(str(folder / "raw_candles.parquet"))
+    candles(spark, *rows).write.parquet(str(folder / "raw_candles.parquet"))
     return folder
 
 

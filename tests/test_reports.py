@@ -1,9 +1,40 @@
+"""Every report that SQL can state, against that statement, on intact, damaged and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from candlewick.plans.ingest import NothingTradableError
 from candlewick.queries import sql
+from tests.damage import write_damaged, write_empty
 from tests.reports import assert_report_matches_sql
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root, tmp_path_factory):
+    """The selected comparisons, running several at a time because each is mostly waiting for Spark."""
+    intact = data_root / "sf0.01"
+    folders = {
+        "intact": intact,
+        "damaged": write_damaged(intact, tmp_path_factory.mktemp("damaged")),
+        "empty": write_empty(intact, tmp_path_factory.mktemp("empty")),
+    }
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (case["tables"], case["name"]): pool.submit(
+            assert_report_matches_sql, spark, folders[case["tables"]], case["name"]
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", sql.names())
-def test_report_matches_its_sql(spark, data_root, name):
-    assert assert_report_matches_sql(spark, data_root / "sf0.01", name).num_rows > 0
+@pytest.mark.parametrize("tables", ["intact", "damaged", "empty"])
+def test_report_matches_its_sql(comparisons, tables, name):
+    comparison = comparisons[tables, name]
+    if (tables, name) == ("empty", "candle_ingest_daily"):
+        assert isinstance(comparison.exception(), NothingTradableError)
+    else:
+        assert comparison.result().num_rows > 0 or tables != "intact"
