@@ -71,6 +71,11 @@ def difference(left: ColumnOrName, right: ColumnOrName) -> Column:
     return F.coalesce(left.try_cast(narrow) - right.try_cast(narrow), (left - right).try_cast(AMOUNT))
 
 
+def add(left: ColumnOrName, right: ColumnOrName) -> Column:
+    """`left + right` for amounts, as precisely as `difference`."""
+    return difference(left, F.negative(right))
+
+
 def compare_to_share(part: Column, whole: Column, share: Fraction) -> Column:
     """The sign of `part - share * whole` for amounts: 0 exactly on the threshold."""
     scaled = f"decimal({37 - len(str(max(share.numerator, share.denominator)))},12)"

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.functions.numbers import AMOUNT, PRICE, QUANTITY, TRADE_SCALE, difference, is_finite
+from candlewick.functions.numbers import AMOUNT, PRICE, QUANTITY, TRADE_SCALE, add, is_finite
 from candlewick.functions.times import plus_minutes, since_epoch, utc_date
 from candlewick.operators.trades import ARRIVAL_ORDER
 from candlewick.sources.schemas import MEASURES, PRICES
@@ -132,7 +132,7 @@ def repair_bars(bars: DataFrame, late_trades: DataFrame) -> DataFrame:
     """Merge late trades into the bars that were written without them, or make a bar of them alone."""
 
     def topped_up(name: str) -> Column:
-        return difference(F.zeroifnull(name), F.negative(F.zeroifnull(f"late_{name}"))).alias(name)
+        return add(F.zeroifnull(name), F.zeroifnull(f"late_{name}")).alias(name)
 
     return bars.join(late_totals(late_trades), BAR_KEY, "full").select(
         *BAR_KEY,

@@ -117,9 +117,9 @@ def missing_candle_runs(candles: DataFrame) -> DataFrame:
     ).where("first_slot <= last_slot")
 
     # One character per minute of each day: 'x' where no symbol has a candle.
-    marks = f"transform(sequence(0, {MINUTES_PER_DAY - 1}), slot -> IF(array_contains(seen, slot), '.', 'x'))"
-    days = slots.groupBy("day").agg(F.collect_set("slot").alias("seen"))
-    blackouts = days.selectExpr("day", f"array_join({marks}, '') AS blackout")
+    marks = "transform(seen, (slot, place) -> repeat('x', slot - coalesce(get(seen, place - 1), -1) - 1) || '.')"
+    days = slots.groupBy("day").agg(F.sort_array(F.collect_set("slot")).alias("seen"))
+    blackouts = days.selectExpr("day", f"rpad(array_join({marks}, ''), {MINUTES_PER_DAY}, 'x') AS blackout")
     length = F.expr("last_slot - first_slot + 1")
     in_hole = F.substring("blackout", F.col("first_slot") + 1, length)
     return holes.join(F.broadcast(blackouts), "day").select(

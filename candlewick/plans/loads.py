@@ -18,7 +18,7 @@ from candlewick.operators.loading import typed_rows
 from candlewick.quality.gates import bar_gate, candle_gate, snapshot_gate
 from candlewick.sources.partitioning import spread
 from candlewick.sources.scratch import materialize
-from candlewick.sources.table import Table
+from candlewick.sources.table import MAX_DATES_PER_TASK, Table
 from candlewick.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -87,7 +87,8 @@ def load_candles(
     due = [day for day, count in symbols.items() if allow_partial or count == tracked]
 
     candles = spread(_only(bronze, "dt", due), "dt", "symbol")
-    outcomes = _load_accepted(candles, candle_gate, warehouse.raw_candles, loaded_at, rebalance=False)
+    rebalance = len(due) > MAX_DATES_PER_TASK and warehouse.bronze_candles.mixes_dates()
+    outcomes = _load_accepted(candles, candle_gate, warehouse.raw_candles, loaded_at, rebalance)
     outcomes += [DateOutcome(day, "incomplete") for day in symbols if day not in due]
     return _reported("candles", [replace(outcome, symbols=symbols[outcome.day]) for outcome in outcomes])
 

@@ -64,6 +64,7 @@ def refresh_fact(warehouse: Warehouse, refresh: Refresh = Refresh.DATES) -> None
     """
     fact, basis = warehouse.fact_ohlcv_1m, warehouse.fact_basis
     raw, versions = warehouse.raw_candles.read(), warehouse.dim_symbol.read()
+    rebalance = warehouse.raw_candles.mixes_dates()
 
     def fact_rows(candles: DataFrame) -> DataFrame:
         return star.fact_rows(spread(candles, "dt", "symbol"), versions)
@@ -71,7 +72,7 @@ def refresh_fact(warehouse: Warehouse, refresh: Refresh = Refresh.DATES) -> None
     if refresh == Refresh.FULL or not fact.exists():
         if basis.exists():
             basis.clear()
-        fact.overwrite(fact_rows(raw), rebalance=False)
+        fact.overwrite(fact_rows(raw), rebalance)
     else:
         (mark,) = basis.read().agg(F.max("loaded_up_to")).first()
         fresh = raw if mark is None else raw.where(F.col("loaded_at") > instant(mark))
@@ -79,13 +80,13 @@ def refresh_fact(warehouse: Warehouse, refresh: Refresh = Refresh.DATES) -> None
             fact.upsert(fact_rows(fresh), FACT_KEY)
         else:
             touched = distinct_dates(fresh.union(star.reversioned_candles(raw, basis.read(), versions)))
-            _replace_dates(fact, fact_rows(raw.where(on_dates("dt", touched))), touched)
+            _replace_dates(fact, fact_rows(raw.where(on_dates("dt", touched))), touched, rebalance)
     basis.overwrite(versions.withColumn("loaded_up_to", fact.read().agg(F.max("loaded_at")).scalar()))
 
 
-def _replace_dates(fact: Table, rows: DataFrame, dates: list[date]) -> None:
+def _replace_dates(fact: Table, rows: DataFrame, dates: list[date], rebalance: bool) -> None:
     """Replace `dates` by `rows`, including any date that is left with none."""
-    fact.replace_partitions(rows, rebalance=False)
+    fact.replace_partitions(rows, rebalance)
     for date_key in {int(f"{day:%Y%m%d}") for day in dates} - set(fact.partitions_of(rows)):
         fact.partition(date_key).clear()
 

@@ -5,7 +5,6 @@ from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 TableReader = Callable[[str], DataFrame]
 
@@ -15,14 +14,15 @@ class Check:
     """A rule about a table.
 
     A rule about single rows is the SQL condition `broken_when`. Any other has `find`, which takes the
-    table and a reader of other tables and returns the violations. Nothing is built on a table that
-    fails a `blocking` check.
+    table and a reader of other tables and returns the violations, which the aggregate `tally` counts.
+    Nothing is built on a table that fails a `blocking` check.
     """
 
     name: str
     kind: str
     broken_when: str | None = None
     find: Callable[[DataFrame, TableReader], DataFrame] | None = None
+    tally: str = "count(*)"
     blocking: bool = False
 
     def only_where(self, condition: str) -> "Check":
@@ -68,9 +68,10 @@ def found_in(column: str, parent: str) -> Check:
     """Every value is also in the same column of the table `parent`. Nulls pass."""
 
     def orphans(rows: DataFrame, read: TableReader) -> DataFrame:
-        return rows.where(F.isnotnull(column)).join(read(parent).select(column), column, "left_anti")
+        keys = rows.dropna(subset=[column]).groupBy(column).count()
+        return keys.join(read(parent).select(column), column, "left_anti")
 
-    return Check(f"{column}_not_in_{parent}", "relationship", find=orphans)
+    return Check(f"{column}_not_in_{parent}", "relationship", find=orphans, tally="coalesce(sum(count), 0)")
 
 
 def assertion(name: str, find: Callable[[DataFrame, TableReader], DataFrame]) -> Check:
@@ -83,7 +84,7 @@ def count_violations(table: str, checks: Sequence[Check], read: TableReader) ->
     if not checks:
         return {}
     rows = read(table)
-    counts = [check.find(rows, read).selectExpr(f"'{check.name}'", "count(*)") for check in checks if check.find]
+    counts = [check.find(rows, read).selectExpr(f"'{check.name}'", check.tally) for check in checks if check.find]
     row_rules = [f"'{check.name}', count_if({check.broken_when})" for check in checks if check.broken_when]
     if row_rules:
         counts.append(rows.selectExpr(f"map({', '.join(row_rules)}) AS counts").selectExpr("explode(counts)"))

@@ -4,8 +4,8 @@ Partitions are replaced through Spark's dynamic overwrite: new files are staged
 after every task has succeeded, so a failed or empty write leaves the old rows in place. Parquet has
 no transactions, so a table must have one writer at a time.
 
-Writes shuffle rows into well-sized files. Rows that were mapped one to one from such files keep their
-layout, and are written with `rebalance=False`.
+Writes shuffle rows into well-sized files. Rows that were mapped one to one from another table keep its
+layout, and are written with `rebalance=False` unless that table `mixes_dates`.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -25,18 +25,22 @@ COMPRESSION = "zstd"
 # Files are sorted by these columns where a table has them, so row-group statistics can skip symbols.
 SORT_ORDER = ("symbol", "minute")
 
-# A date is written by at least this many groups of symbols. Spark splits any group that is too large.
-SYMBOL_SHARDS = 16
+# A partition is written in this many shards. Spark merges small ones and splits any that is too large.
+SHARDS = 16
+
+# A task may write this many dates, a file for each, before a shuffle is the better choice.
+MAX_DATES_PER_TASK = 16
 
 
 @dataclass(frozen=True)
 class Table:
-    """The table stored at `path`."""
+    """The table stored at `path`. Rows that agree in `shard_by` go to the same shard of their partition."""
 
     spark: SparkSession
     path: str
     schema: Schema
     partition_by: tuple[str, ...] = ()
+    shard_by: str = "symbol"
     required: bool = False
     read_only: bool = False
 
@@ -80,6 +84,10 @@ class Table:
         schema = {other: data_type for other, data_type in self.schema.items() if other != name}
         return replace(self, path=f"{self.path}/{name}={value}", schema=schema, partition_by=tuple(rest))
 
+    def mixes_dates(self, date: str = "dt") -> bool:
+        """Whether one file may hold so many dates that writing it by date would leave a sliver of each."""
+        return date not in self.partition_by and self.read().select(date).distinct().count() > MAX_DATES_PER_TASK
+
     def overwrite(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Replace the whole table. `rows` must not be read from it."""
         writer = self._writer(self._balanced(rows) if rebalance else rows)
@@ -155,9 +163,9 @@ class Table:
         """Group rows into well-sized files: small partitions share a task and large ones are split."""
         if not self.partition_by:
             return rows
-        if "symbol" not in self.schema:
+        if self.shard_by not in self.schema:
             return rows.hint("rebalance", *self.partition_by)
-        sharded = rows.withColumn("shard", F.expr(f"pmod(xxhash64(symbol), {SYMBOL_SHARDS})"))
+        sharded = rows.withColumn("shard", F.expr(f"pmod(xxhash64({self.shard_by}), {SHARDS})"))
         return sharded.hint("rebalance", *self.partition_by, "shard")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:

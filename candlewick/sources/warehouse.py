@@ -31,6 +31,9 @@ class Warehouse:
         def table(path: str, schema: schemas.Schema, *partition_by: str) -> Table:
             return Table(spark, f"{self.root}/{path}", schema, partition_by)
 
+        def records(path: str, schema: schemas.Schema, *partition_by: str) -> Table:
+            return replace(table(path, schema, *partition_by), shard_by="msg_offset")
+
         self.trade_feed = landed("trade_feed", schemas.TRADE_FEED)
         self.candle_pages = landed("candle_pages", schemas.CANDLE_PAGES)
         self.symbol_responses = landed("symbol_responses", schemas.SYMBOL_RESPONSES)
@@ -43,9 +46,9 @@ class Warehouse:
         self.late_trades = table("bronze/late_trades", schemas.LATE_TRADES, *symbol_day, "batch_id")
         self.watermark_bars = table("bronze/watermark_bars", schemas.BARS, *symbol_day)
         self.forwarded_frames = table("bronze/forwarded_frames", schemas.FORWARDED_FRAMES, "dt")
-        self.trade_ledger = table("bronze/trade_ledger", schemas.TRADE_LEDGER, "epoch_hour", "batch_id")
-        self.quarantine = table("bronze/quarantine", schemas.QUARANTINE, "dt")
-        self.stream_quarantine = table("bronze/stream_quarantine", schemas.STREAM_QUARANTINE, "dt", "batch_id")
+        self.trade_ledger = records("bronze/trade_ledger", schemas.TRADE_LEDGER, "epoch_hour", "batch_id")
+        self.quarantine = records("bronze/quarantine", schemas.QUARANTINE, "dt")
+        self.stream_quarantine = records("bronze/stream_quarantine", schemas.STREAM_QUARANTINE, "dt", "batch_id")
 
         self.raw_candles = table("raw/candles", schemas.RAW_CANDLES, "dt")
         self.raw_bars = table("raw/bars", schemas.RAW_BARS, "dt")
@@ -86,12 +89,13 @@ class Warehouse:
         return self
 
     def restore(self, data_dir: str, *names: str) -> "Warehouse":
-        """Replace the named tables by copies from a dataset. Columns that it lacks are null."""
+        """Replace the named Bronze or raw tables by copies from a dataset. Columns that it lacks are null."""
 
         def copy(name: str) -> None:
             table = self.table(name)
-            rows = replace(dataset_table(self.spark, data_dir, name), schema=table.schema).read()
-            table.overwrite(rows, rebalance=has_few_splits(rows))
+            source = replace(dataset_table(self.spark, data_dir, name), schema=table.schema)
+            rows = source.read()
+            table.overwrite(rows, rebalance=has_few_splits(rows) or source.mixes_dates(table.partition_by[0]))
 
         in_parallel(self.spark, *[partial(copy, name) for name in names])
         return self

@@ -65,6 +65,12 @@ def test_symbol_folders_give_the_hive_layout(spark, tmp_path):
     assert values(table.read_partitions([DAY]), "dt", "symbol") == [(DAY, "007")]
 
 
+def test_a_shuffled_export_is_restored_without_slivers(spark, warehouse, tmp_path):
+    export = frame(spark, RAW_CANDLES, [candle(1440 * offset + n) for offset in range(20) for n in range(30)])
+    export.repartition(8).write.parquet(str(tmp_path / "raw_candles.parquet"))
+    assert len(warehouse.restore(str(tmp_path), "raw_candles").raw_candles.read().inputFiles()) == 20
+
+
 def test_only_narrow_scans_are_spread(spark):
     narrow, wide = spark.range(10, numPartitions=1), spark.range(10, numPartitions=64)
     assert spread(narrow, "id").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
