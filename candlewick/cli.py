@@ -38,6 +38,10 @@ _FILE_JOBS = {
 Options = argparse.Namespace
 
 
+def _recent_dates(options: Options) -> list[date] | None:
+    return days_ending(as_utc(options.now).date(), options.days) if options.days else None
+
+
 def _ingest(warehouse: Warehouse, options: Options) -> bool:
     """Store and validate the candles of some dates, yesterday by default."""
     dates = options.dates or [as_utc(options.now).date() - timedelta(days=1)]
@@ -65,7 +69,7 @@ def _daily(warehouse: Warehouse, options: Options) -> bool:
     report = daily.run_daily(
         warehouse,
         options.now,
-        dates=days_ending(as_utc(options.now).date(), options.days) if options.days else None,
+        dates=_recent_dates(options),
         refresh=options.refresh,
         strict=options.strict,
         merge_history=options.merge_history,
@@ -84,7 +88,9 @@ def _health(warehouse: Warehouse, options: Options) -> bool:
     """Record alerts for degraded checks. Fails if any host's latest check is one."""
     if options.read_as is not None:
         health.take_readings(warehouse, options.now, options.read_as)
-    degraded = latest_checks(health.check_health(warehouse)).where("NOT is_healthy").count()
+    recent = _recent_dates(options)
+    report = health.check_health(warehouse, since=recent[0] if recent else None)
+    degraded = latest_checks(report).where("NOT is_healthy").count()
     log.info("%d hosts are degraded", degraded)
     return degraded == 0
 
@@ -175,7 +181,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--allow-partial", action="store_true", help="also load the dates that are short of symbols")
 
     add = command("daily", _daily)
-    add("--days", type=int, help="load only this many dates, up to today; by default all that have landed")
+    add("--days", type=int, help="load, reconcile and check only this many dates, up to today")
     add("--refresh", type=Refresh, choices=list(Refresh), default=Refresh.DATES, help="how to update the fact")
     add("--strict", action="store_true", help="let every failed check block the tables that depend on it")
     add("--merge-history", action="store_true", help="merge the newest snapshot instead of rebuilding the history")
@@ -183,6 +189,7 @@ def _parser() -> argparse.ArgumentParser:
     command("reconcile", _reconcile)
 
     add = command("health", _health)
+    add("--days", type=int, help="judge only this many dates, up to today")
     add("--read-as", type=int, metavar="HOST_ID", help="first take readings of this warehouse's own streaming jobs")
 
     add = command("receive", _receive, _stream_options())

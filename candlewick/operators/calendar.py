@@ -19,6 +19,11 @@ def days_ending(end: date, days: int) -> list[date]:
     return date_range(end - timedelta(days=days - 1), end)
 
 
+def date_number(day: date) -> int:
+    """`day` as the number YYYYMMDD, by which the fact is kept."""
+    return int(f"{day:%Y%m%d}")
+
+
 def date_array(dates: Iterable[date]) -> Column:
     """A literal array of `dates`."""
     return F.expr("CAST(array({}) AS array<date>)".format(", ".join(f"'{day}'" for day in dates)))

@@ -1,18 +1,32 @@
 """Rebuilding the tables that hold the stream to account."""
 
+from collections.abc import Sequence
+from datetime import date
 from fractions import Fraction
 
+from pyspark.sql import functions as F
+
 from candlewick.operators.bars import repair_bars
+from candlewick.operators.calendar import on_dates
 from candlewick.operators.reconciliation import reconcile_layers, stream_coverage
 from candlewick.operators.trades import parse_feed, rejected_records
 from candlewick.sources.partitioning import spread_feed
+from candlewick.sources.scratch import cached
 from candlewick.sources.warehouse import Warehouse
 
 
-def build_reconciliation(warehouse: Warehouse, volume_tolerance: Fraction | None = None) -> None:
-    """Rebuild the minute-by-minute comparison of bars and candles."""
-    compared = reconcile_layers(warehouse.raw_candles.read(), warehouse.raw_bars.read(), volume_tolerance)
-    warehouse.layer_reconciliation.overwrite(compared)
+def build_reconciliation(
+    warehouse: Warehouse, dates: Sequence[date] | None = None, volume_tolerance: Fraction | None = None
+) -> None:
+    """Rebuild the minute-by-minute comparison of bars and candles: all of it, or only `dates`."""
+    table, candles, bars = warehouse.layer_reconciliation, warehouse.raw_candles.read(), warehouse.raw_bars.read()
+    if dates is None:
+        table.overwrite(reconcile_layers(candles, bars, volume_tolerance))
+    elif dates:
+        # Later bars stay in view, because the newest of them decides which minutes are settled.
+        candles, bars = candles.where(on_dates("dt", dates)), bars.where(F.col("dt") >= min(dates))
+        with cached(reconcile_layers(candles, bars, volume_tolerance)) as compared:
+            table.rebuild_partitions(dates, compared)
 
 
 def build_coverage(warehouse: Warehouse) -> None:

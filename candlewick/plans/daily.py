@@ -34,7 +34,7 @@ def run_daily(
     strict: bool = False,
     merge_history: bool = False,
 ) -> DailyReport:
-    """Load what has landed, for all dates or only `dates`, build the marts and store an inventory of the tables.
+    """Load, reconcile and check all dates, or only `dates`, and store an inventory of the tables.
 
     The three loads are independent. The exchange only serves its current listing, so the metadata is
     captured even if the candle load has nothing to do or fails. The marts are built even when nothing
@@ -42,7 +42,8 @@ def run_daily(
     """
     loads = [partial(load, warehouse, run_time, dates=dates) for load in _LOADS.values()]
     loaded = in_parallel(warehouse.spark, *loads)
-    tables = build_marts(warehouse, refresh=refresh, strict=strict, merge_at=run_time if merge_history else None)
+    merge_at = run_time if merge_history else None
+    tables = build_marts(warehouse, dates=dates, refresh=refresh, strict=strict, merge_at=merge_at)
     stored = [_inventory_row(warehouse, outcome) for name, outcome in tables.items() if name != STAGING_VIEW]
     warehouse.table_inventory.overwrite(reduce(DataFrame.union, stored))
     failed = [name for name, outcome in tables.items() if name in outcome.blockers(strict)]

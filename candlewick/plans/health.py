@@ -1,6 +1,6 @@
 """The health timer: read the services' heartbeats, judge them and record alerts."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +25,14 @@ def take_readings(warehouse: Warehouse, now: datetime, host_id: int) -> None:
     warehouse.heartbeats.append(receiver.union(aggregator).withColumns(reading), keep_together=["host_id"])
 
 
-def check_health(warehouse: Warehouse) -> DataFrame:
-    """Judge every host at every check, record an alert for each degraded one and return the report."""
-    report = materialize(health_report(heartbeat_status(warehouse.heartbeats.read())))
+def check_health(warehouse: Warehouse, since: date | None = None) -> DataFrame:
+    """Judge every host at every check from `since` on, record an alert for each degraded one and return all."""
+    heartbeats, day = warehouse.heartbeats.read(), utc_date("checked_at")
+    if since is None:
+        statuses = heartbeat_status(heartbeats)
+    else:
+        # The day before supplies the counters that the first checks are compared with.
+        statuses = heartbeat_status(heartbeats.where(day >= since - timedelta(days=1))).where(day >= since)
+    report = materialize(health_report(statuses))
     warehouse.health_alerts.replace_partitions(report.where("NOT is_healthy").withColumn("dt", utc_date("checked_at")))
     return report

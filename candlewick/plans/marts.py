@@ -1,13 +1,15 @@
 """Building every mart in order, and checking each table before anything is built on it."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from candlewick.operators.calendar import date_number, distinct_dates, on_dates
 from candlewick.operators.star import staging_candles
 from candlewick.plans import audit, history, star
 from candlewick.quality.checks import count_violations
@@ -59,9 +61,10 @@ class TableOutcome:
         ]
 
 
-def _layers(refresh: star.Refresh, merge_at: datetime | None) -> list[list[Model]]:
+def _layers(refresh: star.Refresh, merge_at: datetime | None, dates: Sequence[date] | None) -> list[list[Model]]:
     """The tables in build order. Those of one layer do not depend on each other."""
     version_symbols = partial(history.merge_history, run_time=merge_at) if merge_at else history.rebuild_history
+    reconcile = partial(audit.build_reconciliation, dates=dates)
     return [
         [
             Model("raw_candles"),
@@ -72,7 +75,7 @@ def _layers(refresh: star.Refresh, merge_at: datetime | None) -> list[list[Model
         [
             Model(star.STAGING_VIEW, ("raw_candles",), star.expose_staging),
             Model("symbol_history", ("symbol_snapshots",), version_symbols),
-            Model("layer_reconciliation", ("raw_candles", "raw_bars"), audit.build_reconciliation),
+            Model("layer_reconciliation", ("raw_candles", "raw_bars"), reconcile),
             Model("stream_coverage", ("raw_candles", "raw_bars"), audit.build_coverage),
         ],
         [
@@ -89,13 +92,21 @@ def _layers(refresh: star.Refresh, merge_at: datetime | None) -> list[list[Model
     ]
 
 
-def check_table(warehouse: Warehouse, name: str) -> TableOutcome:
-    """Run the checks declared on one table and log those that fail."""
+def _on_dates(rows: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """The rows of `dates`, or all rows of a table that is not kept by date."""
+    if "date_key" in rows.columns:
+        return rows.where(F.col("date_key").isin([date_number(day) for day in dates]))
+    return rows.where(on_dates("dt", dates)) if "dt" in rows.columns else rows
+
+
+def check_table(warehouse: Warehouse, name: str, dates: Sequence[date] | None = None) -> TableOutcome:
+    """Run the checks declared on one table, over all its rows or those of `dates`, and log those that fail."""
 
     def read(table: str) -> DataFrame:
         if table == star.STAGING_VIEW:
-            return staging_candles(warehouse.raw_candles.read())
-        return warehouse.table(table).read()
+            return staging_candles(read("raw_candles"))
+        rows = warehouse.table(table).read()
+        return rows if dates is None else _on_dates(rows, dates)
 
     violations = count_violations(name, CHECKS[name], read)
     for check, count in violations.items():
@@ -107,6 +118,7 @@ def check_table(warehouse: Warehouse, name: str) -> TableOutcome:
 def build_marts(
     warehouse: Warehouse,
     *,
+    dates: Sequence[date] | None = None,
     refresh: star.Refresh = star.Refresh.DATES,
     strict: bool = False,
     merge_at: datetime | None = None,
@@ -116,7 +128,12 @@ def build_marts(
     A table that fails a blocking check stops the tables made from it, so that the fault cannot spread
     into tables that then look fine. With `strict`, every check is blocking. With `merge_at`, the newest
     snapshot is merged into the symbol history at that time, instead of the history being rebuilt.
+
+    With `dates`, only those and any that are new to the fact are reconciled and checked, so that a run
+    does not shuffle the whole history.
     """
+    if dates is not None:
+        dates = sorted({*dates, *distinct_dates(star.newly_loaded(warehouse))})
     outcomes: dict[str, TableOutcome] = {}
 
     def build(model: Model) -> TableOutcome:
@@ -126,9 +143,9 @@ def build_marts(
             return TableOutcome(model.name, blocked_by=tuple(sorted(blockers)))
         if model.build:
             model.build(warehouse)
-        return check_table(warehouse, model.name)
+        return check_table(warehouse, model.name, dates)
 
-    for layer in _layers(refresh, merge_at):
+    for layer in _layers(refresh, merge_at, dates):
         built = in_parallel(warehouse.spark, *[partial(build, model) for model in layer])
         outcomes.update({outcome.name: outcome for outcome in built})
 

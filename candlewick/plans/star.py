@@ -1,7 +1,6 @@
 """Building the star schema and keeping its fact up to date."""
 
 import logging
-from datetime import date
 from enum import StrEnum
 from functools import partial
 
@@ -10,11 +9,10 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.times import instant
 from candlewick.operators import star
-from candlewick.operators.calendar import distinct_dates, on_dates
+from candlewick.operators.calendar import date_number, distinct_dates, on_dates
 from candlewick.quality.audits import lost_rows
 from candlewick.session import in_parallel
 from candlewick.sources.partitioning import spread
-from candlewick.sources.table import Table
 from candlewick.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -55,6 +53,13 @@ def build_dim_symbol(warehouse: Warehouse) -> None:
     warehouse.dim_symbol.overwrite(star.dim_symbol(warehouse.symbol_history.read(), warehouse.raw_candles.read()))
 
 
+def newly_loaded(warehouse: Warehouse) -> DataFrame:
+    """The raw candles loaded after the newest row of the last completed fact, or all if there is none."""
+    raw = warehouse.raw_candles.read()
+    (mark,) = warehouse.fact_basis.read().agg(F.max("loaded_up_to")).first()
+    return raw if mark is None else raw.where(F.col("loaded_at") > instant(mark))
+
+
 def refresh_fact(warehouse: Warehouse, refresh: Refresh = Refresh.DATES) -> None:
     """Bring the fact up to date from the candles loaded since its newest row. The first run builds it all.
 
@@ -73,24 +78,14 @@ def refresh_fact(warehouse: Warehouse, refresh: Refresh = Refresh.DATES) -> None
         if basis.exists():
             basis.clear()
         fact.overwrite(fact_rows(raw), rebalance)
+    elif refresh == Refresh.KEYS:
+        fact.upsert(fact_rows(newly_loaded(warehouse)), FACT_KEY)
     else:
-        (mark,) = basis.read().agg(F.max("loaded_up_to")).first()
-        fresh = raw if mark is None else raw.where(F.col("loaded_at") > instant(mark))
-        if refresh == Refresh.KEYS:
-            fact.upsert(fact_rows(fresh), FACT_KEY)
-        else:
-            touched = distinct_dates(fresh.union(star.reversioned_candles(raw, basis.read(), versions)))
-            _replace_dates(fact, fact_rows(raw.where(on_dates("dt", touched))), touched, rebalance)
+        touched = distinct_dates(newly_loaded(warehouse).union(star.reversioned_candles(raw, basis.read(), versions)))
+        fact.rebuild_partitions(map(date_number, touched), fact_rows(raw.where(on_dates("dt", touched))), rebalance)
     basis.overwrite(versions.withColumn("loaded_up_to", fact.read().agg(F.max("loaded_at")).scalar()))
 
 
-def _replace_dates(fact: Table, rows: DataFrame, dates: list[date], rebalance: bool) -> None:
-    """Replace `dates` by `rows`, including any date that is left with none."""
-    fact.replace_partitions(rows, rebalance)
-    for date_key in {int(f"{day:%Y%m%d}") for day in dates} - set(fact.partitions_of(rows)):
-        fact.partition(date_key).clear()
-
-
 def build_star(warehouse: Warehouse, refresh: Refresh = Refresh.DATES) -> int:
     """Build the dimensions and refresh the fact. Returns how many raw candles the fact is short of."""
     expose_staging(warehouse)

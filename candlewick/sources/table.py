@@ -123,6 +123,13 @@ class Table:
         writer = self._writer(self._balanced(rows) if rebalance else rows)
         writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").save(self.path)
 
+    def rebuild_partitions(self, values: Iterable[object], rows: DataFrame, rebalance: bool = True) -> None:
+        """Replace these values of the leading partition column by `rows`, emptying any that receives none."""
+        self.replace_partitions(rows, rebalance)
+        for emptied in map(self.partition, set(values) - set(self.partitions_of(rows))):
+            if emptied.exists():
+                emptied.clear()
+
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Let `rows` take the place of the stored rows with the same `key`.
 

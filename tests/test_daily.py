@@ -77,6 +77,24 @@ def test_in_strict_mode_any_failure_skips_everything_downstream(warehouse):
     assert values(skipped, "violations", "blocked_by") == [(None, "symbol_snapshots")] * 20
 
 
+def test_a_run_for_some_dates_also_takes_reloaded_ones_and_leaves_the_rest(spark, warehouse):
+    history = [candle(1440 * offset) for offset in range(4)]
+    store(warehouse.raw_candles, history)
+    store(warehouse.raw_bars, history)
+    store(warehouse.symbol_snapshots, [snapshot(0)])
+    assert build_marts(warehouse)["fact_ohlcv_1m"].violations["incomplete_day"] == 3
+    untouched = warehouse.layer_reconciliation.partition(day(0)).read().inputFiles()
+
+    warehouse.raw_candles.replace_partitions(rows.candles(spark, candle(1440, trades=9, loaded_at=NOW)))
+    warehouse.raw_bars.replace_partitions(rows.bars(spark, candle(2881)))
+    assert build_marts(warehouse, dates=[day(2)])["fact_ohlcv_1m"].violations["incomplete_day"] == 1
+    assert values(warehouse.layer_reconciliation.read(), "dt", "verdict") == [
+        (day(0), "exact"),
+        (day(1), "stream_missed_trades"),
+    ]
+    assert warehouse.layer_reconciliation.partition(day(0)).read().inputFiles() == untouched
+
+
 def test_the_suite_agrees_with_the_single_audits(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     results = quality.warehouse_test_suite(spark, data_dir)

@@ -1,7 +1,7 @@
 from candlewick.operators.health import health_incidents, heartbeat_status
 from candlewick.plans.health import check_health
 from candlewick.sources.schemas import HEARTBEATS
-from tests.rows import at, frame, heartbeat, store, values
+from tests.rows import at, day, frame, heartbeat, store, values
 
 
 def statuses(spark, *readings):
@@ -39,6 +39,11 @@ def test_an_incident_lasts_until_the_next_good_reading(spark):
     ]
 
 
+def test_a_report_from_some_date_still_sees_the_counter_before_it(warehouse):
+    store(warehouse.heartbeats, [heartbeat(0, 60), heartbeat(288, 60)])
+    assert values(check_health(warehouse, since=day(1)), "aggregator_status") == ["stalled"]
+
+
 def test_each_degraded_check_is_recorded_once_naming_only_the_failures(warehouse):
     receiver = [heartbeat(check, 900, service="receiver") for check in (0, 1)]
     store(warehouse.heartbeats, [*receiver, heartbeat(0, 60), heartbeat(1, 61, 900), heartbeat(2, 1, service="other")])
