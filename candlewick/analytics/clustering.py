@@ -50,6 +50,7 @@ def _with_distance(labelled: DataFrame) -> DataFrame:
     """Add each profile's `distance` to its cluster's mean, and number the clusters by their least symbol."""
     mean = ", ".join(f"sum(profile[{hour}] * symbols) / sum(symbols)" for hour in range(_HOURS))
     means = labelled.groupBy("label").agg(F.expr(f"array({mean}) AS mean"), F.min("first_symbol").alias("least_symbol"))
+    # There is one mean per cluster, few enough to order in one task and to broadcast.
     numbered = means.withColumn("cluster_id", F.row_number().over(Window.orderBy("least_symbol")) - 1)
     distance = F.expr("sqrt(aggregate(zip_with(profile, mean, (x, m) -> pow(x - m, 2)), 0D, (sum, d) -> sum + d))")
     return labelled.join(F.broadcast(numbered), "label").withColumn("distance", distance)

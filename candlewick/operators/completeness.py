@@ -116,7 +116,7 @@ def missing_candle_runs(candles: DataFrame) -> DataFrame:
             AS (first_slot, last_slot)""",
     ).where("first_slot <= last_slot")
 
-    # One character per minute of each day: 'x' where no symbol has a candle.
+    # One row per day, with a character per minute: 'x' where no symbol has a candle.
     marks = "transform(seen, (slot, place) -> repeat('x', slot - coalesce(get(seen, place - 1), -1) - 1) || '.')"
     days = slots.groupBy("day").agg(F.sort_array(F.collect_set("slot")).alias("seen"))
     blackouts = days.selectExpr("day", f"rpad(array_join({marks}, ''), {MINUTES_PER_DAY}, 'x') AS blackout")

@@ -16,6 +16,9 @@ HOT_KEY_PERCENT = 5
 
 _ID_BLOCK_BITS = 16
 
+# No price, quantity or product of the two gets this high, so all higher limits act alike.
+_BEYOND_ANY_TRADE = "1e21"
+
 # 2**13 registers estimate a distinct count with a standard error of about 1.2%.
 _SKETCH_BITS = 13
 
@@ -105,7 +108,10 @@ def silences(spans: DataFrame, max_silence_s: int = MAX_SILENCE_S) -> DataFrame:
 
 
 def _enforceable(limit: str) -> Column:
-    number = any_decimal(F.col(limit), "decimal(38,16)")
+    """A limit as a decimal, or null unless it is a number above 0."""
+    text = F.col(limit)
+    in_reach = F.when(any_decimal(text, "double") > float(_BEYOND_ANY_TRADE), _BEYOND_ANY_TRADE).otherwise(text)
+    number = any_decimal(in_reach, "decimal(38,16)")
     return F.when(number > 0, number).alias(limit)
 
 

@@ -33,6 +33,7 @@ def _version_columns(snapshots: DataFrame) -> list[str]:
 
 def symbol_history(snapshots: DataFrame, checked: Sequence[str] = CHECKED_ATTRIBUTES) -> DataFrame:
     """All versions, rebuilt from daily snapshots that each take effect at their midnight."""
+    # One row per captured date, so the calendar bounds the broadcast.
     captures = snapshots.agg(F.sort_array(F.collect_set("snapshot_date")).alias("dates"))
     successors = captures.selectExpr("dates", "posexplode(dates) AS (place, snapshot_date)").selectExpr(
         "snapshot_date", "get(dates, place + 1) AS next_capture"

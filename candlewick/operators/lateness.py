@@ -100,6 +100,7 @@ def grace_period_sweep(trades: DataFrame, graces_s: Sequence[int] = CANDIDATE_GR
     losses = per_bar.groupBy("grace_s").agg(
         F.sum("trades").alias("trades"), F.count("*").alias("bars"), F.sum("quote_volume").alias("quote_volume")
     )
+    # Both sides have at most one row per grace.
     candidates = stored.agg(F.count("*").alias("all_trades")).withColumn("grace_s", F.explode(F.lit(list(graces_s))))
     return candidates.join(F.broadcast(losses), "grace_s", "left").select(
         "grace_s",

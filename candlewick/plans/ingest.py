@@ -12,6 +12,7 @@ from candlewick.functions.times import MINUTES_PER_DAY, as_utc
 from candlewick.operators.calendar import date_range, days_ending, on_dates, on_each_date
 from candlewick.operators.completeness import SYMBOL_DAY, completeness_gate, missing_symbol_days, symbol_day_summary
 from candlewick.operators.listings import active_universe, flatten_listings
+from candlewick.operators.lookup import Lookup
 from candlewick.operators.pages import PAGE_KEY, fetched_candles
 from candlewick.sources.partitioning import spread
 from candlewick.sources.scratch import materialize
@@ -51,7 +52,7 @@ def ingest_candles(warehouse: Warehouse, run_dates: Sequence[date], now: datetim
     """
     tradable = _tradable_symbols(warehouse)
     begun = [day for day in run_dates if day <= as_utc(now).date()]
-    pages = _pages(warehouse, begun).join(tradable, "symbol", "left_semi")
+    pages = Lookup(tradable, ["symbol"]).join(_pages(warehouse, begun), "left_semi", salt_by="page")
     warehouse.bronze_candles.upsert(fetched_candles(pages), SYMBOL_DAY)
 
     stored = warehouse.bronze_candles.read_partitions(begun)
@@ -94,7 +95,7 @@ def backfill_candles(
 
     wanted = on_each_date(universe, dates)
     work = wanted if force else materialize(missing_symbol_days(bronze.read_partitions(dates), universe, dates))
-    pages = _pages(warehouse, dates).join(work, SYMBOL_DAY, "left_semi")
+    pages = Lookup(work, SYMBOL_DAY).join(_pages(warehouse, dates), "left_semi", salt_by="page")
     candles = materialize(fetched_candles(pages))
     if force:
         bronze.upsert(candles, SYMBOL_DAY)

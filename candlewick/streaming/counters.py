@@ -38,6 +38,7 @@ def record_counters(
     slots = increments.unionByName(last).groupBy("slot_start").agg(
         F.max("received_at").alias("received_at"), *[F.sum(name).alias(name) for name in (*COUNTERS, "slot_records")]
     )
+    # The running sum sees one row per slot, however many records the batch has.
     so_far = Window.orderBy("slot_start")
     table.append_batch(slots.withColumns({name: F.sum(name).over(so_far) for name in COUNTERS}), batch_id)
 

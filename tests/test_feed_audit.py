@@ -49,15 +49,17 @@ def test_trades_are_held_to_the_newest_rules_not_after_their_date(spark):
         }
         return entry("AAA", filters=[{"filterType": kind} | limit for kind, limit in kinds.items()])
 
-    answers = [response(rules("0.3", "0.000000003", "1e3"), offset=1), response(rules("0", "n/a", "-1"), offset=3)]
+    limits = {1: ("0.3", "0.000000003", "1e3"), 3: ("0", "n/a", "-1"), 10: ("9" * 30, None, "9" * 30)}
+    answers = [response(rules(*texts), offset=offset) for offset, texts in limits.items()]
     listings = flatten_listings(frame(spark, SYMBOL_RESPONSES, answers))
     sizes = [("0.9", "99999999999"), ("1.0", "99999999998"), ("0.3", "3")]
-    messages = [message(86_400 * offset, p=price, q=qty) for offset in (0, 2, 9) for price, qty in sizes]
+    messages = [message(86_400 * offset, p=price, q=qty) for offset in (0, 2, 9, 12) for price, qty in sizes]
     found = feed_audit.trade_rule_violations(decode_trades(feed(spark, *messages)), listings)
     assert values(found, "dt", "rules_date", "off_tick", "off_step", "below_notional") == [
         (day(0), None, 0, 0, 0),
         (day(2), day(1), 1, 1, 1),
         (day(9), day(3), 0, 0, 0),
+        (day(12), day(10), 3, 0, 3),
     ]
 
 
