@@ -131,6 +131,20 @@ def test_the_forecast_is_the_least_squares_fit_of_earlier_dates(spark, data_root
     np.testing.assert_allclose(found.predicted, inputs[held] @ weights, rtol=1e-9)
 
 
+def test_the_forecast_skips_gaps_and_counts_negative_hours_as_zero(spark):
+    counts = {hour: hour * 37 % 23 - 3 for hour in range(70) if hour not in (5, 30, 50)}
+    y = {hour: np.log1p(max(count, 0)) for hour, count in counts.items()}
+    inputs = {hour: [1, y[hour - 1], y[hour - 24]] for hour in y if hour - 1 in y and hour - 24 in y}
+    held_out = [hour for hour in inputs if at(minutes=60 * hour).date() == at(minutes=60 * 69).date()]
+    training = [hour for hour in inputs if hour not in held_out]
+    weights, *_ = np.linalg.lstsq([inputs[hour] for hour in training], [y[hour] for hour in training])
+
+    forecast = models.trade_rate_forecast(candles(spark, *[candle(60 * hour, trades=n) for hour, n in counts.items()]))
+    assert values(forecast, "hour_start", "predicted") == [
+        (at(minutes=60 * hour), pytest.approx(inputs[hour] @ weights)) for hour in held_out
+    ]
+
+
 @pytest.mark.parametrize("rates", [{"AAA": 7}, {"AAA": 7, "BBB": 50}], ids=["constant", "collinear"])
 def test_the_forecast_is_null_without_a_unique_fit(spark, rates):
     rows = [candle(60 * hour, symbol, trades=rate) for symbol, rate in rates.items() for hour in range(60)]

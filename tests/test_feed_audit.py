@@ -1,5 +1,6 @@
 import numpy as np
 
+from candlewick.analytics.liquidity import minute_volume_quantiles
 from candlewick.operators import feed_audit
 from candlewick.operators.listings import flatten_listings
 from candlewick.operators.trades import decode_trades
@@ -7,7 +8,7 @@ from candlewick.queries import feed as reports
 from candlewick.queries import market, sql
 from candlewick.sources.schemas import SYMBOL_RESPONSES, TRADE_FEED
 from tests.reports import run_sql
-from tests.rows import at, day, entry, feed, frame, message, response, values
+from tests.rows import at, candle, candles, day, entry, feed, frame, message, response, values
 
 
 def assert_is_quantile(estimate, sample, quantile):
@@ -63,6 +64,35 @@ def test_trades_are_held_to_the_newest_rules_not_after_their_date(spark):
     ]
 
 
+def test_small_distinct_counts_see_through_resends_and_junk(spark):
+    messages = [*[message(t=5)] * 40, message(t=-3), None, "{}", message(86_400, t=5), message(s="BBB", t=2**63 - 1)]
+    estimates = feed_audit.distinct_trades_estimate(decode_trades(feed(spark, *messages)))
+    assert values(estimates, "symbol", "dt", "messages", "id_span", "distinct_trades") == [
+        ("AAA", day(0), 41, 9, 2),
+        ("AAA", day(1), 1, 1, 1),
+        ("BBB", day(0), 1, 1, 1),
+    ]
+
+
+def test_latency_quantiles_cope_with_ties_and_negative_delays(spark):
+    delays_s = [-2] * 30 + [0] * 40 + [*range(1, 30), 86_400]
+    messages = [message(3600 + offset - delay) for offset, delay in enumerate(delays_s)]
+    (row,) = feed_audit.latency_quantiles(decode_trades(feed(spark, *messages, None))).collect()
+    assert (row.trades, row.max_ms) == (100, 86_400_000)
+    for percent in (50, 95, 99):
+        assert_is_quantile(row[f"p{percent}_ms"] / 1000, delays_s, percent / 100)
+
+
+def test_volume_quantiles_leave_out_minutes_without_trades(spark):
+    volumes = [-1, 0, 1e-12, 5, 5, 5, 1e20]
+    traded = [candle(minute, quote_volume=volume) for minute, volume in enumerate(volumes)]
+    untraded = [candle(9, trades=0, quote_volume=1e21), candle(0, "IDLE", trades=-1)]
+    (row,) = minute_volume_quantiles(candles(spark, *traded, *untraded)).collect()
+    assert (row.traded_minutes, row.max_quote_volume) == (7, 1e20)
+    for percent in (50, 90, 99):
+        assert_is_quantile(row[f"p{percent}"], volumes, percent / 100)
+
+
 def test_distinct_trades_are_estimated_within_five_percent(spark, data_root):
     exact = run_sql(
         data_root / "sf0.1",
