@@ -132,7 +132,7 @@ def test_the_forecast_is_the_least_squares_fit_of_earlier_dates(spark, data_root
 
 
 def test_the_forecast_skips_gaps_and_counts_negative_hours_as_zero(spark):
-    counts = {hour: hour * 37 % 23 - 3 for hour in range(70) if hour not in (5, 30, 50)}
+    counts = {hour: hour * hour % 19 - 3 for hour in range(70) if hour not in (5, 30, 50)}
     y = {hour: np.log1p(max(count, 0)) for hour, count in counts.items()}
     inputs = {hour: [1, y[hour - 1], y[hour - 24]] for hour in y if hour - 1 in y and hour - 24 in y}
     held_out = [hour for hour in inputs if at(minutes=60 * hour).date() == at(minutes=60 * 69).date()]
@@ -141,7 +141,7 @@ def test_the_forecast_skips_gaps_and_counts_negative_hours_as_zero(spark):
 
     forecast = models.trade_rate_forecast(candles(spark, *[candle(60 * hour, trades=n) for hour, n in counts.items()]))
     assert values(forecast, "hour_start", "predicted") == [
-        (at(minutes=60 * hour), pytest.approx(inputs[hour] @ weights)) for hour in held_out
+        (at(minutes=60 * hour).replace(minute=0), pytest.approx(inputs[hour] @ weights)) for hour in held_out
     ]
 
 
