@@ -59,6 +59,7 @@ class Features(NamedTuple):
     boxes_in_story: float
     container_share: float
     container_link_density: float
+    style_share: float
 
 
 @dataclass(slots=True, eq=False)
@@ -66,6 +67,7 @@ class _Element:
     tag: str
     parent: "_Element | None"
     is_hidden: bool = False
+    classes: str = ""
     is_furniture: bool = False
     is_header: bool = False
     is_article: bool = False
@@ -85,7 +87,7 @@ def _marked(element: _Element, attributes: dict[str, str]) -> _Element:
     words = [] if element.tag in ("html", "body") else _NAME.findall(_MODIFIER.sub("", described))
     names = {element.tag, *map(str.lower, words)}
     element.is_furniture = element.tag in _FURNITURE_TAGS or not names.isdisjoint(_FURNITURE_NAMES)
-    element.is_header = "header" in names
+    element.is_header, element.classes = "header" in names, attributes.get("class", "")
     element.is_article = not element.is_furniture and not names.isdisjoint(_ARTICLE_NAMES)
     element.holds_main, element.holds_headline = element.tag == "main", element.tag == "h1"
     return element
@@ -223,6 +225,11 @@ def _mark_story(elements: list[_Element], blocks: list[_Block]) -> None:
             element.boxes_in_story = element.parent.boxes_in_story + is_small_box
 
 
+def _style(element: _Element) -> tuple:
+    """What the paragraphs of one text have in common."""
+    return element.parent, element.tag, element.classes
+
+
 def text_blocks(html: str) -> list[tuple[str, Features]]:
     """The blocks of a page in order, with character references decoded and white space collapsed.
 
@@ -233,6 +240,10 @@ def text_blocks(html: str) -> list[tuple[str, Features]]:
     _mark_regions(page.elements, page.blocks)
     _mark_story(page.elements, page.blocks)
     has_article = any(block.element.in_article and not block.element.furniture for block in page.blocks)
+    styles = Counter()
+    for block in page.blocks:
+        styles[_style(block.element)] += 0 if block.element.furniture else block.words - block.link_words
+    all_words = max(page.elements[0].plain_words, 1)
     measures = [(0, 0), *((block.words, block.link_words / block.words) for block in page.blocks), (0, 0)]
 
     def describe(place: int, element: _Element) -> Features:
@@ -249,8 +260,9 @@ def text_blocks(html: str) -> list[tuple[str, Features]]:
             has_article,
             element.boxes_in_story >= 0,
             max(element.boxes_in_story, 0),
-            container.plain_words / max(page.elements[0].plain_words, 1),
+            container.plain_words / all_words,
             container.link_words / container.words,
+            styles[_style(element)] / all_words,
         )
 
     return [(block.text, describe(place, block.element)) for place, block in enumerate(page.blocks)]

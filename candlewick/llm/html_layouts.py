@@ -52,21 +52,24 @@ def _page(number: int) -> tuple[str, str]:
         cut = chance.randint(1, min(len(words) // 2, 8))
         return f'<p><a href="/">{" ".join(words[:cut])}</a> {" ".join(words[cut:])}</p>'
 
+    paragraph = "div" if chance.random() < 0.15 else "p"
     passages = {
-        lambda: f"<p>{keep(15, 150)}</p>": 8,
-        lambda: f"<p>{keep(1, 14)}</p>": 4,
+        lambda: f"<{paragraph}>{keep(15, chance.choice([60, 150, 900]))}</{paragraph}>": 8,
+        lambda: f"<{paragraph}>{keep(1, 14)}</{paragraph}>": 4,
         linked_paragraph: 2,
         lambda: f"<h2>{keep(1, 8)}</h2><p>{keep(5, 90)}</p>": 2,
-        lambda: f"<ul><li>{keep(1, 15)}<li>{keep(1, 15)}</ul>": 1,
-        lambda: f"<blockquote>{keep(5, 40)}</blockquote>": 1,
-        lambda: f"<table><tr><td>{keep(1, 3)}<td>{keep(1, 6)}</table>": 0.5,
-        lambda: f"<div>{keep(2 if style < 2 else 25, 120)}</div>": 1.5,
+        lambda: f"<section><h2>{keep(1, 8)}</h2><p>{keep(2, 40)}</p></section>": 1,
+        lambda: f"<ul><li>{keep(1, 15)}<li>{keep(1, 5)}</ul>": 1.5,
+        lambda: f"<blockquote><p>{keep(2, 40)}</p></blockquote>": 1,
+        lambda: f"<table><tr><td>{keep(1, 3)}<td>{keep(1, 6)}</table>": 1,
         lambda: part("advert", filler(3, 16)): 1,
+        lambda: f'<p class="notice">{filler(3, 40)}</p>' * (style < 2): 1.5,
+        lambda: part("form", f"<p>{filler(4, 20)}</p>"): 0.5,
         lambda: part("share", links(1, 6)): 1,
-        lambda: links(3, 8): 0.3,
+        lambda: links(3, 8): 0.5,
     }
     headline = f"<h1>{keep(1, 14)}</h1>" if chance.random() < 0.9 else ""
-    body = f"<p>{keep(2, 12) if style < 2 and chance.random() < 0.3 else keep(40, 200)}</p>"
+    body = f"<{paragraph}>{keep(2, 12) if style < 2 and chance.random() < 0.3 else keep(40, 200)}</{paragraph}>"
     body += "".join(write() for write in chance.choices(list(passages), list(passages.values()), k=chance.randint(0, 9)))
     article = part("article", headline + (f"<div>{body}</div>" if chance.random() < 0.3 else body))
     remarks = "".join(f'<div><a href="/">{filler(1, 2)}</a><p>{filler(3, 50)}</p></div>' for _ in range(3))

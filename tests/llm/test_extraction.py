@@ -24,6 +24,8 @@ PAGES = {
         <div><h1>A title</h1>{BODY}</div><div><h3>Replies</h3><div><p>{REMARK}</p></div></div><div>(c) Site</div>""",
     "layout table": f"<table><tr><td>{MENU}<td><h1>A title</h1>{BODY}<tr><td>All of this is ours</table>",
     "one big form": f"<form><div>{MENU}</div><div><h1>A title</h1>{BODY}</div><button>Send</button></form>",
+    "boxes for paragraphs": f"""<div>{MENU}</div><div><h1>A title</h1><div>{"</div><div>".join(ARTICLE[1:])}</div>
+        <div class="x7">Buy it now</div><p class="promo">{REMARK}</p></div>""",
     "bare": f"<div>{MENU}</div><h1>A title</h1>{BODY}<footer>Ours</footer>",
 }
 
