@@ -3,7 +3,7 @@
 import math
 from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ CLUSTERS = 4
 SEEDS = (1, 2, 3, 4)
 
 _HOURS = 24
-_MAX_ITERATIONS = 300
+_FIRST_ITERATIONS = 300
 _PROFILES_PER_TASK = 20_000
 
 
@@ -34,14 +34,23 @@ def trading_profiles(candles: DataFrame) -> DataFrame:
     )
 
 
+def _converged(training: DataFrame, clusters: int, seed: int) -> KMeansModel:
+    """Run k-means until its centres stand still. A run that uses up its iterations is given twice as many."""
+    iterations = _FIRST_ITERATIONS
+    while True:
+        model = KMeans(k=clusters, seed=seed, weightCol="symbols", maxIter=iterations, tol=1e-9).fit(training)
+        if model.summary.numIter < iterations:
+            return model
+        iterations *= 2
+
+
 def _k_means_labels(points: DataFrame, count: int, clusters: int) -> DataFrame:
     """Label the distinct profiles. Their layout is fixed by their content, so reruns draw the same samples."""
     tasks = math.ceil(count / _PROFILES_PER_TASK)
     placed = points.repartition(tasks, "first_symbol").sortWithinPartitions("first_symbol")
     features = array_to_vector(F.col("profile"))
     with cached(placed.withColumn("features", features)) as training:
-        runs = [KMeans(k=clusters, seed=seed, weightCol="symbols", maxIter=_MAX_ITERATIONS, tol=1e-9) for seed in SEEDS]
-        models = in_parallel(points.sparkSession, *[partial(run.fit, training) for run in runs])
+        models = in_parallel(points.sparkSession, *[partial(_converged, training, clusters, seed) for seed in SEEDS])
         best = min(models, key=lambda model: round(model.summary.trainingCost, 9))
     return best.setPredictionCol("label").transform(points.withColumn("features", features)).drop("features")
 

@@ -2,11 +2,11 @@
 
 An exact answer has to weigh every pair, but no pair needs to become a row. Symbols are hashed into
 blocks of bounded size, each pair of blocks is one matrix product in one task, and a task returns only
-a few rows per symbol.
+a few rows per symbol. A task takes the history a chunk of hours at a time, so its length does not shrink the blocks.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -24,27 +24,28 @@ cloudpickle.register_pickle_by_value(tiles)
 MIN_SHARED_HOURS = 12
 LINK_THRESHOLD = 0.7
 
-# A block has at most this many symbols, and fewer if their history would exceed this many returns.
 BLOCK_SYMBOLS = 1_000
-BLOCK_RETURNS = 2_000_000
+CHUNK_HOURS = 1_024
 
 
 def _over_tiles(
     candles: DataFrame, summarise: Callable[[tiles.Tile], pd.DataFrame], schema: str, block_symbols: int
 ) -> DataFrame:
     """Apply `summarise` to every tile on or above the diagonal of the correlation matrix."""
-    points = F.sort_array(F.collect_list(F.struct(since_epoch("HOUR", "hour_start").alias("hour"), "change_pct")))
+    hour = since_epoch("HOUR", "hour_start")
     series = materialize(
         hourly_returns(candles)
-        .groupBy("symbol")
-        .agg(points.alias("points"))
-        .selectExpr("symbol", "points.hour AS hours", "points.change_pct AS returns")
-        .where(f"size(hours) >= {MIN_SHARED_HOURS} AND array_min(returns) < array_max(returns)")
+        .groupBy("symbol", F.floor(hour / CHUNK_HOURS).alias("chunk"))
+        .agg(F.sort_array(F.collect_list(F.struct(hour.alias("hour"), "change_pct"))).alias("points"))
+        .selectExpr("symbol", "chunk", "points.hour AS hours", "points.change_pct AS returns")
     )
-    symbols, hours = series.selectExpr("count(*)", "max(array_max(hours)) - min(array_min(hours)) + 1").first()
-    blocks = max(1, math.ceil(symbols / min(block_symbols, math.ceil(BLOCK_RETURNS / (hours or 1)))))
+    can_correlate = f"sum(size(hours)) >= {MIN_SHARED_HOURS} AND min(array_min(returns)) < max(array_max(returns))"
+    symbols = materialize(series.groupBy("symbol").agg(F.expr(can_correlate).alias("usable")).where("usable").drop("usable"))
+    blocks = max(1, math.ceil(symbols.count() / block_symbols))
 
-    copies = series.selectExpr(
+    # Each symbol also has a row without a chunk. These sort first, and tell a task who is in its tile.
+    rows = series.join(symbols, "symbol", "left_semi").unionByName(symbols, allowMissingColumns=True)
+    copies = rows.selectExpr(
         "*", f"pmod(xxhash64(symbol), {blocks}) AS own", f"explode(sequence(0, {blocks - 1})) AS other"
     ).selectExpr(
         *series.columns,
@@ -52,11 +53,13 @@ def _over_tiles(
         "own <= other AS in_left",
         "own >= other AS in_right",
     )
+
+    def summarise_all(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return map(summarise, tiles.correlate(frames, MIN_SHARED_HOURS))
+
     # A tile is little data but much arithmetic, so tiles are spread by their number, not by their size.
     tasks = min(blocks * (blocks + 1) // 2, max(blocks, 4 * candles.sparkSession.sparkContext.defaultParallelism))
-    return copies.repartition(tasks, "tile").groupBy("tile").applyInPandas(
-        lambda rows: summarise(tiles.correlate(rows, MIN_SHARED_HOURS)), schema
-    )
+    return copies.repartition(tasks, "tile").sortWithinPartitions("tile", "chunk").mapInPandas(summarise_all, schema)
 
 
 def correlated_peers(candles: DataFrame, count: int = 5, block_symbols: int = BLOCK_SYMBOLS) -> DataFrame:

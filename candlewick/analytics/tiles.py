@@ -4,6 +4,9 @@ A tile holds the return series of two blocks of symbols, or of one block against
 imports nothing from the package, so that it can be sent to executors that do not have it installed.
 """
 
+from collections.abc import Iterable, Iterator
+from functools import reduce
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -27,48 +30,92 @@ class Tile(NamedTuple):
         return [self] if self.left is self.right else [self, mirrored]
 
 
-def _direct_correlation(one: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Correlate one series with several, centring each pair on its own shared hours."""
+class _Moments(NamedTuple):
+    """For every pair, over its shared hours: their number, both means, and the centred squares and products."""
+
+    shared: np.ndarray
+    mean_x: np.ndarray
+    mean_y: np.ndarray
+    squares_x: np.ndarray
+    squares_y: np.ndarray
+    products: np.ndarray
+
+    def merge(self, other: "_Moments") -> "_Moments":
+        """The moments over the hours of both (Chan, Golub and LeVeque, 1979)."""
+        share = other.shared / np.maximum(self.shared + other.shared, 1)
+        step_x, step_y, weight = other.mean_x - self.mean_x, other.mean_y - self.mean_y, self.shared * share
+        return _Moments(
+            self.shared + other.shared,
+            self.mean_x + step_x * share,
+            self.mean_y + step_y * share,
+            self.squares_x + other.squares_x + step_x * step_x * weight,
+            self.squares_y + other.squares_y + step_y * step_y * weight,
+            self.products + other.products + step_x * step_y * weight,
+        )
+
+
+def _direct_moments(one: np.ndarray, others: np.ndarray) -> list[np.ndarray]:
+    """All but the count for one series and several, centring each pair on its own shared hours."""
     unshared = np.isnan(one) | np.isnan(others)
-    centred = []
+    means, centred = [], []
     for values in (np.where(unshared, np.nan, one), np.where(unshared, np.nan, others)):
-        values -= np.nanmin(values, axis=1, keepdims=True)
-        centred.append(np.nan_to_num(values - np.nanmean(values, axis=1, keepdims=True)))
+        least = np.nanmin(values, axis=1, keepdims=True)
+        above = np.nanmean(values - least, axis=1, keepdims=True)
+        means.append((least + above)[:, 0])
+        centred.append(np.nan_to_num(values - least - above))
     x, y = centred
-    return (x * y).sum(axis=1) / np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
+    return [*means, (x * x).sum(axis=1), (y * y).sum(axis=1), (x * y).sum(axis=1)]
 
 
-def _pairwise(left: np.ndarray, right: np.ndarray, min_shared: int) -> tuple[np.ndarray, np.ndarray]:
-    """Shared hours and Pearson correlation of every pair of rows, skipping hours in which either is NaN."""
+def _pairwise(left: np.ndarray, right: np.ndarray) -> _Moments:
+    """The moments of every pair of rows, skipping hours in which either is NaN."""
     has_x, has_y = (~np.isnan(left)).astype(float), (~np.isnan(right)).astype(float)
-    x, y = (np.nan_to_num(side - np.nanmean(side, axis=1, keepdims=True)) for side in (left, right))
-    shared, sum_x, sum_y = has_x @ has_y.T, x @ has_y.T, has_x @ y.T
-    squares_x, squares_y = (x * x) @ has_y.T, has_x @ (y * y).T
+    centre_x, centre_y = (
+        np.nansum(side, axis=1, keepdims=True) / np.maximum(has.sum(axis=1, keepdims=True), 1)
+        for side, has in ((left, has_x), (right, has_y))
+    )
+    x, y, shared = np.nan_to_num(left - centre_x), np.nan_to_num(right - centre_y), has_x @ has_y.T
+    off_x, off_y = x @ has_y.T / np.maximum(shared, 1), has_x @ y.T / np.maximum(shared, 1)
+    raw_x, raw_y = (x * x) @ has_y.T, has_x @ (y * y).T
+    squares_x, squares_y = raw_x - shared * off_x**2, raw_y - shared * off_y**2
+    moments = _Moments(shared, centre_x + off_x, centre_y.T + off_y, squares_x, squares_y, x @ y.T - shared * off_x * off_y)
+    doubtful = (shared > 0) & ((squares_x <= _CANCELLATION * raw_x) | (squares_y <= _CANCELLATION * raw_y))
+    for row in np.flatnonzero(doubtful.any(axis=1)):
+        for moment, exact in zip(moments[1:], _direct_moments(left[row], right[doubtful[row]])):
+            moment[row, doubtful[row]] = exact
+    return moments
+
+
+def _tile(members: pd.DataFrame, chunks: Iterable[pd.DataFrame], min_shared: int) -> Tile:
+    members = members.sort_values("symbol")
+    symbols, in_left, in_right = (members[name].to_numpy() for name in ("symbol", "in_left", "in_right"))
+
+    def moments_of(series: pd.DataFrame) -> _Moments:
+        hours, columns = np.unique(np.concatenate(series["hours"].to_list()), return_inverse=True)
+        returns = np.full((len(symbols), len(hours)), np.nan)
+        rows = np.repeat(np.searchsorted(symbols, series["symbol"]), series["hours"].map(len))
+        returns[rows, columns] = np.concatenate(series["returns"].to_list())
+        return _pairwise(returns[in_left], returns[in_right])
+
+    on_both_sides = (series for series in chunks if series["in_left"].any() and series["in_right"].any())
+    nothing = _Moments(*np.zeros((len(_Moments._fields), in_left.sum(), in_right.sum())))
+    total = reduce(_Moments.merge, map(moments_of, on_both_sides), nothing)
     with np.errstate(divide="ignore", invalid="ignore"):
-        spread_x, spread_y = squares_x - sum_x**2 / shared, squares_y - sum_y**2 / shared
-        correlation = (x @ y.T - sum_x * sum_y / shared) / np.sqrt(spread_x * spread_y)
-        enough = shared >= min_shared
-        doubtful = enough & ((spread_x <= _CANCELLATION * squares_x) | (spread_y <= _CANCELLATION * squares_y))
-        for row in np.flatnonzero(doubtful.any(axis=1)):
-            correlation[row, doubtful[row]] = _direct_correlation(left[row], right[doubtful[row]])
-    return shared.astype(np.int64), np.where(enough, np.clip(correlation, -1, 1), np.nan)
-
-
-def correlate(series: pd.DataFrame, min_shared: int) -> Tile:
-    """Correlate the rows of `series` that are `in_left` with those that are `in_right`."""
-    series = series.sort_values("symbol")
-    hours, columns = np.unique(np.concatenate(series["hours"].to_list()), return_inverse=True)
-    returns = np.full((len(series), len(hours)), np.nan)
-    rows = np.repeat(np.arange(len(series)), series["hours"].map(len))
-    returns[rows, columns] = np.concatenate(series["returns"].to_list())
-
-    symbols, in_left, in_right = (series[name].to_numpy() for name in ("symbol", "in_left", "in_right"))
-    shared, correlation = _pairwise(returns[in_left], returns[in_right], min_shared)
+        correlation = np.clip(total.products / np.sqrt(total.squares_x * total.squares_y), -1, 1)
+    shared, correlation = total.shared.astype(np.int64), np.where(total.shared >= min_shared, correlation, np.nan)
     if (in_left & in_right).all():
         return Tile(symbols, symbols, shared, _mirrored_without_diagonal(correlation))
     return Tile(symbols[in_left], symbols[in_right], shared, correlation)
 
 
+def correlate(frames: Iterable[pd.DataFrame], min_shared: int) -> Iterator[Tile]:
+    """Correlate the series that are `in_left` with those `in_right`, in rows sorted by tile and chunk."""
+    pieces = (piece for frame in frames for piece in frame.fillna({"chunk": -np.inf}).groupby(["tile", "chunk"]))
+    for _, of_tile in groupby(pieces, key=lambda piece: piece[0][0]):
+        chunks = (pd.concat([rows for _, rows in parts]) for _, parts in groupby(of_tile, key=lambda piece: piece[0]))
+        yield _tile(next(chunks), chunks, min_shared)
+
+
 def _mirrored_without_diagonal(square: np.ndarray) -> np.ndarray:
     mirrored = np.where(np.tri(len(square), dtype=bool), square, square.T)
     np.fill_diagonal(mirrored, np.nan)

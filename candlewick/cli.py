@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -12,13 +13,13 @@ from candlewick.functions.times import as_utc
 from candlewick.operators.calendar import days_ending
 from candlewick.operators.health import latest_checks
 from candlewick.operators.lateness import GRACE_S
-from candlewick.plans import daily, end_to_end, health, ingest, loads
+from candlewick.plans import audit, daily, end_to_end, health, ingest, loads
 from candlewick.plans.star import Refresh
 from candlewick.session import build_session
 from candlewick.sources.broker import Topic
 from candlewick.sources.warehouse import Warehouse
-from candlewick.streaming import aggregator, corrections, monitors, pages, receiver, watermark
-from candlewick.streaming.counters import COUNTERS
+from candlewick.streaming import aggregator, compaction, corrections, monitors, pages, receiver, watermark
+from candlewick.streaming.heartbeat import last_beat, wait_beating
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +36,8 @@ _FILE_JOBS = {
     "reconciliation": monitors.start_live_reconciliation,
 }
 
+_LOAD_FAILURES = {"incomplete", "rejected", "failed"}
+
 Options = argparse.Namespace
 
 
@@ -45,6 +48,8 @@ def _recent_dates(options: Options) -> list[date] | None:
 def _ingest(warehouse: Warehouse, options: Options) -> bool:
     """Store and validate the candles of some dates, yesterday by default."""
     dates = options.dates or [as_utc(options.now).date() - timedelta(days=1)]
+    if options.load:
+        return _LOAD_FAILURES.isdisjoint(ingest.ingest_and_load(warehouse, options.now, dates).values())
     return "failed" not in ingest.ingest_candles(warehouse, dates, options.now).values()
 
 
@@ -59,13 +64,24 @@ def _backfill(warehouse: Warehouse, options: Options) -> bool:
 def _load(warehouse: Warehouse, options: Options) -> bool:
     """Load Bronze candles into the raw table."""
     outcomes = loads.load_candles(
-        warehouse, options.now, force=options.force, allow_partial=options.allow_partial, dates=options.dates or None
+        warehouse,
+        options.now,
+        force=options.force,
+        allow_partial=options.allow_partial,
+        by_register=options.by_register,
+        dates=options.dates or None,
     )
-    return all(outcome.status != "rejected" for outcome in outcomes)
+    return all(outcome.status not in ("rejected", "failed") for outcome in outcomes)
+
+
+def _repair(warehouse: Warehouse, options: Options) -> bool:
+    """Replace faulty Bronze symbol-days by sound second fetches. Fails if some must be fetched again."""
+    totals = ingest.repair_bronze(warehouse, options.now)
+    return totals["repaired"] == sum(totals.values())
 
 
 def _daily(warehouse: Warehouse, options: Options) -> bool:
-    """Load candles, listings and bars, then build and check every mart."""
+    """Load candles, listings and bars, then build and check every mart, on the dates that have changed."""
     report = daily.run_daily(
         warehouse,
         options.now,
@@ -73,8 +89,23 @@ def _daily(warehouse: Warehouse, options: Options) -> bool:
         refresh=options.refresh,
         strict=options.strict,
         merge_history=options.merge_history,
+        by_register=options.by_register,
+        inventory=options.inventory,
     )
-    return not report.failed
+    ended = [load for outcomes in report.loads.values() for load in outcomes if load.day < as_utc(options.now).date()]
+    return not report.failed and _LOAD_FAILURES.isdisjoint(load.status for load in ended)
+
+
+def _publish(warehouse: Warehouse, options: Options) -> bool:
+    """Publish one candle table from the exchange's candles and, where they are missing, the stream's bars."""
+    audit.publish_candles(warehouse)
+    return True
+
+
+def _compact(warehouse: Warehouse, options: Options) -> bool:
+    """Merge the small files that a stopped streaming job has left on finished dates."""
+    log.info("compacted: %s", compaction.compact_stores(warehouse, options.job))
+    return True
 
 
 def _reconcile(warehouse: Warehouse, options: Options) -> bool:
@@ -114,29 +145,40 @@ def _wait(query: StreamingQuery, options: Options) -> bool:
     return True
 
 
+def _serve(query: StreamingQuery, warehouse: Warehouse, service: str, options: Options) -> bool:
+    wait_beating(query, warehouse, service, options.duration)
+    query.stop()
+    log.info("last heartbeat of the %s: %s", service, last_beat(warehouse, service))
+    return True
+
+
 def _receive(warehouse: Warehouse, options: Options) -> bool:
     """Forward live frames, keyed by symbol."""
     target = _topic(options, options.to_topic)
     query = receiver.start_receiver(warehouse, _feed(warehouse, options), topic=target, every=options.every)
-    return _wait(query, options)
+    return _serve(query, warehouse, receiver.JOB, options)
 
 
 def _aggregate(warehouse: Warehouse, options: Options) -> bool:
     """Build one-minute bars from the live feed and keep late trades apart."""
+    read_files = partial(receiver.forwarded_feed, warehouse) if options.forwarded else warehouse.trade_feed.read_stream
     query = aggregator.start_aggregator(
-        warehouse, _feed(warehouse, options), every=options.every, grace_s=options.grace, max_lead_s=options.max_lead
+        warehouse,
+        _feed(warehouse, options) if options.topic else read_files(options.batch_bytes),
+        every=options.every,
+        grace_s=options.grace,
+        max_lead_s=options.max_lead,
+        compact_every=options.compact_every,
     )
-    _wait(query, options)
-    totals = warehouse.stream_counters.read().selectExpr(*[f"max({name}) AS {name}" for name in COUNTERS])
-    log.info("so far: %s", totals.first().asDict())
-    return True
+    return _serve(query, warehouse, aggregator.JOB, options)
 
 
 def _stream(warehouse: Warehouse, options: Options) -> bool:
     """Run one of the other streaming jobs."""
     if options.job in _FEED_JOBS:
         return _wait(_FEED_JOBS[options.job](warehouse, _feed(warehouse, options), every=options.every), options)
-    return _wait(_FILE_JOBS[options.job](warehouse, every=options.every), options)
+    rechecks = {"recheck_every": options.recheck_every} if options.job == "reconciliation" else {}
+    return _wait(_FILE_JOBS[options.job](warehouse, every=options.every, **rechecks), options)
 
 
 def _seconds(text: str) -> timedelta:
@@ -168,6 +210,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add = command("ingest", _ingest)
     add("dates", nargs="*", type=date.fromisoformat)
+    add("--load", action="store_true", help="also load the dates that pass")
 
     add = command("backfill", _backfill)
     add("--days", type=int, default=ingest.BACKFILL_DAYS, help="length of the range, unless --start is given")
@@ -175,18 +218,26 @@ def _parser() -> argparse.ArgumentParser:
     add("--end", type=date.fromisoformat, help="yesterday by default")
     add("--force", action="store_true", help="also replace the symbol-days that are stored")
 
+    by_register = "load the dates that the ingest passed, even if a tracked symbol is halted"
     add = command("load", _load)
     add("dates", nargs="*", type=date.fromisoformat)
     add("--force", action="store_true", help="also reload the dates that are held")
     add("--allow-partial", action="store_true", help="also load the dates that are short of symbols")
+    add("--by-register", action="store_true", help=by_register)
+
+    command("repair", _repair)
 
     add = command("daily", _daily)
-    add("--days", type=int, help="load, reconcile and check only this many dates, up to today")
+    add("--days", type=int, help="also redo this many dates up to today, even if they have not changed")
+    add("--by-register", action="store_true", help=by_register)
+    add("--inventory", action="store_true", help="also store the size of every table")
     add("--refresh", type=Refresh, choices=list(Refresh), default=Refresh.DATES, help="how to update the fact")
     add("--strict", action="store_true", help="let every failed check block the tables that depend on it")
     add("--merge-history", action="store_true", help="merge the newest snapshot instead of rebuilding the history")
 
     command("reconcile", _reconcile)
+    command("publish", _publish)
+    command("compact", _compact)("job", nargs="?", choices=list(compaction.STORES), default=aggregator.JOB)
 
     add = command("health", _health)
     add("--days", type=int, help="judge only this many dates, up to today")
@@ -198,9 +249,13 @@ def _parser() -> argparse.ArgumentParser:
     add = command("aggregate", _aggregate, _stream_options())
     add("--grace", type=int, default=GRACE_S, metavar="SECONDS", help="how long a minute stays open after its end")
     add("--max-lead", type=int, metavar="SECONDS", help="quarantine trades stamped this far after their arrival")
+    add("--forwarded", action="store_true", help="read the frames that the receiver stored")
+    add("--batch-bytes", type=int, help="split a backlog into batches of this size; files must land in arrival order")
+    add("--compact-every", type=_seconds, metavar="SECONDS", help="compact the finished dates this often")
 
     add = command("stream", _stream, _stream_options())
     add("job", choices=[*_FEED_JOBS, *_FILE_JOBS])
+    add("--recheck-every", type=_seconds, metavar="SECONDS", help="compare bars again once their candles have loaded")
     return parser
 
 

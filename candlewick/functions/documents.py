@@ -1,46 +1,77 @@
-"""Strict JSON parsing.
+"""Strict JSON parsing that keeps numbers as they were written.
 
-Spark's parsers stop after the first value and ignore whatever follows it. Each text is therefore
-parsed inside an enclosing document, which only closes properly after one complete value.
+Spark's parser stops after the first value and ignores whatever follows it. Each text is therefore parsed as the first
+of two elements of an array. The second is a random mark, which is only reached after exactly one complete value.
+
+The parser also reads a bare fraction as a double, so numbers are put in quotes beforehand.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from candlewick.functions.columns import ColumnOrName
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_OBJECT = "map<string,variant>"
+_MARK = uuid4().hex
+
+# Each match starts where the last one ended, so the inside of a string is never taken for a number.
+_STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+_NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)"
+_NEXT_FRACTION = rf'\G((?:[^"\d-]++|"{_STRING_BODY}"|\d++(?![.eE]))*+){_NUMBER}'
+_NEXT_STRING_OR_NUMBER = rf'\G([^"\d-]*+)(?:"({_STRING_BODY})"|{_NUMBER})'
 
+_OBJECT = "map<string,string>"
 
-def _enclosed(text: ColumnOrName) -> Column:
-    return F.concat(F.lit('[{"value":'), text, F.lit("}]"))
 
+def _complete(text: Column, data_type: str, shape: str) -> Column:
+    mark = shape % f'"{_MARK}"'
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(f",{mark}]")), f"array<{data_type}>", _STRICT)
+    return F.transform(F.array(both), lambda pair: F.when(F.to_json(F.get(pair, 1)) == mark, F.get(pair, 0)))[0]
 
-def parse_document(text: ColumnOrName, data_type: str) -> Column:
-    """`text` as a value of `data_type`, or null unless it is complete JSON of that shape."""
-    return F.get(F.from_json(_enclosed(text), f"array<struct<value:{data_type}>>", _STRICT), 0)["value"]
+
+def parse_document(text: ColumnOrName, data_type: str, shape: str) -> Column:
+    """`text` as a value of `data_type`, whose leaves are strings, or null unless it is complete JSON of that type.
+
+    `shape` is the compact JSON of any such value, with `%s` for one of its strings.
+    """
+    return _complete(F.regexp_replace(text, _NEXT_FRACTION, '$1"$2"'), data_type, shape)
 
 
 def parse_object(text: ColumnOrName) -> Column:
-    """The members of a JSON object as a map of variants, or null if `text` is anything else.
+    """The members of a JSON object, or null if `text` is anything else. Read them with the functions below.
 
-    Map keys are case-sensitive, unlike struct fields, and variants keep each member's JSON type. A text
-    in which an object repeats a key is ambiguous, and counts as unreadable.
+    Values keep their JSON type: a string has a bar put before it, and a number after it.
     """
-    return F.try_variant_get(F.try_parse_json(_enclosed(text)), "$[0].value", _OBJECT)
+    return _complete(F.regexp_replace(text, _NEXT_STRING_OR_NUMBER, '$1"$3|$2"'), _OBJECT, '{"mark":%s}')
+
+
+def has_member(parsed: Column, key: str) -> Column:
+    """Whether the object has this case-sensitive key, even with a JSON null."""
+    return F.map_contains_key(parsed, f"|{key}")
+
+
+def member(parsed: Column, key: str) -> Column:
+    """The last value under a case-sensitive key, or null if it is absent or JSON null."""
+    return F.try_element_at(F.filter(F.map_entries(parsed), lambda entry: entry["key"] == f"|{key}"), F.lit(-1))["value"]
+
+
+def as_object(value: Column) -> Column:
+    """The members of a value, or null if it is not an object."""
+    return F.when(value.startswith("{"), F.from_json(value, _OBJECT))
 
 
-def members(value: Column) -> Column:
-    """The members of a variant, or null if it is not an object."""
-    return value.try_cast(_OBJECT)
+def as_string(value: Column) -> Column:
+    """A value's text, or null if it is not a string."""
+    return F.when(value.startswith("|"), F.substr(value, F.lit(2)))
 
 
-def typed(value: Column, data_type: str) -> Column:
-    """A variant as 'string' or 'boolean', or null if its JSON type is another one."""
-    return F.when(F.schema_of_variant(value) == data_type.upper(), value.try_cast(data_type))
+def as_boolean(value: Column) -> Column:
+    """A value's truth, or null if it is not a boolean."""
+    return F.when(value == "true", True).when(value == "false", False)
 
 
-def is_absent(value: Column) -> Column:
-    """Whether a variant member is missing or JSON null."""
-    return value.isNull() | F.is_variant_null(value)
+def as_number_text(value: Column) -> Column:
+    """The text of a number or a string, or null for any other value."""
+    return F.coalesce(as_string(value), F.when(value.endswith("|"), F.substring_index(value, "|", 1)))

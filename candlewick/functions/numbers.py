@@ -28,9 +28,17 @@ def is_plain_decimal(text: ColumnOrName) -> Column:
     return column(text).rlike(rf"\A{PLAIN_DECIMAL}\z")
 
 
-def plain_decimal(text: ColumnOrName) -> Column:
-    """`text` as an amount, rounded half up, or null if it is not a plain decimal."""
-    return F.when(is_plain_decimal(text), column(text).try_cast(AMOUNT))
+def ordered_decimal(text: ColumnOrName) -> Column:
+    """A value that compares like the plain decimal `text` in all its digits, or null if it is no such number.
+
+    It is the amount cut off after 12 decimals, and then the further digits as text, reversed in order below zero.
+    """
+    text = column(text)
+    cut = F.instr(F.concat(text, F.lit(".")), ".") + 12
+    further = F.rtrim(F.substr(text, cut + 1), F.lit("0"))
+    below_zero = F.concat(F.lit("-"), F.translate(further, "0123456789", "9876543210"), F.lit(":"))
+    rest = F.when(text.startswith("-") & (further != ""), below_zero).otherwise(F.concat(F.lit("0"), further))
+    return F.when(is_plain_decimal(text), F.struct(F.left(text, cut).try_cast(AMOUNT).alias("amount"), rest.alias("rest")))
 
 
 def whole_number(text: Column) -> Column:
@@ -64,11 +72,23 @@ def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     return F.when(divisor > 0, column(numerator).cast("double") / divisor.cast("double"))
 
 
+def in_units(value: Column, scale: int) -> Column:
+    """A decimal counted in its last place, the `scale`th. Whole numbers keep all 38 digits in arithmetic."""
+    whole = F.when(value < 0, F.ceil(value)).otherwise(F.floor(value))
+    return whole * 10**scale + (value % 1 * 10**scale).cast("bigint")
+
+
+def from_units(units: Column) -> Column:
+    """The amount with this many units in its 12th decimal, or null if it is too large for one."""
+    return F.concat(units.cast("string"), F.lit("E-12")).try_cast(AMOUNT)
+
+
 def difference(left: ColumnOrName, right: ColumnOrName) -> Column:
-    """`left - right` for amounts, keeping all 12 decimals wherever 38 digits allow it."""
+    """`left - right` for amounts, exactly, or null if that is too large for an amount."""
     left, right = column(left), column(right)
     narrow = "decimal(37,12)"
-    return F.coalesce(left.try_cast(narrow) - right.try_cast(narrow), (left - right).try_cast(AMOUNT))
+    wide = from_units(F.try_subtract(in_units(left, 12), in_units(right, 12)))
+    return F.coalesce(left.try_cast(narrow) - right.try_cast(narrow), wide)
 
 
 def add(left: ColumnOrName, right: ColumnOrName) -> Column:
@@ -81,7 +101,10 @@ def compare_to_share(part: Column, whole: Column, share: Fraction) -> Column:
     scaled = f"decimal({37 - len(str(max(share.numerator, share.denominator)))},12)"
     left, right = part.try_cast(scaled) * share.denominator, whole.try_cast(scaled) * share.numerator
     exact = F.when(left > right, 1).when(left < right, -1).when(left == right, 0)
-    return F.coalesce(exact, F.signum(part.cast("double") - whole.cast("double") * float(share)))
+    # Larger amounts are compared in two pieces. The fractions can only tip the balance if the whole parts are close.
+    wholes = F.floor(part) * share.denominator - F.floor(whole) * share.numerator
+    fractions = F.pmod(part, 1) * share.denominator - F.pmod(whole, 1) * share.numerator
+    return F.coalesce(exact, F.signum(wholes.try_cast("decimal(20,0)") + fractions), F.signum(wholes))
 
 
 def percentage(part: ColumnOrName, whole: ColumnOrName) -> Column:

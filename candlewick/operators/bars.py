@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.functions.numbers import AMOUNT, PRICE, QUANTITY, TRADE_SCALE, add, is_finite
+from candlewick.functions.numbers import AMOUNT, PRICE, QUANTITY, TRADE_SCALE, add, from_units, in_units, is_finite
 from candlewick.functions.times import plus_minutes, since_epoch, utc_date
 from candlewick.operators.trades import ARRIVAL_ORDER
 from candlewick.sources.schemas import MEASURES, PRICES
@@ -113,11 +113,18 @@ def late_totals(late_trades: DataFrame) -> DataFrame:
     )
     price, qty = F.col("price"), F.col("qty")
     exact_value = price.try_cast(PRICE) * qty.try_cast(QUANTITY)
+    # Larger factors are split into whole parts and fractions, whose products each fit.
+    price_fraction, qty_fraction = F.pmod(price, 1), F.pmod(qty, 1)
+    coarse = F.try_add(
+        F.try_multiply(F.floor(price), in_units(qty, TRADE_SCALE)), F.floor(qty) * in_units(price_fraction, TRADE_SCALE)
+    )
+    fine = in_units(F.sum(price_fraction * qty_fraction).cast(AMOUNT), 12)
+    large_value = from_units(F.try_add(F.try_multiply(F.try_sum(coarse), F.lit(10 ** (12 - TRADE_SCALE))), fine))
     return distinct.groupBy(*BAR_KEY).agg(
         F.count("*").alias("late_count"),
         F.sum(qty).cast(AMOUNT).alias("late_volume"),
         F.when(F.every(exact_value.isNotNull()), F.sum(exact_value).cast(AMOUNT))
-        .otherwise(F.sum(price.cast("double") * qty).try_cast(AMOUNT))
+        .when(F.every(coarse.isNotNull()), large_value)
         .alias("late_quote_volume"),
         F.max(price).alias("late_high"),
         F.min(price).alias("late_low"),

@@ -1,5 +1,10 @@
 """What went wrong on the way: lost, resent and delayed trades, silent partitions and hot keys."""
 
+import math
+from decimal import Decimal
+from fractions import Fraction
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +22,7 @@ HOT_KEY_PERCENT = 5
 _ID_BLOCK_BITS = 16
 
 # No price, quantity or product of the two gets this high, so all higher limits act alike.
-_BEYOND_ANY_TRADE = "1e21"
+_BEYOND_ANY_TRADE = 10**21
 
 # 2**13 registers estimate a distinct count with a standard error of about 1.2%.
 _SKETCH_BITS = 13
@@ -107,12 +112,25 @@ def silences(spans: DataFrame, max_silence_s: int = MAX_SILENCE_S) -> DataFrame:
     return timed.where(F.col("silence_s") > max_silence_s)
 
 
-def _enforceable(limit: str) -> Column:
-    """A limit as a decimal, or null unless it is a number above 0."""
-    text = F.col(limit)
-    in_reach = F.when(any_decimal(text, "double") > float(_BEYOND_ANY_TRADE), _BEYOND_ANY_TRADE).otherwise(text)
-    number = any_decimal(in_reach, "decimal(38,16)")
-    return F.when(number > 0, number).alias(limit)
+def _enforceable(limit: str, is_step: bool) -> Column:
+    """A decimal that judges every trade as the limit does, or null unless that is a number above 0.
+
+    A limit may have any number of digits. A step becomes its least multiple that a trade can have, and a minimum is
+    rounded up to the last decimal of price times quantity. This runs once for each listing entry.
+    """
+
+    def equivalent(text: str | None) -> Decimal | None:
+        if text is None or (number := Fraction(Decimal(text))) <= 0:
+            return None
+        scale = TRADE_SCALE if is_step else 2 * TRADE_SCALE
+        units = (number * 10**scale).numerator if is_step else math.ceil(number * 10**scale)
+        return Decimal(f"{min(units, _BEYOND_ANY_TRADE * 10**scale)}E-{scale}")
+
+    @F.arrow_udf("decimal(38,16)")
+    def equivalents(texts: pa.Array) -> pa.Array:
+        return pa.array(map(equivalent, texts.to_pylist()), pa.decimal128(38, 16))
+
+    return equivalents(F.when(any_decimal(F.col(limit), "double").isNotNull(), F.col(limit))).alias(limit)
 
 
 def _in_units(value: str) -> str:
@@ -134,7 +152,9 @@ def _daily_rules(listings: DataFrame) -> DataFrame:
         "symbol",
         F.col("snapshot_date").alias("rules_date"),
         F.coalesce(F.date_sub(superseded_on, 1), listings.agg(F.max("snapshot_date")).scalar()).alias("last_day"),
-        *[_enforceable(limit) for limit in ("tick_size", "step_size", "min_notional")],
+        _enforceable("tick_size", is_step=True),
+        _enforceable("step_size", is_step=True),
+        _enforceable("min_notional", is_step=False),
     )
     return rules.selectExpr(
         "* EXCEPT (last_day)",

@@ -58,22 +58,35 @@ def heartbeat_status(heartbeats: DataFrame, policies: Mapping[str, Policy] = POL
     )
 
 
-def health_report(statuses: DataFrame, services: tuple[str, ...] = tuple(POLICIES)) -> DataFrame:
-    """One row per host and check. It is healthy only if all `services` are; a missing one is unreadable."""
-    columns = {service: f"{service}_status" for service in services}
-    checks = statuses.groupBy("host_id", "checked_at").agg(
-        *[F.max(F.when(F.col("service") == service, F.col("status"))).alias(name) for service, name in columns.items()]
+def alert(policies: Mapping[str, Policy] = POLICIES) -> Column:
+    """What is wrong with a judged reading and by how much, or null if it is 'ok'."""
+    age, limit = F.ceil("age_s").cast("string"), F.ceil(_policy("max_age_s", policies))
+    figures = (
+        F.when(F.col("status") == "stale", F.format_string(" (%s s old, limit %s s)", age, limit))
+        .when(F.col("status") == "stalled", F.format_string(" (counter stuck at %s)", "counter"))
+        .when(F.col("status") != "ok", "")
     )
-    failed = {service: F.when(F.col(name) != "ok", service) for service, name in columns.items()}
-    findings = [F.concat(failed[service], F.lit(" is "), name) for service, name in columns.items()]
-    complaint = F.concat(F.lit("degraded: "), F.concat_ws("; ", *findings))
-    is_healthy = F.coalesce(*failed.values()).isNull()
-    return checks.fillna("unreadable", list(columns.values())).withColumns(
-        {
-            "is_healthy": is_healthy,
-            "failed_services": F.concat_ws(",", *failed.values()),
-            "summary": F.when(is_healthy, "healthy").otherwise(complaint),
-        }
+    return F.concat("service", F.lit(" is "), "status", figures)
+
+
+def health_report(statuses: DataFrame, policies: Mapping[str, Policy] = POLICIES) -> DataFrame:
+    """One row per host and check. It is healthy only if all services with a policy are; a missing one is unreadable."""
+
+    def of(service: str, value: Column) -> Column:
+        return F.max(F.when(F.col("service") == service, value))
+
+    status = {service: F.coalesce(of(service, F.col("status")), F.lit("unreadable")) for service in policies}
+    failed = [F.when(status[service] != "ok", service) for service in policies]
+    findings = [
+        F.when(status[service] == "unreadable", f"{service} is unreadable").otherwise(of(service, alert(policies)))
+        for service in policies
+    ]
+    is_healthy = F.coalesce(*failed).isNull()
+    return statuses.groupBy("host_id", "checked_at").agg(
+        *[status[service].alias(f"{service}_status") for service in policies],
+        is_healthy.alias("is_healthy"),
+        F.concat_ws(",", *failed).alias("failed_services"),
+        F.when(is_healthy, "healthy").otherwise(F.concat(F.lit("degraded: "), F.concat_ws("; ", *findings))).alias("summary"),
     )
 
 

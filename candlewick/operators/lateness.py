@@ -13,18 +13,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlewick.functions.columns import computed_once
 from candlewick.functions.numbers import ratio
 from candlewick.functions.times import from_epoch_ms, seconds_between, utc_date
 from candlewick.operators.lookup import Lookup
-from candlewick.operators.sequences import with_position, with_running
+from candlewick.operators.sequences import range_number
 from candlewick.operators.trades import ARRIVAL_ORDER
 from candlewick.sources.scratch import materialize
 
 GRACE_S = 5
 CANDIDATE_GRACES_S = (0, 1, 5, 15, 60, 300)
 
-_BLOCK_BITS = 16
-
 
 def arrival() -> Column:
     """A record's place in arrival order, as one comparable value."""
@@ -65,16 +64,28 @@ def late_records(late_trades: DataFrame) -> DataFrame:
     return late_trades.withColumns({"dt": utc_date("minute"), "lateness_s": lateness})
 
 
-def replay_lateness(trades: DataFrame, grace_s: int = GRACE_S) -> DataFrame:
-    """Give each trade the `horizon` at its arrival and a `status`: 'late', 'closed' or still 'open'."""
-    placed = with_position(trades.select(*ARRIVAL_ORDER, "symbol", "trade_id", "event_time_ms"), ARRIVAL_ORDER)
-    reach = F.col("event_time_ms") - grace_s * 1000
-    block = F.shiftright("position", _BLOCK_BITS)
-    replayed = with_running(placed, "horizon_ms", F.max, reach, keys=[], order="position", block=block)
+def replay_lateness(trades: DataFrame, grace_s: int = GRACE_S, arrivals: DataFrame | None = None) -> DataFrame:
+    """Give each trade the `horizon` at its arrival and a `status`: 'late', 'closed' or still 'open'.
+
+    The trades are shuffled once, into ranges of arrival. The ranges are chosen on `arrivals`, such as the undecoded
+    feed, if that is cheaper to read.
+    """
+    block = range_number(trades if arrivals is None else arrivals, ARRIVAL_ORDER)
+    placed = trades.select(*ARRIVAL_ORDER, "symbol", "trade_id", "event_time_ms", computed_once(block=block))
+    # One row for each range, whose number is bounded.
+    before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    newest = placed.groupBy("block").agg(F.max("event_time_ms").alias("newest")).select(
+        "block",
+        F.max("newest").over(before).alias("newest_before"),
+        F.max("newest").over(Window.partitionBy()).alias("newest_of_all"),
+    )
+    so_far = Window.partitionBy("block").orderBy(*ARRIVAL_ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    horizon = F.greatest(F.max("event_time_ms").over(so_far), "newest_before") - grace_s * 1000
+    replayed = placed.join(F.broadcast(newest), "block").withColumn("horizon_ms", horizon)
 
     minute_start = F.expr("event_time_ms - event_time_ms % 60000")
     minute_end = minute_start + 60_000
-    final_horizon = placed.agg(F.max(reach)).scalar()
+    final_horizon = F.col("newest_of_all") - grace_s * 1000
     return replayed.select(
         "msg_partition",
         "msg_offset",

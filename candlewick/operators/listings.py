@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.columns import computed_once
 from candlewick.functions.documents import parse_document
-from candlewick.operators.calendar import on_each_date
+from candlewick.operators.calendar import distinct_dates, on_dates, on_each_date
+from candlewick.sources.scratch import materialize
 
 # Column name and type of each member of a listing entry.
 ATTRIBUTES = {
@@ -45,7 +46,7 @@ def flatten_listings(responses: DataFrame) -> DataFrame:
     """
     entry_type = f"struct<{_texts('symbol', *ATTRIBUTES)},filters:array<string>>"
     filter_type = f"struct<{_texts('filterType', *(member for _, member in LIMIT_SOURCES.values()))}>"
-    listed = parse_document("body", "struct<symbols:array<string>>")["symbols"]
+    listed = parse_document("body", "struct<symbols:array<string>>", '{"symbols":[%s]}')["symbols"]
     entries = (
         responses.select("snapshot_date", "response_id", F.posexplode(listed).alias("place", "entry"))
         .select("snapshot_date", "response_id", "place", computed_once(entry=F.from_json("entry", entry_type)))
@@ -69,6 +70,15 @@ def latest_snapshot(snapshots: DataFrame) -> DataFrame:
     return snapshots.where(F.col("snapshot_date") == snapshots.agg(F.max("snapshot_date")).scalar())
 
 
+def current_listing(responses: DataFrame) -> DataFrame:
+    """The listing of the newest date that has a usable one. Older answers are not parsed."""
+    for day in reversed(distinct_dates(responses, "snapshot_date")):
+        listing = materialize(flatten_listings(responses.where(on_dates("snapshot_date", [day]))))
+        if not listing.isEmpty():
+            return listing
+    return flatten_listings(responses.limit(0))
+
+
 def active_universe(universe: DataFrame, listings: DataFrame) -> DataFrame:
     """Whether each tracked symbol is in the current listing, and whether it can be traded there."""
     return universe.join(latest_snapshot(listings), "symbol", "left").selectExpr(

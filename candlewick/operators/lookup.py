@@ -20,16 +20,21 @@ class Lookup:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self.is_broadcast = rows.count() <= MAX_BROADCAST_ROWS
-        self._keys = list(keys) if self.is_broadcast else [*keys, _SALT]
-        if not self.is_broadcast:
-            rows = rows.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        renamed = rows.withColumnsRenamed({key: f"_lookup_{key}" for key in self._keys})
-        self._rows = renamed.hint("broadcast" if self.is_broadcast else "merge")
-
-    def join(self, rows: DataFrame, how: str = "inner", *, salt_by: str, where: Column | None = None) -> DataFrame:
-        """Join `rows` on the keys and on `where`. `salt_by` is a column that varies within a key."""
-        if not self.is_broadcast:
-            rows = rows.withColumn(_SALT, F.pmod(F.hash(salt_by), F.lit(SALTS)))
-        same_key = F.expr(" AND ".join(f"{key} = _lookup_{key}" for key in self._keys))
-        joined = rows.join(self._rows, same_key if where is None else same_key & where, how)
-        return joined.drop(_SALT, *[f"_lookup_{key}" for key in self._keys])
+        self._rows, self._keys = rows, list(keys)
+
+    def join(
+        self, rows: DataFrame, how: str = "inner", *, salt_by: str | None = None, where: Column | None = None
+    ) -> DataFrame:
+        """Join `rows` on the keys and on `where`.
+
+        `salt_by` is a column that takes many values within a key. Leave it out where no key can be hot.
+        """
+        small, keys = self._rows, self._keys
+        if salt_by and not self.is_broadcast:
+            small = small.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+            rows, keys = rows.withColumn(_SALT, F.pmod(F.hash(salt_by), F.lit(SALTS))), [*keys, _SALT]
+        small = small.withColumnsRenamed({key: f"_lookup_{key}" for key in keys})
+        same_key = F.expr(" AND ".join(f"{key} = _lookup_{key}" for key in keys))
+        condition = same_key if where is None else same_key & where
+        joined = rows.join(small.hint("broadcast" if self.is_broadcast else "merge"), condition, how)
+        return joined.drop(_SALT, *[f"_lookup_{key}" for key in keys])

@@ -4,14 +4,16 @@ Prices and volumes stay the text that the exchange sent. Typing them is left to
 where a bad value is visible and can be fetched again.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions.columns import computed_once
 from candlewick.functions.documents import parse_document
 from candlewick.functions.numbers import whole_number
 from candlewick.functions.times import FIRST_EPOCH_MS, LAST_EPOCH_MS, from_epoch_ms
+from candlewick.operators.lookup import Lookup
 from candlewick.sources.schemas import MEASURES
+from candlewick.sources.scratch import materialize
 
 # The fields of a candle on the wire, by position.
 WIRE_FIELDS = (
@@ -35,7 +37,7 @@ FETCH_ORDER = ("page", "page_position")
 
 
 def _candles_on(pages: DataFrame) -> DataFrame:
-    arrays = F.posexplode(parse_document("body", "array<array<string>>")).alias("page_position", "fields")
+    arrays = F.posexplode(parse_document("body", "array<array<string>>", "[[%s]]")).alias("page_position", "fields")
     full = pages.select(*PAGE_KEY, arrays).where(F.size("fields") == len(WIRE_FIELDS))
     field = {name: F.expr(f"get(fields, {place})") for place, name in enumerate(WIRE_FIELDS)}
     field["trades"] = whole_number(field["trades"])
@@ -51,27 +53,33 @@ def _candles_on(pages: DataFrame) -> DataFrame:
 
 
 def decode_pages(pages: DataFrame) -> DataFrame:
-    """One row per candle on each page. A page that landed twice counts once; a broken one gives nothing."""
-    return _candles_on(pages.dropDuplicates(PAGE_KEY))
+    """One row per candle on each page. A page that landed twice counts once; a broken one gives nothing.
 
+    Repeats are found from the key columns, so only their bodies are shuffled.
+    """
+    repeated = Lookup(materialize(pages.groupBy(*PAGE_KEY).count().where("count > 1")), PAGE_KEY)
+    once_each = repeated.join(pages, "left_semi").dropDuplicates(PAGE_KEY)
+    return _candles_on(repeated.join(pages, "left_anti").unionByName(once_each))
 
-def dedup_candles(decoded: DataFrame) -> DataFrame:
-    """Keep the first fetched copy of each candle, and only inside the day it was fetched for.
 
-    The service's ranges include their end, so the last page of a day can hold the next midnight.
-    """
-    candles = decoded.where("CAST(minute AS date) = dt").groupBy(*CANDLE_KEY).agg(
-        F.min(F.struct(*FETCH_ORDER, *MEASURES)).alias("first_fetched"), F.count("*").alias("copies")
-    )
-    return candles.select(*CANDLE_KEY, "first_fetched.*", "copies")
+def _first_fetched(pages: DataFrame, *more: Column) -> DataFrame:
+    in_day = _candles_on(pages).where("CAST(minute AS date) = dt")
+    candles = in_day.groupBy(*CANDLE_KEY).agg(F.min(F.struct(*FETCH_ORDER, *MEASURES)).alias("first_fetched"), *more)
+    return candles.select("*", "first_fetched.*").drop("first_fetched")
 
 
 def fetched_candles(pages: DataFrame) -> DataFrame:
-    """The candles that `pages` contribute to Bronze.
+    """The first fetched copy of each candle on `pages`, and only inside the day it was fetched for.
 
-    A page that landed twice only repeats candles, so the pages themselves need no shuffle here.
+    The service's ranges include their end, so the last page of a day can hold the next midnight. A page that landed
+    twice only repeats candles, so the pages themselves need no shuffle.
     """
-    return dedup_candles(_candles_on(pages)).drop("copies")
+    return _first_fetched(pages)
+
+
+def dedup_candles(pages: DataFrame) -> DataFrame:
+    """The `fetched_candles`, each with the number of places on distinct pages that held a copy."""
+    return _first_fetched(pages, F.size(F.collect_set(F.struct(*FETCH_ORDER))).alias("copies"))
 
 
 def fetched_earlier(candles: DataFrame, stored: DataFrame) -> DataFrame:

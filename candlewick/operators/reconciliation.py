@@ -6,10 +6,11 @@ Only minutes that both sides have are compared. The others count towards coverag
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.numbers import TRADE_SCALE, compare_to_share, difference, percentage, ratio
+from candlewick.functions.times import utc_date
 from candlewick.operators.bars import BAR_KEY
 from candlewick.operators.completeness import SYMBOL_DAY
 from candlewick.sources.schemas import LAYER_RECONCILIATION, MEASURES
@@ -78,6 +79,20 @@ def reconcile_layers(candles: DataFrame, bars: DataFrame, volume_tolerance: Frac
     return compare_layers(candles, bars, volume_tolerance).select(*LAYER_RECONCILIATION)
 
 
+def best_candles(candles: DataFrame, settled_bars: DataFrame) -> DataFrame:
+    """One row per symbol and minute with its `source`: the 'batch' candle, or else the 'stream' bar.
+
+    If a layer holds a minute twice, the row filed under the minute's own date counts.
+    """
+    layers = [
+        rows.selectExpr(*BAR_KEY, "dt", *MEASURES, f"'{source}' AS source")
+        for source, rows in (("batch", candles), ("stream", settled_bars))
+    ]
+    preference = Window.partitionBy(*BAR_KEY).orderBy("source", F.col("dt") != utc_date("minute"), "dt")
+    ranked = layers[0].union(layers[1]).withColumn("rank", F.row_number().over(preference))
+    return ranked.where("rank = 1").drop("rank").withColumn("dt", utc_date("minute"))
+
+
 def bar_alerts(candles: DataFrame, bars: DataFrame) -> DataFrame:
     """The freshly landed bars that disagree with their candle.
 

@@ -7,16 +7,21 @@ by key, and each block then starts from the row handed over by the blocks before
 `block` is an expression that never falls along `order`, such as the hour of a timestamp.
 """
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-
-from candlewick.sources.scratch import cached, materialize
+from pyspark.sql.types import ArrayType
 
 _BLOCK = "_block"
 _HANDED_OVER = "_handed_over"
 
+_RANGES_PER_PARTITION = 4
+_SAMPLES_PER_RANGE = 8
+_MAX_RANGES = 50_000
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 
 def _with_handover(blocked: DataFrame, handover: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """Compute window `columns` with the handed-over rows in view, then drop those rows."""
@@ -76,12 +81,21 @@ def runs_where(rows: DataFrame, holds: Column, *, keys: Sequence[str], order: st
     return labelled.where(holds)
 
 
-def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add `position`, a number that rises with `order`, however unevenly its values are spread.
+def range_number(rows: DataFrame, order: Sequence[str]) -> Column:
+    """A `block` that cuts `rows` into ranges of about equal size, however unevenly `order` is spread.
 
-    Positions are consecutive within a range partition, so dropping their low bits gives blocks of
-    bounded size. They are written down because Spark samples the ranges anew on each evaluation.
+    The bounds come from a sample and are fixed here, so every use of the expression agrees. Their number follows the
+    session's shuffle partitions, and each row finds its range by a binary search.
     """
-    with cached(rows):
-        ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        return materialize(ordered.withColumn("position", F.monotonically_increasing_id()))
+    ranges = min(_RANGES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_RANGES)
+    one_in = max(rows.count() // (ranges * _SAMPLES_PER_RANGE), 1)
+    sample = rows.select(F.struct(*order).alias("key")).where(F.xxhash64("key") % one_in == 0)
+    every_few = F.filter(F.sort_array(F.collect_set("key")), lambda _, place: place % _SAMPLES_PER_RANGE == 0)
+    (text,) = sample.agg(F.to_json(every_few, _EXACT_TIMES)).first()
+    bounds = F.from_json(F.lit(text), ArrayType(sample.schema["key"].dataType), _EXACT_TIMES)
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(bounds, passed + step - 1) <= F.struct(*order), passed + step).otherwise(passed)
+
+    steps = [1 << bit for bit in range(len(json.loads(text)).bit_length(), -1, -1)]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)

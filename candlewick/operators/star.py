@@ -101,7 +101,7 @@ def join_valid_version(candles: DataFrame, versions: DataFrame, how: str = "inne
     """Join each candle to the version of its symbol that was valid at its minute."""
     windows = versions.select("symbol", "symbol_version_key", "symbol_key", "valid_from", "valid_to")
     valid = F.expr("valid_from <= minute AND (valid_to IS NULL OR minute < valid_to)")
-    return Lookup(windows, ["symbol"]).join(candles, how, salt_by="dt", where=valid)
+    return Lookup(windows, ["symbol"]).join(candles, how, salt_by="minute", where=valid)
 
 
 def reversioned_candles(candles: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
@@ -113,7 +113,7 @@ def reversioned_candles(candles: DataFrame, before: DataFrame, after: DataFrame)
     changed = old.join(new, ["symbol", "valid_from"], "full").where("NOT old <=> new")
     since = F.expr("min(IF(old IS NULL OR new IS NULL, valid_from, least(old.valid_to, new.valid_to))) AS since")
     changes = Lookup(materialize(changed.groupBy("symbol").agg(since)), ["symbol"])
-    return changes.join(candles, "left_semi", salt_by="dt", where=F.expr("minute >= since"))
+    return changes.join(candles, "left_semi", salt_by="minute", where=F.expr("minute >= since"))
 
 
 def fact_rows(raw_candles: DataFrame, versions: DataFrame) -> DataFrame:

@@ -9,7 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions.columns import computed_once
-from candlewick.functions.documents import is_absent, members, parse_object, typed
+from candlewick.functions.documents import (
+    as_boolean,
+    as_number_text,
+    as_object,
+    as_string,
+    has_member,
+    member,
+    parse_object,
+)
 from candlewick.functions.numbers import PRICE, QUANTITY, exact_decimal, whole_number
 from candlewick.functions.times import LAST_EPOCH_MS, from_epoch_ms, utc_date
 
@@ -45,20 +53,23 @@ def _read_frames(feed: DataFrame) -> DataFrame:
 
 def _validate_frames(frames: DataFrame) -> DataFrame:
     """Add `parsed`: the typed members of the trade in `frame`, each null if missing or unacceptable."""
-    frame, trade = F.col("frame"), F.col("trade")
-    located = frames.withColumn("trade", F.when(frame["data"].isNull(), frame).otherwise(members(frame["data"])))
-    texts = {f"{_MEMBERS[key][0]}_text": trade[key].try_cast("string") for key in "tpqT"}
+    frame = F.col("frame")
+    trade = F.when(has_member(frame, "data"), as_object(member(frame, "data"))).otherwise(frame)
+    values = F.when(frame.isNotNull(), F.array(*[member(F.col("trade"), key) for key in _MEMBERS]))
+    value = {key: F.col("values")[place] for place, key in enumerate(_MEMBERS)}
+    texts = {f"{_MEMBERS[key][0]}_text": as_number_text(value[key]) for key in "tpqT"}
     event_time_ms = whole_number(F.col("event_time_ms_text"))
     parsed = F.struct(
-        typed(trade["s"], "string").alias("symbol"),
+        as_string(value["s"]).alias("symbol"),
         whole_number(F.col("trade_id_text")).alias("trade_id"),
         exact_decimal(F.col("price_text"), PRICE).alias("price"),
         exact_decimal(F.col("qty_text"), QUANTITY).alias("qty"),
         F.when(event_time_ms.between(0, LAST_EPOCH_MS), event_time_ms).alias("event_time_ms"),
-        typed(trade["m"], "boolean").alias("is_buyer_maker"),
+        as_boolean(value["m"]).alias("is_buyer_maker"),
         # `exists` also keeps this struct out of whole-stage code, which would grow too large to compile.
-        F.exists(F.lit(list(_MEMBERS)), lambda key: is_absent(trade[key])).alias("is_incomplete"),
+        F.exists("values", F.isnull).alias("is_incomplete"),
     )
+    located = frames.withColumn("trade", trade).withColumn("values", values)
     return located.withColumns(texts).withColumn("parsed", F.when(frame.isNotNull(), parsed))
 
 
@@ -110,8 +121,13 @@ def reject_future_trades(records: DataFrame, max_lead_s: int) -> DataFrame:
     return records.withColumn("reason", F.coalesce("reason", too_early))
 
 
+def key_frames(feed: DataFrame) -> DataFrame:
+    """Give each enveloped frame its symbol as `route_key`, and any other none. Nothing else is validated."""
+    frames = _read_frames(feed).withColumn("s", member(as_object(member(F.col("frame"), "data")), "s"))
+    symbol = F.coalesce(F.get("usual", 0), as_string(F.col("s")))
+    return frames.select(*ARRIVAL_ORDER, "msg_value", computed_once(route_key=symbol), utc_date("received_at").alias("dt"))
+
+
 def route_frames(feed: DataFrame) -> DataFrame:
-    """Key each enveloped frame by its symbol and skip all others. Nothing else is validated."""
-    symbol = F.coalesce(F.get("usual", 0), typed(members(F.col("frame")["data"])["s"], "string"))
-    keyed = _read_frames(feed).select(*ARRIVAL_ORDER, "msg_value", computed_once(route_key=symbol))
-    return keyed.where("route_key IS NOT NULL").withColumn("dt", utc_date("received_at"))
+    """The frames that have a symbol to be keyed by."""
+    return key_frames(feed).where("route_key IS NOT NULL")

@@ -1,37 +1,67 @@
-"""Rebuilding the tables that hold the stream to account."""
+"""Keeping up the tables that combine the stream with the exchange's candles, or hold it to account."""
 
 from collections.abc import Sequence
 from datetime import date
 from fractions import Fraction
 
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from candlewick.operators.bars import repair_bars
 from candlewick.operators.calendar import on_dates
-from candlewick.operators.reconciliation import reconcile_layers, stream_coverage
+from candlewick.operators.reconciliation import best_candles, side_by_side, stream_coverage, with_verdict
 from candlewick.operators.trades import parse_feed, rejected_records
+from candlewick.plans.layers import Layers, holding
+from candlewick.sources.changes import digests, rebuild_whole, refresh_dates
 from candlewick.sources.partitioning import spread_feed
-from candlewick.sources.scratch import cached
 from candlewick.sources.warehouse import Warehouse
 
 
-def build_reconciliation(
-    warehouse: Warehouse, dates: Sequence[date] | None = None, volume_tolerance: Fraction | None = None
-) -> None:
-    """Rebuild the minute-by-minute comparison of bars and candles: all of it, or only `dates`."""
-    table, candles, bars = warehouse.layer_reconciliation, warehouse.raw_candles.read(), warehouse.raw_bars.read()
-    if dates is None:
-        table.overwrite(reconcile_layers(candles, bars, volume_tolerance))
-    elif dates:
-        # Later bars stay in view, because the newest of them decides which minutes are settled.
-        candles, bars = candles.where(on_dates("dt", dates)), bars.where(F.col("dt") >= min(dates))
-        with cached(reconcile_layers(candles, bars, volume_tolerance)) as compared:
-            table.rebuild_partitions(dates, compared)
+def build_reconciliation(warehouse: Warehouse, volume_tolerance: Fraction | None = None) -> None:
+    """Rebuild the whole minute-by-minute comparison of bars and candles."""
+    compared = reconcile_layers(warehouse.raw_candles.read(), warehouse.raw_bars.read(), volume_tolerance)
+    rebuild_whole(warehouse, "layer_reconciliation", compared)
 
 
 def build_coverage(warehouse: Warehouse) -> None:
-    """Rebuild the stream's coverage of each symbol-day."""
-    warehouse.stream_coverage.overwrite(stream_coverage(warehouse.raw_candles.read(), warehouse.raw_bars.read()))
+    """Rebuild the stream's coverage of every symbol-day."""
+    rebuild_whole(warehouse, "stream_coverage", stream_coverage(warehouse.raw_candles.read(), warehouse.raw_bars.read()))
+
+
+def refresh_reconciliation(warehouse: Warehouse, layers: Layers, redo: Sequence[date] = ()) -> None:
+    """Compare bars and candles again on the dates where either has changed, and on those in `redo`."""
+
+    def compared(dates: list[date]) -> DataFrame:
+        pairs = side_by_side(warehouse.raw_candles.read_dates(dates), layers.settled_bars(layers.candle_days(dates)))
+        return with_verdict(pairs)
+
+    versions = {day: f"{state.digest} {layers.bars_version(state.days)}" for day, state in layers.candles.items()}
+    refresh_dates(warehouse, "layer_reconciliation", versions, compared, redo)
+
+
+def refresh_coverage(warehouse: Warehouse, layers: Layers, redo: Sequence[date] = ()) -> None:
+    """Count the stream's coverage of each symbol-day on the dates that have changed, and on those in `redo`."""
+
+    def covered(dates: list[date]) -> DataFrame:
+        return stream_coverage(warehouse.raw_candles.read_dates(dates), warehouse.raw_bars.read_dates(dates))
+
+    bars = digests(layers.bars)
+    versions = {day: f"{state.digest} {bars.get(day)}" for day, state in layers.candles.items()}
+    refresh_dates(warehouse, "stream_coverage", versions, covered, redo)
+
+
+def publish_candles(warehouse: Warehouse) -> None:
+    """Publish the exchange's candle for each minute, or the stream's bar until then, on the dates that have changed."""
+    layers = Layers(warehouse)
+
+    def published(days: list[date]) -> DataFrame:
+        candles = warehouse.raw_candles.read_dates(holding(layers.candles, days))
+        return best_candles(candles, layers.settled_bars(days)).where(on_dates("dt", days))
+
+    def version(day: str) -> str:
+        return f"{[layers.candles[filed].digest for filed in holding(layers.candles, [day])]} {layers.bars_version([day])}"
+
+    days = {day for state in (*layers.candles.values(), *layers.bars.values()) for day in state.days}
+    refresh_dates(warehouse, "serving_candles", {date.fromisoformat(day): version(day) for day in days}, published)
 
 
 def build_repaired_bars(warehouse: Warehouse) -> None:

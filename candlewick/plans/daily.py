@@ -1,6 +1,6 @@
 """The daily warehouse run: load everything that is due, then build and check every mart."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial, reduce
@@ -11,10 +11,9 @@ from candlewick.plans.loads import DateOutcome, load_bars, load_candles, load_sn
 from candlewick.plans.marts import TableOutcome, build_marts
 from candlewick.plans.star import STAGING_VIEW, Refresh
 from candlewick.session import in_parallel
+from candlewick.sources.changes import Notes, date_states, digest, digests
 from candlewick.sources.warehouse import Warehouse
 
-_LOADS = {"raw_candles": load_candles, "symbol_snapshots": load_snapshots, "raw_bars": load_bars}
-
 
 @dataclass(frozen=True)
 class DailyReport:
@@ -25,6 +24,16 @@ class DailyReport:
     failed: list[str]
 
 
+def _load_changed(
+    loaded: Notes, versions: Mapping[date, str], load: Callable[..., list[DateOutcome]], redo: Sequence[date]
+) -> list[DateOutcome]:
+    """Load the dates whose source differs from what was `loaded`. One that does not load is tried again next time."""
+    due = sorted({*loaded.differing(versions), *redo} & versions.keys())
+    outcomes = load(dates=due) if due else []
+    loaded.save(loaded.values | {outcome.day: versions[outcome.day] for outcome in outcomes if outcome.status == "loaded"})
+    return outcomes
+
+
 def run_daily(
     warehouse: Warehouse,
     run_time: datetime,
@@ -33,21 +42,48 @@ def run_daily(
     refresh: Refresh = Refresh.DATES,
     strict: bool = False,
     merge_history: bool = False,
+    by_register: bool = False,
+    inventory: bool = True,
 ) -> DailyReport:
-    """Load, reconcile and check all dates, or only `dates`, and store an inventory of the tables.
+    """Load, reconcile and check every date whose input has changed, however old, and redo `dates` in any case.
 
     The three loads are independent. The exchange only serves its current listing, so the metadata is
     captured even if the candle load has nothing to do or fails. The marts are built even when nothing
     new was loaded. Every step replaces what it wrote before, so a stopped run is simply started again.
+
+    A candle date that this job loaded is loaded again when its Bronze changes; any other held date is left alone.
+    With `by_register`, the ingest's register decides which dates are complete. The `inventory` of table sizes is the
+    one step that reads a column of the whole history.
     """
-    loads = [partial(load, warehouse, run_time, dates=dates) for load in _LOADS.values()]
-    loaded = in_parallel(warehouse.spark, *loads)
+    redo = dates or ()
+
+    def candles() -> list[DateOutcome]:
+        loaded, held = Notes(warehouse, "inputs_of_raw_candles"), date_states(warehouse, "raw_candles")
+        loaded.save({day: version for day, version in loaded.values.items() if day in held})
+        bronze = digests(date_states(warehouse, "bronze_candles"))
+        versions = {day: version for day, version in bronze.items() if day in loaded.values or day not in held}
+        options = {"force": True, "by_register": by_register, "any_stamp": refresh != Refresh.KEYS}
+        return _load_changed(loaded, versions, partial(load_candles, warehouse, run_time, **options), redo)
+
+    def snapshots() -> list[DateOutcome]:
+        (tracked,) = warehouse.symbol_universe.read().agg(digest(warehouse.symbol_universe)).first()
+        answers = digests(date_states(warehouse, "symbol_responses", "snapshot_date"))
+        versions = {day: f"{version} {tracked}" for day, version in answers.items()}
+        loaded = Notes(warehouse, "inputs_of_symbol_snapshots")
+        return _load_changed(loaded, versions, partial(load_snapshots, warehouse, run_time), redo)
+
+    def bars() -> list[DateOutcome]:
+        loaded, versions = Notes(warehouse, "inputs_of_raw_bars"), digests(date_states(warehouse, "bronze_bars"))
+        return _load_changed(loaded, versions, partial(load_bars, warehouse, run_time), redo)
+
+    loads = {"raw_candles": candles, "symbol_snapshots": snapshots, "raw_bars": bars}
+    outcomes = dict(zip(loads, in_parallel(warehouse.spark, *loads.values()), strict=True))
     merge_at = run_time if merge_history else None
     tables = build_marts(warehouse, dates=dates, refresh=refresh, strict=strict, merge_at=merge_at)
-    stored = [_inventory_row(warehouse, outcome) for name, outcome in tables.items() if name != STAGING_VIEW]
-    warehouse.table_inventory.overwrite(reduce(DataFrame.union, stored))
-    failed = [name for name, outcome in tables.items() if name in outcome.blockers(strict)]
-    return DailyReport(dict(zip(_LOADS, loaded, strict=True)), tables, failed)
+    if inventory:
+        stored = [_inventory_row(warehouse, outcome) for name, outcome in tables.items() if name != STAGING_VIEW]
+        warehouse.table_inventory.overwrite(reduce(DataFrame.union, stored))
+    return DailyReport(outcomes, tables, [name for name, outcome in tables.items() if name in outcome.blockers(strict)])
 
 
 def _inventory_row(warehouse: Warehouse, outcome: TableOutcome) -> DataFrame:

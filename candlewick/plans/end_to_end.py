@@ -2,6 +2,8 @@
 
 from datetime import datetime
 
+from pyspark.sql import DataFrame
+
 from candlewick.operators.completeness import SYMBOL_DAY
 from candlewick.operators.pages import PAGE_KEY, fetched_candles
 from candlewick.plans.audit import build_reconciliation
@@ -10,10 +12,14 @@ from candlewick.session import in_parallel
 from candlewick.sources.partitioning import spread
 from candlewick.sources.warehouse import Warehouse
 from candlewick.streaming.aggregator import start_aggregator
+from candlewick.streaming.replay import replay
+
 
+def reconcile_end_to_end(warehouse: Warehouse, run_time: datetime, archive: DataFrame | None = None) -> None:
+    """Take all landed pages to candles and the landed feed to bars, load both and compare them.
 
-def reconcile_end_to_end(warehouse: Warehouse, run_time: datetime) -> None:
-    """Take all landed pages to candles and the landed feed to bars, load both and compare them."""
+    An `archive` of the feed is landed and aggregated in ordered slices, so that no batch holds all of it.
+    """
 
     def candle_branch() -> None:
         pages = spread(warehouse.candle_pages.read(), *PAGE_KEY)
@@ -21,7 +27,10 @@ def reconcile_end_to_end(warehouse: Warehouse, run_time: datetime) -> None:
         load_candles(warehouse, run_time, force=True, allow_partial=True)
 
     def trade_branch() -> None:
-        start_aggregator(warehouse).awaitTermination()
+        if archive is None:
+            start_aggregator(warehouse).awaitTermination()
+        else:
+            replay(archive, "received_at", warehouse.trade_feed, lambda: start_aggregator(warehouse))
         load_bars(warehouse, run_time)
 
     in_parallel(warehouse.spark, candle_branch, trade_branch)

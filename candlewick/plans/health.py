@@ -1,28 +1,52 @@
 """The health timer: read the services' heartbeats, judge them and record alerts."""
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.functions.times import EPOCH, as_utc, instant, seconds_between, utc_date
-from candlewick.operators.health import health_report, heartbeat_status
+from candlewick.functions.times import EPOCH, floor_minutes, instant, plus_minutes, seconds_between, utc_date
+from candlewick.operators.health import POLICIES, SERVICE_KEY, health_report, heartbeat_status
 from candlewick.sources.scratch import materialize
 from candlewick.sources.warehouse import Warehouse
+from candlewick.streaming.counters import FRAMES_PER_BEAT, SLOT_MINUTES
+from candlewick.streaming.heartbeat import last_beat
 
 
 def take_readings(warehouse: Warehouse, now: datetime, host_id: int) -> None:
-    """Land a heartbeat reading for this warehouse's own receiver and aggregator.
+    """Land the latest heartbeats of this warehouse's own receiver and aggregator. A job without one is unreadable."""
+    bodies = [F.lit(part).cast("string") for service in POLICIES for part in (service, last_beat(warehouse, service))]
+    readings = warehouse.spark.range(1).select(F.explode(F.create_map(*bodies)).alias("service", "body"))
+    checked = readings.withColumns({"host_id": F.lit(host_id), "checked_at": instant(now)})
+    warehouse.heartbeats.append(checked, keep_together=["host_id"])
 
-    Both are read off what the jobs stored: the newest arrival that each has handled, with the frames
-    forwarded since yesterday or the bars written. A job that has stored nothing is unreadable.
+
+def readings_by_arrival(warehouse: Warehouse, host_id: int) -> DataFrame:
+    """What a five-minute timer would have read of both jobs had arrival time been the clock, as in a replay.
+
+    It checks throughout every hour with a record. Each reading comes from the counters that the job stored, and has
+    its `records_read` and what it `produced` by then. The aggregator beats at every check, even when it is idle.
     """
-    frames = warehouse.forwarded_frames.read().where(F.col("dt") >= as_utc(now).date() - timedelta(days=1))
-    receiver = frames.selectExpr("'receiver' AS service", "max(received_at) AS newest", "count(*) AS counter")
-    aggregator = warehouse.stream_counters.read().selectExpr("'aggregator'", "max(received_at)", "max(windows_written)")
-    body = F.concat(seconds_between(instant(EPOCH), "newest"), F.lit(" "), "counter")
-    reading = {"host_id": F.lit(host_id), "checked_at": instant(now), "body": body}
-    warehouse.heartbeats.append(receiver.union(aggregator).withColumns(reading), keep_together=["host_id"])
+    receiver = warehouse.receiver_counters.read().select("slot_start", "beat_at", "received", "published")
+    aggregator = warehouse.stream_counters.read().selectExpr("slot_start", "received AS consumed", "windows_written")
+    hours = receiver.select(floor_minutes("slot_start", 60).alias("hour")).distinct()
+    steps = hours.withColumn("step", F.explode(F.lit(list(range(0, 60, SLOT_MINUTES)))))
+    slots = steps.select(plus_minutes("hour", F.col("step")).alias("slot_start"))
+    for counters in (receiver, aggregator):
+        slots = slots.unionByName(counters, allowMissingColumns=True)
+
+    # The running maximum sees one row per slot.
+    so_far = [F.max(F.max(name)).over(Window.orderBy("slot_start")).alias(name) for name in slots.columns[1:]]
+    checks = slots.groupBy("slot_start").agg(*so_far).fillna(0)
+    readings = checks.withColumn("checked_at", plus_minutes("slot_start", SLOT_MINUTES)).selectExpr(
+        f"{host_id}L AS host_id",
+        "checked_at",
+        f"""stack(2, 'receiver', received, published, beat_at, published - published % {FRAMES_PER_BEAT},
+                     'aggregator', consumed, windows_written, checked_at, windows_written)
+            AS (service, records_read, produced, beat_at, counter)""",
+    )
+    body = F.concat(seconds_between(instant(EPOCH), "beat_at"), F.lit(" "), "counter")
+    return readings.withColumn("body", body).drop("beat_at", "counter")
 
 
 def check_health(warehouse: Warehouse, since: date | None = None) -> DataFrame:
@@ -31,8 +55,10 @@ def check_health(warehouse: Warehouse, since: date | None = None) -> DataFrame:
     if since is None:
         statuses = heartbeat_status(heartbeats)
     else:
-        # The day before supplies the counters that the first checks are compared with.
-        statuses = heartbeat_status(heartbeats.where(day >= since - timedelta(days=1))).where(day >= since)
+        # Each service's last earlier reading, however old, has the counter that its first check is compared with.
+        last = [F.max("checked_at").alias("checked_at"), F.max_by("body", "checked_at").alias("body")]
+        earlier = heartbeats.where(day < since).groupBy(*SERVICE_KEY).agg(*last)
+        statuses = heartbeat_status(heartbeats.where(day >= since).unionByName(earlier)).where(day >= since)
     report = materialize(health_report(statuses))
     warehouse.health_alerts.replace_partitions(report.where("NOT is_healthy").withColumn("dt", utc_date("checked_at")))
     return report

@@ -1,4 +1,4 @@
-"""Getting candle pages into Bronze: the daily ingest and the backfill."""
+"""Getting candle pages into Bronze: the daily ingest, the backfill and the repair."""
 
 import logging
 from collections.abc import Sequence
@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions.times import MINUTES_PER_DAY, as_utc
-from candlewick.operators.calendar import date_range, days_ending, on_dates, on_each_date
+from candlewick.operators.calendar import date_range, days_ending, distinct_dates, on_dates, on_each_date
 from candlewick.operators.completeness import SYMBOL_DAY, completeness_gate, missing_symbol_days, symbol_day_summary
-from candlewick.operators.listings import active_universe, flatten_listings
+from candlewick.operators.listings import active_universe, current_listing
 from candlewick.operators.lookup import Lookup
 from candlewick.operators.pages import PAGE_KEY, fetched_candles
+from candlewick.plans.loads import load_candles
+from candlewick.quality.audits import symbol_day_faults
 from candlewick.sources.partitioning import spread
 from candlewick.sources.scratch import materialize
 from candlewick.sources.warehouse import Warehouse
@@ -21,7 +23,6 @@ from candlewick.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 BACKFILL_DAYS = 90
-_NAMES_IN_LOG = 20
 
 
 class NothingTradableError(RuntimeError):
@@ -33,12 +34,12 @@ def _pages(warehouse: Warehouse, dates: Sequence[date]) -> DataFrame:
 
 
 def _tradable_symbols(warehouse: Warehouse) -> DataFrame:
-    listings = flatten_listings(warehouse.symbol_responses.read())
-    universe = materialize(active_universe(warehouse.symbol_universe.read(), listings))
+    listing = current_listing(warehouse.symbol_responses.read())
+    universe = materialize(active_universe(warehouse.symbol_universe.read(), listing))
+    warehouse.untradable_symbols.overwrite(universe.where("NOT is_tradable"))
     counts = dict(universe.groupBy("is_tradable").count().collect())
     if False in counts:
-        first = universe.where("NOT is_tradable").orderBy("symbol").limit(_NAMES_IN_LOG).collect()
-        log.warning("%d tracked symbols are not tradable: %s", counts[False], ", ".join(row.symbol for row in first))
+        log.warning("%d tracked symbols are not tradable; see %s", counts[False], warehouse.untradable_symbols.path)
     if True not in counts:
         raise NothingTradableError("none of the tracked symbols is tradable")
     return universe.where("is_tradable").select("symbol")
@@ -50,14 +51,14 @@ def ingest_candles(warehouse: Warehouse, run_dates: Sequence[date], now: datetim
     Only the symbol-days that were fetched are replaced. A short one stays stored as evidence, and
     fails its date. Returns each date's status: 'passed', 'failed' or, if it has not begun, 'skipped'.
     """
-    tradable = _tradable_symbols(warehouse)
-    begun = [day for day in run_dates if day <= as_utc(now).date()]
-    pages = Lookup(tradable, ["symbol"]).join(_pages(warehouse, begun), "left_semi", salt_by="page")
+    tradable, today = _tradable_symbols(warehouse), as_utc(now).date()
+    begun = [day for day in run_dates if day <= today]
+    pages = Lookup(tradable, ["symbol"]).join(_pages(warehouse, begun), "left_semi")
     warehouse.bronze_candles.upsert(fetched_candles(pages), SYMBOL_DAY)
 
     stored = warehouse.bronze_candles.read_partitions(begun)
     summary = symbol_day_summary(stored, on_each_date(tradable, set(run_dates)), now)
-    warehouse.ingest_register.replace_partitions(completeness_gate(summary))
+    warehouse.ingest_register.replace_partitions(completeness_gate(summary).withColumn("was_over", F.col("dt") < today))
 
     register = sorted(warehouse.ingest_register.read_partitions(run_dates).collect())
     for day in register:
@@ -67,6 +68,42 @@ def ingest_candles(warehouse: Warehouse, run_dates: Sequence[date], now: datetim
     return {day.dt: day.status for day in register}
 
 
+def ingest_and_load(warehouse: Warehouse, now: datetime, dates: Sequence[date] | None = None) -> dict[date, str]:
+    """Ingest `dates`, by default all that have pages, and load those that the register then has as passed.
+
+    Returns what became of each: 'already_loaded', 'unfinished', 'incomplete', 'rejected', 'failed' or 'loaded'.
+    """
+    dates = distinct_dates(warehouse.candle_pages.read()) if dates is None else dates
+    ingest_candles(warehouse, dates, now)
+    outcomes = {day: "incomplete" if day < as_utc(now).date() else "unfinished" for day in dates}
+    outcomes |= dict.fromkeys(distinct_dates(warehouse.raw_candles.read_dates(dates)), "already_loaded")
+    return outcomes | {load.day: load.status for load in load_candles(warehouse, now, by_register=True, dates=dates)}
+
+
+def repair_bronze(warehouse: Warehouse, now: datetime) -> dict[str, int]:
+    """Replace each faulty symbol-day before today for which a sound second fetch has landed, and nothing else.
+
+    `bronze_repairs` lists every faulty one as 'repaired', or else as 'not_fetched' or 'still_faulty', which must be
+    fetched again. Returns how many there are of each.
+    """
+    bronze, repairs = warehouse.bronze_candles, warehouse.bronze_repairs
+    bronze.recover()
+    finished = spread(bronze.read().where(F.col("dt") < as_utc(now).date()), *SYMBOL_DAY)
+    faulty = materialize(symbol_day_faults(finished).where("fault IS NOT NULL"))
+    pages = Lookup(faulty.select(*SYMBOL_DAY), SYMBOL_DAY).join(_pages(warehouse, distinct_dates(faulty)), "left_semi")
+    refetched = materialize(fetched_candles(pages))
+
+    judged = symbol_day_faults(refetched).selectExpr(*SYMBOL_DAY, "nvl2(fault, 'still_faulty', 'repaired') AS outcome")
+    report = faulty.join(judged, SYMBOL_DAY, "left").fillna({"outcome": "not_fetched"})
+    repairs.overwrite(report.withColumnRenamed("row_count", "rows_before"))
+    sound = Lookup(repairs.read().where("outcome = 'repaired'").select(*SYMBOL_DAY), SYMBOL_DAY)
+    bronze.upsert(sound.join(refetched, "left_semi"), SYMBOL_DAY)
+
+    totals = {"repaired": 0, "not_fetched": 0, "still_faulty": 0} | dict(repairs.read().groupBy("outcome").count().collect())
+    log.info("faulty symbol-days, listed in %s: %s", repairs.path, totals)
+    return totals
+
+
 @dataclass(frozen=True)
 class BackfillReport:
     """The outcome of each symbol-day, and how many were 'written', 'skipped' and 'failed'."""
@@ -92,10 +129,11 @@ def backfill_candles(
     end = end or as_utc(now).date() - timedelta(days=1)
     dates = date_range(start, end) if start else days_ending(end, days)
     bronze, universe = warehouse.bronze_candles, warehouse.symbol_universe.read()
+    bronze.recover()
 
     wanted = on_each_date(universe, dates)
     work = wanted if force else materialize(missing_symbol_days(bronze.read_partitions(dates), universe, dates))
-    pages = Lookup(work, SYMBOL_DAY).join(_pages(warehouse, dates), "left_semi", salt_by="page")
+    pages = Lookup(work, SYMBOL_DAY).join(_pages(warehouse, dates), "left_semi")
     candles = materialize(fetched_candles(pages))
     if force:
         bronze.upsert(candles, SYMBOL_DAY)

@@ -9,12 +9,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
+from candlewick.functions.times import as_utc
 from candlewick.operators.calendar import distinct_dates, on_dates
 from candlewick.operators.completeness import symbols_per_date
 from candlewick.operators.listings import flatten_listings, universe_snapshots
 from candlewick.operators.loading import typed_rows
+from candlewick.plans.star import fact_mark
 from candlewick.quality.gates import bar_gate, candle_gate, snapshot_gate
 from candlewick.sources.partitioning import spread
 from candlewick.sources.scratch import materialize
@@ -28,7 +30,7 @@ Gate = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True, order=True)
 class DateOutcome:
-    """What a load did with one date: 'loaded', 'rejected', 'incomplete' or 'failed'."""
+    """What a load did with one date: 'loaded', 'rejected', 'incomplete', 'unfinished' or 'failed'."""
 
     day: date
     status: str
@@ -40,22 +42,19 @@ class DateOutcome:
         return ", ".join([f"{self.day} {self.status}", *(f"{n} {unit}" for unit, n in sizes.items() if n is not None)])
 
 
-def _only(rows: DataFrame, name: str, dates: Sequence[date] | None) -> DataFrame:
-    return rows if dates is None else rows.where(on_dates(name, dates))
-
-
 def _load_accepted(
     bronze: DataFrame, gate: Gate, target: Table, loaded_at: datetime, rebalance: bool = True
 ) -> list[DateOutcome]:
-    """Replace the dates of `target` by those of `bronze` that `gate` accepts."""
+    """Replace the dates of `target` by those of `bronze` that `gate` accepts. One that overflows fails by itself."""
+
+    def status(verdict: Row) -> str:
+        return "rejected" if not verdict.is_accepted else "failed" if verdict.overflows else "loaded"
+
     (name,) = target.partition_by
-    outcomes = [
-        DateOutcome(verdict[name], "loaded" if verdict.is_accepted else "rejected", verdict.row_count)
-        for verdict in gate(bronze).collect()
-    ]
+    outcomes = [DateOutcome(verdict[name], status(verdict), verdict.row_count) for verdict in gate(bronze).collect()]
     accepted = [outcome.day for outcome in outcomes if outcome.status == "loaded"]
     if accepted:
-        target.replace_partitions(typed_rows(_only(bronze, name, accepted), target.schema, loaded_at), rebalance)
+        target.replace_partitions(typed_rows(bronze.where(on_dates(name, accepted)), target.schema, loaded_at), rebalance)
     return outcomes
 
 
@@ -72,30 +71,43 @@ def load_candles(
     *,
     force: bool = False,
     allow_partial: bool = False,
+    by_register: bool = False,
     dates: Sequence[date] | None = None,
+    any_stamp: bool = False,
 ) -> list[DateOutcome]:
     """Load the Bronze dates that have every tracked symbol and are not held yet.
 
-    `force` also reloads dates that are held, and `allow_partial` also takes those short of symbols.
-    `loaded_at` must rise from load to load, because the fact finds new rows by it.
+    `force` also reloads dates that are held, and `allow_partial` also takes those short of symbols. `by_register`
+    instead takes the dates that the ingest passed after their end, so that a halted symbol holds none back.
+
+    A fact that finds new rows by their load time would never see a `loaded_at` that is not after its newest one. Such
+    a load is refused, unless `any_stamp` is set.
     """
-    bronze = _only(warehouse.bronze_candles.read(), "dt", dates)
+    bronze = warehouse.bronze_candles.read_dates(dates)
     if not force:
-        bronze = bronze.where(~on_dates("dt", distinct_dates(warehouse.raw_candles.read())))
+        bronze = bronze.where(~on_dates("dt", distinct_dates(warehouse.raw_candles.read_dates(dates))))
     symbols = dict(symbols_per_date(bronze).collect())
-    tracked = None if allow_partial else warehouse.symbol_universe.read().count()
-    due = [day for day, count in symbols.items() if allow_partial or count == tracked]
-
-    candles = spread(_only(bronze, "dt", due), "dt", "symbol")
+    if by_register:
+        passed = distinct_dates(warehouse.ingest_register.read_dates(symbols).where("status = 'passed' AND was_over"))
+        today = as_utc(loaded_at).date()
+        held_back = {day: "incomplete" if day < today else "unfinished" for day in symbols if day not in passed}
+    else:
+        tracked = None if allow_partial else warehouse.symbol_universe.read().count()
+        held_back = {day: "incomplete" for day, count in symbols.items() if not allow_partial and count != tracked}
+    due = [day for day in symbols if day not in held_back]
+    if due and not any_stamp and (mark := fact_mark(warehouse)) and as_utc(loaded_at) <= mark:
+        raise ValueError(f"cannot load at {loaded_at}: the fact already holds a load at {mark}")
+
+    candles = spread(bronze.where(on_dates("dt", due)), "dt", "symbol")
     rebalance = len(due) > MAX_DATES_PER_TASK and warehouse.bronze_candles.mixes_dates()
     outcomes = _load_accepted(candles, candle_gate, warehouse.raw_candles, loaded_at, rebalance)
-    outcomes += [DateOutcome(day, "incomplete") for day in symbols if day not in due]
+    outcomes += [DateOutcome(day, reason) for day, reason in held_back.items()]
     return _reported("candles", [replace(outcome, symbols=symbols[outcome.day]) for outcome in outcomes])
 
 
 def load_bars(warehouse: Warehouse, loaded_at: datetime, dates: Sequence[date] | None = None) -> list[DateOutcome]:
     """Load the aggregator's bars, for all Bronze dates by default. A partial or absent day is normal."""
-    bronze = _only(warehouse.bronze_bars.read(), "dt", dates)
+    bronze = warehouse.bronze_bars.read_dates(dates)
     return _reported("bars", _load_accepted(bronze, bar_gate, warehouse.raw_bars, loaded_at))
 
 
@@ -104,7 +116,7 @@ def load_snapshots(warehouse: Warehouse, loaded_at: datetime, dates: Sequence[da
 
     A date whose answers hold no usable listing fails, rather than recording every symbol as delisted.
     """
-    responses = _only(warehouse.symbol_responses.read(), "snapshot_date", dates)
+    responses = warehouse.symbol_responses.read_dates(dates, "snapshot_date")
     snapshots = materialize(universe_snapshots(warehouse.symbol_universe.read(), flatten_listings(responses)))
     warehouse.bronze_listings.replace_partitions(snapshots)
 

@@ -1,6 +1,7 @@
 """Building every mart in order, and checking each table before anything is built on it."""
 
 import logging
+from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime
@@ -9,16 +10,24 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.operators.calendar import date_number, distinct_dates, on_dates
+from candlewick.operators.calendar import date_number
 from candlewick.operators.star import staging_candles
 from candlewick.plans import audit, history, star
-from candlewick.quality.checks import count_violations
+from candlewick.plans.layers import Layers, holding
+from candlewick.quality.checks import count_violations, violations_by_date
 from candlewick.quality.suite import CHECKS
 from candlewick.session import in_parallel
+from candlewick.sources.changes import Notes, digests, file_stamps
 from candlewick.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_DATE_COLUMNS = {
+    **dict.fromkeys(("raw_candles", "raw_bars", star.STAGING_VIEW, "layer_reconciliation", "stream_coverage"), "dt"),
+    "fact_ohlcv_1m": "date_key",
+}
+_ACROSS_DATES = {"symbol_minute_repeated", "minute_in_several_dates"}
+
 
 @dataclass(frozen=True)
 class Model:
@@ -61,10 +70,17 @@ class TableOutcome:
         ]
 
 
-def _layers(refresh: star.Refresh, merge_at: datetime | None, dates: Sequence[date] | None) -> list[list[Model]]:
-    """The tables in build order. Those of one layer do not depend on each other."""
+def _build_order(
+    layers: Layers, refresh: star.Refresh, merge_at: datetime | None, redo: Sequence[date]
+) -> list[list[Model]]:
+    """The tables in steps. Those of one step do not depend on each other."""
     version_symbols = partial(history.merge_history, run_time=merge_at) if merge_at else history.rebuild_history
-    reconcile = partial(audit.build_reconciliation, dates=dates)
+    changes = {"layers": layers, "redo": redo}
+
+    def stage(warehouse: Warehouse) -> None:
+        star.expose_staging(warehouse)
+        star.summarise_symbol_days(warehouse, **changes)
+
     return [
         [
             Model("raw_candles"),
@@ -73,42 +89,65 @@ def _layers(refresh: star.Refresh, merge_at: datetime | None, dates: Sequence[da
             Model("dim_time", (), star.build_dim_time),
         ],
         [
-            Model(star.STAGING_VIEW, ("raw_candles",), star.expose_staging),
+            Model(star.STAGING_VIEW, ("raw_candles",), stage),
             Model("symbol_history", ("symbol_snapshots",), version_symbols),
-            Model("layer_reconciliation", ("raw_candles", "raw_bars"), reconcile),
-            Model("stream_coverage", ("raw_candles", "raw_bars"), audit.build_coverage),
+            Model("layer_reconciliation", ("raw_candles", "raw_bars"), partial(audit.refresh_reconciliation, **changes)),
+            Model("stream_coverage", ("raw_candles", "raw_bars"), partial(audit.refresh_coverage, **changes)),
         ],
         [
-            Model("dim_date", (star.STAGING_VIEW,), star.build_dim_date),
-            Model("dim_symbol", (star.STAGING_VIEW, "symbol_history"), star.build_dim_symbol),
+            Model("dim_date", (star.STAGING_VIEW,), partial(star.build_dim_date, source="symbol_days")),
+            Model("dim_symbol", (star.STAGING_VIEW, "symbol_history"), partial(star.build_dim_symbol, source="symbol_days")),
         ],
         [
             Model(
                 "fact_ohlcv_1m",
                 (star.STAGING_VIEW, "dim_date", "dim_time", "dim_symbol"),
-                partial(star.refresh_fact, refresh=refresh),
+                partial(star.refresh_changed_fact, refresh=refresh, **changes),
             )
         ],
     ]
 
 
-def _on_dates(rows: DataFrame, dates: Sequence[date]) -> DataFrame:
-    """The rows of `dates`, or all rows of a table that is not kept by date."""
-    if "date_key" in rows.columns:
-        return rows.where(F.col("date_key").isin([date_number(day) for day in dates]))
-    return rows.where(on_dates("dt", dates)) if "dt" in rows.columns else rows
+def _versions(warehouse: Warehouse, name: str, layers: Layers) -> dict[date, str]:
+    """A text for each date of a table that changes whenever its checks could come out differently."""
+    if name in ("raw_candles", star.STAGING_VIEW, "raw_bars"):
+        return digests(layers.bars if name == "raw_bars" else layers.candles)
+    stamps = file_stamps(warehouse.table(name))
+    # The newest date is excused from being complete, but only until there is a newer one.
+    return stamps | {day: f"{stamps[day]} newest" for day in sorted(stamps)[-1:]}
 
 
-def check_table(warehouse: Warehouse, name: str, dates: Sequence[date] | None = None) -> TableOutcome:
-    """Run the checks declared on one table, over all its rows or those of `dates`, and log those that fail."""
+def check_table(
+    warehouse: Warehouse, name: str, layers: Layers | None = None, redo: Sequence[date] = ()
+) -> TableOutcome:
+    """Count the violations of the checks declared on one table, and log those that fail.
 
-    def read(table: str) -> DataFrame:
-        if table == star.STAGING_VIEW:
-            return staging_candles(read("raw_candles"))
-        rows = warehouse.table(table).read()
-        return rows if dates is None else _on_dates(rows, dates)
+    Given the `layers`, only the changed dates of a table are read. The others count with what was found before.
+    """
 
-    violations = count_violations(name, CHECKS[name], read)
+    def read(table: str, dates: Sequence[date] | None = None) -> DataFrame:
+        if table == star.STAGING_VIEW:
+            return staging_candles(read("raw_candles", dates))
+        if table == "fact_ohlcv_1m" and dates is not None:
+            return warehouse.fact_ohlcv_1m.read_partitions(map(date_number, dates))
+        return warehouse.table(table).read_dates(dates)
+
+    if layers is None or name not in _DATE_COLUMNS:
+        violations = count_violations(name, CHECKS[name], read)
+    else:
+        notes, versions = Notes(warehouse, f"checks_of_{name}"), _versions(warehouse, name, layers)
+        due = {day for day, version in versions.items() if day in redo or notes.values.get(day, [None])[0] != version}
+        # A minute can only be repeated among dates that hold minutes of another, and completeness needs the newest.
+        if due:
+            misfiled = [day for day, state in layers.candles.items() if state.days != [str(day)]]
+            clashing = [day for day, (_, found) in notes.values.items() if not _ACROSS_DATES.isdisjoint(found)]
+            due |= {max(versions), *clashing, *holding(layers.candles, layers.candle_days(misfiled))}
+        findings = defaultdict(dict, {day: found for day, (_, found) in notes.values.items() if day not in due})
+        for check, day, count in violations_by_date(read(name, due), CHECKS[name], read, F.col(_DATE_COLUMNS[name])):
+            findings[day and date.fromisoformat(str(day))][check] = count
+        notes.save({day: [version, findings[day]] for day, version in versions.items()})
+        totals = sum((Counter(findings[day]) for day in (None, *versions)), Counter())
+        violations = {check.name: totals[check.name] for check in CHECKS[name]}
     for check, count in violations.items():
         if count:
             log.warning("%s fails %s with %d violations", name, check, count)
@@ -129,11 +168,11 @@ def build_marts(
     into tables that then look fine. With `strict`, every check is blocking. With `merge_at`, the newest
     snapshot is merged into the symbol history at that time, instead of the history being rebuilt.
 
-    With `dates`, only those and any that are new to the fact are reconciled and checked, so that a run
-    does not shuffle the whole history.
+    Only dates whose input has changed, however old, are rewritten and checked. `dates` are redone in any case, and a
+    full `refresh` redoes all.
     """
-    if dates is not None:
-        dates = sorted({*dates, *distinct_dates(star.newly_loaded(warehouse))})
+    layers = Layers(warehouse)
+    redo = sorted({*layers.candles, *layers.bars}) if refresh == star.Refresh.FULL else dates or ()
     outcomes: dict[str, TableOutcome] = {}
 
     def build(model: Model) -> TableOutcome:
@@ -143,10 +182,10 @@ def build_marts(
             return TableOutcome(model.name, blocked_by=tuple(sorted(blockers)))
         if model.build:
             model.build(warehouse)
-        return check_table(warehouse, model.name, dates)
+        return check_table(warehouse, model.name, layers, redo)
 
-    for layer in _layers(refresh, merge_at, dates):
-        built = in_parallel(warehouse.spark, *[partial(build, model) for model in layer])
+    for step in _build_order(layers, refresh, merge_at, redo):
+        built = in_parallel(warehouse.spark, *[partial(build, model) for model in step])
         outcomes.update({outcome.name: outcome for outcome in built})
 
     results = [result for outcome in outcomes.values() for result in outcome.check_results()]

@@ -1,6 +1,8 @@
 """Building the star schema and keeping its fact up to date."""
 
 import logging
+from collections.abc import Sequence
+from datetime import date, datetime
 from enum import StrEnum
 from functools import partial
 
@@ -10,8 +12,10 @@ from pyspark.sql import functions as F
 from candlewick.functions.times import instant
 from candlewick.operators import star
 from candlewick.operators.calendar import date_number, distinct_dates, on_dates
+from candlewick.plans.layers import Layers
 from candlewick.quality.audits import lost_rows
 from candlewick.session import in_parallel
+from candlewick.sources.changes import Notes, digests, refresh_dates
 from candlewick.sources.partitioning import spread
 from candlewick.sources.warehouse import Warehouse
 
@@ -38,9 +42,19 @@ def expose_staging(warehouse: Warehouse) -> None:
     star.staging_candles(warehouse.raw_candles.read()).createOrReplaceTempView(STAGING_VIEW)
 
 
-def build_dim_date(warehouse: Warehouse) -> None:
-    """Rebuild the date dimension."""
-    warehouse.dim_date.overwrite(star.dim_date(warehouse.raw_candles.read()))
+def summarise_symbol_days(warehouse: Warehouse, layers: Layers, redo: Sequence[date] = ()) -> None:
+    """Total the candles of each changed symbol-day, so that the dimensions need not read the whole history."""
+
+    def totals(dates: list[date]) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in ("trades", "quote_volume")]
+        return warehouse.raw_candles.read_dates(dates).groupBy("dt", "symbol").agg(*sums)
+
+    refresh_dates(warehouse, "symbol_days", digests(layers.candles), totals, redo)
+
+
+def build_dim_date(warehouse: Warehouse, source: str = "raw_candles") -> None:
+    """Rebuild the date dimension from the candles or their daily totals."""
+    warehouse.dim_date.overwrite(star.dim_date(warehouse.table(source).read()))
 
 
 def build_dim_time(warehouse: Warehouse) -> None:
@@ -48,24 +62,31 @@ def build_dim_time(warehouse: Warehouse) -> None:
     warehouse.dim_time.overwrite(star.dim_time(warehouse.spark))
 
 
-def build_dim_symbol(warehouse: Warehouse) -> None:
-    """Rebuild the symbol dimension from the stored history."""
-    warehouse.dim_symbol.overwrite(star.dim_symbol(warehouse.symbol_history.read(), warehouse.raw_candles.read()))
+def build_dim_symbol(warehouse: Warehouse, source: str = "raw_candles") -> None:
+    """Rebuild the symbol dimension from the stored history and the candles or their daily totals."""
+    warehouse.dim_symbol.overwrite(star.dim_symbol(warehouse.symbol_history.read(), warehouse.table(source).read()))
+
+
+def fact_mark(warehouse: Warehouse) -> datetime | None:
+    """The newest load time in the last completed fact, if there is one."""
+    basis = warehouse.fact_basis
+    return basis.read().agg(F.max("loaded_up_to")).first()[0] if basis.exists() else None
 
 
 def newly_loaded(warehouse: Warehouse) -> DataFrame:
-    """The raw candles loaded after the newest row of the last completed fact, or all if there is none."""
-    raw = warehouse.raw_candles.read()
-    (mark,) = warehouse.fact_basis.read().agg(F.max("loaded_up_to")).first()
+    """The raw candles loaded after the fact's mark, or all if there is none."""
+    raw, mark = warehouse.raw_candles.read(), fact_mark(warehouse)
     return raw if mark is None else raw.where(F.col("loaded_at") > instant(mark))
 
 
-def refresh_fact(warehouse: Warehouse, refresh: Refresh = Refresh.DATES) -> None:
+def refresh_fact(warehouse: Warehouse, refresh: Refresh = Refresh.DATES, changed: Sequence[date] | None = None) -> None:
     """Bring the fact up to date from the candles loaded since its newest row. The first run builds it all.
 
     Selecting by load time rather than by date catches backfills and corrections. The fact's basis, its
     newest load time and the versions it used, is saved only once a run is complete. A run that stopped
     between two dates is therefore redone from the old basis.
+
+    A caller that knows on which dates the candles have `changed` spares a refresh by dates that search.
     """
     fact, basis = warehouse.fact_ohlcv_1m, warehouse.fact_basis
     raw, versions = warehouse.raw_candles.read(), warehouse.dim_symbol.read()
@@ -81,11 +102,21 @@ def refresh_fact(warehouse: Warehouse, refresh: Refresh = Refresh.DATES) -> None
     elif refresh == Refresh.KEYS:
         fact.upsert(fact_rows(newly_loaded(warehouse)), FACT_KEY)
     else:
-        touched = distinct_dates(newly_loaded(warehouse).union(star.reversioned_candles(raw, basis.read(), versions)))
+        changed = distinct_dates(newly_loaded(warehouse)) if changed is None else changed
+        touched = {*changed, *distinct_dates(star.reversioned_candles(raw, basis.read(), versions))}
         fact.rebuild_partitions(map(date_number, touched), fact_rows(raw.where(on_dates("dt", touched))), rebalance)
     basis.overwrite(versions.withColumn("loaded_up_to", fact.read().agg(F.max("loaded_at")).scalar()))
 
 
+def refresh_changed_fact(warehouse: Warehouse, layers: Layers, refresh: Refresh, redo: Sequence[date] = ()) -> None:
+    """Refresh the fact on every date whose candles differ from those it was built on, whatever their load time."""
+    built, versions = Notes(warehouse, "inputs_of_fact_ohlcv_1m"), digests(layers.candles)
+    changed = {*built.differing(versions), *redo, *(() if fact_mark(warehouse) else versions)}
+    built.save(built.values | dict.fromkeys(changed, "unfinished"))
+    refresh_fact(warehouse, refresh, sorted(changed))
+    built.save(versions)
+
+
 def build_star(warehouse: Warehouse, refresh: Refresh = Refresh.DATES) -> int:
     """Build the dimensions and refresh the fact. Returns how many raw candles the fact is short of."""
     expose_staging(warehouse)

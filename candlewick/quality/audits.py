@@ -6,35 +6,54 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.functions.numbers import plain_decimal
+from candlewick.functions.numbers import ordered_decimal
 from candlewick.functions.times import MINUTES_PER_DAY
 from candlewick.operators.bars import BAR_KEY
+from candlewick.operators.completeness import MIN_COMPLETE_PERCENT, SYMBOL_DAY
 from candlewick.operators.lookup import Lookup
 from candlewick.operators.star import join_valid_version
-from candlewick.quality.checks import never, not_null
+from candlewick.quality.checks import Check, never, not_null
+from candlewick.quality.gates import candle_gate
 from candlewick.sources.schemas import MEASURES, PRICES
 
-# What makes a row a candle.
-CANDLE_RULES = [
-    *(not_null(name) for name in (*PRICES, "volume", "trades")),
-    *(never(f"high_below_{name}", f"high < {name}") for name in ("low", "open", "close")),
-    *(never(f"low_above_{name}", f"low > {name}") for name in ("open", "close")),
-    *(never(f"{name}_not_positive", f"{name} <= 0") for name in ("open", "close")),
-    *(never(f"{name}_negative", f"{name} < 0") for name in ("volume", "trades")),
-]
-
 # Every tracked pair is quoted in this asset.
 QUOTE_ASSET = "USDT"
 
 
+def candle_rules(zero: str = "0") -> list[Check]:
+    """What makes a row a candle. `zero` is SQL for 0 in the type that the amounts have."""
+    return [
+        *(not_null(name) for name in (*PRICES, "volume", "trades")),
+        *(never(f"high_below_{name}", f"high < {name}") for name in ("low", "open", "close")),
+        *(never(f"low_above_{name}", f"low > {name}") for name in ("open", "close")),
+        *(never(f"{name}_not_positive", f"{name} <= {zero}") for name in ("open", "close")),
+        never("volume_negative", f"volume < {zero}"),
+        never("trades_negative", "trades < 0"),
+    ]
+
+
 def broken_candle_rules(bronze_candles: DataFrame) -> DataFrame:
-    """How many Bronze rows of each minute break each candle rule. Unreadable text counts as null."""
-    numbers = bronze_candles.withColumns({name: plain_decimal(name) for name in (*PRICES, "volume")})
-    names = ", ".join(f"IF({rule.broken_when}, '{rule.name}', NULL)" for rule in CANDLE_RULES)
+    """How many Bronze rows of each minute break each candle rule, judged on all digits. Unreadable text is null."""
+    amounts = {name: ordered_decimal(name) for name in (*PRICES, "volume")}
+    numbers = bronze_candles.withColumns(amounts | {"zero": ordered_decimal(F.lit("0"))})
+    names = ", ".join(f"IF({rule.broken_when}, '{rule.name}', NULL)" for rule in candle_rules("zero"))
     broken = numbers.selectExpr("dt", *BAR_KEY, f"explode(array({names})) AS rule_name")
     return broken.where("rule_name IS NOT NULL").groupBy(*broken.columns).agg(F.count("*").alias("violations"))
 
 
+def symbol_day_faults(bronze_candles: DataFrame) -> DataFrame:
+    """Each symbol-day's `row_count`, and its first `fault` if it has one: 'unloadable', 'implausible' or 'short'."""
+    implausible = broken_candle_rules(bronze_candles).groupBy(*SYMBOL_DAY).agg(F.sum("violations").alias("violations"))
+    return candle_gate(bronze_candles, SYMBOL_DAY).join(implausible, SYMBOL_DAY, "left").select(
+        *SYMBOL_DAY,
+        "row_count",
+        F.when(~F.col("is_accepted"), "unloadable")
+        .when(F.col("violations") > 0, "implausible")
+        .when(F.col("row_count") * 100 < MIN_COMPLETE_PERCENT * MINUTES_PER_DAY, "short")
+        .alias("fault"),
+    )
+
+
 def repeated_minutes(candles: DataFrame) -> DataFrame:
     """Symbol-minutes held more than once. More than one variant means that the copies disagree."""
     minutes = candles.groupBy(*BAR_KEY).agg(
@@ -98,7 +117,7 @@ def symbol_version_audit(history: DataFrame, quote_asset: str = QUOTE_ASSET) ->
 def candles_without_version(raw_candles: DataFrame, versions: DataFrame) -> DataFrame:
     """The symbol-days that the fact drops because no symbol version covers them, and why."""
     last_starts = Lookup(versions.groupBy("symbol").agg(F.max("valid_from").alias("last_start")), ["symbol"])
-    dropped = last_starts.join(join_valid_version(raw_candles, versions, "left_anti"), "left", salt_by="dt")
+    dropped = last_starts.join(join_valid_version(raw_candles, versions, "left_anti"), "left", salt_by="minute")
     reason = F.expr(
         """CASE WHEN last_start IS NULL THEN 'unknown_symbol'
                 WHEN last_start > minute THEN 'between_versions'

@@ -4,18 +4,22 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 TableReader = Callable[[str], DataFrame]
 
+# The column that says under which date a row, or a violation, is counted.
+_DATE = "_date"
+
 
 @dataclass(frozen=True)
 class Check:
     """A rule about a table.
 
     A rule about single rows is the SQL condition `broken_when`. Any other has `find`, which takes the
-    table and a reader of other tables and returns the violations, which the aggregate `tally` counts.
-    Nothing is built on a table that fails a `blocking` check.
+    table and a reader of other tables and returns the violations, which the aggregate `tally` counts
+    under their `date`. Nothing is built on a table that fails a `blocking` check.
     """
 
     name: str
@@ -23,6 +27,7 @@ class Check:
     broken_when: str | None = None
     find: Callable[[DataFrame, TableReader], DataFrame] | None = None
     tally: str = "count(*)"
+    date: str = _DATE
     blocking: bool = False
 
     def only_where(self, condition: str) -> "Check":
@@ -59,7 +64,8 @@ def unique(*columns: str) -> Check:
     """No two rows agree in `columns`. Each repeated combination is one violation, and nulls pass."""
 
     def repeated(rows: DataFrame, _: TableReader) -> DataFrame:
-        return rows.dropna(subset=list(columns)).groupBy(*columns).count().where("count > 1")
+        combinations = rows.dropna(subset=list(columns)).groupBy(*columns)
+        return combinations.agg(F.count("*").alias("count"), F.min(_DATE).alias(_DATE)).where("count > 1")
 
     return Check(f"{'_'.join(columns)}_repeated", "unique", find=repeated)
 
@@ -68,24 +74,34 @@ def found_in(column: str, parent: str) -> Check:
     """Every value is also in the same column of the table `parent`. Nulls pass."""
 
     def orphans(rows: DataFrame, read: TableReader) -> DataFrame:
-        keys = rows.dropna(subset=[column]).groupBy(column).count()
+        keys = rows.dropna(subset=[column]).groupBy(column, _DATE).count()
         return keys.join(read(parent).select(column), column, "left_anti")
 
     return Check(f"{column}_not_in_{parent}", "relationship", find=orphans, tally="coalesce(sum(count), 0)")
 
 
-def assertion(name: str, find: Callable[[DataFrame, TableReader], DataFrame]) -> Check:
-    """A query that must return no rows."""
-    return Check(name, "assertion", find=find)
+def assertion(name: str, find: Callable[[DataFrame, TableReader], DataFrame], date: str = "NULL") -> Check:
+    """A query that must return no rows. Without a `date` for them, it concerns the table as a whole."""
+    return Check(name, "assertion", find=find, date=date)
+
+
+def violations_by_date(
+    rows: DataFrame, checks: Sequence[Check], read: TableReader, date: Column
+) -> list[tuple[str, object, int]]:
+    """Run checks on `rows` as one query: each check's violations under each `date`. Row rules share a single scan."""
+    rows = rows.withColumn(_DATE, date)
+    counts = [
+        check.find(rows, read).groupBy(F.lit(check.name), F.expr(check.date)).agg(F.expr(check.tally))
+        for check in checks
+        if check.find
+    ]
+    if row_rules := [f"'{check.name}', count_if({check.broken_when})" for check in checks if check.broken_when]:
+        by_date = rows.groupBy(_DATE).agg(F.expr(f"map({', '.join(row_rules)}) AS counts"))
+        counts.append(by_date.select(_DATE, F.explode("counts")).select("key", _DATE, "value"))
+    return [tuple(found) for found in reduce(DataFrame.union, counts).collect() if found[2]] if counts else []
 
 
 def count_violations(table: str, checks: Sequence[Check], read: TableReader) -> dict[str, int]:
-    """Run a table's checks as one query. All its row rules share a single scan."""
-    if not checks:
-        return {}
-    rows = read(table)
-    counts = [check.find(rows, read).selectExpr(f"'{check.name}'", check.tally) for check in checks if check.find]
-    row_rules = [f"'{check.name}', count_if({check.broken_when})" for check in checks if check.broken_when]
-    if row_rules:
-        counts.append(rows.selectExpr(f"map({', '.join(row_rules)}) AS counts").selectExpr("explode(counts)"))
-    return dict(reduce(DataFrame.union, counts).collect())
+    """Each check's violations in the whole table."""
+    found = violations_by_date(read(table), checks, read, F.lit(0))
+    return {check.name: 0 for check in checks} | {name: sum(n for of, _, n in found if of == name) for name, _, _ in found}

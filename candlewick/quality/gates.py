@@ -2,6 +2,7 @@
 
 Each gate returns one row per date with its counts of offending rows and `is_accepted`. One such row
 rejects the whole date, because a date with a hole would make every total above it slightly wrong.
+`overflows` counts rows that are well formed, but too large to store once they are rounded.
 """
 
 from collections.abc import Sequence
@@ -20,24 +21,35 @@ def _any_not_plain(names: Sequence[str]) -> Column:
     return ~F.least(*[is_plain_decimal(name) for name in names])
 
 
-def _verdicts(rows: DataFrame, date: str, **faults: Column) -> DataFrame:
+def _any_null(names: Sequence[str]) -> Column:
+    return F.expr(" OR ".join(f"{name} IS NULL" for name in names))
+
+
+def _any_overflows(names: Sequence[str]) -> Column:
+    """Only a number with all 26 whole digits and more than 12 decimals can be rounded up beyond an amount."""
+    return F.expr(" OR ".join(f"(length({name}) >= 40 AND try_cast({name} AS {AMOUNT}) IS NULL)" for name in names))
+
+
+def _verdicts(rows: DataFrame, by: Sequence[str], overflows: Column, **faults: Column) -> DataFrame:
     named = [count.alias(name) for name, count in faults.items()]
-    counts = rows.groupBy(date).agg(F.count("*").alias("row_count"), *named)
+    counts = rows.groupBy(*by).agg(F.count("*").alias("row_count"), *named, F.count_if(overflows).alias("overflows"))
     return counts.withColumn("is_accepted", F.expr(" AND ".join(f"{name} = 0" for name in faults)))
 
 
-def candle_gate(bronze_candles: DataFrame) -> DataFrame:
+def candle_gate(bronze_candles: DataFrame, by: Sequence[str] = ("dt",)) -> DataFrame:
     """Reject dates with nulls, unreadable numbers, repeated minutes or minutes of another date."""
     flagged = bronze_candles.select(
         "dt",
         "symbol",
         "minute",
-        F.expr(" OR ".join(f"{name} IS NULL" for name in MEASURES)).alias("has_null"),
+        _any_null(MEASURES).alias("has_null"),
         (F.expr(_COUNT_TOO_LARGE) | _any_not_plain(AMOUNTS)).alias("has_bad_number"),
+        _any_overflows(AMOUNTS).alias("has_overflow"),
     )
     return _verdicts(
         flagged,
-        "dt",
+        by,
+        F.col("has_overflow"),
         null_rows=F.count_if("has_null"),
         bad_number_rows=F.count_if("has_bad_number"),
         surplus_rows=F.expr("count(*) - count(DISTINCT symbol, minute)"),
@@ -46,13 +58,20 @@ def candle_gate(bronze_candles: DataFrame) -> DataFrame:
 
 
 def bar_gate(bronze_bars: DataFrame) -> DataFrame:
-    """Reject dates with measures that are not finite or do not fit, or with minutes of another date."""
+    """Reject dates with a null or repeated key, a null count, measures that do not fit or minutes of another date."""
     unfit = " OR ".join([_COUNT_TOO_LARGE, *[f"try_cast({name} AS {AMOUNT}) IS NULL" for name in AMOUNTS]])
     return _verdicts(
-        bronze_bars, "dt", bad_number_rows=F.count_if(F.expr(unfit)), misdated_rows=F.count_if(F.expr(_MISDATED))
+        bronze_bars,
+        ["dt"],
+        F.lit(False),
+        null_rows=F.count_if(_any_null(["symbol", "minute", "trades"])),
+        bad_number_rows=F.count_if(F.expr(unfit)),
+        surplus_rows=F.expr("count(symbol, minute) - count(DISTINCT symbol, minute)"),
+        misdated_rows=F.count_if(F.expr(_MISDATED)),
     )
 
 
 def snapshot_gate(snapshots: DataFrame) -> DataFrame:
     """Reject dates on which a trading limit is present but not a plain decimal."""
-    return _verdicts(snapshots, "snapshot_date", bad_number_rows=F.count_if(_any_not_plain(LIMITS)))
+    unreadable = F.count_if(_any_not_plain(LIMITS))
+    return _verdicts(snapshots, ["snapshot_date"], _any_overflows(LIMITS), bad_number_rows=unreadable)

@@ -16,7 +16,7 @@ CHECKS: dict[str, list[Check]] = {
     "staging_candles": [
         *map(not_null, ("symbol", "minute", "minute_key", "date_key")),
         in_range("minute_key", 0, MINUTES_PER_DAY - 1),
-        *(rule.as_blocking() for rule in audits.CANDLE_RULES),
+        *(rule.as_blocking() for rule in audits.candle_rules()),
         unique("symbol", "minute"),
     ],
     "symbol_history": [],
@@ -46,9 +46,13 @@ CHECKS: dict[str, list[Check]] = {
         found_in("minute_key", "dim_time"),
         in_range("taker_buy_ratio", 0, 1),
         unique("symbol", "date_key", "minute_key"),
-        assertion("incomplete_day", lambda fact, _: audits.incomplete_days(fact)),
-        assertion("raw_rows_lost", lambda fact, read: audits.lost_rows(read("raw_candles"), fact)),
-        assertion("minute_in_several_dates", lambda fact, _: audits.minutes_in_several_dates(fact, "date_key")),
+        assertion("incomplete_day", lambda fact, _: audits.incomplete_days(fact), "date_key"),
+        assertion("raw_rows_lost", lambda _, read: audits.lost_rows(read("raw_candles"), read("fact_ohlcv_1m"))),
+        assertion(
+            "minute_in_several_dates",
+            lambda fact, _: audits.minutes_in_several_dates(fact, "date_key"),
+            "first_date_key",
+        ),
     ],
     "layer_reconciliation": [
         *map(not_null, ("symbol", "minute", "verdict")),

@@ -3,11 +3,12 @@
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlewick.operators import completeness, loading, pages
-from candlewick.operators.calendar import days_ending, distinct_dates, on_dates, on_each_date
-from candlewick.operators.listings import flatten_listings, tradable_symbols
-from candlewick.plans.ingest import BACKFILL_DAYS, backfill_candles, ingest_candles
+from candlewick.operators.calendar import date_array, days_ending, distinct_dates, on_dates, on_each_date
+from candlewick.operators.listings import current_listing, tradable_symbols
+from candlewick.plans.ingest import BACKFILL_DAYS, backfill_candles, ingest_and_load, ingest_candles, repair_bronze
 from candlewick.plans.loads import load_candles
 from candlewick.quality.gates import candle_gate
 from candlewick.queries.common import AS_OF, present, read_tables, scratch_warehouse
@@ -23,14 +24,14 @@ def decode_candle_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first fetched copy of each candle that lies in the day it was fetched for."""
-    candles = pages.dedup_candles(decode_candle_pages(spark, data_dir))
+    candles = pages.dedup_candles(spread(read_table(spark, data_dir, "candle_pages"), *pages.PAGE_KEY))
     return present(candles, *pages.CANDLE_KEY, *MEASURES, "copies")
 
 
 def symbol_day_summary(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """How complete each tradable symbol is on each fetched date."""
     landed, responses, universe = read_tables(spark, data_dir, "candle_pages", "symbol_responses", "symbol_universe")
-    wanted = on_each_date(tradable_symbols(universe, flatten_listings(responses)), landed)
+    wanted = on_each_date(tradable_symbols(universe, current_listing(responses)), landed)
     candles = pages.fetched_candles(spread(landed, *pages.PAGE_KEY))
     return present(completeness.symbol_day_summary(candles, wanted, now))
 
@@ -57,6 +58,31 @@ def candle_backfill(spark: SparkSession, data_dir: str, now: datetime = AS_OF, d
     return present(backfill_candles(warehouse, now, days=days).symbol_days)
 
 
+def ingest_to_warehouse(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """Ingest every fetched date and load those that pass. Returns what both layers then hold of each symbol-day."""
+    warehouse = scratch_warehouse(spark, data_dir, "candle_pages", "symbol_responses", "symbol_universe")
+    outcomes, key = ingest_and_load(warehouse.restore(data_dir, "raw_candles"), now), completeness.SYMBOL_DAY
+    bronze = warehouse.bronze_candles.read().groupBy(*key).agg(F.count("*").alias("bronze_rows"))
+    raw = warehouse.raw_candles.read_dates(outcomes).groupBy(*key).agg(
+        F.count("*").alias("raw_rows"), F.sum("trades").alias("trades"), F.sum("quote_volume").alias("quote_volume")
+    )
+    symbols = warehouse.symbol_universe.read().join(warehouse.untradable_symbols.read(), "symbol", "left")
+    by_date = F.map_from_arrays(date_array(outcomes), F.lit(list(outcomes.values())).cast("array<string>"))
+    grid = symbols.select("symbol", F.isnull("is_listed").alias("is_tradable"), F.explode(by_date).alias("dt", "outcome"))
+    return present(grid.join(bronze, key, "left").join(raw, key, "left").fillna(0, ["bronze_rows", "raw_rows"]))
+
+
+def bronze_repair(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """Repair a copy of Bronze. Returns each faulty symbol-day's outcome, and whether its date can now be loaded."""
+    warehouse = scratch_warehouse(spark, data_dir, "candle_pages").restore(data_dir, "bronze_candles")
+    repair_bronze(warehouse, now)
+    repairs = warehouse.bronze_repairs.read()
+    stored = warehouse.bronze_candles.read_dates(distinct_dates(repairs))
+    sizes = stored.groupBy(*completeness.SYMBOL_DAY).agg(F.count("*").alias("rows_after"))
+    accepted = on_dates("dt", distinct_dates(candle_gate(stored).where("is_accepted")))
+    return repairs.join(sizes, completeness.SYMBOL_DAY).withColumn("date_accepted", accepted)
+
+
 def backfill_worklist(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """The tracked symbol-days of the 90 days ending yesterday that Bronze lacks."""
     bronze, universe = read_tables(spark, data_dir, "bronze_candles", "symbol_universe")

@@ -36,7 +36,8 @@ def ohlcv_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trade with the horizon at its arrival, as late, in a closed bar or in an open one."""
-    return present(lateness.replay_lateness(_trades(spark, data_dir)))
+    feed = read_table(spark, data_dir, "trade_feed")
+    return present(lateness.replay_lateness(_trades(spark, data_dir), arrivals=feed))
 
 
 def grace_period_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Reports on the star schema and the jobs that maintain it."""
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +11,15 @@ from candlewick.operators.history import symbol_history
 from candlewick.plans.daily import run_daily
 from candlewick.plans.history import rebuild_history
 from candlewick.plans.loads import load_candles
+from candlewick.plans.marts import build_marts
 from candlewick.plans.star import Refresh, build_star
 from candlewick.queries.common import AS_OF, present, read_tables, scratch_warehouse
 from candlewick.sources.dataset import read_table
 from candlewick.sources.scratch import materialize
+from candlewick.sources.warehouse import Warehouse
+
+_DAILY_INPUTS = ("bronze_candles", "bronze_bars", "symbol_responses", "symbol_universe")
+_RAW_TABLES = ("raw_candles", "raw_bars", "symbol_snapshots")
 
 
 def exact_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +73,7 @@ def _fact_after_reload(spark: SparkSession, data_dir: str, now: datetime, refres
     warehouse.restore(data_dir, "raw_candles")
     rebuild_history(warehouse)
     build_star(warehouse, refresh)
-    load_candles(warehouse, now, force=True, allow_partial=True)
+    load_candles(warehouse, now, force=True, allow_partial=True, any_stamp=True)
     build_star(warehouse, refresh)
     return present(warehouse.fact_ohlcv_1m.read())
 
@@ -84,7 +90,34 @@ def fact_replace_dates(spark: SparkSession, data_dir: str, now: datetime = AS_OF
 
 def warehouse_daily_run(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Run the daily job from loads to checked marts, and return the size of each table."""
-    inputs = ("bronze_candles", "bronze_bars", "symbol_responses", "symbol_universe")
-    warehouse = scratch_warehouse(spark, data_dir, *inputs)
-    run_daily(warehouse.restore(data_dir, "raw_candles", "raw_bars", "symbol_snapshots"), now)
+    warehouse = scratch_warehouse(spark, data_dir, *_DAILY_INPUTS).restore(data_dir, *_RAW_TABLES)
+    run_daily(warehouse, now)
     return present(warehouse.table_inventory.read())
+
+
+def _dated_mart_rows(warehouse: Warehouse) -> DataFrame:
+    """The table, date, symbol and a digest of all columns of each row of the marts that are kept by date."""
+    dates = {"fact_ohlcv_1m": "to_date(string(date_key), 'yyyyMMdd')", "layer_reconciliation": "dt", "stream_coverage": "dt"}
+    tables = [
+        warehouse.table(name)
+        .read()
+        .selectExpr(f"'{name}' AS table_name", f"{day} AS dt", "symbol", "unhex(md5(string(struct(*)))) AS content")
+        for name, day in dates.items()
+    ]
+    return reduce(DataFrame.union, tables)
+
+
+def marts_incremental_refresh(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """Build the marts, run the next day's job over them, and count the rows it added and removed per symbol-day."""
+    warehouse = scratch_warehouse(spark, data_dir, *_DAILY_INPUTS).restore(data_dir, *_RAW_TABLES)
+    build_marts(warehouse)
+    before = materialize(_dated_mart_rows(warehouse)).withColumn("is_after", F.lit(False))
+    run_daily(warehouse, now, inventory=False)
+    both = before.union(_dated_mart_rows(warehouse).withColumn("is_after", F.lit(True)))
+    key = ["table_name", "dt", "symbol"]
+    rows = both.groupBy(*key, "content").agg(F.count_if("is_after").alias("new"), F.count_if(~F.col("is_after")).alias("old"))
+    return rows.groupBy(*key).agg(
+        F.sum("new").alias("row_count"),
+        F.expr("sum(IF(old = 0, new, 0)) AS new_rows"),
+        F.expr("sum(IF(new = 0, old, 0)) AS gone_rows"),
+    )

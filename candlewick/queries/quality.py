@@ -12,12 +12,12 @@ from candlewick.sources.dataset import read_table
 
 def bronze_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each Bronze date may be loaded, with the counts that reject it."""
-    return present(gates.candle_gate(read_table(spark, data_dir, "bronze_candles")))
+    return present(gates.candle_gate(read_table(spark, data_dir, "bronze_candles")).drop("overflows"))
 
 
 def bar_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each date of the aggregator's Bronze bars may be loaded, with the counts that reject it."""
-    return present(gates.bar_gate(read_table(spark, data_dir, "bronze_bars")))
+    return present(gates.bar_gate(read_table(spark, data_dir, "bronze_bars")).drop("overflows"))
 
 
 def warehouse_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,10 +10,11 @@ from candlewick.operators.bars import BAR_KEY, densify_bars
 from candlewick.operators.reconciliation import reconcile_layers
 from candlewick.plans import audit
 from candlewick.plans.end_to_end import reconcile_end_to_end
-from candlewick.plans.loads import load_bars
+from candlewick.plans.loads import load_bars, load_candles
 from candlewick.plans.marts import check_table
 from candlewick.queries.common import AS_OF, present, read_tables, scratch_warehouse
 from candlewick.sources.dataset import read_table
+from candlewick.sources.scratch import materialize
 
 _LAYERS = ("raw_candles", "raw_bars")
 
@@ -40,8 +41,8 @@ def stream_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def end_to_end_reconciliation(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Reconcile both branches from their landed inputs, showing each minute's late trades beside its verdict."""
-    warehouse = scratch_warehouse(spark, data_dir, "candle_pages", "trade_feed")
-    reconcile_end_to_end(warehouse, now)
+    warehouse = scratch_warehouse(spark, data_dir, "candle_pages")
+    reconcile_end_to_end(warehouse, now, read_table(spark, data_dir, "trade_feed"))
     late = warehouse.late_trades.read().groupBy(*BAR_KEY).agg(F.count("*").alias("late_count"))
     return present(warehouse.layer_reconciliation.read().join(late, BAR_KEY, "left").fillna({"late_count": 0}))
 
@@ -53,6 +54,17 @@ def stream_bar_load(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -
     return present(warehouse.raw_bars.read())
 
 
+def serving_candles(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """Publish one table from both layers, reload them and publish again. Each row also has its earlier source."""
+    warehouse = scratch_warehouse(spark, data_dir, "bronze_candles", "bronze_bars").restore(data_dir, *_LAYERS)
+    audit.publish_candles(warehouse)
+    before = materialize(warehouse.serving_candles.read().selectExpr(*BAR_KEY, "source AS previous_source"))
+    load_candles(warehouse, now, force=True, allow_partial=True)
+    load_bars(warehouse, now)
+    audit.publish_candles(warehouse)
+    return present(warehouse.serving_candles.read().join(before, BAR_KEY, "left"))
+
+
 def repair_bars_with_late_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the bars with their recorded late trades merged back in."""
     warehouse = scratch_warehouse(spark, data_dir, "raw_bars", "late_trades")

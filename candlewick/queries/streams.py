@@ -1,23 +1,30 @@
 """The streaming jobs run over a dataset, with what they stored once it was drained."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from candlewick.functions.numbers import is_finite
+from candlewick.functions.times import since_epoch, utc_date
 from candlewick.operators.bars import BAR_KEY
 from candlewick.operators.completeness import symbol_day_extent
+from candlewick.operators.health import alert, heartbeat_status
+from candlewick.plans.health import check_health, readings_by_arrival
 from candlewick.queries.common import present, scratch_warehouse
 from candlewick.sources.dataset import read_table
+from candlewick.sources.scratch import materialize
 from candlewick.sources.table import Table
 from candlewick.sources.warehouse import Warehouse
 from candlewick.streaming import counters, monitors
 from candlewick.streaming.aggregator import start_aggregator
+from candlewick.streaming.compaction import compact_stores
 from candlewick.streaming.corrections import start_corrections
 from candlewick.streaming.pages import start_page_ingest
-from candlewick.streaming.receiver import start_receiver
+from candlewick.streaming.receiver import forwarded_feed, start_receiver
 from candlewick.streaming.replay import replay
 from candlewick.streaming.watermark import start_watermark_bars
 
@@ -83,6 +90,53 @@ def stream_restart_recovery(spark: SparkSession, data_dir: str, stop_at: datetim
     return present(totals)
 
 
+def stream_branch_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the receiver and, on its output, the aggregator. Returns their counters and status at every check."""
+
+    def start_chain(warehouse: Warehouse) -> StreamingQuery:
+        start_receiver(warehouse, warehouse.trade_feed.read_stream()).awaitTermination()
+        return start_aggregator(warehouse, forwarded_feed(warehouse))
+
+    warehouse = _replayed(spark, data_dir, "trade_feed", start_chain)
+    readings = materialize(readings_by_arrival(warehouse, host_id=0))
+    warehouse.heartbeats.append(readings)
+    check_health(warehouse)
+    statuses = heartbeat_status(warehouse.heartbeats.read()).withColumn("alert", alert())
+    key = ["checked_at", "service"]
+    return present(readings.join(statuses, key), *key, "records_read", "produced", "counter", "age_s", "status", "alert")
+
+
+def _store_contents(warehouse: Warehouse) -> DataFrame:
+    bars, late = (
+        table.read().selectExpr(f"'{name}' AS store_name", "dt", *BAR_KEY, f"{amount} AS volume", "input_file_name() AS file")
+        for name, table, amount in (("bars", warehouse.bronze_bars, "volume"), ("late", warehouse.late_trades, "qty"))
+    )
+    return bars.union(late).groupBy("store_name", "dt", "symbol").agg(
+        F.count("*").alias("row_count"),
+        F.min("minute").alias("first_minute"),
+        F.max("minute").alias("last_minute"),
+        F.sum(F.when(is_finite("volume"), F.col("volume")).otherwise(0)).alias("volume"),
+        F.count_distinct("file").alias("files"),
+    )
+
+
+def stream_store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the bars and late trades an hour to a batch and compact them. Returns each symbol-day and its files."""
+    warehouse = scratch_warehouse(spark, data_dir)
+    for name in ("bronze_bars", "late_trades"):
+        rows = read_table(spark, data_dir, name).withColumn("batch_id", F.pmod(since_epoch("HOUR", "minute"), 1 << 32))
+        rows = rows if "dt" in rows.columns else rows.withColumn("dt", utc_date("minute"))
+        setattr(warehouse, name, replace(warehouse.table(name), schema=dict(rows.dtypes)))
+        warehouse.table(name).append(rows, keep_together=["dt", "batch_id", "symbol"])
+
+    key = ["store_name", "dt", "symbol"]
+    before = materialize(_store_contents(warehouse).selectExpr(*key, "files AS files_before"))
+    compact_stores(warehouse)
+    is_finished = (F.col("dt") < warehouse.bronze_bars.read().agg(F.max("dt")).scalar()).eqNullSafe(True)
+    figures = ["row_count", "first_minute", "last_minute", "volume", "files_before", F.col("files").alias("files_after")]
+    return _store_contents(warehouse).join(before, key).select(*key, is_finished.alias("is_compacted"), *figures)
+
+
 def stream_watermark_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars that Spark's own watermark closes. A backlog drained in one batch loses no late trade."""
     warehouse = scratch_warehouse(spark, data_dir, "trade_feed")

@@ -23,8 +23,8 @@ def flatten_symbol_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def active_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which tracked symbols can be traded now, and which are halted or gone."""
-    universe = read_table(spark, data_dir, "symbol_universe")
-    return present(listings.active_universe(universe, flatten_symbol_metadata(spark, data_dir)))
+    listing = listings.current_listing(read_table(spark, data_dir, "symbol_responses"))
+    return present(listings.active_universe(read_table(spark, data_dir, "symbol_universe"), listing))
 
 
 def symbol_snapshot_load(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:

@@ -5,7 +5,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from candlewick.functions.times import from_epoch_ms
 
@@ -45,9 +44,9 @@ class Topic:
         reader = spark.readStream.format("kafka").options(subscribe=self.name, startingOffsets="earliest")
         return as_feed(reader.options(**self._connection()).load())
 
-    def append_stream(self, frames: DataFrame) -> DataStreamWriter:
-        """A writer that publishes routed frames at least once. The headers identify repeats."""
-        return as_records(frames).writeStream.format("kafka").options(topic=self.name, **self._connection())
+    def publish_batch(self, frames: DataFrame, batch_id: int) -> None:
+        """Publish a micro-batch of routed frames. One that is run again repeats them, as their headers show."""
+        as_records(frames).write.format("kafka").options(topic=self.name, **self._connection()).save()
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}

@@ -1,5 +1,6 @@
 """The few file-system calls the package needs, made through Hadoop so that any Spark URL works."""
 
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -22,6 +23,39 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(hadoop_path)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it."""
+    file_system, hadoop_path = _resolve(spark, path)
+    file_system.mkdirs(hadoop_path)
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    file_system, hadoop_path = _resolve(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or ()]
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or None if there is none."""
+    file_system, hadoop_path = _resolve(spark, path)
+    if not file_system.exists(hadoop_path):
+        return None
+    with closing(file_system.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Give a small file a new text. It is renamed into place, so nobody reads half of it."""
+    file_system, draft = _resolve(spark, f"{path}.draft")
+    with closing(file_system.create(draft, True)) as stream:
+        stream.write(text.encode())
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+    context.rename(draft, hadoop.Path(path), options)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename the folder `source` to `target`, which must be new and on the same file system."""
     file_system, target_path = _resolve(spark, target)

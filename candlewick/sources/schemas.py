@@ -65,7 +65,13 @@ HEARTBEATS = {**_SERVICE_CHECK, "body": "string"}
 TEXT_CANDLES = {**_minute_rows("string", "bigint"), "open_time": "bigint"}
 BRONZE_CANDLES = {**TEXT_CANDLES, **_all("bigint", "page", "page_position")}
 BRONZE_LISTINGS = {"snapshot_date": "date", "symbol": "string", **_symbol_attributes("string")}
-FORWARDED_FRAMES = {**_LOG_PLACE, **_all("string", "route_key", "msg_value"), "received_at": TIMESTAMP, "dt": "date"}
+FORWARDED_FRAMES = {
+    **_LOG_PLACE,
+    **_all("string", "route_key", "msg_value"),
+    "received_at": TIMESTAMP,
+    "dt": "date",
+    **_BATCH,
+}
 BARS = {**_minute_rows(AMOUNT, "bigint"), **_TRADE_IDS}
 BRONZE_BARS = {**BARS, **_BATCH}
 LATE_TRADES = {
@@ -180,11 +186,20 @@ REPAIRED_BARS = {
     **_all("bigint", "trades", "late_count"),
     "dt": "date",
 }
+SYMBOL_DAYS = {"dt": "date", "symbol": "string", "trades": "bigint", "quote_volume": AMOUNT}
+SERVING_CANDLES = {**_minute_rows(AMOUNT, "int"), "source": "string"}
 CORRECTED_BARS = {**BARS, "epoch_hour": "bigint"}
 
 # Records of what the jobs did and found.
 
-INGEST_REGISTER = {"dt": "date", **_all("bigint", "symbols", "total_rows", "damaged_symbols"), "status": "string"}
+INGEST_REGISTER = {
+    "dt": "date",
+    **_all("bigint", "symbols", "total_rows", "damaged_symbols"),
+    "status": "string",
+    "was_over": "boolean",
+}
+UNTRADABLE_SYMBOLS = {"symbol": "string", "is_listed": "boolean", "status": "string"}
+BRONZE_REPAIRS = {"dt": "date", **_all("string", "symbol", "fault", "outcome"), "rows_before": "bigint"}
 FACT_BASIS = {"symbol": "string", **_all(TIMESTAMP, "valid_from", "valid_to", "loaded_up_to")}
 CHECK_RESULTS = {
     **_all("string", "table_name", "check_name", "kind", "status"),
@@ -195,6 +210,13 @@ TABLE_INVENTORY = {"table_name": "string", "is_built": "boolean", **_all("bigint
 STREAM_COUNTERS = {
     **_all(TIMESTAMP, "slot_start", "received_at"),
     **_all("bigint", "received", "consumed", "late", "malformed", "windows_written", "slot_records"),
+    "dt": "date",
+    **_BATCH,
+}
+RECEIVER_COUNTERS = {
+    **_all(TIMESTAMP, "slot_start", "beat_at"),
+    **_all("bigint", "received", "published"),
+    "dt": "date",
     **_BATCH,
 }
 HEALTH_ALERTS = {

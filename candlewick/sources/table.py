@@ -4,18 +4,25 @@ Partitions are replaced through Spark's dynamic overwrite: new files are staged
 after every task has succeeded, so a failed or empty write leaves the old rows in place. Parquet has
 no transactions, so a table must have one writer at a time.
 
+Upserts and compactions rewrite rows that exist nowhere else. They first put the new contents beside the table and
+mark them as pending. Every later write finishes a pending swap before it starts its own.
+
 Writes shuffle rows into well-sized files. Rows that were mapped one to one from another table keep its
 layout, and are written with `rebalance=False` unless that table `mixes_dates`.
 """
 
+import re
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from datetime import date
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from candlewick.operators.calendar import on_dates
 from candlewick.sources import files
 from candlewick.sources.schemas import Schema, ddl
 from candlewick.sources.scratch import cached
@@ -31,10 +38,19 @@ SHARDS = 16
 # A task may write this many dates, a file for each, before a shuffle is the better choice.
 MAX_DATES_PER_TASK = 16
 
+# The batch number of rows whose batches have been merged.
+COMPACTED = -1
+
+_SHARD = "shard"
+_WRITE_ID = re.compile(r"/part-\d+-([0-9a-f-]{36})[^/]*$")
+
 
 @dataclass(frozen=True)
 class Table:
-    """The table stored at `path`. Rows that agree in `shard_by` go to the same shard of their partition."""
+    """The table stored at `path`. Rows that agree in `shard_by` go to the same shard of their partition.
+
+    With `shard_folders` each shard is a folder of its own, which an upsert can rewrite without the others.
+    """
 
     spark: SparkSession
     path: str
@@ -43,6 +59,8 @@ class Table:
     shard_by: str = "symbol"
     required: bool = False
     read_only: bool = False
+    shard_folders: bool = False
+    is_swapping: bool = False
 
     def exists(self) -> bool:
         """Whether anything has been written at the table's path."""
@@ -62,21 +80,47 @@ class Table:
 
     def read_partitions(self, values: Iterable[object]) -> DataFrame:
         """The rows with these values of the leading partition column. No other folder is even listed."""
-        folders = [part.path for part in map(self.partition, values) if part.exists()]
-        if not folders:
-            return self.empty()
-        reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self.schema)
+        return self._read_folders([part.path for part in map(self.partition, set(values)) if part.exists()])
+
+    def read_dates(self, dates: Iterable[date] | None, name: str = "dt") -> DataFrame:
+        """The rows of `dates`, or all rows if that is None, whether or not the table is kept by date."""
+        if dates is None:
+            return self.read()
+        return self.read_partitions(dates) if self.partition_by[:1] == (name,) else self.read().where(on_dates(name, dates))
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows that one micro-batch added. The folders of other batches are not listed."""
+        pattern = "/".join(f"{name}={batch_id if name == 'batch_id' else '*'}" for name in self.partition_by)
+        return self._read_folders(files.matching(self.spark, f"{self.path}/{pattern}"))
+
+    def read_beside(self, rows: DataFrame) -> DataFrame:
+        """The stored rows in the partitions, and shard folders, that `rows` would go to."""
+        if not self.shard_folders:
+            return self.read_partitions(self.partitions_of(rows))
+        places = rows.select(self.partition_by[0], self._shard()).distinct().collect()
+        folders = [f"{self.partition(value).path}/{_SHARD}={shard}" for value, shard in places]
+        return self._read_folders([folder for folder in folders if files.exists(self.spark, folder)])
+
+    def files_by_partition(self) -> dict[str, list[str]]:
+        """The sorted data files under each value, as text, of the leading partition column."""
+        found = defaultdict(list)
+        for path in sorted(self.read().inputFiles()):
+            found[path.rpartition(f"/{self.partition_by[0]}=")[2].partition("/")[0]].append(path)
+        return dict(found)
 
     def read_stream(self, max_bytes_per_batch: int | None = None) -> DataFrame:
-        """The table's files as a stream, from the earliest. By default a batch takes all that have landed."""
+        """The table's files as a stream, from the earliest. By default a batch takes all that have landed.
+
+        Compacted files hold no new rows, and are skipped.
+        """
         reader = self.spark.readStream.schema(ddl(self.schema))
         if max_bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
         # The file source takes a single file only when it is named by a pattern.
         folder, _, name = self.path.rpartition("/")
         path = f"{folder}/{{{name}}}" if files.is_file(self.spark, self.path) else self.path
-        return reader.parquet(path).select(*self.schema)
+        rows = reader.parquet(path).select(*self.schema)
+        return rows.where(f"NOT batch_id <=> {COMPACTED}") if "batch_id" in self.partition_by else rows
 
     def partition(self, value: object) -> "Table":
         """One value of the leading partition column, as a table of its own."""
@@ -91,6 +135,8 @@ class Table:
     def overwrite(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Replace the whole table. `rows` must not be read from it."""
         writer = self._writer(self._balanced(rows) if rebalance else rows)
+        if self._pending_swap():
+            self._mark_swap("")
         writer.option("partitionOverwriteMode", "static").mode("overwrite").save(self.path)
 
     def clear(self) -> None:
@@ -104,6 +150,7 @@ class Table:
 
     def append(self, rows: DataFrame, keep_together: Sequence[str] = ()) -> None:
         """Add `rows`. Those equal in `keep_together` share a file, so they land together or not at all."""
+        self.recover()
         placed = rows.repartition(*keep_together) if keep_together else self._balanced(rows)
         self._writer(placed).mode("append").save(self.path)
 
@@ -116,10 +163,22 @@ class Table:
         """Add the rows of one micro-batch. A batch that is run again replaces only its own rows."""
         self.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)))
 
+    def publish_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Add the rows of one micro-batch to a table kept by date and batch that another job reads as a stream.
+
+        Each folder appears whole and only once, so a batch that is run again hands that job nothing twice.
+        """
+        staged = replace(self, path=f"{self.path}.staged")
+        staged.overwrite(rows.withColumn("batch_id", F.lit(batch_id)), rebalance=False)
+        for value in staged.files_by_partition():
+            if not (target := self.partition(value).partition(batch_id)).exists():
+                files.move(self.spark, staged.partition(value).partition(batch_id).path, target.path)
+
     def replace_partitions(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Replace the partitions that `rows` fall into, and leave all others untouched."""
         if not self.partition_by:
             raise ValueError(f"{self.path} has no partitions to replace")
+        self.recover()
         writer = self._writer(self._balanced(rows) if rebalance else rows)
         writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").save(self.path)
 
@@ -133,38 +192,101 @@ class Table:
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Let `rows` take the place of the stored rows with the same `key`.
 
-        The key must determine the partition. Only partitions that receive rows are read and rewritten.
-        Their other rows exist nowhere else, so a copy is held beside the table until the swap is over.
+        The key must determine the folder. Only folders in which a stored row really changes are rewritten. Elsewhere
+        the rows that are not stored yet are appended.
         """
         if set(key) == set(self.partition_by) or not self.exists():
             self.replace_partitions(rows)
             return
         self.recover()
-        kept = self._kept()
+        key, folder = list(key), self._folder_columns()
         with cached(self._conformed(rows)) as new:
-            stored = self.read_partitions(self.partitions_of(new))
-            kept.overwrite(stored.join(new.select(*key).distinct(), list(key), "left_anti"))
-            self.replace_partitions(kept.read().unionByName(new))
-        kept.clear()
+            stored, keys = self._conformed(self.read_beside(new)), new.select(*key).distinct()
+            replaced = stored.join(keys, key, "left_semi").select(*new.columns)
+            with cached(replaced.exceptAll(new).select(*folder).distinct()) as changed:
+                added = new.exceptAll(replaced)
+                if changed.isEmpty():
+                    self.append(added, keep_together=[name for name in (*folder, self.shard_by) if name in new.columns])
+                    return
+                contents = stored.join(keys, key, "left_anti").unionByName(new).join(changed, folder, "left_semi")
+                self._beside("added").overwrite(added.join(changed, folder, "left_anti"))
+                self._swap_in(contents, "folders")
+        self.append(self._beside("added").read())
+        self._beside("added").clear()
+
+    def compact(self, before: object, open_batch: int | None = None) -> list[str]:
+        """Merge the files that several writes left in each partition before this one. Returns those it rewrote.
+
+        Rows that agree in `shard_by` then share one file. `open_batch` keeps its folders, since it may be run again.
+        """
+        self.recover()
+        settled = (f"/batch_id={COMPACTED}/", f"/batch_id={open_batch}/")
+
+        def is_fragmented(paths: list[str]) -> bool:
+            if "batch_id" in self.partition_by:
+                return any(not any(folder in path for folder in settled) for path in paths)
+            return len({_WRITE_ID.sub(r"/\1", path) for path in paths}) > len({_WRITE_ID.sub("", path) for path in paths})
+
+        parse = date.fromisoformat if isinstance(before, date) else int
+        due = [value for value, paths in self.files_by_partition().items() if parse(value) < before and is_fragmented(paths)]
+        if due:
+            rows = self.read_partitions(due)
+            if "batch_id" in self.schema:
+                rows = rows.withColumn("batch_id", F.when(F.col("batch_id") == open_batch, open_batch).otherwise(COMPACTED))
+            self._swap_in(rows, "partitions")
+        return due
 
     def recover(self) -> None:
-        """Put back any rows that an upsert meant to keep but lost, because its swap was cut short."""
-        kept = self._kept()
-        if kept.exists() and (unfinished := self.partitions_of(kept.read())):
-            self.append(kept.read().exceptAll(self.read_partitions(unfinished)))
+        """Finish the swap of an upsert or a compaction that was cut short."""
+        if not (scope := self._pending_swap()):
+            return
+        table, kept = replace(self, is_swapping=True), self._beside("kept")
+        if scope == "folders":
+            table.replace_partitions(kept.read())
+        else:
+            for value in kept.files_by_partition():
+                rows = kept.read_partitions([value])
+                together = rows.repartition(self.shard_by) if self.shard_by in self.schema else rows.hint("rebalance")
+                table.partition(value).overwrite(together, rebalance=False)
+        self._mark_swap("")
+        kept.clear()
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The values of the leading partition column in `rows`. It is a period of time, so they are few."""
         return [value for (value,) in rows.select(self.partition_by[0]).distinct().collect()]
 
-    def _kept(self) -> "Table":
-        return Table(self.spark, f"{self.path}.kept", self.schema)
+    def _read_folders(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.empty()
+        reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.path)
+        return reader.parquet(*folders).select(*self.schema)
+
+    def _beside(self, name: str) -> "Table":
+        return Table(self.spark, f"{self.path}.{name}", self.schema, self.partition_by[:1], self.shard_by)
+
+    def _pending_swap(self) -> str | None:
+        return None if self.is_swapping else files.read_text(self.spark, f"{self.path}.pending")
+
+    def _mark_swap(self, scope: str) -> None:
+        files.write_text(self.spark, f"{self.path}.pending", scope)
+
+    def _swap_in(self, contents: DataFrame, scope: str) -> None:
+        """Replace the innermost 'folders', or the whole 'partitions', that `contents` fall into."""
+        self._beside("kept").overwrite(self._conformed(contents))
+        self._mark_swap(scope)
+        self.recover()
+
+    def _shard(self) -> Column:
+        return F.expr(f"pmod(xxhash64({self.shard_by}), {SHARDS})")
+
+    def _folder_columns(self) -> list[str]:
+        return [*self.partition_by, _SHARD] if self.shard_folders else list(self.partition_by)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         if self.read_only:
             raise PermissionError(f"{self.path} is an input and cannot be written")
-        casts = [f"CAST(`{name}` AS {data_type}) AS `{name}`" for name, data_type in self.schema.items()]
-        return rows.selectExpr(*casts)
+        typed = rows.selectExpr(*[f"CAST(`{name}` AS {data_type}) AS `{name}`" for name, data_type in self.schema.items()])
+        return typed.withColumn(_SHARD, self._shard()) if self.shard_folders else typed
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Group rows into well-sized files: small partitions share a task and large ones are split."""
@@ -172,12 +294,11 @@ class Table:
             return rows
         if self.shard_by not in self.schema:
             return rows.hint("rebalance", *self.partition_by)
-        sharded = rows.withColumn("shard", F.expr(f"pmod(xxhash64({self.shard_by}), {SHARDS})"))
-        return sharded.hint("rebalance", *self.partition_by, "shard")
+        return rows.withColumn(_SHARD, self._shard()).hint("rebalance", *self.partition_by, _SHARD)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        rows = self._conformed(rows)
-        order = [name for name in dict.fromkeys(self.partition_by + SORT_ORDER) if name in self.schema]
+        rows, folders = self._conformed(rows), self._folder_columns()
+        order = [name for name in dict.fromkeys([*folders, *SORT_ORDER]) if name in rows.columns]
         if order:
             rows = rows.sortWithinPartitions(*order)
-        return rows.write.format("parquet").partitionBy(*self.partition_by).option("compression", COMPRESSION)
+        return rows.write.format("parquet").partitionBy(*folders).option("compression", COMPRESSION)

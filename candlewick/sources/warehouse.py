@@ -40,12 +40,13 @@ class Warehouse:
         self.symbol_universe = landed("symbol_universe", schemas.SYMBOL_UNIVERSE)
         self.heartbeats = landed("heartbeats", schemas.HEARTBEATS)
 
-        self.bronze_candles = table("bronze/candles", schemas.BRONZE_CANDLES, *symbol_day)
+        candles = table("bronze/candles", schemas.BRONZE_CANDLES, *symbol_day)
+        self.bronze_candles = replace(candles, shard_folders=not symbol_folders)
         self.bronze_listings = table("bronze/listings", schemas.BRONZE_LISTINGS, "snapshot_date")
         self.bronze_bars = table("bronze/bars", schemas.BRONZE_BARS, *symbol_day, "batch_id")
         self.late_trades = table("bronze/late_trades", schemas.LATE_TRADES, *symbol_day, "batch_id")
         self.watermark_bars = table("bronze/watermark_bars", schemas.BARS, *symbol_day)
-        self.forwarded_frames = table("bronze/forwarded_frames", schemas.FORWARDED_FRAMES, "dt")
+        self.forwarded_frames = table("bronze/forwarded_frames", schemas.FORWARDED_FRAMES, "dt", "batch_id")
         self.trade_ledger = records("bronze/trade_ledger", schemas.TRADE_LEDGER, "epoch_hour", "batch_id")
         self.quarantine = records("bronze/quarantine", schemas.QUARANTINE, "dt")
         self.stream_quarantine = records("bronze/stream_quarantine", schemas.STREAM_QUARANTINE, "dt", "batch_id")
@@ -60,15 +61,21 @@ class Warehouse:
         self.dim_symbol = table("marts/dim_symbol", schemas.DIM_SYMBOL)
         self.fact_ohlcv_1m = table("marts/fact_ohlcv_1m", schemas.FACT, "date_key")
         self.layer_reconciliation = table("marts/layer_reconciliation", schemas.LAYER_RECONCILIATION, "dt")
-        self.stream_coverage = table("marts/stream_coverage", schemas.STREAM_COVERAGE)
+        self.stream_coverage = table("marts/stream_coverage", schemas.STREAM_COVERAGE, "dt")
+        self.symbol_days = table("marts/symbol_days", schemas.SYMBOL_DAYS, "dt")
+        self.serving_candles = table("marts/serving_candles", schemas.SERVING_CANDLES, "dt")
         self.repaired_bars = table("marts/repaired_bars", schemas.REPAIRED_BARS, "dt")
-        self.corrected_bars = table("marts/corrected_bars", schemas.CORRECTED_BARS, "epoch_hour")
+        corrected = table("marts/corrected_bars", schemas.CORRECTED_BARS, "epoch_hour")
+        self.corrected_bars = replace(corrected, shard_folders=True)
 
         self.ingest_register = table("ops/ingest_register", schemas.INGEST_REGISTER, "dt")
+        self.untradable_symbols = table("ops/untradable_symbols", schemas.UNTRADABLE_SYMBOLS)
+        self.bronze_repairs = table("ops/bronze_repairs", schemas.BRONZE_REPAIRS)
         self.fact_basis = table("ops/fact_basis", schemas.FACT_BASIS)
         self.check_results = table("ops/check_results", schemas.CHECK_RESULTS)
         self.table_inventory = table("ops/table_inventory", schemas.TABLE_INVENTORY)
-        self.stream_counters = table("ops/stream_counters", schemas.STREAM_COUNTERS, "batch_id")
+        self.stream_counters = table("ops/stream_counters", schemas.STREAM_COUNTERS, "dt", "batch_id")
+        self.receiver_counters = table("ops/receiver_counters", schemas.RECEIVER_COUNTERS, "dt", "batch_id")
         self.health_alerts = table("ops/health_alerts", schemas.HEALTH_ALERTS, "dt")
         self.status_changes = table("ops/status_changes", schemas.STATUS_CHANGES, "batch_id")
         self.feed_silences = table("ops/feed_silences", schemas.FEED_SILENCES, "batch_id")

@@ -24,8 +24,10 @@ from candlewick.session import in_parallel
 from candlewick.sources.partitioning import spread_feed
 from candlewick.sources.scratch import cached
 from candlewick.sources.warehouse import Warehouse
-from candlewick.streaming.counters import record_counters
-from candlewick.streaming.runner import Carry, checkpoint_for, start_batches
+from candlewick.streaming.compaction import compact_stores
+from candlewick.streaming.counters import counter_after, record_counters
+from candlewick.streaming.heartbeat import beat
+from candlewick.streaming.runner import Carry, checkpoint_for, now_and_then, start_batches
 
 JOB = "aggregator"
 
@@ -84,6 +86,7 @@ class Aggregator:
                 lambda: record_counters(warehouse.stream_counters, judged, rejected, closed, batch_id),
                 lambda: self._open_bars.write(bars.where("closed_by IS NULL"), batch_id),
             )
+        beat(warehouse, JOB, counter_after(warehouse.stream_counters, "windows_written", batch_id))
 
     def _parse(self, feed: DataFrame) -> DataFrame:
         records = parse_feed(spread_feed(feed).drop("msg_key"))
@@ -100,13 +103,16 @@ def start_aggregator(
     every: timedelta | None = None,
     grace_s: int = GRACE_S,
     max_lead_s: int | None = None,
+    compact_every: timedelta | None = None,
 ) -> StreamingQuery:
     """Aggregate `feed`: a broker topic's stream or, by default, the files landing in the warehouse.
 
     Records may be in any order within a batch, but batches must follow arrival order. Minutes that are
     still open when the job stops stay unwritten until it resumes. With `max_lead_s`, trades stamped
-    further ahead of their arrival are quarantined instead of moving the horizon.
+    further ahead of their arrival are quarantined instead of moving the horizon. With `compact_every`, the job
+    compacts its finished dates that often, after a batch.
     """
     stream = warehouse.trade_feed.read_stream() if feed is None else feed
     checkpoint = checkpoint_for(warehouse, JOB, warehouse.stream_counters)
-    return start_batches(stream, Aggregator(warehouse, grace_s, max_lead_s), checkpoint, every)
+    process = now_and_then(Aggregator(warehouse, grace_s, max_lead_s), lambda: compact_stores(warehouse), compact_every)
+    return start_batches(stream, process, checkpoint, every)

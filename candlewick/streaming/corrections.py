@@ -1,13 +1,15 @@
 """Bars that correct themselves: a resent trade counts once, and no trade is too late.
 
 That takes a memory of every trade. It is kept as a table partitioned by event hour rather than as
-streaming state, which would grow without bound. A batch reads only the hours it touches.
+streaming state, which would grow without bound. A batch reads only the minutes it touches, and rewrites only
+the shards in which a stored bar changes.
 """
 
 from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlewick.functions.times import since_epoch
@@ -16,20 +18,29 @@ from candlewick.operators.trades import decode_trades
 from candlewick.session import in_parallel
 from candlewick.sources.partitioning import spread_feed
 from candlewick.sources.scratch import cached
+from candlewick.sources.table import Table
 from candlewick.sources.warehouse import Warehouse
-from candlewick.streaming.runner import checkpoint_for, start_batches
+from candlewick.streaming.runner import checkpoint_for, in_bounded_batches, start_batches
 
 
 def _by_hour(rows: DataFrame) -> DataFrame:
     return rows.withColumn("epoch_hour", since_epoch("HOUR", "minute"))
 
 
+def _recorded_near(ledger: Table, trades: DataFrame) -> DataFrame:
+    """The ledger from the first to the last minute that `trades` touch in each hour. File statistics skip the rest."""
+    start = F.expr("event_time_ms - event_time_ms % 60000")
+    spans = trades.groupBy("epoch_hour").agg(F.min(start), F.max(start) + 59_999).collect()
+    within = " OR ".join(f"event_time_ms >= {first} AND event_time_ms <= {last}" for _, first, last in spans)
+    return ledger.read_partitions(hour for hour, _, _ in spans).where(within or "false")
+
+
 def revise_bars(warehouse: Warehouse, feed: DataFrame, batch_id: int) -> None:
     """Add a batch's trades to the ledger, and rebuild their minutes from them and the ledger's earlier ones."""
     ledger = warehouse.trade_ledger
     with cached(_by_hour(decode_trades(spread_feed(feed))).drop("event_time")) as trades:
-        hours = ledger.read_partitions(ledger.partitions_of(trades)).where(f"batch_id != {batch_id}")
-        earlier = hours.join(trades.select(*BAR_KEY).distinct(), BAR_KEY, "left_semi").drop("batch_id")
+        earlier = _recorded_near(ledger, trades).where(f"batch_id != {batch_id}")
+        earlier = earlier.join(trades.select(*BAR_KEY).distinct(), BAR_KEY, "left_semi").drop("batch_id")
         revised = _by_hour(corrected_bars(trades.unionByName(earlier)))
         in_parallel(
             warehouse.spark,
@@ -42,6 +53,6 @@ def start_corrections(
     warehouse: Warehouse, feed: DataFrame | None = None, *, every: timedelta | None = None
 ) -> StreamingQuery:
     """Maintain the corrected bars from `feed`, the landed one by default. Batches may come in any order."""
-    stream = warehouse.trade_feed.read_stream() if feed is None else feed
+    stream = in_bounded_batches(warehouse.trade_feed) if feed is None else feed
     checkpoint = checkpoint_for(warehouse, "corrections", warehouse.trade_ledger)
     return start_batches(stream, partial(revise_bars, warehouse), checkpoint, every)

@@ -1,12 +1,14 @@
-"""The aggregator's cumulative counters, as they stood at the end of each five-minute slot of arrivals."""
+"""The cumulative counters of the receiver and the aggregator, as they stood at the end of each five-minute slot of arrivals."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.functions.times import floor_minutes
+from candlewick.functions.times import floor_minutes, since_epoch, utc_date
+from candlewick.operators.sequences import with_running
 from candlewick.sources.table import Table
 
 SLOT_MINUTES = 5
+FRAMES_PER_BEAT = 500
 COUNTERS = ("received", "consumed", "late", "malformed", "windows_written")
 
 
@@ -24,6 +26,16 @@ def _increments(trades: DataFrame, rejected: DataFrame, closed_bars: DataFrame)
     )
 
 
+def _last_slot(table: Table, batch_id: int) -> DataFrame:
+    stored = table.read_batch(batch_id) if batch_id >= 0 else table.empty()
+    return stored.orderBy(F.desc("slot_start")).limit(1).drop("dt", "batch_id")
+
+
+def _slot_from(last: DataFrame) -> Column:
+    """A record that a broker delivers after its slot counts in the current one, so no counter ever falls."""
+    return F.greatest(floor_minutes("received_at", SLOT_MINUTES), last.select("slot_start").scalar())
+
+
 def record_counters(
     table: Table, trades: DataFrame, rejected: DataFrame, closed_bars: DataFrame, batch_id: int
 ) -> None:
@@ -31,16 +43,39 @@ def record_counters(
 
     The last slot of that batch is written again, so each batch needs only its predecessor's rows.
     """
-    last = table.read_partitions([batch_id - 1]).orderBy(F.desc("slot_start")).limit(1).drop("batch_id")
-    # A record that a broker delivers after its slot counts in the current one, so no counter ever falls.
-    slot = F.greatest(floor_minutes("received_at", SLOT_MINUTES), last.select("slot_start").scalar())
-    increments = _increments(trades, rejected, closed_bars).withColumn("slot_start", slot)
+    last = _last_slot(table, batch_id - 1)
+    increments = _increments(trades, rejected, closed_bars).withColumn("slot_start", _slot_from(last))
     slots = increments.unionByName(last).groupBy("slot_start").agg(
         F.max("received_at").alias("received_at"), *[F.sum(name).alias(name) for name in (*COUNTERS, "slot_records")]
     )
     # The running sum sees one row per slot, however many records the batch has.
     so_far = Window.orderBy("slot_start")
-    table.append_batch(slots.withColumns({name: F.sum(name).over(so_far) for name in COUNTERS}), batch_id)
+    totals = {name: F.sum(name).over(so_far) for name in COUNTERS}
+    table.append_batch(slots.withColumns(totals | {"dt": utc_date("slot_start")}), batch_id)
+
+
+def record_receiver_counters(table: Table, frames: DataFrame, batch_id: int) -> None:
+    """Store the frames `received` and `published` by each slot that one batch reaches, as `record_counters` does.
+
+    `beat_at` is the arrival at which the published frames last reached a multiple of `FRAMES_PER_BEAT`.
+    """
+    last = _last_slot(table, batch_id - 1)
+    instants = frames.groupBy("received_at").agg(F.count("*").alias("received"), F.count("route_key").alias("published"))
+    minute = since_epoch("MINUTE", "received_at")
+    running = with_running(instants, "so_far", F.sum, F.col("published"), keys=[], order="received_at", block=minute)
+    since_beat = (F.col("so_far") + F.zeroifnull(last.select("published").scalar())) % FRAMES_PER_BEAT
+    beat_at = F.when(since_beat < F.col("published"), F.col("received_at")).alias("beat_at")
+    increments = running.select(_slot_from(last).alias("slot_start"), beat_at, "received", "published")
+
+    totals = {"beat_at": F.max("beat_at"), "received": F.sum("received"), "published": F.sum("published")}
+    slots = increments.unionByName(last).groupBy("slot_start").agg(*[total.alias(name) for name, total in totals.items()])
+    so_far = {name: total.over(Window.orderBy("slot_start")) for name, total in totals.items()}
+    table.append_batch(slots.withColumns(so_far | {"dt": utc_date("slot_start")}), batch_id)
+
+
+def counter_after(table: Table, name: str, batch_id: int) -> int:
+    """Where one stored counter stood at the end of a batch."""
+    return max((count for (count,) in table.read_batch(batch_id).select(name).collect()), default=0)
 
 
 def stream_metrics(stored: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,13 +13,18 @@ from candlewick.operators.feed_audit import MAX_SILENCE_S, activity_spans, silen
 from candlewick.operators.health import SERVICE_KEY, heartbeat_status, status_changes
 from candlewick.operators.reconciliation import bar_alerts
 from candlewick.session import in_parallel
+from candlewick.sources import files
+from candlewick.sources.changes import Notes, date_states, digests
 from candlewick.sources.schemas import HEARTBEATS, TIMESTAMP
 from candlewick.sources.scratch import cached
 from candlewick.sources.warehouse import Warehouse
-from candlewick.streaming.runner import Carry, checkpoint_for, start_batches
+from candlewick.streaming.runner import Carry, checkpoint_for, now_and_then, start_batches
 
 _LAST_ACTIVITY = {"msg_partition": "bigint", "active_until": TIMESTAMP}
 
+# The batch number of alerts that a recheck raised.
+_RECHECK = -2
+
 
 def start_silence_monitor(
     warehouse: Warehouse,
@@ -66,21 +71,40 @@ def start_health_monitor(warehouse: Warehouse, *, every: timedelta | None = None
     return start_batches(warehouse.heartbeats.read_stream(), process, checkpoint, every)
 
 
-def start_live_reconciliation(warehouse: Warehouse, *, every: timedelta | None = None) -> StreamingQuery:
-    """Record an alert for each landing bar that disagrees with a candle the warehouse holds by then."""
-    raw = warehouse.raw_candles
+def _unraised_alerts(warehouse: Warehouse, bars: DataFrame, is_raised: Column) -> DataFrame:
+    raw, days = warehouse.raw_candles, distinct_dates(bars.select(utc_date("minute").alias("dt")))
+    # Loads file each candle under its own date. An attached table makes no such promise.
+    candles = raw.read_partitions(days) if raw.partition_by else raw.read().where(utc_date("minute").isin(days))
+    # A bar lands again when the aggregator repeats a batch.
+    alerts = bar_alerts(candles, bars).distinct().withColumn("dt", utc_date("minute"))
+    warehouse.bar_alerts.recover()
+    return alerts.join(warehouse.bar_alerts.read_partitions(days).where(is_raised).select(*BAR_KEY), BAR_KEY, "left_anti")
+
+
+def recheck_bars(warehouse: Warehouse) -> None:
+    """Compare the stored bars again on each date whose candles have loaded or changed. No bar is reported twice."""
+    checked, candles = Notes(warehouse, "inputs_of_bar_alerts"), digests(date_states(warehouse, "raw_candles"))
+    if dates := checked.differing(candles):
+        alerts = _unraised_alerts(warehouse, warehouse.bronze_bars.read_dates(dates), F.lit(True))
+        warehouse.bar_alerts.append(alerts.withColumn("batch_id", F.lit(_RECHECK)))
+    checked.save(candles)
+
+
+def start_live_reconciliation(
+    warehouse: Warehouse, *, every: timedelta | None = None, recheck_every: timedelta | None = None
+) -> StreamingQuery:
+    """Record an alert for each landing bar that disagrees with a candle the warehouse holds by then.
+
+    A candle usually loads a day after its bar. With `recheck_every`, the job looks for such candles when it starts and
+    then that often.
+    """
 
     def process(bars: DataFrame, batch_id: int) -> None:
-        days = distinct_dates(bars.select(utc_date("minute").alias("dt")))
-        # Loads file each candle under its own date. An attached table makes no such promise.
-        if raw.partition_by:
-            candles = raw.read_partitions(days)
-        else:
-            candles = raw.read().where(utc_date("minute").isin(days))
-        # A bar lands again when the aggregator repeats a batch.
-        alerts = bar_alerts(candles, bars).distinct().withColumn("dt", utc_date("minute"))
-        raised = warehouse.bar_alerts.read_partitions(days).where(F.col("batch_id") < batch_id)
-        warehouse.bar_alerts.append_batch(alerts.join(raised, BAR_KEY, "left_anti"), batch_id)
+        warehouse.bar_alerts.append_batch(_unraised_alerts(warehouse, bars, F.col("batch_id") < batch_id), batch_id)
 
     checkpoint = checkpoint_for(warehouse, "live_reconciliation", warehouse.bar_alerts)
-    return start_batches(warehouse.bronze_bars.read_stream(), process, checkpoint, every)
+    if recheck_every is not None:
+        files.make_folder(warehouse.spark, checkpoint)
+        recheck_bars(warehouse)
+    with_rechecks = now_and_then(process, lambda: recheck_bars(warehouse), recheck_every)
+    return start_batches(warehouse.bronze_bars.read_stream(), with_rechecks, checkpoint, every)

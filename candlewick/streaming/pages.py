@@ -9,13 +9,13 @@ from candlewick.operators.pages import CANDLE_KEY, PAGE_KEY, fetched_candles, fe
 from candlewick.sources.partitioning import spread
 from candlewick.sources.table import Table
 from candlewick.sources.warehouse import Warehouse
-from candlewick.streaming.runner import start_batches
+from candlewick.streaming.runner import in_bounded_batches, start_batches
 
 
 def merge_pages(bronze: Table, pages: DataFrame) -> None:
     """Merge `pages` into Bronze. Each stored candle remembers its page, so the lowest wins whenever it lands."""
     bronze.recover()
-    stored = bronze.read_partitions(bronze.partitions_of(pages))
+    stored = bronze.read_beside(pages)
     bronze.upsert(fetched_earlier(fetched_candles(spread(pages, *PAGE_KEY)), stored), CANDLE_KEY)
 
 
@@ -23,8 +23,9 @@ def start_page_ingest(
     warehouse: Warehouse, *, every: timedelta | None = None, max_bytes_per_batch: int | None = None
 ) -> StreamingQuery:
     """Merge landing pages into Bronze, in any order. Merging a page twice changes nothing."""
+    landing = warehouse.candle_pages
     return start_batches(
-        warehouse.candle_pages.read_stream(max_bytes_per_batch),
+        landing.read_stream(max_bytes_per_batch) if max_bytes_per_batch else in_bounded_batches(landing),
         lambda pages, _: merge_pages(warehouse.bronze_candles, pages),
         warehouse.checkpoint("page_ingest"),
         every,

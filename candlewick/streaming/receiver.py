@@ -8,19 +8,42 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from candlewick.operators.trades import route_frames
+from candlewick.operators.trades import key_frames
+from candlewick.sources import files
 from candlewick.sources.broker import Topic
+from candlewick.sources.partitioning import spread_feed
+from candlewick.sources.schemas import TRADE_FEED
+from candlewick.sources.scratch import cached
 from candlewick.sources.warehouse import Warehouse
-from candlewick.streaming.runner import start
+from candlewick.streaming.counters import counter_after, record_receiver_counters
+from candlewick.streaming.heartbeat import beat
+from candlewick.streaming.runner import checkpoint_for, in_bounded_batches, start_batches
+
+JOB = "receiver"
 
 
 def start_receiver(
     warehouse: Warehouse, feed: DataFrame | None = None, *, topic: Topic | None = None, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Forward the frames of `feed`, the landed one by default, to `topic` or to the warehouse.
+    """Forward the frames of `feed`, the landed one by default, to `topic` or to the warehouse, and count them.
 
     Each frame keeps its partition and offset, from which a symbol's order can be recovered.
     """
-    frames = route_frames(warehouse.trade_feed.read_stream() if feed is None else feed)
-    sink = topic or warehouse.forwarded_frames
-    return start(sink.append_stream(frames), warehouse.checkpoint("receiver"), every)
+    sink, counters = topic or warehouse.forwarded_frames, warehouse.receiver_counters
+
+    def forward(records: DataFrame, batch_id: int) -> None:
+        with cached(key_frames(spread_feed(records))) as frames:
+            sink.publish_batch(frames.where("route_key IS NOT NULL"), batch_id)
+            record_receiver_counters(counters, frames, batch_id)
+        beat(warehouse, JOB, counter_after(counters, "published", batch_id))
+
+    stream = in_bounded_batches(warehouse.trade_feed) if feed is None else feed
+    return start_batches(stream, forward, checkpoint_for(warehouse, JOB, counters), every)
+
+
+def forwarded_feed(warehouse: Warehouse, max_bytes_per_batch: int | None = None) -> DataFrame:
+    """The frames that the receiver stores, as a stream for the aggregator. Either job can stop without the other."""
+    if not warehouse.forwarded_frames.exists():
+        files.make_folder(warehouse.spark, warehouse.forwarded_frames.path)
+    frames = warehouse.forwarded_frames.read_stream(max_bytes_per_batch)
+    return frames.withColumnRenamed("route_key", "msg_key").select(*TRADE_FEED)

@@ -23,11 +23,11 @@ ROWS_PER_CORE = 5_000_000
 
 
 def even_cuts(archive: DataFrame, time: str) -> list[datetime]:
-    """The instants that divide the span of the column `time` into slices that suit the cluster's size."""
-    rows, first, last = archive.agg(F.count("*"), F.min(time), F.max(time)).first()
+    """The quantiles of the column `time` that cut an archive into equal slices which suit the cluster's size."""
     cores = archive.sparkSession.sparkContext.defaultParallelism
-    slices = max(MIN_SLICES, math.ceil(rows / (ROWS_PER_CORE * cores)))
-    return [first + (last - first) * step / slices for step in range(1, slices)] if rows else []
+    slices = max(MIN_SLICES, math.ceil(archive.count() / (ROWS_PER_CORE * cores)))
+    shares = [step / slices for step in range(1, slices)]
+    return sorted(set(archive.agg(F.approx_percentile(time, shares, 100 * slices)).first()[0] or ()))
 
 
 def replay(

@@ -1,5 +1,6 @@
 """Starting a streaming job, and the state that it carries from one micro-batch to the next."""
 
+import time
 from collections.abc import Callable
 from datetime import timedelta
 
@@ -11,6 +12,13 @@ from candlewick.sources.schemas import Schema
 from candlewick.sources.table import Table
 from candlewick.sources.warehouse import Warehouse
 
+BATCH_BYTES_PER_CORE = 64 << 20
+
+
+def in_bounded_batches(table: Table) -> DataFrame:
+    """A landing table as a stream whose batches suit the cluster's memory. A backlog takes several."""
+    return table.read_stream(BATCH_BYTES_PER_CORE * table.spark.sparkContext.defaultParallelism)
+
 
 def start(writer: DataStreamWriter, checkpoint: str, every: timedelta | None) -> StreamingQuery:
     """Start a query that takes a batch `every` so often or, without that, drains what is there and stops."""
@@ -25,6 +33,22 @@ def start_batches(
     return start(stream.writeStream.foreachBatch(process), checkpoint, every)
 
 
+def now_and_then(
+    process: Callable[[DataFrame, int], None], chore: Callable[[], object], interval: timedelta | None
+) -> Callable[[DataFrame, int], None]:
+    """Follow a batch with `chore` whenever `interval` has passed, so that the two never write at once."""
+    done_at = time.monotonic()
+
+    def process_then_chore(rows: DataFrame, batch_id: int) -> None:
+        nonlocal done_at
+        process(rows, batch_id)
+        if time.monotonic() - done_at >= interval.total_seconds():
+            chore()
+            done_at = time.monotonic()
+
+    return process if interval is None else process_then_chore
+
+
 def checkpoint_for(warehouse: Warehouse, job: str, output: Table) -> str:
     """The checkpoint of a job that stores `output` by batch number.
 
@@ -36,6 +60,16 @@ def checkpoint_for(warehouse: Warehouse, job: str, output: Table) -> str:
     return checkpoint
 
 
+def open_batch(warehouse: Warehouse, job: str) -> int | None:
+    """The batch that a job has begun but not committed, and so will run again."""
+
+    def newest(log: str) -> int:
+        entries = files.matching(warehouse.spark, f"{warehouse.checkpoint(job)}/{log}/[0-9]*")
+        return max((int(path.rpartition("/")[2]) for path in entries), default=-1)
+
+    return begun if (begun := newest("offsets")) > newest("commits") else None
+
+
 class Carry:
     """Rows that a micro-batch leaves for the next, stored as a table beside the job's checkpoint.
 

@@ -1,4 +1,5 @@
 from collections import Counter
+from datetime import UTC, datetime, timedelta
 
 import pytest
 
@@ -77,7 +78,7 @@ def test_in_strict_mode_any_failure_skips_everything_downstream(warehouse):
     assert values(skipped, "violations", "blocked_by") == [(None, "symbol_snapshots")] * 20
 
 
-def test_a_run_for_some_dates_also_takes_reloaded_ones_and_leaves_the_rest(spark, warehouse):
+def test_a_run_takes_the_changed_dates_and_remembers_what_it_found_on_the_rest(spark, warehouse):
     history = [candle(1440 * offset) for offset in range(4)]
     store(warehouse.raw_candles, history)
     store(warehouse.raw_bars, history)
@@ -87,7 +88,7 @@ def test_a_run_for_some_dates_also_takes_reloaded_ones_and_leaves_the_rest(spark
 
     warehouse.raw_candles.replace_partitions(rows.candles(spark, candle(1440, trades=9, loaded_at=NOW)))
     warehouse.raw_bars.replace_partitions(rows.bars(spark, candle(2881)))
-    assert build_marts(warehouse, dates=[day(2)])["fact_ohlcv_1m"].violations["incomplete_day"] == 1
+    assert build_marts(warehouse)["fact_ohlcv_1m"].violations["incomplete_day"] == 3
     assert values(warehouse.layer_reconciliation.read(), "dt", "verdict") == [
         (day(0), "exact"),
         (day(1), "stream_missed_trades"),
@@ -116,14 +117,15 @@ def test_the_command_line_takes_landed_data_to_a_verdict(warehouse):
 
     assert run("ingest", str(day(0))) == 0
     assert run("ingest", str(day(1))) == 1
-    assert run("aggregate") == 0
     assert run("receive") == 0
-    assert run("health", "--read-as", "1", now=rows.at(minutes=61)) == 0
-    assert run("health", "--read-as", "1", now=rows.at(minutes=66)) == 1
-    assert run("daily") == 0
+    assert run("aggregate", "--forwarded") == 0
+    assert run("health", "--read-as", "1", now=datetime.now(UTC)) == 0
+    assert run("health", "--read-as", "1", now=datetime.now(UTC) + timedelta(minutes=5)) == 1
+    assert run("daily", "--inventory") == 0
     inventory = warehouse.table_inventory.read().collect()
     assert values(warehouse.layer_reconciliation.read(), "verdict") == ["exact", "stream_missed_trades"]
     assert values(warehouse.check_results.read(), "status") == ["passed"] * 64
 
-    assert run("daily", "--merge-history", "--days", "2") == 0
+    assert run("compact") == run("publish") == run("repair") == 0
+    assert run("daily", "--merge-history", "--days", "2", "--inventory") == 0
     assert sorted(warehouse.table_inventory.read().collect()) == sorted(inventory)

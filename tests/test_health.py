@@ -39,9 +39,11 @@ def test_an_incident_lasts_until_the_next_good_reading(spark):
     ]
 
 
-def test_a_report_from_some_date_still_sees_the_counter_before_it(warehouse):
-    store(warehouse.heartbeats, [heartbeat(0, 60), heartbeat(288, 60)])
-    assert values(check_health(warehouse, since=day(1)), "aggregator_status") == ["stalled"]
+def test_a_report_from_some_date_sees_the_last_counter_however_old(warehouse):
+    store(warehouse.heartbeats, [heartbeat(0, 1), heartbeat(1, 60), heartbeat(3 * 288, 60)])
+    recent = check_health(warehouse, since=day(3))
+    assert values(recent, "summary") == ["degraded: receiver is unreadable; aggregator is stalled (counter stuck at 60)"]
+    assert recent.exceptAll(check_health(warehouse)).isEmpty()
 
 
 def test_each_degraded_check_is_recorded_once_naming_only_the_failures(warehouse):
@@ -50,6 +52,6 @@ def test_each_degraded_check_is_recorded_once_naming_only_the_failures(warehouse
     check_health(warehouse)
     assert values(check_health(warehouse), "failed_services") == ["", "aggregator", "receiver,aggregator"]
     assert values(warehouse.health_alerts.read(), "summary") == [
-        "degraded: aggregator is stale",
+        "degraded: aggregator is stale (900 s old, limit 180 s)",
         "degraded: receiver is unreadable; aggregator is unreadable",
     ]

@@ -46,7 +46,7 @@ def test_the_first_fetched_copy_wins_and_the_next_midnight_is_out(spark):
         page([wire(MIDNIGHT, "3"), wire(MIDNIGHT + timedelta(days=1))], number=1),
         page([wire(MIDNIGHT, None), wire(MIDNIGHT, "2")], number=0),
     ]
-    kept = pages.dedup_candles(pages.decode_pages(frame(spark, CANDLE_PAGES, landed * 2)))
+    kept = pages.dedup_candles(frame(spark, CANDLE_PAGES, landed * 2))
     assert values(kept, "minute", "close", "copies") == [(MIDNIGHT, None, 3)]
 
 

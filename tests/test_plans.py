@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from candlewick.queries import feed, health, market, reconciliation
+from candlewick.queries import candles, feed, health, market, reconciliation
 from tests.rows import DAY, candle, store
 
 
@@ -19,7 +19,7 @@ def plan_of(spark, data_root, capsys):
 
 def test_each_message_is_matched_and_parsed_once(plan_of):
     plan = plan_of(feed.ohlcv_bars)
-    assert plan.count("regexp_replace(msg_value") == plan.count("parseJson(") == 1
+    assert plan.count("regexp_replace(msg_value") == 2 and plan.count("concat([, ") == 1
     assert "partial_min(opening" in plan
     assert "Python" not in plan
 
@@ -42,6 +42,12 @@ def test_rows_are_only_ever_ordered_within_blocks(plan_of, report):
     assert not re.search("CartesianProduct|NestedLoop", plan)
 
 
+@pytest.mark.parametrize("report, payload", [(feed.replay_lateness, "trade_id"), (candles.dedup_candles, "open_time")])
+def test_decoded_rows_are_shuffled_once(plan_of, report, payload):
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(report))
+    assert sum(payload in columns for columns in shuffled) == 1
+
+
 def test_rankings_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(market.top_movers))
 

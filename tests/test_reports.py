@@ -1,4 +1,4 @@
-"""Every report that SQL can state, against that statement, on intact, damaged and empty tables."""
+"""Every report that SQL can state, against that statement, on intact, odd, damaged and empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -16,6 +16,7 @@ def comparisons(request, spark, data_root, tmp_path_factory):
     intact = data_root / "sf0.01"
     folders = {
         "intact": intact,
+        "odd": data_root / "odd",
         "damaged": write_damaged(intact, tmp_path_factory.mktemp("damaged")),
         "empty": write_empty(intact, tmp_path_factory.mktemp("empty")),
     }
@@ -31,10 +32,12 @@ def comparisons(request, spark, data_root, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", sql.names())
-@pytest.mark.parametrize("tables", ["intact", "damaged", "empty"])
-def test_report_matches_its_sql(comparisons, tables, name):
+@pytest.mark.parametrize("tables", ["intact", "odd", "damaged", "empty"])
+def test_report_matches_its_sql(comparisons, data_root, tables, name):
+    if tables == "odd" and not (data_root / "odd").exists():
+        pytest.skip("there is no dataset called odd")
     comparison = comparisons[tables, name]
-    if (tables, name) == ("empty", "candle_ingest_daily"):
+    if tables == "empty" and name in ("candle_ingest_daily", "ingest_to_warehouse"):
         assert isinstance(comparison.exception(), NothingTradableError)
     else:
         assert comparison.result().num_rows > 0 or tables != "intact"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from candlewick.operators import lookup
 from candlewick.operators.quantiles import exact_median
-from candlewick.operators.sequences import runs_where, with_position, with_previous, with_running
+from candlewick.operators.sequences import range_number, runs_where, with_previous, with_running
 from tests.rows import values
 
 
@@ -45,10 +45,11 @@ def test_a_run_spans_blocks_until_a_row_ends_it(rows):
     ]
 
 
-def test_positions_follow_the_order_through_ties(rows):
+def test_ranges_follow_the_order_and_split_ties(rows):
     order = ["x", "id"]
-    by_position = with_position(rows, order).orderBy("position").select("id").collect()
-    assert by_position == rows.orderBy(*order).select("id").collect()
+    numbers = [number for (number,) in rows.orderBy(*order).select(range_number(rows, order)).collect()]
+    assert numbers == sorted(numbers)
+    assert max(map(numbers.count, numbers)) < len(numbers) / 5
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
