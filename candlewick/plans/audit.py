@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame
 
 from candlewick.operators.bars import repair_bars
 from candlewick.operators.calendar import on_dates
-from candlewick.operators.reconciliation import best_candles, side_by_side, stream_coverage, with_verdict
+from candlewick.operators.reconciliation import (
+    best_candles,
+    reconcile_layers,
+    side_by_side,
+    stream_coverage,
+    with_verdict,
+)
 from candlewick.operators.trades import parse_feed, rejected_records
 from candlewick.plans.layers import Layers, holding
 from candlewick.sources.changes import digests, rebuild_whole, refresh_dates

@@ -47,8 +47,8 @@ def test_chunks_of_hours_and_a_stray_date_change_neither_the_tiles_nor_the_answe
     pairs = {pair: value for pair, value in matrix.stack().items() if pair[0] != pair[1]}
 
     peers = correlation.correlated_peers(market_candles, count=40, block_symbols=20)
-    peers.explain()
-    assert "[0,1]" in capsys.readouterr().out
+    peers.explain(extended=True)
+    assert "explode(sequence(0, 1," in capsys.readouterr().out
     assert {(row.symbol, row.peer): row.correlation for row in peers.collect()} == pytest.approx(pairs)
 
     linked = (matrix >= 0.7).to_numpy() | np.eye(len(matrix), dtype=bool)
