@@ -43,19 +43,19 @@ _IS_OF_CLASS = np.array([[chr(byte) in members for members in _BYTE_CLASSES] for
 
 
 def _structure(texts: list[bytes], words: Words, counts: SparseRows) -> np.ndarray:
-    """Statistics between 0 and 1 of each text's characters, length and repetition."""
+    """Statistics between 0 and 1: classes of characters, length, letters per word and four kinds of repetition."""
     sizes = np.diff(words.offsets)
     n_words, of_text = np.maximum(sizes, 1), owners(words.offsets)
     histograms = np.array([np.bincount(np.frombuffer(text, np.uint8), minlength=256) for text in texts])
-    shares = histograms @ _IS_OF_CLASS / np.maximum(histograms.sum(axis=1, keepdims=True), 1)
+    of_class, n_bytes = histograms @ _IS_OF_CLASS, histograms.sum(axis=1)
+    shares = of_class / np.maximum(n_bytes, 1)[:, None]
 
     follows = np.flatnonzero(of_text[1:] == of_text[:-1])
     first, second = words.hashes[follows], words.hashes[follows + 1]
     pairs = count_hashed(hash_columns([first, second]), of_text[follows], len(texts), 30)
     statistics = [
         np.log1p(sizes) / 12,
-        row_sums(words.lengths, words.offsets) / n_words / 20,
-        row_sums(words.lengths <= 3, words.offsets) / n_words,
+        (n_bytes - of_class[:, 1:].sum(axis=1)) / n_words / 20,
         row_sums(counts.values - 1, counts.offsets) / n_words,
         np.sqrt(row_sums(counts.values * (counts.values - 1), counts.offsets)) / n_words,
         np.bincount(of_text[follows], first == second, len(texts)) / n_words,
