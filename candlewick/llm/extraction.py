@@ -19,7 +19,7 @@ from candlewick.llm.text import per_text
 from candlewick.sources.scratch import materialize
 
 MAX_DEPTH = 7
-MIN_LEAF_BLOCKS = 12
+LEAF_COST = 12
 SAMPLE_BLOCKS = 100_000
 
 
@@ -49,24 +49,24 @@ class Split:
     above: "Split | bool"
 
 
-def _grow(features: np.ndarray, is_main: np.ndarray, depth: int, min_leaf: int) -> Split | bool:
-    """Split greedily where the Gini impurity falls most. A tie goes to the earlier feature and the lower threshold."""
+def _grow(features: np.ndarray, is_main: np.ndarray, depth: int, leaf_cost: float) -> tuple[Split | bool, float]:
+    """Split greedily where the Gini impurity falls most. A tie goes to the earlier feature and the lower threshold.
+
+    Returns the tree and its cost: its mistakes, plus `leaf_cost` for each leaf. Branches that do not pay are pruned.
+    """
     size, kept = len(is_main), is_main.sum()
-    verdict = bool(2 * kept >= size)
-    if not depth or kept in (0, size) or size < 2 * min_leaf:
-        return verdict
+    leaf = bool(2 * kept >= size), min(kept, size - kept) + leaf_cost
+    if not depth or kept in (0, size) or (features == features[0]).all():
+        return leaf
     order = np.argsort(features.T, axis=1)
     values, below = np.take_along_axis(features.T, order, axis=1), np.arange(1, size)
     kept_below = np.cumsum(is_main[order], axis=1)[:, :-1]
-    purity = kept_below**2 / below + (kept - kept_below) ** 2 / (size - below)
-    purity *= (values[:, 1:] > values[:, :-1]) & (below >= min_leaf) & (size - below >= min_leaf)
-    if not purity.any():
-        return verdict
+    purity = (kept_below**2 / below + (kept - kept_below) ** 2 / (size - below)) * (values[:, 1:] > values[:, :-1])
     feature, place = np.unravel_index(purity.argmax(), purity.shape)
     threshold = float(values[feature, place : place + 2].mean())
     is_low = features[:, feature] <= threshold
-    at_most, above = (_grow(features[side], is_main[side], depth - 1, min_leaf) for side in (is_low, ~is_low))
-    return at_most if at_most == above else Split(Features._fields[feature], threshold, at_most, above)
+    trees, costs = zip(*[_grow(features[side], is_main[side], depth - 1, leaf_cost) for side in (is_low, ~is_low)])
+    return (Split(Features._fields[feature], threshold, *trees), sum(costs)) if sum(costs) < leaf[1] else leaf
 
 
 def _keeps(tree: Split | bool, features: Column) -> Column:
@@ -89,13 +89,16 @@ def default_labelled_blocks(spark: SparkSession) -> DataFrame:
 
 
 def train_block_tree(
-    blocks: DataFrame, max_depth: int = MAX_DEPTH, min_leaf: int = MIN_LEAF_BLOCKS, sample_blocks: int = SAMPLE_BLOCKS
+    blocks: DataFrame, max_depth: int = MAX_DEPTH, leaf_cost: float = LEAF_COST, sample_blocks: int = SAMPLE_BLOCKS
 ) -> Split | bool:
-    """Fit a tree to at most `sample_blocks` labelled blocks. Null labels are ignored; with none, it keeps every block."""
+    """Fit a tree to at most `sample_blocks` labelled blocks. Each leaf must save `leaf_cost` mistakes.
+
+    Null labels are ignored. With no label at all, the tree keeps every block.
+    """
     sample = bounded_sample(blocks.dropna(subset=["is_main"]), draw("text", "features"), F.lit(1), sample_blocks)
     table = sample.select("features", "is_main").toArrow()
     features = from_lists(table["features"])[0].reshape(-1, len(Features._fields))
-    return _grow(features, table["is_main"].to_numpy(), max_depth, min_leaf)
+    return _grow(features, table["is_main"].to_numpy(), max_depth, leaf_cost)[0]
 
 
 def main_text(html: Column, tree: Split | bool) -> Column:

@@ -4,7 +4,9 @@ The features follow Kohlschütter et al., "Boilerplate Detection using Shallow T
 density of a block and its two neighbours. A few more say where the block stands in the page's markup.
 """
 
+import math
 import re
+import zlib
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -21,7 +23,12 @@ _PROSE = frozenset("blockquote caption dd dt figcaption li p pre td th".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Elements whose end tag may be left out, by the start tags that end them.
-_ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr"}} | dict.fromkeys(("td", "th"), {"td", "th", "tr"})
+_ENDED_BY = {
+    "li": {"li"},
+    "tr": {"tr"},
+    **dict.fromkeys(("dd", "dt"), {"dd", "dt"}),
+    **dict.fromkeys(("td", "th"), {"td", "th", "tr"}),
+}
 
 # Tags, and words in a class, id or role, that mark page furniture or the article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
@@ -38,11 +45,12 @@ _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _MODIFIER = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _CUT_OFF_MARKUP = re.compile(r"<(?:[a-zA-Z/!?]|$)")
+_LONG_REFERENCE = re.compile(r"&#0*([0-9]{8})[0-9]*")
 _WRAPPER_SHARE = 0.6
 
 
 class Features(NamedTuple):
-    """What the classifier knows of a block. Shares are of the page's unlinked words outside furniture."""
+    """What the classifier knows of a block. Shares are whole percents of the page's unlinked words outside furniture."""
 
     words: float
     link_density: float
@@ -67,7 +75,9 @@ class _Element:
     tag: str
     parent: "_Element | None"
     is_hidden: bool = False
-    classes: str = ""
+    is_named: bool = False
+    has_children: bool = False
+    style: int = 0
     is_furniture: bool = False
     is_header: bool = False
     is_article: bool = False
@@ -82,12 +92,14 @@ class _Element:
 
 
 def _marked(element: _Element, attributes: dict[str, str]) -> _Element:
-    """Note what an element's tag and names say about it."""
+    """Note what an element's tag and names say about it. Its `style` stands for the tags and classes down to it."""
     described = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
     words = [] if element.tag in ("html", "body") else _NAME.findall(_MODIFIER.sub("", described))
     names = {element.tag, *map(str.lower, words)}
     element.is_furniture = element.tag in _FURNITURE_TAGS or not names.isdisjoint(_FURNITURE_NAMES)
-    element.is_header, element.classes = "header" in names, attributes.get("class", "")
+    element.is_header, element.is_named = "header" in names, bool(attributes.get("class"))
+    element.style = zlib.crc32(f"/{element.tag}.{attributes.get('class', '')}".encode(), element.parent.style)
+    element.parent.has_children = True
     element.is_article = not element.is_furniture and not names.isdisjoint(_ARTICLE_NAMES)
     element.holds_main, element.holds_headline = element.tag == "main", element.tag == "h1"
     return element
@@ -152,9 +164,9 @@ class _Segmenter(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         self._in_link &= tag not in ("a", "li", "nav", "td")
-        if self._open[tag]:
-            while self._close() != tag:
-                pass
+        still_open = self._open[tag] - 1
+        while self._open[tag] > still_open >= 0:
+            self._close()
 
     def handle_data(self, data: str) -> None:
         if not self._current.is_hidden:
@@ -169,7 +181,7 @@ class _Segmenter(HTMLParser):
 
     def read(self, html: str) -> None:
         """Read a whole page. A tag or comment that the page's end cuts off is not text."""
-        self.feed(html)
+        self.feed(_LONG_REFERENCE.sub(r"&#\1", html))
         if not _CUT_OFF_MARKUP.match(self.rawdata):
             self.close()
         while self._current.parent:
@@ -197,43 +209,47 @@ def _mark_regions(elements: list[_Element], blocks: list[_Block]) -> None:
             element.furniture = None
 
 
-def _mark_story(elements: list[_Element], blocks: list[_Block]) -> None:
-    """Find the story, and count for each element in it the generic boxes around it that hold little of its text.
+def _find_story(elements: list[_Element], headlines: list[_Element]) -> _Element:
+    """The smallest element with the headline and much of the text, or else with most of it, or the article around it."""
+    page_words = elements[0].plain_words
 
-    The story is the smallest element that holds the headline and much of the text. Without a headline it is the
-    smallest box that holds most of the text.
-    """
+    def around(headline: _Element) -> _Element:
+        element, much = headline, max(0.3 * (page_words - headline.plain_words), 1)
+        while element.parent and element.plain_words - headline.plain_words < (1 if element.tag == "article" else much):
+            element = element.parent
+        return element
+
+    boxes = [box for box in reversed(elements) if box.has_children and 2 * box.plain_words > page_words]
+    story = article = min([*map(around, headlines)] or boxes or elements[:1], key=lambda element: element.plain_words)
+    while article.in_article and not article.is_article:
+        article = article.parent
+    return article if article.is_article else story
+
+
+def _mark_story(elements: list[_Element], blocks: list[_Block]) -> None:
+    """Count for each element in the story the generic boxes around it whose style holds little of the text."""
     plain = [block for block in blocks if not block.element.furniture and block.words > block.link_words]
     for block in plain:
         block.element.plain_words += block.words - block.link_words
+    styles = Counter()
     for element in reversed(elements[1:]):
         element.parent.plain_words += element.plain_words
+        styles[element.style] += element.plain_words
 
-    def around(headline: _Element) -> _Element:
-        element, needed = headline, max(0.3 * (elements[0].plain_words - headline.plain_words), 1)
-        while element.parent and element.plain_words - headline.plain_words < (1 if element.tag == "article" else needed):
-            element = element.parent
-        return element
-
-    stories = [around(element) for element in dict.fromkeys(block.element for block in plain) if element.tag == "h1"]
-    boxes = [box for box in elements if box.tag not in _PROSE - {"td"} and 2 * box.plain_words > elements[0].plain_words]
-    story = min(stories or boxes[::-1] or elements[:1], key=lambda element: element.plain_words)
+    story = _find_story(elements, [block.element for block in plain if block.element.tag == "h1"])
     story.boxes_in_story = 0
     for element in elements[1:]:
         if element.parent.boxes_in_story >= 0:
-            is_small_box = element.tag == "div" and 3 * element.plain_words < story.plain_words
+            is_small_box = element.tag == "div" and 3 * styles[element.style] < story.plain_words
             element.boxes_in_story = element.parent.boxes_in_story + is_small_box
-
-
-def _style(element: _Element) -> tuple:
-    """What the paragraphs of one text have in common."""
-    return element.parent, element.tag, element.classes
+        elif element.style == story.style and element.is_named and element.tag != "article":
+            element.boxes_in_story = 0
 
 
 def text_blocks(html: str) -> list[tuple[str, Features]]:
     """The blocks of a page in order, with character references decoded and white space collapsed.
 
-    Block-level tags and two line breaks in a row end a block. Scripts, styles, controls and hidden elements give no text.
+    Block-level tags and two line breaks in a row end a block. Scripts, controls and hidden elements give no text.
     """
     page = _Segmenter()
     page.read(html)
@@ -242,10 +258,12 @@ def text_blocks(html: str) -> list[tuple[str, Features]]:
     has_article = any(block.element.in_article and not block.element.furniture for block in page.blocks)
     styles = Counter()
     for block in page.blocks:
-        styles[_style(block.element)] += 0 if block.element.furniture else block.words - block.link_words
-    all_words = max(page.elements[0].plain_words, 1)
+        styles[block.element.style] += 0 if block.element.furniture else block.words - block.link_words
     measures = [(0, 0), *((block.words, block.link_words / block.words) for block in page.blocks), (0, 0)]
 
+    def share(words: int) -> int:
+        return math.ceil(100 * words / max(page.elements[0].plain_words, 1))
+
     def describe(place: int, element: _Element) -> Features:
         is_heading, is_prose = element.tag in _HEADINGS, element.tag in _PROSE
         container = element.parent if is_heading or is_prose else element
@@ -260,9 +278,9 @@ def text_blocks(html: str) -> list[tuple[str, Features]]:
             has_article,
             element.boxes_in_story >= 0,
             max(element.boxes_in_story, 0),
-            container.plain_words / all_words,
+            share(container.plain_words),
             container.link_words / container.words,
-            styles[_style(element)] / all_words,
+            share(styles[element.style]),
         )
 
     return [(block.text, describe(place, block.element)) for place, block in enumerate(page.blocks)]

@@ -62,6 +62,8 @@ def _page(number: int) -> tuple[str, str]:
         lambda: f"<ul><li>{keep(1, 15)}<li>{keep(1, 5)}</ul>": 1.5,
         lambda: f"<blockquote><p>{keep(2, 40)}</p></blockquote>": 1,
         lambda: f"<table><tr><td>{keep(1, 3)}<td>{keep(1, 6)}</table>": 1,
+        lambda: f'<div class="wide"><pre>{keep(2, 30)}</pre></div>': 1,
+        lambda: f'<div class="b{number}">{filler(3, 25)}</div>': 1,
         lambda: part("advert", filler(3, 16)): 1,
         lambda: f'<p class="notice">{filler(3, 40)}</p>' * (style < 2): 1.5,
         lambda: part("form", f"<p>{filler(4, 20)}</p>"): 0.5,
@@ -69,11 +71,15 @@ def _page(number: int) -> tuple[str, str]:
         lambda: links(3, 8): 0.5,
     }
     headline = f"<h1>{keep(1, 14)}</h1>" if chance.random() < 0.9 else ""
-    body = f"<{paragraph}>{keep(2, 12) if style < 2 and chance.random() < 0.3 else keep(40, 200)}</{paragraph}>"
-    body += "".join(write() for write in chance.choices(list(passages), list(passages.values()), k=chance.randint(0, 9)))
-    article = part("article", headline + (f"<div>{body}</div>" if chance.random() < 0.3 else body))
+    pieces = [f"<{paragraph}>{keep(2, 12) if style < 2 and chance.random() < 0.3 else keep(40, 200)}</{paragraph}>"]
+    pieces += [write() for write in chance.choices(list(passages), list(passages.values()), k=chance.randint(0, 9))]
+    if chance.random() < 0.15:
+        pieces = [f'<div class="row">{piece}</div>' for piece in pieces]
+    body = f"<div>{''.join(pieces)}</div>" if chance.random() < 0.3 else "".join(pieces)
     remarks = "".join(f'<div><a href="/">{filler(1, 2)}</a><p>{filler(3, 50)}</p></div>' for _ in range(3))
-    column = article + part("comments", f"<h3>{filler(1, 2)}</h3>{remarks}", 0.4)
+    comments = part("comments", f"<h3>{filler(1, 2)}</h3>{remarks}", 0.4)
+    inside, after = (comments, "") if chance.random() < 0.3 else ("", comments)
+    column = part("article", headline + body + inside) + after
     sidebar = part("sidebar", f"<h3>{filler(1, 3)}</h3><p>{filler(5, 40)}</p>{links(2, 8)}", 0.6)
     columns = chance.sample([part("main", column) if chance.random() < 0.5 else column, sidebar], 2)
     page = [

@@ -26,6 +26,12 @@ PAGES = {
     "one big form": f"<form><div>{MENU}</div><div><h1>A title</h1>{BODY}</div><button>Send</button></form>",
     "boxes for paragraphs": f"""<div>{MENU}</div><div><h1>A title</h1><div>{"</div><div>".join(ARTICLE[1:])}</div>
         <div class="x7">Buy it now</div><p class="promo">{REMARK}</p></div>""",
+    "sections without a headline": f"""<header><h1>Site name</h1></header><article><section><h2>A title</h2>
+        <p>{FIRST}</p></section><section><p>{"<p>".join(ARTICLE[2:])}</section></article><div>Ours</div>""",
+    "a box around each paragraph": f"""<div>{MENU}</div><article><h1>A title</h1><div class="r"><p>
+        {'</div><div class="r"><p>'.join(ARTICLE[1:])}</div></article>""",
+    "two halves": f"""<div class="k1"><h1>A title</h1><p>{FIRST}</div><div class="k2">Buy it now</div>
+        <div class="k1"><p>{"<p>".join(ARTICLE[2:])}</div><div class="k3"><p>All of this is ours</div>""",
     "bare": f"<div>{MENU}</div><h1>A title</h1>{BODY}<footer>Ours</footer>",
 }
 
@@ -49,8 +55,10 @@ def extract(spark, tree, pages):
         ('<p>a<span hidden><span>b</span>c</span>d<div style="display: none"><p>e</div>f', ["ad", "f"]),
         ('<p title="a>b">cut off<a href="/unfin', ["cut off"]),
         ("</div><![weird]><p>1 < 2 & R&D", ["1 < 2 & R&D"]),
+        ("&#" + "9" * 5000 + ";&#" + "0" * 5000 + "65;", ["\ufffdA"]),
         ("<div>" * 5000 + "deep", ["deep"]),
     ],
+    ids=range(8),
 )
 def test_blocks_of_untidy_markup(html, blocks):
     assert [text for text, _ in text_blocks(html)] == blocks
@@ -81,5 +89,5 @@ def test_null_empty_repeated_and_very_long_pages(spark, tree):
 def test_a_tree_follows_its_labels_and_keeps_everything_without_any(spark):
     page = f"<p>tiny<p>{FIRST}"
     labelled = label_blocks(spark.createDataFrame([(page, "tiny"), (page, None), (None, "")], "html string, text string"))
-    assert extract(spark, train_block_tree(labelled, min_leaf=1), [page]) == ["tiny"]
+    assert extract(spark, train_block_tree(labelled, leaf_cost=0), [page]) == ["tiny"]
     assert extract(spark, train_block_tree(labelled.limit(0)), [page]) == [f"tiny\n{FIRST}"]
