@@ -20,8 +20,8 @@ from candlewick.sources.scratch import materialize
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, fitted to the labelled ones, takes for junk."""
-    labels = read_corpus_table(spark, sf_dir, "labels")
-    return keep_good(docs, train_quality_classifier(docs, labels, QUALITY_METADATA))
+    corpus, labels = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    return keep_good(docs, train_quality_classifier(corpus, labels, QUALITY_METADATA))
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
