@@ -66,7 +66,7 @@ class Features(NamedTuple):
     in_story: float
     boxes_in_story: float
     container_share: float
-    container_link_density: float
+    link_density_beside: float
     style_share: float
 
 
@@ -279,7 +279,7 @@ def text_blocks(html: str) -> list[tuple[str, Features]]:
             element.boxes_in_story >= 0,
             max(element.boxes_in_story, 0),
             share(container.plain_words),
-            container.link_words / container.words,
+            (container.link_words - page.blocks[place].link_words) / container.words,
             share(styles[element.style]),
         )
 
