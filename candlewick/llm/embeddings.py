@@ -3,13 +3,14 @@
 Each pass orders a label's vectors by the signs of 64 random projections and compares every vector with a window of
 its neighbours. The pairs of all passes are united into groups. Vectors travel through the passes as one byte per
 component, with a bound on the error that this causes, so no pair in a window is lost to it. A window cannot hold a
-large group of near copies, so the links inside each group are then counted exactly, in double precision.
+large group of near copies, so the links inside each group are then counted exactly, in double precision. Those near a
+large group's centre are all linked with each other by the triangle inequality, and need no comparison.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from hashlib import blake2b
 
 import numpy as np
@@ -17,17 +18,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.llm.arrays import from_binary, from_lists, run_starts, to_binary
+from candlewick.llm.arrays import from_binary, from_lists, offsets_of, run_starts, to_binary, to_lists
 from candlewick.llm.frames import broadcast_if_small
 from candlewick.llm.graph import components, stars
 from candlewick.llm.neighbours import neighbour_links
-from candlewick.llm.tiles import block_of, over_tiles
+from candlewick.llm.tiles import block_of, over_open_pairs
 from candlewick.sources.scratch import materialize
 
 MIN_COSINE = 0.93
 
 _KEY_BITS = 64
 _FLOAT_ERROR = 1e-4
+_DOUBLE_ERROR = 1e-9
 
 
 @dataclass(frozen=True)
@@ -115,6 +117,38 @@ def _count_links(tile: pa.RecordBatch, min_cosine: float) -> dict[str, np.ndarra
     return {"a": nodes[roots], "b": nodes, "linked": linked.astype(np.int64)}
 
 
+def _centre(rows: pa.Table) -> pa.Table:
+    units = _unit_vectors(rows["vector"])
+    centre = units.sum(axis=0) if units.sum(axis=0).any() else units[0]
+    return pa.table({"group": rows["group"][:1], "centre": to_lists(centre, offsets_of([len(centre)]))})
+
+
+def _cosines(vectors: pa.Array, centres: pa.Array) -> pa.Array:
+    sizes, cosines = vectors.value_lengths().to_numpy(), np.zeros(len(vectors))
+    for alike in (sizes == size for size in np.unique(sizes)):
+        cosines[alike] = (_unit_vectors(vectors.filter(alike)) * _unit_vectors(centres.filter(alike))).sum(axis=1)
+    return pa.array(cosines)
+
+
+def _group_links(members: DataFrame, min_cosine: float, block_vectors: int) -> DataFrame:
+    """Stored rows whose `linked` add up to each node `b`'s links in its group, and whose (`a`, `b`) connect them."""
+    large = members.groupBy("group").agg(F.ceil(F.count("*") / block_vectors).alias("blocks")).where("blocks > 1")
+    large, marked, settled = materialize(large), members.withColumn("in_core", F.lit(False)), []
+    if not large.isEmpty():
+        one_block = members.join(broadcast_if_small(large), "group").where(block_of("node", "blocks") == 0)
+        centres = materialize(one_block.groupBy("group").applyInArrow(_centre, "group long, centre array<double>"))
+        half_angle = math.sqrt((1 + min_cosine) / 2) + _DOUBLE_ERROR
+        core = members.join(centres, "group").where(F.arrow_udf(_cosines, "double")("vector", "centre") >= half_angle)
+        core = materialize(core.select("group", "node", "copies"))
+        totals = materialize(core.groupBy("group").agg(F.min("node").alias("a"), F.sum("copies").alias("total")))
+        settled = [core.join(broadcast_if_small(totals), "group").selectExpr("a", "node", "total - copies")]
+        flags = broadcast_if_small(core.selectExpr("node", "true AS in_core"))
+        marked = members.join(flags, "node", "left").fillna({"in_core": False})
+    count_links = partial(_count_links, min_cosine=min_cosine)
+    compared = over_open_pairs(marked, F.lit(1 / block_vectors), count_links, "a long, b long, linked long")
+    return materialize(reduce(DataFrame.union, settled, compared))
+
+
 def embedding_classes(vectors: DataFrame, min_cosine: float = MIN_COSINE, search: Passes = Passes()) -> DataFrame:
     """For each row of (vec_id, embedding, label): vec_id, n_links and component_id, the least vec_id it can reach.
 
@@ -138,13 +172,8 @@ def embedding_classes(vectors: DataFrame, min_cosine: float = MIN_COSINE, search
     compare = partial(_close_neighbours, window=search.window, min_cosine=min_cosine)
     grouped = materialize(components(neighbour_links(entries, compare, search.window)).toDF("node", "group"))
 
-    groups = materialize(grouped.groupBy("group").agg(F.ceil(F.count("*") / search.block_vectors).alias("blocks")))
-    members = nodes.select("node", "vector", "copies").join(broadcast_if_small(grouped), "node")
-    members = members.join(broadcast_if_small(groups), "group")
-    count_links, partners = partial(_count_links, min_cosine=min_cosine), F.expr("sequence(0, blocks - 1)")
-    links = over_tiles(members, block_of("node", "blocks"), partners, count_links, "a long, b long, linked long")
-    links = materialize(links)
-
+    members = materialize(nodes.select("node", "vector", "copies").join(broadcast_if_small(grouped), "node"))
+    links = _group_links(members, min_cosine, search.block_vectors)
     degrees = links.groupBy(F.col("b").alias("node")).agg(F.sum("linked").alias("linked"))
     linked = nodes.join(degrees, "node", "left").join(components(links), "node", "left")
     linked = linked.selectExpr(

@@ -26,7 +26,7 @@ from candlewick.llm.frames import ROW_KEY, broadcast_if_small, keyed, row_key
 from candlewick.llm.graph import components, stars
 from candlewick.llm.neighbours import neighbour_links
 from candlewick.llm.text import SPACED_WORD, per_text, split_words
-from candlewick.llm.tiles import block_of, over_tiles
+from candlewick.llm.tiles import block_of, over_open_pairs, over_tiles
 from candlewick.sources.scratch import materialize
 
 SHINGLE_WORDS = 5
@@ -34,6 +34,7 @@ MIN_PERCENT = 80
 
 _MARGIN_DEVIATIONS = 4.5
 _MATRIX_CELLS = 1 << 23
+_FAN_OUT = 8
 
 
 @dataclass(frozen=True)
@@ -139,13 +140,14 @@ def _confirm(tile: pa.RecordBatch, shingle_words: int, min_percent: int) -> dict
 def _confirmed_components(members: DataFrame, confirm: partial, forest: Forest) -> DataFrame:
     """The true components inside each group of stored members, which have node, group, n_shingles and text.
 
-    Every block first meets its group's block 0. That settles small groups, and joins nearly all of a large group of
-    near copies in linear time. Only the members left outside a large group's biggest component then meet all others.
+    A group's blocks form a tree, and each first meets its parent. That settles small groups, and joins nearly all of a
+    large group of near copies in linear time. Only the members left outside its biggest component then meet all others.
     """
     load = F.greatest("n_shingles", F.lit(forest.min_node_shingles)) / forest.block_shingles
     groups = materialize(members.groupBy("group").agg(F.ceil(F.sum(load)).alias("blocks")))
     members = members.join(broadcast_if_small(groups), "group")
-    partners = F.expr("IF(block = 0 AND blocks > 1, sequence(1, blocks - 1), array(0))")
+    family = f"array_prepend(sequence({_FAN_OUT} * block + 1, {_FAN_OUT} * (block + 1)), (block - 1) div {_FAN_OUT})"
+    partners = F.expr(f"filter({family}, other -> other < blocks AND (other != block OR blocks = 1))")
     links = materialize(over_tiles(members, block_of("node", "blocks"), partners, confirm, "a long, b long"))
     found = materialize(components(links))
     if groups.where("blocks > 2").isEmpty():
@@ -154,16 +156,9 @@ def _confirmed_components(members: DataFrame, confirm: partial, forest: Forest)
     crowd = members.where("blocks > 2").join(broadcast_if_small(found), "node", "left")
     crowd = crowd.withColumn("component", F.coalesce("component", "node"))
     parts = crowd.groupBy("group", "component").agg(F.sum(load).alias("load"))
-    cores = parts.groupBy("group").agg(
-        F.max_by("component", "load").alias("core"),
-        F.ceil(F.max("load")).alias("core_blocks"),
-        F.ceil(F.sum("load") - F.max("load")).alias("loose_blocks"),
-    )
-    crowd = crowd.join(broadcast_if_small(materialize(cores.where("loose_blocks > 0"))), "group")
-    in_core = F.col("component") == F.col("core")
-    block = F.when(in_core, F.col("loose_blocks") + block_of("node", "core_blocks"))
-    partners = F.expr("sequence(0, loose_blocks - 1 + IF(component = core, 0, core_blocks))")
-    more = over_tiles(crowd, block.otherwise(block_of("node", "loose_blocks")), partners, confirm, "a long, b long")
+    cores = materialize(parts.groupBy("group").agg(F.max_by("component", "load").alias("core")))
+    crowd = crowd.join(broadcast_if_small(cores), "group").withColumn("in_core", F.expr("component = core"))
+    more = over_open_pairs(crowd, load, confirm, "a long, b long")
     return materialize(components(materialize(more).union(found.select("component", "node"))))
 
 

@@ -12,6 +12,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.llm.frames import broadcast_if_small
+from candlewick.sources.scratch import materialize
+
 _TILE = ["group", "low", "high"]
 _TILES_PER_BATCH = 500
 
@@ -53,3 +56,21 @@ def over_tiles(
     copies = members.withColumn("block", block).withColumn("partner", F.explode(partners))
     copies = copies.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
     return copies.drop("partner").repartition(*_TILE).sortWithinPartitions(*_TILE).mapInArrow(summarise_all, schema)
+
+
+def over_open_pairs(
+    members: DataFrame, load: Column, summarise: Callable[[pa.RecordBatch], Mapping[str, np.ndarray]], schema: str
+) -> DataFrame:
+    """Bring every pair of a `group` into one tile, except those settled already because both are `in_core`.
+
+    `load` is the share of a block that a member takes up.
+    """
+    sizes = members.groupBy("group").agg(
+        F.ceil(F.sum(F.when(F.col("in_core"), load).otherwise(0))).alias("core_blocks"),
+        F.ceil(F.sum(F.when(F.col("in_core"), 0).otherwise(load))).alias("loose_blocks"),
+    )
+    members = members.join(broadcast_if_small(materialize(sizes.where("loose_blocks > 0"))), "group")
+    core_block = F.col("loose_blocks") + block_of("node", "core_blocks")
+    block = F.when(F.col("in_core"), core_block).otherwise(block_of("node", "loose_blocks"))
+    partners = F.expr("sequence(0, loose_blocks - 1 + IF(in_core, 0, core_blocks))")
+    return over_tiles(members, block, partners, summarise, schema)
