@@ -40,7 +40,8 @@ def _over_tiles(
         .selectExpr("symbol", "chunk", "points.hour AS hours", "points.change_pct AS returns")
     )
     can_correlate = f"sum(size(hours)) >= {MIN_SHARED_HOURS} AND min(array_min(returns)) < max(array_max(returns))"
-    symbols = materialize(series.groupBy("symbol").agg(F.expr(can_correlate).alias("usable")).where("usable").drop("usable"))
+    judged = series.groupBy("symbol").agg(F.expr(can_correlate).alias("can_correlate"))
+    symbols = materialize(judged.where("can_correlate").select("symbol"))
     blocks = max(1, math.ceil(symbols.count() / block_symbols))
 
     # Each symbol also has a row without a chunk. These sort first, and tell a task who is in its tile.

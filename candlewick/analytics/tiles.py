@@ -78,7 +78,9 @@ def _pairwise(left: np.ndarray, right: np.ndarray) -> _Moments:
     off_x, off_y = x @ has_y.T / np.maximum(shared, 1), has_x @ y.T / np.maximum(shared, 1)
     raw_x, raw_y = (x * x) @ has_y.T, has_x @ (y * y).T
     squares_x, squares_y = raw_x - shared * off_x**2, raw_y - shared * off_y**2
-    moments = _Moments(shared, centre_x + off_x, centre_y.T + off_y, squares_x, squares_y, x @ y.T - shared * off_x * off_y)
+    moments = _Moments(
+        shared, centre_x + off_x, centre_y.T + off_y, squares_x, squares_y, x @ y.T - shared * off_x * off_y
+    )
     doubtful = (shared > 0) & ((squares_x <= _CANCELLATION * raw_x) | (squares_y <= _CANCELLATION * raw_y))
     for row in np.flatnonzero(doubtful.any(axis=1)):
         for moment, exact in zip(moments[1:], _direct_moments(left[row], right[doubtful[row]])):

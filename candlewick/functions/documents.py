@@ -54,7 +54,8 @@ def has_member(parsed: Column, key: str) -> Column:
 
 def member(parsed: Column, key: str) -> Column:
     """The last value under a case-sensitive key, or null if it is absent or JSON null."""
-    return F.try_element_at(F.filter(F.map_entries(parsed), lambda entry: entry["key"] == f"|{key}"), F.lit(-1))["value"]
+    entries = F.filter(F.map_entries(parsed), lambda entry: entry["key"] == f"|{key}")
+    return F.try_element_at(entries, F.lit(-1))["value"]
 
 
 def as_object(value: Column) -> Column:

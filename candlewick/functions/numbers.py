@@ -38,7 +38,8 @@ def ordered_decimal(text: ColumnOrName) -> Column:
     further = F.rtrim(F.substr(text, cut + 1), F.lit("0"))
     below_zero = F.concat(F.lit("-"), F.translate(further, "0123456789", "9876543210"), F.lit(":"))
     rest = F.when(text.startswith("-") & (further != ""), below_zero).otherwise(F.concat(F.lit("0"), further))
-    return F.when(is_plain_decimal(text), F.struct(F.left(text, cut).try_cast(AMOUNT).alias("amount"), rest.alias("rest")))
+    amount = F.left(text, cut).try_cast(AMOUNT)
+    return F.when(is_plain_decimal(text), F.struct(amount.alias("amount"), rest.alias("rest")))
 
 
 def whole_number(text: Column) -> Column:

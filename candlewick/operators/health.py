@@ -86,7 +86,9 @@ def health_report(statuses: DataFrame, policies: Mapping[str, Policy] = POLICIES
         *[status[service].alias(f"{service}_status") for service in policies],
         is_healthy.alias("is_healthy"),
         F.concat_ws(",", *failed).alias("failed_services"),
-        F.when(is_healthy, "healthy").otherwise(F.concat(F.lit("degraded: "), F.concat_ws("; ", *findings))).alias("summary"),
+        F.when(is_healthy, "healthy").otherwise(
+            F.concat(F.lit("degraded: "), F.concat_ws("; ", *findings))
+        ).alias("summary"),
     )
 
 

@@ -125,7 +125,9 @@ def key_frames(feed: DataFrame) -> DataFrame:
     """Give each enveloped frame its symbol as `route_key`, and any other none. Nothing else is validated."""
     frames = _read_frames(feed).withColumn("s", member(as_object(member(F.col("frame"), "data")), "s"))
     symbol = F.coalesce(F.get("usual", 0), as_string(F.col("s")))
-    return frames.select(*ARRIVAL_ORDER, "msg_value", computed_once(route_key=symbol), utc_date("received_at").alias("dt"))
+    return frames.select(
+        *ARRIVAL_ORDER, "msg_value", computed_once(route_key=symbol), utc_date("received_at").alias("dt")
+    )
 
 
 def route_frames(feed: DataFrame) -> DataFrame:

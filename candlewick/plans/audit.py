@@ -30,7 +30,8 @@ def build_reconciliation(warehouse: Warehouse, volume_tolerance: Fraction | None
 
 def build_coverage(warehouse: Warehouse) -> None:
     """Rebuild the stream's coverage of every symbol-day."""
-    rebuild_whole(warehouse, "stream_coverage", stream_coverage(warehouse.raw_candles.read(), warehouse.raw_bars.read()))
+    covered = stream_coverage(warehouse.raw_candles.read(), warehouse.raw_bars.read())
+    rebuild_whole(warehouse, "stream_coverage", covered)
 
 
 def refresh_reconciliation(warehouse: Warehouse, layers: Layers, redo: Sequence[date] = ()) -> None:
@@ -64,7 +65,8 @@ def publish_candles(warehouse: Warehouse) -> None:
         return best_candles(candles, layers.settled_bars(days)).where(on_dates("dt", days))
 
     def version(day: str) -> str:
-        return f"{[layers.candles[filed].digest for filed in holding(layers.candles, [day])]} {layers.bars_version([day])}"
+        of_candles = [layers.candles[filed].digest for filed in holding(layers.candles, [day])]
+        return f"{of_candles} {layers.bars_version([day])}"
 
     days = {day for state in (*layers.candles.values(), *layers.bars.values()) for day in state.days}
     refresh_dates(warehouse, "serving_candles", {date.fromisoformat(day): version(day) for day in days}, published)

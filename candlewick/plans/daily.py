@@ -29,8 +29,10 @@ def _load_changed(
 ) -> list[DateOutcome]:
     """Load the dates whose source differs from what was `loaded`. One that does not load is tried again next time."""
     due = sorted({*loaded.differing(versions), *redo} & versions.keys())
+    loaded.save(loaded.values | dict.fromkeys(due, "unfinished"))
     outcomes = load(dates=due) if due else []
-    loaded.save(loaded.values | {outcome.day: versions[outcome.day] for outcome in outcomes if outcome.status == "loaded"})
+    done = {outcome.day: versions[outcome.day] for outcome in outcomes if outcome.status == "loaded"}
+    loaded.save(loaded.values | done)
     return outcomes
 
 
@@ -57,8 +59,14 @@ def run_daily(
     """
     redo = dates or ()
 
+    def loaded_into(name: str) -> Notes:
+        notes = Notes(warehouse, f"inputs_of_{name}")
+        if not warehouse.table(name).exists():
+            notes.save({})
+        return notes
+
     def candles() -> list[DateOutcome]:
-        loaded, held = Notes(warehouse, "inputs_of_raw_candles"), date_states(warehouse, "raw_candles")
+        loaded, held = loaded_into("raw_candles"), date_states(warehouse, "raw_candles")
         loaded.save({day: version for day, version in loaded.values.items() if day in held})
         bronze = digests(date_states(warehouse, "bronze_candles"))
         versions = {day: version for day, version in bronze.items() if day in loaded.values or day not in held}
@@ -69,11 +77,11 @@ def run_daily(
         (tracked,) = warehouse.symbol_universe.read().agg(digest(warehouse.symbol_universe)).first()
         answers = digests(date_states(warehouse, "symbol_responses", "snapshot_date"))
         versions = {day: f"{version} {tracked}" for day, version in answers.items()}
-        loaded = Notes(warehouse, "inputs_of_symbol_snapshots")
+        loaded = loaded_into("symbol_snapshots")
         return _load_changed(loaded, versions, partial(load_snapshots, warehouse, run_time), redo)
 
     def bars() -> list[DateOutcome]:
-        loaded, versions = Notes(warehouse, "inputs_of_raw_bars"), digests(date_states(warehouse, "bronze_bars"))
+        loaded, versions = loaded_into("raw_bars"), digests(date_states(warehouse, "bronze_bars"))
         return _load_changed(loaded, versions, partial(load_bars, warehouse, run_time), redo)
 
     loads = {"raw_candles": candles, "symbol_snapshots": snapshots, "raw_bars": bars}

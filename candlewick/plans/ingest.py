@@ -99,7 +99,8 @@ def repair_bronze(warehouse: Warehouse, now: datetime) -> dict[str, int]:
     sound = Lookup(repairs.read().where("outcome = 'repaired'").select(*SYMBOL_DAY), SYMBOL_DAY)
     bronze.upsert(sound.join(refetched, "left_semi"), SYMBOL_DAY)
 
-    totals = {"repaired": 0, "not_fetched": 0, "still_faulty": 0} | dict(repairs.read().groupBy("outcome").count().collect())
+    totals = dict.fromkeys(("repaired", "not_fetched", "still_faulty"), 0)
+    totals.update(repairs.read().groupBy("outcome").count().collect())
     log.info("faulty symbol-days, listed in %s: %s", repairs.path, totals)
     return totals
 

@@ -25,7 +25,9 @@ class Layers:
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
         names = ("raw_candles", "raw_bars")
-        self.candles, self.bars = in_parallel(warehouse.spark, *[partial(date_states, warehouse, name) for name in names])
+        self.candles, self.bars = in_parallel(
+            warehouse.spark, *[partial(date_states, warehouse, name) for name in names]
+        )
         self._newest = max((state.newest for state in self.bars.values() if state.newest), default=str(EPOCH))
 
     def candle_days(self, dates: Iterable[date]) -> set[str]:

@@ -54,7 +54,8 @@ def _load_accepted(
     outcomes = [DateOutcome(verdict[name], status(verdict), verdict.row_count) for verdict in gate(bronze).collect()]
     accepted = [outcome.day for outcome in outcomes if outcome.status == "loaded"]
     if accepted:
-        target.replace_partitions(typed_rows(bronze.where(on_dates(name, accepted)), target.schema, loaded_at), rebalance)
+        rows = typed_rows(bronze.where(on_dates(name, accepted)), target.schema, loaded_at)
+        target.replace_partitions(rows, rebalance)
     return outcomes
 
 

@@ -91,12 +91,18 @@ def _build_order(
         [
             Model(star.STAGING_VIEW, ("raw_candles",), stage),
             Model("symbol_history", ("symbol_snapshots",), version_symbols),
-            Model("layer_reconciliation", ("raw_candles", "raw_bars"), partial(audit.refresh_reconciliation, **changes)),
+            Model(
+                "layer_reconciliation", ("raw_candles", "raw_bars"), partial(audit.refresh_reconciliation, **changes)
+            ),
             Model("stream_coverage", ("raw_candles", "raw_bars"), partial(audit.refresh_coverage, **changes)),
         ],
         [
             Model("dim_date", (star.STAGING_VIEW,), partial(star.build_dim_date, source="symbol_days")),
-            Model("dim_symbol", (star.STAGING_VIEW, "symbol_history"), partial(star.build_dim_symbol, source="symbol_days")),
+            Model(
+                "dim_symbol",
+                (star.STAGING_VIEW, "symbol_history"),
+                partial(star.build_dim_symbol, source="symbol_days"),
+            ),
         ],
         [
             Model(

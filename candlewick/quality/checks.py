@@ -104,4 +104,4 @@ def violations_by_date(
 def count_violations(table: str, checks: Sequence[Check], read: TableReader) -> dict[str, int]:
     """Each check's violations in the whole table."""
     found = violations_by_date(read(table), checks, read, F.lit(0))
-    return {check.name: 0 for check in checks} | {name: sum(n for of, _, n in found if of == name) for name, _, _ in found}
+    return {check.name: sum(count for name, _, count in found if name == check.name) for check in checks}

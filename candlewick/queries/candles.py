@@ -68,7 +68,9 @@ def ingest_to_warehouse(spark: SparkSession, data_dir: str, now: datetime = AS_O
     )
     symbols = warehouse.symbol_universe.read().join(warehouse.untradable_symbols.read(), "symbol", "left")
     by_date = F.map_from_arrays(date_array(outcomes), F.lit(list(outcomes.values())).cast("array<string>"))
-    grid = symbols.select("symbol", F.isnull("is_listed").alias("is_tradable"), F.explode(by_date).alias("dt", "outcome"))
+    grid = symbols.select(
+        "symbol", F.isnull("is_listed").alias("is_tradable"), F.explode(by_date).alias("dt", "outcome")
+    )
     return present(grid.join(bronze, key, "left").join(raw, key, "left").fillna(0, ["bronze_rows", "raw_rows"]))
 
 

@@ -97,7 +97,9 @@ def warehouse_daily_run(spark: SparkSession, data_dir: str, now: datetime = AS_O
 
 def _dated_mart_rows(warehouse: Warehouse) -> DataFrame:
     """The table, date, symbol and a digest of all columns of each row of the marts that are kept by date."""
-    dates = {"fact_ohlcv_1m": "to_date(string(date_key), 'yyyyMMdd')", "layer_reconciliation": "dt", "stream_coverage": "dt"}
+    dates = {
+        "fact_ohlcv_1m": "to_date(string(date_key), 'yyyyMMdd')", "layer_reconciliation": "dt", "stream_coverage": "dt"
+    }
     tables = [
         warehouse.table(name)
         .read()
@@ -115,7 +117,9 @@ def marts_incremental_refresh(spark: SparkSession, data_dir: str, now: datetime
     run_daily(warehouse, now, inventory=False)
     both = before.union(_dated_mart_rows(warehouse).withColumn("is_after", F.lit(True)))
     key = ["table_name", "dt", "symbol"]
-    rows = both.groupBy(*key, "content").agg(F.count_if("is_after").alias("new"), F.count_if(~F.col("is_after")).alias("old"))
+    rows = both.groupBy(*key, "content").agg(
+        F.count_if("is_after").alias("new"), F.count_if(~F.col("is_after")).alias("old")
+    )
     return rows.groupBy(*key).agg(
         F.sum("new").alias("row_count"),
         F.expr("sum(IF(old = 0, new, 0)) AS new_rows"),

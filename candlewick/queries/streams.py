@@ -103,12 +103,16 @@ def stream_branch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     check_health(warehouse)
     statuses = heartbeat_status(warehouse.heartbeats.read()).withColumn("alert", alert())
     key = ["checked_at", "service"]
-    return present(readings.join(statuses, key), *key, "records_read", "produced", "counter", "age_s", "status", "alert")
+    return present(
+        readings.join(statuses, key), *key, "records_read", "produced", "counter", "age_s", "status", "alert"
+    )
 
 
 def _store_contents(warehouse: Warehouse) -> DataFrame:
     bars, late = (
-        table.read().selectExpr(f"'{name}' AS store_name", "dt", *BAR_KEY, f"{amount} AS volume", "input_file_name() AS file")
+        table.read().selectExpr(
+            f"'{name}' AS store_name", "dt", *BAR_KEY, f"{amount} AS volume", "input_file_name() AS file"
+        )
         for name, table, amount in (("bars", warehouse.bronze_bars, "volume"), ("late", warehouse.late_trades, "qty"))
     )
     return bars.union(late).groupBy("store_name", "dt", "symbol").agg(
@@ -133,7 +137,9 @@ def stream_store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     before = materialize(_store_contents(warehouse).selectExpr(*key, "files AS files_before"))
     compact_stores(warehouse)
     is_finished = (F.col("dt") < warehouse.bronze_bars.read().agg(F.max("dt")).scalar()).eqNullSafe(True)
-    figures = ["row_count", "first_minute", "last_minute", "volume", "files_before", F.col("files").alias("files_after")]
+    figures = [
+        "row_count", "first_minute", "last_minute", "volume", "files_before", F.col("files").alias("files_after")
+    ]
     return _store_contents(warehouse).join(before, key).select(*key, is_finished.alias("is_compacted"), *figures)
 
 

@@ -70,7 +70,7 @@ def date_states(warehouse: Warehouse, name: str, column: str = "dt") -> dict[dat
         minute = F.col("minute") if "minute" in table.schema else F.lit(None).cast("timestamp_ntz")
         days = F.sort_array(F.collect_set(minute.cast("date"))).cast("array<string>")
         found = rows.groupBy(column).agg(digest(table), days, F.max(minute).cast("string")).collect()
-        states |= {day: [stamps.get(day, ""), *state] for day, *state in found}
+        states |= {day: [stamps.get(day, ""), *state] for day, *state in found if day}
     notes.save(states)
     return {day: DateState(*state) for day, state in sorted(states.items())}
 

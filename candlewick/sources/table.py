@@ -42,6 +42,7 @@ MAX_DATES_PER_TASK = 16
 COMPACTED = -1
 
 _SHARD = "shard"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _WRITE_ID = re.compile(r"/part-\d+-([0-9a-f-]{36})[^/]*$")
 
 
@@ -86,7 +87,9 @@ class Table:
         """The rows of `dates`, or all rows if that is None, whether or not the table is kept by date."""
         if dates is None:
             return self.read()
-        return self.read_partitions(dates) if self.partition_by[:1] == (name,) else self.read().where(on_dates(name, dates))
+        if self.partition_by[:1] == (name,):
+            return self.read_partitions(dates)
+        return self.read().where(on_dates(name, dates))
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows that one micro-batch added. The folders of other batches are not listed."""
@@ -102,11 +105,11 @@ class Table:
         return self._read_folders([folder for folder in folders if files.exists(self.spark, folder)])
 
     def files_by_partition(self) -> dict[str, list[str]]:
-        """The sorted data files under each value, as text, of the leading partition column."""
+        """The sorted data files under each value but null, as text, of the leading partition column."""
         found = defaultdict(list)
         for path in sorted(self.read().inputFiles()):
             found[path.rpartition(f"/{self.partition_by[0]}=")[2].partition("/")[0]].append(path)
-        return dict(found)
+        return {value: paths for value, paths in found.items() if value != _NULL_FOLDER}
 
     def read_stream(self, max_bytes_per_batch: int | None = None) -> DataFrame:
         """The table's files as a stream, from the earliest. By default a batch takes all that have landed.
@@ -225,14 +228,20 @@ class Table:
         def is_fragmented(paths: list[str]) -> bool:
             if "batch_id" in self.partition_by:
                 return any(not any(folder in path for folder in settled) for path in paths)
-            return len({_WRITE_ID.sub(r"/\1", path) for path in paths}) > len({_WRITE_ID.sub("", path) for path in paths})
+            folders = {_WRITE_ID.sub("", path) for path in paths}
+            return len({_WRITE_ID.sub(r"/\1", path) for path in paths}) > len(folders)
 
         parse = date.fromisoformat if isinstance(before, date) else int
-        due = [value for value, paths in self.files_by_partition().items() if parse(value) < before and is_fragmented(paths)]
+        due = [
+            value
+            for value, paths in self.files_by_partition().items() if parse(value) < before and is_fragmented(paths)
+        ]
         if due:
             rows = self.read_partitions(due)
             if "batch_id" in self.schema:
-                rows = rows.withColumn("batch_id", F.when(F.col("batch_id") == open_batch, open_batch).otherwise(COMPACTED))
+                rows = rows.withColumn(
+                    "batch_id", F.when(F.col("batch_id") == open_batch, open_batch).otherwise(COMPACTED)
+                )
             self._swap_in(rows, "partitions")
         return due
 
@@ -285,7 +294,9 @@ class Table:
     def _conformed(self, rows: DataFrame) -> DataFrame:
         if self.read_only:
             raise PermissionError(f"{self.path} is an input and cannot be written")
-        typed = rows.selectExpr(*[f"CAST(`{name}` AS {data_type}) AS `{name}`" for name, data_type in self.schema.items()])
+        typed = rows.selectExpr(
+            *[f"CAST(`{name}` AS {data_type}) AS `{name}`" for name, data_type in self.schema.items()]
+        )
         return typed.withColumn(_SHARD, self._shard()) if self.shard_folders else typed
 
     def _balanced(self, rows: DataFrame) -> DataFrame:

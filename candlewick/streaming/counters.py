@@ -1,4 +1,4 @@
-"""The cumulative counters of the receiver and the aggregator, as they stood at the end of each five-minute slot of arrivals."""
+"""The receiver's and the aggregator's cumulative counters, at the end of each five-minute slot of arrivals."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -60,7 +60,9 @@ def record_receiver_counters(table: Table, frames: DataFrame, batch_id: int) ->
     `beat_at` is the arrival at which the published frames last reached a multiple of `FRAMES_PER_BEAT`.
     """
     last = _last_slot(table, batch_id - 1)
-    instants = frames.groupBy("received_at").agg(F.count("*").alias("received"), F.count("route_key").alias("published"))
+    instants = frames.groupBy("received_at").agg(
+        F.count("*").alias("received"), F.count("route_key").alias("published")
+    )
     minute = since_epoch("MINUTE", "received_at")
     running = with_running(instants, "so_far", F.sum, F.col("published"), keys=[], order="received_at", block=minute)
     since_beat = (F.col("so_far") + F.zeroifnull(last.select("published").scalar())) % FRAMES_PER_BEAT
@@ -68,7 +70,9 @@ def record_receiver_counters(table: Table, frames: DataFrame, batch_id: int) ->
     increments = running.select(_slot_from(last).alias("slot_start"), beat_at, "received", "published")
 
     totals = {"beat_at": F.max("beat_at"), "received": F.sum("received"), "published": F.sum("published")}
-    slots = increments.unionByName(last).groupBy("slot_start").agg(*[total.alias(name) for name, total in totals.items()])
+    slots = increments.unionByName(last).groupBy("slot_start").agg(
+        *[total.alias(name) for name, total in totals.items()]
+    )
     so_far = {name: total.over(Window.orderBy("slot_start")) for name, total in totals.items()}
     table.append_batch(slots.withColumns(so_far | {"dt": utc_date("slot_start")}), batch_id)
 

@@ -78,7 +78,8 @@ def _unraised_alerts(warehouse: Warehouse, bars: DataFrame, is_raised: Column) -
     # A bar lands again when the aggregator repeats a batch.
     alerts = bar_alerts(candles, bars).distinct().withColumn("dt", utc_date("minute"))
     warehouse.bar_alerts.recover()
-    return alerts.join(warehouse.bar_alerts.read_partitions(days).where(is_raised).select(*BAR_KEY), BAR_KEY, "left_anti")
+    raised = warehouse.bar_alerts.read_partitions(days).where(is_raised)
+    return alerts.join(raised.select(*BAR_KEY), BAR_KEY, "left_anti")
 
 
 def recheck_bars(warehouse: Warehouse) -> None:

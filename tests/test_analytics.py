@@ -37,11 +37,15 @@ def test_tiles_give_the_answer_of_all_pairs(spark, patchy_market, analysis, bloc
     assert_same_rows(present(found).toArrow(), run_sql(patchy_market, sql.statement(analysis.__name__)))
 
 
-def test_chunks_of_hours_and_a_stray_date_change_neither_the_tiles_nor_the_answer(spark, patchy_market, monkeypatch, capsys):
+def test_chunks_of_hours_and_a_stray_date_change_neither_the_tiles_nor_the_answer(
+    spark, patchy_market, monkeypatch, capsys
+):
     monkeypatch.setattr(correlation, "CHUNK_HOURS", 7)
     stray = candle(0, "S01", minute="1970-01-01 00:00:00", dt="1970-01-01")
     market_candles = spark.read.parquet(str(patchy_market / "raw_candles.parquet")).union(candles(spark, stray))
-    rows = market_candles.where("trades > 0").selectExpr("symbol", "minute", "double(close - open) / double(open) AS move")
+    rows = market_candles.where("trades > 0").selectExpr(
+        "symbol", "minute", "double(close - open) / double(open) AS move"
+    )
     moves = rows.toPandas().pivot(index="minute", columns="symbol", values="move")
     matrix = moves.corr(lambda x, y: np.corrcoef(x, y)[0, 1] if np.ptp(x) and np.ptp(y) else np.nan, min_periods=12)
     pairs = {pair: value for pair, value in matrix.stack().items() if pair[0] != pair[1]}
@@ -53,15 +57,21 @@ def test_chunks_of_hours_and_a_stray_date_change_neither_the_tiles_nor_the_answe
 
     linked = (matrix >= 0.7).to_numpy() | np.eye(len(matrix), dtype=bool)
     reached = np.linalg.matrix_power(linked, len(matrix))
-    expected = list(zip(matrix.index, matrix.index[reached.argmax(axis=1)], reached.sum(axis=1), linked.sum(axis=1) - 1))
-    assert values(correlation.comovement_groups(market_candles), "symbol", "group_symbol", "group_size", "links") == expected
+    expected = list(
+        zip(matrix.index, matrix.index[reached.argmax(axis=1)], reached.sum(axis=1), linked.sum(axis=1) - 1)
+    )
+    assert values(
+        correlation.comovement_groups(market_candles), "symbol", "group_symbol", "group_size", "links"
+    ) == expected
 
 
 def test_k_means_goes_on_until_no_symbol_is_nearer_another_cluster(spark, monkeypatch):
     monkeypatch.setattr(clustering, "_FIRST_ITERATIONS", 1)
     monkeypatch.setattr(clustering, "SEEDS", (1,))
     rows = [candle(60 * hour, f"S{n:03}", trades=n if hour else 200 - n) for n in range(1, 200) for hour in (0, 1)]
-    labels = np.array([label for _, label in values(clustering.liquidity_clusters(candles(spark, *rows)), "symbol", "cluster_id")])
+    labels = np.array(
+        [label for _, label in values(clustering.liquidity_clusters(candles(spark, *rows)), "symbol", "cluster_id")]
+    )
     shares = np.arange(1, 200)
     distances = np.abs(shares[:, None] - [shares[labels == label].mean() for label in range(4)])
     assert (distances[np.arange(199), labels] <= distances.min(axis=1) + 1e-9).all()

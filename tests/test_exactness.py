@@ -67,13 +67,18 @@ def generated_messages(count):
         text = chance.choice(["%s", '{"data":%s}', '{"data":1, "data" : %s} ']) % text
         cut = chance.randrange(len(text))
         tails = ["}]", "}] junk", ',"x":1', '},{"y":1', "]", ",{}", ',{"mark":"0"}]']
-        yield chance.choice([text] * 6 + [text + chance.choice(tails), text[:cut], text[:cut] + text[cut + 1 :], f"[{text}]"])
+        yield chance.choice(
+            [text] * 6 + [text + chance.choice(tails), text[:cut], text[:cut] + text[cut + 1 :], f"[{text}]"]
+        )
 
 
 def test_generated_messages_decode_as_python_reads_them(spark):
     texts = list(generated_messages(3000))
     parsed = parse_feed(feed(spark, *texts)).collect()
-    found = [row.reason or (row.symbol, row.trade_id, row.price, row.qty, row.event_time_ms, row.is_buyer_maker) for row in parsed]
+    found = [
+        row.reason or (row.symbol, row.trade_id, row.price, row.qty, row.event_time_ms, row.is_buyer_maker)
+        for row in parsed
+    ]
     assert [(text, got) for text, got in zip(texts, found) if got != plain_decoding(text)] == []
     assert sum(isinstance(each, tuple) for each in found) > 800
 
@@ -96,25 +101,37 @@ def test_bare_numbers_on_pages_and_listings_keep_their_text(spark):
 
 
 def test_decimals_are_ordered_by_all_their_digits(spark):
-    ends = ["", ".0", ".5", *[f".000000000000{rest}" for rest in ("0", "05", "5", "50", "55", "9" * 40)], ".000000000001"]
+    ends = [
+        "", ".0", ".5", *[f".000000000000{rest}" for rest in ("0", "05", "5", "50", "55", "9" * 40)], ".000000000001"
+    ]
     texts = [sign + whole + end for sign in ("", "-") for whole in ("0", "1", "9" * 26) for end in ends]
-    keyed = values(frame(spark, {"x": "string"}, ({"x": x} for x in texts)).withColumn("key", ordered_decimal("x")), "key", "x")
+    keyed = values(
+        frame(spark, {"x": "string"}, ({"x": x} for x in texts)).withColumn("key", ordered_decimal("x")), "key", "x"
+    )
     assert all((a < b) == (Decimal(x) < Decimal(y)) for a, x in keyed for b, y in keyed)
 
 
 def test_candle_rules_see_the_thirteenth_decimal(spark):
     tiny = "0.0000000000001"
-    rows = [candle(0, open=tiny, low=tiny), candle(1, volume=f"-{tiny}"), candle(2, high="11", close="11.0000000000001")]
+    rows = [
+        candle(0, open=tiny, low=tiny), candle(1, volume=f"-{tiny}"), candle(2, high="11", close="11.0000000000001")
+    ]
     broken = broken_candle_rules(frame(spark, schemas.TEXT_CANDLES, rows))
     assert values(broken, "minute", "rule_name") == [(at(60), "volume_negative"), (at(120), "high_below_close")]
 
 
 def test_limits_of_any_fineness_are_enforced(spark):
     def listed(symbol, tick, notional):
-        filters = [{"filterType": "PRICE_FILTER", "tickSize": tick}, {"filterType": "NOTIONAL", "minNotional": notional}]
+        filters = [
+            {"filterType": "PRICE_FILTER", "tickSize": tick}, {"filterType": "NOTIONAL", "minNotional": notional}
+        ]
         return entry(symbol, filters=filters)
 
-    answer = response(listed("A", "3e-20", "100." + "0" * 40 + "1"), listed("B", "25e-30", "100"), listed("C", "1." + "0" * 20 + "1", "0"))
+    answer = response(
+        listed("A", "3e-20", "100." + "0" * 40 + "1"),
+        listed("B", "25e-30", "100"),
+        listed("C", "1." + "0" * 20 + "1", "0"),
+    )
     trades = decode_trades(feed(spark, *[message(s=symbol) for symbol in "ABC"]))
     found = trade_rule_violations(trades, flatten_listings(frame(spark, schemas.SYMBOL_RESPONSES, [answer])))
     assert values(found, "symbol", "off_tick", "below_notional") == [("A", 1, 1), ("B", 0, 0), ("C", 1, 0)]

@@ -42,7 +42,9 @@ def test_an_incident_lasts_until_the_next_good_reading(spark):
 def test_a_report_from_some_date_sees_the_last_counter_however_old(warehouse):
     store(warehouse.heartbeats, [heartbeat(0, 1), heartbeat(1, 60), heartbeat(3 * 288, 60)])
     recent = check_health(warehouse, since=day(3))
-    assert values(recent, "summary") == ["degraded: receiver is unreadable; aggregator is stalled (counter stuck at 60)"]
+    assert values(recent, "summary") == [
+        "degraded: receiver is unreadable; aggregator is stalled (counter stuck at 60)"
+    ]
     assert recent.exceptAll(check_health(warehouse)).isEmpty()
 
 

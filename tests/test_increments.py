@@ -137,7 +137,9 @@ def test_a_new_candle_rewrites_no_file_and_a_correction_only_its_shard(spark, wa
     assert len(merge(page([wire(at(), "7")], 0, "S1"), *[page([wire(at(120))], 3, f"S{n}") for n in range(12)])) == 1
     merged = contents(warehouse.bronze_candles)
     assert len(merged) == 26 and compact_stores(warehouse, "page_ingest") == {"bronze_candles": [str(day(0))]}
-    assert contents(warehouse.bronze_candles) == merged and not compact_stores(warehouse, "page_ingest")["bronze_candles"]
+    assert contents(warehouse.bronze_candles) == merged and not compact_stores(warehouse, "page_ingest")[
+        "bronze_candles"
+    ]
 
 
 def test_a_trade_in_a_new_minute_rewrites_no_corrected_bar(spark, warehouse):
@@ -165,7 +167,9 @@ def test_compaction_changes_no_bar_and_repeats_no_alert(spark, tmp_path, monkeyp
     store(warehouse.raw_candles, [candle()])
     monitors.start_live_reconciliation(warehouse).awaitTermination()
     bars, unfinished = contents(warehouse.bronze_bars), stored_files(warehouse.bronze_bars.partition(day(1)))
-    assert all(("/symbol=" in path) == symbol_folders for path in stored_files(warehouse.bronze_bars, warehouse.late_trades))
+    assert all(
+        ("/symbol=" in path) == symbol_folders for path in stored_files(warehouse.bronze_bars, warehouse.late_trades)
+    )
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Table, "overwrite", lose_the_date)
@@ -176,7 +180,9 @@ def test_compaction_changes_no_bar_and_repeats_no_alert(spark, tmp_path, monkeyp
     assert [name for name, dates in compact_stores(warehouse).items() if dates] == ["late_trades"]
     assert not any(compact_stores(warehouse).values())
 
-    in_file_order = warehouse.bronze_bars.read_partitions([day(0)]).selectExpr("symbol", "minute", "input_file_name()").collect()
+    in_file_order = warehouse.bronze_bars.read_partitions([day(0)]).selectExpr(
+        "symbol", "minute", "input_file_name()"
+    ).collect()
     assert len({(symbol, path) for symbol, _, path in in_file_order}) == 2
     assert [minute for _, minute, _ in in_file_order] == [at(), at(60)] * 2
     monitor = monitors.start_live_reconciliation(warehouse)
@@ -186,7 +192,9 @@ def test_compaction_changes_no_bar_and_repeats_no_alert(spark, tmp_path, monkeyp
 
 def test_the_compaction_report_counts_every_row_and_file(spark, data_root):
     report = streams.stream_store_compaction(spark, str(data_root / "sf0.001")).toPandas()
-    sizes = run_sql(data_root / "sf0.001", "SELECT (SELECT count(*) FROM bronze_bars) AS bars, count(*) AS late FROM late_trades")
+    sizes = run_sql(
+        data_root / "sf0.001", "SELECT (SELECT count(*) FROM bronze_bars) AS bars, count(*) AS late FROM late_trades"
+    )
     assert [report.groupby("store_name").row_count.sum().to_dict()] == sizes.to_pylist()
     assert (report.files_after == report.files_before.mask(report.is_compacted, 1)).all()
     assert report.groupby("is_compacted").files_before.max().min() > 1
@@ -222,3 +230,15 @@ def test_a_stray_timestamp_leaves_the_slices_even(spark, warehouse):
     arrivals = records(*["{}"] * 200) + [{"received_at": at(-20_000 * DAY_S)}]
     [cut] = even_cuts(frame(spark, warehouse.trade_feed.schema, arrivals), "received_at")
     assert at(3600 + 95) <= cut <= at(3600 + 105)
+
+
+def test_publishing_again_rewrites_only_the_dates_that_a_layer_changed(spark, warehouse):
+    store(warehouse.raw_candles, [candle(0, trades=0), candle(0, dt=day(-1), trades=7)])
+    store(warehouse.raw_bars, [candle(0), candle(1440), candle(2880)])
+    publish_candles(warehouse)
+    served = warehouse.serving_candles
+    assert values(served.read(), "dt", "source", "trades") == [(day(0), "batch", 0), (day(1), "stream", 3)]
+    untouched = stored_files(served.partition(day(0)))
+    warehouse.raw_bars.rebuild_partitions([day(1), day(3)], rows.bars(spark, candle(4320)))
+    publish_candles(warehouse)
+    assert values(served.read(), "dt") == [day(0), day(2)] and untouched < stored_files(served)

@@ -28,7 +28,9 @@ def report(spark, tmp_path):
 
 def test_top_movers_rank_by_size_then_symbol(report):
     tied = [candle(0, symbol) for symbol in "abcdefghZ"]
-    rows = [*tied, candle(0, "down", close=5), candle(0, "z", close="11.000000001"), candle(0, "idle", close=99, trades=0)]
+    rows = [
+        *tied, candle(0, "down", close=5), candle(0, "z", close="11.000000001"), candle(0, "idle", close=99, trades=0)
+    ]
     ranked = report(market.top_movers, "mover_rank symbol change_pct", raw_candles=[*rows, candle(0, "free", open=0)])
     assert ranked == [(1, "down", -0.5), *((rank, symbol, 0.1) for rank, symbol in enumerate("Zabcdefgh", 2))]
 
@@ -36,7 +38,9 @@ def test_top_movers_rank_by_size_then_symbol(report):
 def test_rollups_are_cut_at_midnight(report):
     rows = [candle(NEXT_DAY - 6, open=7, low=7), candle(NEXT_DAY - 1, close=20, high=20), candle(NEXT_DAY, **EMPTY)]
     midnight = at(minutes=NEXT_DAY)
-    assert report(market.candle_rollups, "width_minutes bucket_start open high low close vwap candles", raw_candles=rows) == [
+    assert report(
+        market.candle_rollups, "width_minutes bucket_start open high low close vwap candles", raw_candles=rows
+    ) == [
         (5, midnight - timedelta(minutes=10), 7, 12, 7, 11, 10.5, 1),
         (5, midnight - timedelta(minutes=5), 10, 20, 9, 20, 10.5, 1),
         (5, midnight, 10, 12, 9, 11, None, 1),
@@ -61,7 +65,9 @@ def test_the_trailing_hour_reaches_back_59_minutes_across_midnight(report):
 
 def test_quiet_runs_end_at_trades_holes_and_midnight(report):
     rows = [candle(minute, **EMPTY) for minute in (0, 2, 3, 5, 6, NEXT_DAY - 1, NEXT_DAY)] + [candle(1), candle(0, "B")]
-    assert report(market.quiet_minutes, "symbol dt empty_share quiet_runs longest_run longest_run_start", raw_candles=rows) == [
+    assert report(
+        market.quiet_minutes, "symbol dt empty_share quiet_runs longest_run longest_run_start", raw_candles=rows
+    ) == [
         ("AAA", day(0), 6 / 7, 4, 2, at(minutes=2)),
         ("AAA", day(1), 1, 1, 1, at(minutes=NEXT_DAY)),
         ("B", day(0), 0, 0, 0, None),
@@ -99,14 +105,18 @@ def test_activity_goes_to_the_version_of_its_minute_and_lifetime_totals_to_the_c
 def test_an_anomaly_needs_thirty_earlier_minutes_with_some_spread(report):
     history = {"AAA": [1, 100] * 15, "few": [1, 100] * 14 + [10], "flat": [5] * 30}
     rows = [candle(n, symbol, quote_volume=size) for symbol, sizes in history.items() for n, size in enumerate(sizes)]
-    rows += [candle(NEXT_DAY + n, symbol, quote_volume=size) for symbol in history for n, size in enumerate([50_000, 10**5])]
+    rows += [
+        candle(NEXT_DAY + n, symbol, quote_volume=size) for symbol in history for n, size in enumerate([50_000, 10**5])
+    ]
     found = report(market.volume_anomalies, "symbol quote_volume center spread score", raw_candles=rows)
     assert found == [("AAA", 10**5, math.log(10), math.log(10), 4 / 1.4826)]
 
 
 def test_losses_and_surpluses_never_offset_and_the_newest_minute_is_not_compared(report):
     tables = {
-        "raw_candles": [candle(n, trades=count) for n, count in enumerate([4, 7, 8, 0, 3, 3])] + [candle(0, "B", trades=0)],
+        "raw_candles": [candle(n, trades=count) for n, count in enumerate([4, 7, 8, 0, 3, 3])] + [
+            candle(0, "B", trades=0)
+        ],
         "raw_bars": [candle(0, trades=1, volume=1), candle(1, trades=9), candle(2, trades=7, open=9), candle(5)],
     }
     columns = "load_bucket minutes short_minutes missed_trades surplus_trades loss_rate"
@@ -133,7 +143,9 @@ def test_loads_are_recent_by_date_and_pending_only_with_the_exact_number_of_symb
     ]
     held = {0: "A", 4: "AAX", 5: "A", 6: "ABC"}
     bronze = [candle(1440 * offset, symbol) for offset, symbols in held.items() for symbol in symbols]
-    found = report(candles.pending_dates, "dt symbols status", bronze_candles=bronze, symbol_universe=universe("A", "B"))
+    found = report(
+        candles.pending_dates, "dt symbols status", bronze_candles=bronze, symbol_universe=universe("A", "B")
+    )
     assert [row[1:] for row in found] == [(1, "loaded"), (2, "pending"), (1, "incomplete"), (3, "incomplete")]
 
 
