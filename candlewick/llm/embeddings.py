@@ -67,7 +67,7 @@ def _fingerprints(vectors: pa.Array) -> pa.Array:
 
 
 def _project(batches: Iterable[pa.RecordBatch], passes: int) -> Iterator[pa.RecordBatch]:
-    """An entry for each vector and pass. Its key is the pass, the space and the signs; its payload the coarse vector."""
+    """An entry for each vector and pass: the pass, space and signs as key, and the coarse vector as payload."""
     for batch in batches:
         sizes = batch["vector"].value_lengths().to_numpy()
         for size in np.unique(sizes):
@@ -177,7 +177,11 @@ def embedding_classes(vectors: DataFrame, min_cosine: float = MIN_COSINE, search
     degrees = links.groupBy(F.col("b").alias("node")).agg(F.sum("linked").alias("linked"))
     linked = nodes.join(degrees, "node", "left").join(components(links), "node", "left")
     linked = linked.selectExpr(
-        "label", "fingerprint", "first", "coalesce(component, node) AS component", "copies - 1 + nvl(linked, 0) AS n_links"
+        "label",
+        "fingerprint",
+        "first",
+        "coalesce(component, node) AS component",
+        "copies - 1 + coalesce(linked, 0) AS n_links",
     )
     linked = materialize(linked.where("n_links > 0"))
     firsts = materialize(linked.groupBy("component").agg(F.min("first").alias("component_id")))

@@ -78,7 +78,8 @@ def _keeps(tree: Split | bool, features: Column) -> Column:
 
 def label_blocks(pages: DataFrame) -> DataFrame:
     """The `features` of each block of `html`, and whether it `is_main`: a line of the page's known main `text`."""
-    blocks = pages.dropna(subset=["text"]).select(F.split("text", "\n").alias("lines"), F.inline(page_blocks(F.col("html"))))
+    lines = F.split("text", "\n").alias("lines")
+    blocks = pages.dropna(subset=["text"]).select(lines, F.inline(page_blocks(F.col("html"))))
     return blocks.select("text", "features", F.array_contains("lines", F.col("text")).alias("is_main"))
 
 

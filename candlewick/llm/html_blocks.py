@@ -18,7 +18,9 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q rp rt ruby s samp "
     "small source span strike strong sub sup time tt u var wbr".split()
 )
-_UNREAD = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNREAD = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _PROSE = frozenset("blockquote caption dd dt figcaption li p pre td th".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 

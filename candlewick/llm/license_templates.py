@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A block matches if it holds `min_percent` of the text's distinct words. A phrase must also stand word for word."""
+    """A block matches if it holds `min_percent` of the text's distinct words. A phrase must also stand verbatim."""
 
     label: str
     text: str

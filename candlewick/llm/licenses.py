@@ -88,7 +88,9 @@ class TemplateIndex:
         left_in_block = block_offsets[block + 1] - member
         is_long_enough = np.diff(block_offsets)[block] >= self.needed[template]
         can_reach = np.minimum(left_in_block, self.sizes[template] - self.positions[entry]) >= self.needed[template]
-        member, block, template, left = (x[is_long_enough & can_reach] for x in (member, block, template, left_in_block))
+        member, block, template, left = (
+            x[is_long_enough & can_reach] for x in (member, block, template, left_in_block)
+        )
 
         asked = np.repeat(template, left) * len(self.tokens) + members[ranges(member, left)]
         overlap = row_sums(np.isin(asked, self.of_template * len(self.tokens) + self.ranks), offsets_of(left))
@@ -120,7 +122,9 @@ class TemplateIndex:
             "end_word": end - text_starts,
             "containment": overlap / self.sizes[template],
         }
-        return {"n_words": np.diff(words.offsets), "matches": to_lists(pa.record_batch(fields).to_struct_array(), offsets)}
+        return {
+            "n_words": np.diff(words.offsets), "matches": to_lists(pa.record_batch(fields).to_struct_array(), offsets)
+        }
 
     def scan(self, text: Column) -> Column:
         """A struct of `n_words` and all `matches` in the whole text, by position and then template number.

@@ -60,7 +60,8 @@ def _thresholds(sized: DataFrame, searches: DataFrame, bucket_bits: int) -> Data
     while not searches.isEmpty():
         outer, shift = shift, max(shift - bucket_bits, 0)
         boundaries = Lookup(searches.select("source_key", "bucket", "budget", "rest"), ["source_key", "bucket"])
-        inside = boundaries.join(sized.where("size > 0").withColumn("bucket", F.shiftright("draw", outer)), salt_by="draw")
+        bucketed = sized.where("size > 0").withColumn("bucket", F.shiftright("draw", outer))
+        inside = boundaries.join(bucketed, salt_by="draw")
         histogram = inside.groupBy("source_key", "budget", "rest", F.shiftright("draw", shift).alias("bucket")).agg(
             F.sum("size").alias("words"), F.min("draw").alias("lowest"), F.max("draw").alias("highest")
         )
@@ -89,7 +90,8 @@ class Mix:
 
     def report(self, budget: float) -> DataFrame:
         """For each row of the corpus: doc_id, source, size, source_size, target and the `copies` taken of it."""
-        return self._with_copies(self.sized, budget).select("doc_id", "source", "size", "source_size", "target", "copies")
+        rows = self._with_copies(self.sized, budget)
+        return rows.select("doc_id", "source", "size", "source_size", "target", "copies")
 
     def apply(self, docs: DataFrame, budget: float) -> DataFrame:
         """The rows of the corpus `docs`, unchanged, each as often as the mix takes it."""

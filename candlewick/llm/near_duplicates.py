@@ -144,6 +144,7 @@ def _confirmed_components(members: DataFrame, confirm: partial, forest: Forest)
     large group of near copies in linear time. Only the members left outside its biggest component then meet all others.
     """
     load = F.greatest("n_shingles", F.lit(forest.min_node_shingles)) / forest.block_shingles
+    load = F.least(load, F.lit(1))
     groups = materialize(members.groupBy("group").agg(F.ceil(F.sum(load)).alias("blocks")))
     members = members.join(broadcast_if_small(groups), "group")
     family = f"array_prepend(sequence({_FAN_OUT} * block + 1, {_FAN_OUT} * (block + 1)), (block - 1) div {_FAN_OUT})"
@@ -185,7 +186,8 @@ def _classified(docs: DataFrame, shingle_words: int, min_percent: int, forest: F
     confirm = partial(_confirm, shingle_words=shingle_words, min_percent=min_percent)
 
     shared = nodes.join(broadcast_if_small(_confirmed_components(members, confirm, forest)), "node", "left")
-    shared = shared.where("copies > 1 OR component IS NOT NULL").withColumn("component", F.coalesce("component", "node"))
+    shared = shared.where("copies > 1 OR component IS NOT NULL")
+    shared = shared.withColumn("component", F.coalesce("component", "node"))
     firsts = materialize(shared.groupBy("component").agg(F.min("first").alias("first")))
     classes = shared.select("fingerprint", "component").join(broadcast_if_small(firsts), "component")
     rows = rows.join(broadcast_if_small(materialize(classes)), "fingerprint", "left")

@@ -12,18 +12,22 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from candlewick.llm.graph import stars
 from candlewick.sources.scratch import materialize
 
 Compare = Callable[[pa.Table, int], tuple[np.ndarray, np.ndarray]]
 
-_SCANNED = "a long, b long, slot long, key binary, node long, payload binary"
-_SCANNED_TYPES = {name: pa.int64() if kind == "long" else pa.binary() for name, kind in map(str.split, _SCANNED.split(","))}
+_SCANNED = pa.schema(
+    dict.fromkeys(("a", "b", "slot", "node"), pa.int64()) | dict.fromkeys(("key", "payload"), pa.binary())
+)
 
 
 def _scanned(size: int, **columns) -> list[pa.RecordBatch]:
-    return pa.table({name: columns.get(name, pa.nulls(size, kind)) for name, kind in _SCANNED_TYPES.items()}).to_batches()
+    """Rows of a scan's result: either links, or entries that are set aside in a `slot`."""
+    filled = {field.name: columns.get(field.name, pa.nulls(size, field.type)) for field in _SCANNED}
+    return pa.table(filled).to_batches()
 
 
 def neighbour_links(entries: DataFrame, compare: Compare, window: int) -> DataFrame:
@@ -57,7 +61,7 @@ def neighbour_links(entries: DataFrame, compare: Compare, window: int) -> DataFr
         return pa.table(links(rows, int((rows["slot"].to_numpy() % 2).sum())))
 
     ordered = entries.select("key", "node", "payload").repartitionByRange("key", "node")
-    scanned = materialize(ordered.sortWithinPartitions("key", "node").mapInArrow(scan, _SCANNED))
+    scanned = materialize(ordered.sortWithinPartitions("key", "node").mapInArrow(scan, from_arrow_schema(_SCANNED)))
     # A seam runs from one partition's last rows, over any partitions shorter than the window, to the next one's first.
     tails = [row.slot for row in scanned.where("slot % 2 = 1").select("slot").distinct().collect()]
     seam_of_slot = np.searchsorted(sorted(tails), np.arange(max(tails, default=0) + 1), side="right")

@@ -23,7 +23,9 @@ def test_the_sum_of_squares_equals_the_sum_over_pairs():
     features = {1: 0.5, 4: -2.0, 7: 1.5, 8: 1.0}
     rows = SparseRows(np.array(list(features)), np.array(list(features.values())), np.array([0, 0, 4]))
     linear = sum(machine.weights[index] * value for index, value in features.items())
-    pairs = sum(machine.factors[a] @ machine.factors[b] * features[a] * features[b] for a, b in combinations(features, 2))
+    pairs = sum(
+        machine.factors[a] @ machine.factors[b] * features[a] * features[b] for a, b in combinations(features, 2)
+    )
     assert machine.forward(rows)[0] == pytest.approx([0.3, 0.3 + linear + pairs])
 
 
@@ -34,16 +36,22 @@ def test_factors_learn_what_no_linear_model_can():
 
 def test_quality_generalises_and_scores_odd_rows(spark):
     def junk(seed):
-        return [prose(seed, 60).upper().replace(" ", "!! "), prose(seed, 60).replace(" ", " | "), "spam " * seed][seed % 3]
+        return [
+            prose(seed, 60).upper().replace(" ", "!! "), prose(seed, 60).replace(" ", " | "), "spam " * seed
+        ][seed % 3]
 
     rows = [(n, junk(n) if n % 4 == 0 else prose(n, 20 + n)) for n in range(8, 200)]
     docs = with_clashing_columns(documents(spark, [*rows, (1, None), (2, ""), (None, prose(1, 200_000)), rows[-1]]))
     known = [(n, int(n % 4 > 0)) for n in range(8, 150)] + [(1, 0), (9, None), (None, 1), (10, 1)]
-    classifier = train_quality_classifier(docs, spark.createDataFrame(known, "doc_id long, quality int"), ["n_chars", "lang"])
+    classifier = train_quality_classifier(
+        docs, spark.createDataFrame(known, "doc_id long, quality int"), ["n_chars", "lang"]
+    )
     assert all(0 <= row[0] <= 1 for row in docs.select(classifier.score(docs)).collect())
     kept = keep_good(docs, classifier)
     assert kept.columns == docs.columns
-    assert [row.doc_id for row in kept.where("doc_id >= 150").collect()] == [n for n in [*range(150, 200), 199] if n % 4]
+    assert [row.doc_id for row in kept.where("doc_id >= 150").collect()] == [
+        n for n in [*range(150, 200), 199] if n % 4
+    ]
 
 
 def test_quality_without_labels_is_one_half(spark):
@@ -56,7 +64,9 @@ def test_a_link_trusts_an_earlier_one_only_as_far_as_it_generalises():
     targets, folds = (np.arange(300) // 2 % 4 == 0).astype(float), np.arange(300) // 2 % 3
     learnable = sparse([[int(target)] for target in targets])
     only_memorable = sparse([range(row // 2 * 30, row // 2 * 30 + 30) for row in range(300)])
-    trusting, wary = (fit_chain(rows, {"first": targets, "second": targets}, folds) for rows in (learnable, only_memorable))
+    trusting, wary = (
+        fit_chain(rows, {"first": targets, "second": targets}, folds) for rows in (learnable, only_memorable)
+    )
     assert wary.predict(only_memorable)[targets == 1, 0].min() > 0.5
     assert trusting.links["second"].earlier_weights[0] > 0 > wary.links["second"].earlier_weights[0]
 
@@ -75,7 +85,9 @@ def test_a_chain_tells_categories_apart_and_scores_odd_rows(spark):
         f"{prose(502, 20_000)} {'worthless scum ' * 20}": ["contempt", "toxic"],
     }
     scored = documents(spark, enumerate(texts)).select(chain.probabilities(F.col("text"))).collect()
-    assert [[name for name, chance in row[0].asDict().items() if chance >= 0.5] for row in scored] == list(texts.values())
+    assert [
+        [name for name, chance in row[0].asDict().items() if chance >= 0.5] for row in scored
+    ] == list(texts.values())
 
 
 def test_a_chain_without_labels_flags_nothing(spark):

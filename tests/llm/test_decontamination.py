@@ -33,7 +33,9 @@ def test_dense_overlaps_and_odd_rows_equal_brute_force(spark, monkeypatch, broad
     def words(count):
         return " ".join(chance.choices(["a", "B,", "b", "É", "é", "c-d"], k=count))
 
-    items = [*((n, words(chance.randint(3, 12))) for n in range(8)), (20, None), (21, "?!"), (None, "x y"), (22, "solo")]
+    items = [
+        *((n, words(chance.randint(3, 12))) for n in range(8)), (20, None), (21, "?!"), (None, "x y"), (22, "solo")
+    ]
     items += [items[0], (23, items[1][1]), (24, "a unseen")]
     rows = [(n, words(chance.randint(0, 80))) for n in range(25)]
     rows += [rows[3], (3, "Solo"), (None, "x y z"), (None, "x z y"), (40, None), (41, ""), (42, "a " * 50)]
@@ -71,4 +73,6 @@ def test_proximity_search_in_a_full_index_equals_brute_force(spark, tmp_path):
                     expected.append((number, doc_id, start))
     index = build_index(documents(spark, enumerate(map(" ".join, texts))), path=str(tmp_path / "index"))
     found = index.search(spark.createDataFrame(enumerate(phrases), "phrase_id long, terms array<string>"), slop=1)
-    assert tuples(found.join(index.documents(), ROW_KEY).select("phrase_id", "doc_id", "start")) == sorted(expected, key=repr)
+    assert tuples(
+        found.join(index.documents(), ROW_KEY).select("phrase_id", "doc_id", "start")
+    ) == sorted(expected, key=repr)

@@ -24,7 +24,9 @@ def at_cosine(vector, cosine, random):
 def test_pairs_at_the_threshold_and_a_crowd_wider_than_the_window_equal_brute_force(spark):
     random = np.random.default_rng(1)
     singles = random.normal(size=(600, 32))
-    pairs = [at_cosine(vector, 0.93 + (1e-9 if place % 2 else -1e-9), random) for place, vector in enumerate(singles[:200])]
+    pairs = [
+        at_cosine(vector, 0.93 + (1e-9 if place % 2 else -1e-9), random) for place, vector in enumerate(singles[:200])
+    ]
     crowd = [at_cosine(singles[300], random.uniform(0.9, 1), random) for _ in range(150)]
     matrix = np.array([*singles, *pairs, *crowd, *[singles[300]] * 30])
     labels = (np.arange(len(matrix)) % 50 == 7).astype(int)

@@ -88,6 +88,8 @@ def test_null_empty_repeated_and_very_long_pages(spark, tree):
 
 def test_a_tree_follows_its_labels_and_keeps_everything_without_any(spark):
     page = f"<p>tiny<p>{FIRST}"
-    labelled = label_blocks(spark.createDataFrame([(page, "tiny"), (page, None), (None, "")], "html string, text string"))
+    labelled = label_blocks(
+        spark.createDataFrame([(page, "tiny"), (page, None), (None, "")], "html string, text string")
+    )
     assert extract(spark, train_block_tree(labelled, leaf_cost=0), [page]) == ["tiny"]
     assert extract(spark, train_block_tree(labelled.limit(0)), [page]) == [f"tiny\n{FIRST}"]

@@ -46,7 +46,9 @@ def identifier(spark, training):
 
 def test_code_lengths_equal_a_plain_coder_s(identifier, training):
     texts = ["", "k", "Kalo MINE schung", "дане zzz 😀\x00", prose(99, 50)]
-    expected = [[code_length([t for _, t, of in training if of == lang], text, 4) for lang in SYLLABLES] for text in texts]
+    expected = [
+        [code_length([t for _, t, of in training if of == lang], text, 4) for lang in SYLLABLES] for text in texts
+    ]
     assert list(identifier.trees) == list(SYLLABLES)
     assert identifier.code_lengths([text.encode() for text in texts]) == pytest.approx(np.array(expected))
 

@@ -63,7 +63,9 @@ def test_scores_equal_the_textbook_recursion(spark, order):
     probability = plain_model(TRAINING, order)
     found = scores(spark, model, UNSEEN)
     assert model.shards > 1
-    assert [row.log10_probability for row in found] == pytest.approx([plain_score(probability, t, order) for t in UNSEEN])
+    assert [row.log10_probability for row in found] == pytest.approx(
+        [plain_score(probability, t, order) for t in UNSEEN]
+    )
 
     counts = Counter(token for text in TRAINING for token in [*spaced_words(text), END])
     assert model.train_tokens == counts.total()

@@ -34,7 +34,9 @@ def test_thresholds_equal_a_sort_by_draw_and_budgets_nest(spark):
 def test_the_excess_of_small_sources_is_shared_again(spark):
     sizes = {"tiny": 10, "small": 150, "large": 800, "unweighted": 40, "wordless": 0}
     docs = documents(spark, [(1, "w " * size, "xx", source) for source, size in sizes.items()])
-    weights = spark.createDataFrame([("tiny", 8.0), ("small", 1.0), ("large", 1.0), ("wordless", 1.0), ("gone", 9.0)], WEIGHTS)
+    weights = spark.createDataFrame(
+        [("tiny", 8.0), ("small", 1.0), ("large", 1.0), ("wordless", 1.0), ("gone", 9.0)], WEIGHTS
+    )
     mix = plan_mix(docs, weights, [1.5, 5])
     targets = {"tiny": 20, "small": 300, "large": 1180, "unweighted": 0, "wordless": 0}
     assert dict(mix.report(1.5).select("source", "target").collect()) == pytest.approx(targets)
@@ -45,7 +47,9 @@ def test_nulls_repeats_and_clashing_columns(spark):
     rows = [(1, "a b", "xx", None), (1, "a b", "xx", None), (None, None, None, None), (None, "w " * 300_000, "xx", "")]
     docs = with_clashing_columns(documents(spark, rows))
     mix = plan_mix(docs, cycled_weights(docs, [1]), [2])
-    assert tuples(mix.report(2).select("doc_id", "size", "copies")) == [(1, 2, 2), (1, 2, 2), (None, 0, 2), (None, 300_000, 2)]
+    assert tuples(mix.report(2).select("doc_id", "size", "copies")) == [
+        (1, 2, 2), (1, 2, 2), (None, 0, 2), (None, 300_000, 2)
+    ]
     assert mix.apply(docs, 2).columns == docs.columns and mix.apply(docs, 2).count() == 8
     with pytest.raises(ValueError):
         mix.report(1)

@@ -29,7 +29,9 @@ def test_a_loose_crowd_and_a_chain_equal_brute_force(spark, size):
     base, chain = prose(1, 60 * size), [prose(2, 60 * size)]
     for step in range(25):
         chain.append(edited(chain[-1], 4, step))
-    texts = [*(edited(base, seed % 10, seed) for seed in range(150)), *chain, *(prose(seed, 40) for seed in range(3, 30))]
+    texts = [
+        *(edited(base, seed % 10, seed) for seed in range(150)), *chain, *(prose(seed, 40) for seed in range(3, 30))
+    ]
     random.Random(0).shuffle(texts)
     found = near_duplicate_classes(documents(spark, enumerate(texts)), size, forest=Forest(block_shingles=4000))
     assert tuples(found) == brute_force(texts, size)

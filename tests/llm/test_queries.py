@@ -64,7 +64,9 @@ def test_a_model_is_right_on_held_out_rows_and_scores_without_a_shuffle(
 def test_pages_give_their_article_element(spark, data_dir, tables):
     def article(page):
         pieces = re.split(r"</?(?:p|h1)>", re.search(r"<article>(.*)</article>", page, re.DOTALL)[1])
-        return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", piece)).split()) for piece in pieces)))
+        return "\n".join(
+            filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", piece)).split()) for piece in pieces))
+        )
 
     expected = {page_id: article(page) for page_id, page in tables.sql("SELECT page_id, html FROM pages").fetchall()}
     found = queries.page_main_text(spark, data_dir).collect()
@@ -77,7 +79,11 @@ def test_license_names_are_counted_where_they_stand(spark, data_dir, tables):
     found = {row.doc_id: row for row in queries.document_licenses(spark, data_dir).collect()}
     for doc_id, text in tables.sql("SELECT doc_id, text FROM documents").fetchall():
         words = alphanumeric_words(text)
-        at = {i: label for name, label in names.items() for i in range(len(words)) if tuple(words[i : i + len(name)]) == name}
+        at = {
+            i: label
+            for name, label in names.items()
+            for i in range(len(words)) if tuple(words[i : i + len(name)]) == name
+        }
         digest = (len(words), len(at), min(at, default=None), max(at, default=None), ",".join(sorted(set(at.values()))))
         assert tuple(found[doc_id])[1:6] == digest
         assert set(at.values()) <= set(found[doc_id].labels.split(","))
@@ -88,7 +94,9 @@ def test_the_mix_meets_each_target_within_half_a_document(spark, data_dir):
     mix = queries.source_mix(spark, data_dir).toPandas()
     sources = mix.groupby("source").agg(target=("target", "max"), taken=("taken", "sum"), longest=("size", "max"))
     assert sources.target.sum() == pytest.approx(1.5 * mix["size"].sum())
-    assert ((sources.taken - sources.target).abs() <= sources.longest / 2).all() and (mix.taken <= 2 * mix["size"]).all()
+    assert (
+        (sources.taken - sources.target).abs() <= sources.longest / 2
+    ).all() and (mix.taken <= 2 * mix["size"]).all()
 
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
