@@ -52,7 +52,7 @@ _WRAPPER_SHARE = 0.6
 
 
 class Features(NamedTuple):
-    """What the classifier knows of a block. Shares are whole percents of the page's unlinked words outside furniture."""
+    """What is known of a block. Shares are whole percents of the page's unlinked words outside furniture."""
 
     words: float
     link_density: float
@@ -212,7 +212,7 @@ def _mark_regions(elements: list[_Element], blocks: list[_Block]) -> None:
 
 
 def _find_story(elements: list[_Element], headlines: list[_Element]) -> _Element:
-    """The smallest element with the headline and much of the text, or else with most of it, or the article around it."""
+    """The smallest element with the headline and much text, or else with most text, widened to its article."""
     page_words = elements[0].plain_words
 
     def around(headline: _Element) -> _Element:

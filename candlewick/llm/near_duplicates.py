@@ -18,14 +18,15 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.llm.arrays import distinct, from_binary, hash_columns, offsets_of, owners, scramble, to_binary
 from candlewick.llm.frames import ROW_KEY, broadcast_if_small, keyed, row_key
 from candlewick.llm.graph import components, stars
 from candlewick.llm.neighbours import neighbour_links
-from candlewick.llm.text import SPACED_WORD, per_text, split_words
+from candlewick.llm.tallies import BLOCK_SCHEMA, by_shard, deal, gather
+from candlewick.llm.text import SPACED_WORD, in_chunks, per_text, split_words
 from candlewick.llm.tiles import block_of, over_open_pairs, over_tiles
 from candlewick.sources.scratch import materialize
 
@@ -35,6 +36,8 @@ MIN_PERCENT = 80
 _MARGIN_DEVIATIONS = 4.5
 _MATRIX_CELLS = 1 << 23
 _FAN_OUT = 8
+_TALLY_BYTES = 4_000_000
+_SHINGLES_PER_SHARD = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -137,30 +140,73 @@ def _confirm(tile: pa.RecordBatch, shingle_words: int, min_percent: int) -> dict
     return dict(zip("ab", stars(nodes[left], nodes[right])))
 
 
-def _confirmed_components(members: DataFrame, confirm: partial, forest: Forest) -> DataFrame:
+def _own_shingles(members: DataFrame, shingle_words: int, shingles: int) -> DataFrame:
+    """For each `node` that has any, the number of its shingles that no other member has."""
+    shards = shingles // _SHINGLES_PER_SHARD + 1
+
+    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, texts in in_chunks(batch["text"], _TALLY_BYTES):
+                sets = shingle_sets(texts, shingle_words)
+                holders = np.repeat(batch["node"][rows].to_numpy(), list(map(len, sets))).astype(np.uint64)
+                yield deal(np.array([np.concatenate(sets), np.ones_like(holders), holders]), 1, shards)
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, (_, holders, summed_nodes) in gather(batches, 1):
+            nodes, own = np.unique(summed_nodes[holders == 1].astype(np.int64), return_counts=True)
+            yield pa.record_batch({"node": nodes, "own": own})
+
+    blocks = by_shard(members.select("node", "text").mapInArrow(tally, BLOCK_SCHEMA), shards)
+    return materialize(blocks.mapInArrow(count, "node long, own long").groupBy("node").agg(F.sum("own").alias("own")))
+
+
+def _still_open(crowd: DataFrame, own: DataFrame, load: Column, min_percent: int) -> DataFrame:
+    """The members that could gain a link, with `in_core` on the largest class that needs no comparison within itself.
+
+    Shingles of its own limit the size of a member's partners. One whose partners must be smaller than itself is apart:
+    no two of those can be linked. The class is the members that are apart, or else the biggest component.
+    """
+    limit = f"(n_shingles - coalesce(own, 0)) * {100 + min_percent} div {min_percent} - n_shingles"
+    crowd = crowd.join(broadcast_if_small(own), "node", "left").withColumn("largest_partner", F.expr(limit))
+    is_apart = F.expr("largest_partner < n_shingles")
+    sizes = materialize(crowd.where(~is_apart).groupBy("group").agg(F.min("n_shingles").alias("smallest")))
+    crowd = crowd.join(broadcast_if_small(sizes), "group").where("largest_partner >= smallest")
+
+    classes = F.array_compact(F.array("component", F.when(is_apart, -1)))
+    loads = crowd.withColumn("class", F.explode(classes)).groupBy("group", "class").agg(F.sum(load).alias("load"))
+    cores = materialize(loads.groupBy("group").agg(F.max_by("class", "load").alias("core")))
+    crowd = crowd.join(broadcast_if_small(cores), "group")
+    return crowd.select(
+        "group", "node", "n_shingles", "text", F.array_contains(classes, F.col("core")).alias("in_core")
+    )
+
+
+def _confirmed_components(members: DataFrame, shingle_words: int, min_percent: int, forest: Forest) -> DataFrame:
     """The true components inside each group of stored members, which have node, group, n_shingles and text.
 
     A group's blocks form a tree, and each first meets its parent. That settles small groups, and joins nearly all of a
-    large group of near copies in linear time. Only the members left outside its biggest component then meet all others.
+    large group of near copies in linear time. Only the pairs that are still open after that are compared as well.
     """
-    load = F.greatest("n_shingles", F.lit(forest.min_node_shingles)) / forest.block_shingles
-    load = F.least(load, F.lit(1))
-    groups = materialize(members.groupBy("group").agg(F.ceil(F.sum(load)).alias("blocks")))
+    confirm = partial(_confirm, shingle_words=shingle_words, min_percent=min_percent)
+    load = F.least(F.greatest("n_shingles", F.lit(forest.min_node_shingles)) / forest.block_shingles, F.lit(1))
+    sizes = [F.ceil(F.sum(load)).alias("blocks"), F.sum("n_shingles").alias("shingles")]
+    groups = materialize(members.groupBy("group").agg(*sizes))
     members = members.join(broadcast_if_small(groups), "group")
     family = f"array_prepend(sequence({_FAN_OUT} * block + 1, {_FAN_OUT} * (block + 1)), (block - 1) div {_FAN_OUT})"
     partners = F.expr(f"filter({family}, other -> other < blocks AND (other != block OR blocks = 1))")
     links = materialize(over_tiles(members, block_of("node", "blocks"), partners, confirm, "a long, b long"))
     found = materialize(components(links))
-    if groups.where("blocks > 2").isEmpty():
+    (crowded_shingles,) = groups.where("blocks > 2").agg(F.sum("shingles")).first()
+    if not crowded_shingles:
         return found
 
-    crowd = members.where("blocks > 2").join(broadcast_if_small(found), "node", "left")
-    crowd = crowd.withColumn("component", F.coalesce("component", "node"))
-    parts = crowd.groupBy("group", "component").agg(F.sum(load).alias("load"))
-    cores = materialize(parts.groupBy("group").agg(F.max_by("component", "load").alias("core")))
-    crowd = crowd.join(broadcast_if_small(cores), "group").withColumn("in_core", F.expr("component = core"))
-    more = over_open_pairs(crowd, load, confirm, "a long, b long")
-    return materialize(components(materialize(more).union(found.select("component", "node"))))
+    crowd = members.where("blocks > 2")
+    own = _own_shingles(crowd, shingle_words, crowded_shingles)
+    crowd = crowd.join(broadcast_if_small(found), "node", "left").withColumn(
+        "component", F.coalesce("component", "node")
+    )
+    more = materialize(over_open_pairs(_still_open(crowd, own, load, min_percent), load, confirm, "a long, b long"))
+    return found if more.isEmpty() else materialize(components(more.union(found.select("component", "node"))))
 
 
 def _classified(docs: DataFrame, shingle_words: int, min_percent: int, forest: Forest) -> DataFrame:
@@ -183,9 +229,9 @@ def _classified(docs: DataFrame, shingle_words: int, min_percent: int, forest: F
     grouped = nodes.join(components(plausible), "node").withColumnRenamed("component", "group")
     grouped = materialize(grouped.select("node", "group", "n_shingles", "first.id_hash", "first.text_hash"))
     members = materialize(texts.join(broadcast_if_small(grouped), ROW_KEY).drop("doc_id", *ROW_KEY).distinct())
-    confirm = partial(_confirm, shingle_words=shingle_words, min_percent=min_percent)
+    confirmed = _confirmed_components(members, shingle_words, min_percent, forest)
 
-    shared = nodes.join(broadcast_if_small(_confirmed_components(members, confirm, forest)), "node", "left")
+    shared = nodes.join(broadcast_if_small(confirmed), "node", "left")
     shared = shared.where("copies > 1 OR component IS NOT NULL")
     shared = shared.withColumn("component", F.coalesce("component", "node"))
     firsts = materialize(shared.groupBy("component").agg(F.min("first").alias("first")))

@@ -7,7 +7,7 @@ import string
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 # Names that the operators use for columns of their own.
-CLASHING = "row node group size score count draw id_hash text_hash term position copies targets source_key _salt".split()
+CLASHING = "row node group size score count draw id_hash text_hash term position copies source_key _salt".split()
 
 _FOLD = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 

@@ -4,7 +4,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from candlewick.llm import near_duplicates
 from candlewick.llm.near_duplicates import Forest, drop_near_duplicates, near_duplicate_classes, prefix_neighbours
+from candlewick.llm.tiles import over_open_pairs
 from tests.llm.corpus import documents, least_reachable, prose, spaced_words, tuples, with_clashing_columns
 
 
@@ -37,6 +39,20 @@ def test_a_loose_crowd_and_a_chain_equal_brute_force(spark, size):
     assert tuples(found) == brute_force(texts, size)
 
 
+def test_pages_of_one_template_are_compared_only_with_those_they_could_match(spark, monkeypatch):
+    def record(members, *arguments):
+        still_open.update(members.groupBy("in_core").count().collect())
+        return over_open_pairs(members, *arguments)
+
+    template, still_open = " ".join(f"t{number}" for number in range(101)), {}
+    tails = [" ".join(f"own{page}at{place}" for place in range(20 + page % 10)) for page in range(200)]
+    texts = [*(f"{template} {tail}" for tail in tails), template]
+    monkeypatch.setattr(near_duplicates, "over_open_pairs", record)
+    found = near_duplicate_classes(documents(spark, enumerate(texts)), 2, forest=Forest(block_shingles=4000))
+    assert tuples(found) == brute_force(texts, 2)
+    assert still_open == {True: 120, False: 1}
+
+
 def test_the_threshold_short_texts_and_the_end_of_a_long_one(spark):
     long_text = " ".join(f"w{number}" for number in range(100_000))
     other_end = long_text[:400_000] + " " + prose(5, 40_000)
