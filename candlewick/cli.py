@@ -251,7 +251,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--max-lead", type=int, metavar="SECONDS", help="quarantine trades stamped this far after their arrival")
     add("--forwarded", action="store_true", help="read the frames that the receiver stored")
     add("--batch-bytes", type=int, help="split a backlog into batches of this size; files must land in arrival order")
-    add("--compact-every", type=_seconds, metavar="SECONDS", help="compact the finished dates this often")
+    add("--compact-every", type=_seconds, default="3600", metavar="SECONDS", help="how often to compact finished dates")
 
     add = command("stream", _stream, _stream_options())
     add("job", choices=[*_FEED_JOBS, *_FILE_JOBS])
