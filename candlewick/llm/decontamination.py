@@ -20,7 +20,8 @@ def item_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> Data
     """The distinct item_id, phrase_id and terms of all windows. An item without words has none."""
     items = benchmark.select("item_id", terms_of(F.col("text")).alias("words")).where("size(words) > 0")
     starts = F.explode(F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1))))
-    windows = items.withColumn("start", starts).select("item_id", F.slice("words", "start", window_words).alias("terms"))
+    terms = F.slice("words", "start", window_words).alias("terms")
+    windows = items.withColumn("start", starts).select("item_id", terms)
     return materialize(windows.distinct().withColumn("phrase_id", F.xxhash64("terms")))
 
 
@@ -37,8 +38,8 @@ def _judged(docs: DataFrame, benchmark: DataFrame, window_words: int, min_hit_pe
     earlier = Window.partitionBy(*ROW_KEY).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     fresh = F.greatest(F.col("end") - F.greatest("start", F.max("end").over(earlier)), F.lit(0))
     hits = benchmark_matches(index, windows).withColumn("fresh", fresh).groupBy(*ROW_KEY)
-    hits = materialize(hits.agg(F.sum("fresh").alias("n_hit"), F.sort_array(F.collect_set("item_id")).alias("item_ids")))
-    return index.documents().join(broadcast_if_small(hits), ROW_KEY, "left").selectExpr(
+    hits = hits.agg(F.sum("fresh").alias("n_hit"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    return index.documents().join(materialize(hits), ROW_KEY, "left").selectExpr(
         *ROW_KEY,
         "doc_id",
         "bigint(n_words) AS n_words",

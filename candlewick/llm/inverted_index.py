@@ -1,9 +1,9 @@
 """A positional inverted index with phrase and proximity search, in DataFrame operations alone.
 
-The index is a stored table of postings: term, document and position. Each task writes its documents' postings as one
-segment in term order, so building it needs no shuffle. A search starts from the postings of each phrase's rarest term
-and intersects them with the others', shifted by their offsets. Lists are always joined on document and position as
-well, so the commonest term is spread over all tasks.
+The index is a stored table of postings: the 64-bit hash of a term, document and position. Each task writes its
+documents' postings as one segment in term order, so building it needs no shuffle. A search starts from the postings of
+each phrase's rarest term and intersects them with the others', shifted by their offsets. Lists are always joined on
+document and position as well, so the commonest term is spread over all tasks.
 """
 
 from dataclasses import dataclass
@@ -38,21 +38,29 @@ class PositionalIndex:
 
     def documents(self) -> DataFrame:
         """The row key, doc_id and n_words of every indexed row."""
-        return self.postings.where(F.col("term") == _END).select(*ROW_KEY, "doc_id", F.col("position").alias("n_words"))
+        ends = self.postings.where(F.col("term") == F.xxhash64(F.lit(_END)))
+        return ends.select(*ROW_KEY, "doc_id", F.col("position").alias("n_words"))
 
     def _by_rarity(self, phrases: DataFrame) -> DataFrame:
         """A row for each term of each phrase, with `rarity` 1 for the rarest. Phrases with an unseen term are gone."""
+        words = F.posexplode("terms").alias("offset", "word")
+        terms = phrases.select("phrase_id", F.size("terms").alias("length"), words)
+        terms = terms.withColumn("term", F.xxhash64("word"))
         frequencies = self.postings.groupBy("term").agg(F.count("*").alias("frequency"))
-        terms = phrases.select("phrase_id", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term"))
+        frequencies = materialize(frequencies.join(terms.select("term").distinct(), "term"))
         of_phrase = Window.partitionBy("phrase_id")
-        ranked = terms.join(frequencies, "term").withColumns(
-            {"rarity": F.row_number().over(of_phrase.orderBy("frequency", "offset")), "seen": F.count("*").over(of_phrase)}
+        ranked = (
+            Lookup(frequencies, ["term"])
+            .join(terms, salt_by="phrase_id")
+            .withColumn("rarity", F.row_number().over(of_phrase.orderBy("frequency", "offset")))
+            .withColumn("seen", F.count("*").over(of_phrase))
         )
         return materialize(ranked.where("seen = length").select("phrase_id", "length", "offset", "term", "rarity"))
 
     def _intersect(self, candidates: DataFrame, terms: DataFrame, postings: DataFrame, slop: int) -> DataFrame:
         """A row for each of `terms` that `postings` has within `slop` of where a candidate expects it."""
-        expected = Lookup(terms.select("phrase_id", "offset", "term"), ["phrase_id"]).join(candidates, salt_by="id_hash")
+        of_phrase = Lookup(terms.select("phrase_id", "offset", "term"), ["phrase_id"])
+        expected = of_phrase.join(candidates, salt_by="id_hash")
         place = F.col("start") + F.col("offset")
         expected = expected.withColumn("position", F.explode(F.sequence(place - slop, place + slop)) if slop else place)
         found = expected.join(postings, [*ROW_KEY, "position", "term"], "left_semi")
@@ -86,11 +94,13 @@ def build_index(docs: DataFrame, vocabulary: DataFrame | None = None, path: str
     """
     words = F.posexplode(F.array_append(_words(F.col("text")), _END)).alias("position", "word")
     postings = docs.select(*row_key(), "doc_id", "text").select(*ROW_KEY, "doc_id", words)
-    postings = postings.select(lower_ascii(F.col("word")).alias("term"), *ROW_KEY, "doc_id", "position")
+    # A term that is known not to be null is not computed a second time for the join's null check.
+    term = F.coalesce(lower_ascii(F.col("word")), F.lit(_END))
+    postings = postings.select(term.alias("term"), *ROW_KEY, "doc_id", "position")
     if vocabulary is not None:
         wanted = vocabulary.select("term").union(docs.sparkSession.range(1).select(F.lit(_END))).distinct()
         postings = Lookup(materialize(wanted), ["term"]).join(postings, "left_semi", salt_by="position")
-    segments = postings.sortWithinPartitions("term")
+    segments = postings.withColumn("term", F.xxhash64("term")).sortWithinPartitions("term")
     if path is None:
         return PositionalIndex(materialize(segments))
     segments.write.parquet(path)

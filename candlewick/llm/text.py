@@ -26,9 +26,10 @@ _BYTE_MASKS = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
 
 
 def lower_ascii(word: Column) -> Column:
-    """Fold A to Z and leave all other letters alone."""
+    """Fold A to Z and leave all other letters alone. Few words need the slow way, letter by letter."""
+    by_letter = F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
     is_ascii = F.octet_length(word) == F.length(word)
-    return F.when(is_ascii, F.lower(word)).otherwise(F.translate(word, string.ascii_uppercase, string.ascii_lowercase))
+    return F.when(is_ascii, F.lower(word)).when(word.rlike("[A-Z]"), by_letter).otherwise(word)
 
 
 class Words(NamedTuple):
