@@ -18,6 +18,7 @@ from candlewick.operators.reconciliation import (
     with_verdict,
 )
 from candlewick.operators.sequences import runs_where
+from candlewick.sources.scratch import materialize
 
 VOLUME_TOLERANCE = Fraction(1, 1_000_000)
 
@@ -87,7 +88,8 @@ def stream_outages(candles: DataFrame, bars: DataFrame) -> DataFrame:
     traded = side_by_side(in_service, bars, "left").select(
         *BAR_KEY, "batch_trades", "batch_quote_volume", F.isnull("stream_trades").alias("is_missed")
     )
-    missed = runs_where(traded, F.col("is_missed"), keys=["symbol"], order="minute", block=utc_date("minute"))
+    in_order = {"keys": ["symbol"], "order": "minute", "block": utc_date("minute")}
+    missed = runs_where(materialize(traded), F.col("is_missed"), **in_order)
     outages = missed.groupBy("symbol", "ended_at").agg(
         F.min("minute").alias("first_minute"),
         F.max("minute").alias("last_minute"),

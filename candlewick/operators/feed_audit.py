@@ -44,16 +44,20 @@ def trade_id_gaps(trades: DataFrame) -> DataFrame:
 
 
 def resent_trades(trades: DataFrame) -> DataFrame:
-    """The trades that were delivered more than once, and whether their copies disagree."""
-    content = "struct(price, qty, event_time_ms, is_buyer_maker)"
-    deliveries = trades.groupBy("trade_id", "symbol").agg(
+    """The trades that were delivered more than once, and whether their copies disagree.
+
+    A plain count finds them first, so that only their rows are compared in full.
+    """
+    key, content = ["symbol", "trade_id"], "struct(price, qty, event_time_ms, is_buyer_maker)"
+    stored = materialize(trades.select(*key, *ARRIVAL_ORDER, "price", "qty", "event_time_ms", "is_buyer_maker"))
+    repeated = Lookup(materialize(stored.groupBy(*key).count().where("count > 1")), key)
+    return repeated.join(stored, "left_semi").groupBy(*key).agg(
         F.count("*").alias("copies"),
         F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"),
         (F.sum("qty") - F.min_by("qty", F.struct(*ARRIVAL_ORDER))).alias("surplus_volume"),
         F.expr(f"min({content}) != max({content}) AS is_conflicting"),
     )
-    return deliveries.where("copies > 1").selectExpr("symbol", "* EXCEPT (symbol)")
 
 
 def distinct_trades_estimate(trades: DataFrame) -> DataFrame:

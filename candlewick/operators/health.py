@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from candlewick.functions.numbers import AMOUNT, PLAIN_DECIMAL, WHOLE_NUMBER, difference
 from candlewick.functions.times import EPOCH, instant, seconds_between, since_epoch
 from candlewick.operators.sequences import runs_where, with_previous
+from candlewick.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -99,7 +100,8 @@ def latest_checks(report: DataFrame) -> DataFrame:
 
 def health_incidents(statuses: DataFrame) -> DataFrame:
     """Runs of failed readings of one service, with the time to its recovery if it has recovered."""
-    failing = runs_where(statuses, F.col("status") != "ok", **_in_check_order())
+    judged = materialize(statuses.select(*SERVICE_KEY, "checked_at", "status"))
+    failing = runs_where(judged, F.col("status") != "ok", **_in_check_order())
     incidents = failing.groupBy(*SERVICE_KEY, "ended_at").agg(
         F.min("checked_at").alias("started_at"),
         F.min_by("status", "checked_at").alias("first_status"),
