@@ -14,11 +14,12 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm.arrays import hash_columns, ranges, run_starts, to_lists
+from candlewick.llm.arrays import hash_columns, run_starts, to_lists
 
 FILE_SCHEMA = "name string, shard int, content binary"
 
 _BUCKET_ENTRIES = 8
+_PROBE_ENTRIES = 16
 
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -43,14 +44,16 @@ def shard_file(name: str, shard: int, shards: int, keys: np.ndarray, counts: np.
     examples[codes] = np.arange(len(codes))
     arrays = {
         "starts": _narrow(np.searchsorted(_bucket_of(keys, shards, buckets), np.arange(buckets + 1))),
-        "hashes": keys.astype(np.uint32),
+        "hashes": np.pad(keys.astype(np.uint32), (0, _PROBE_ENTRIES)),
         "codes": _narrow(codes),
         "counts": _narrow(counts[:, examples].T.ravel()),
     }
     row, sink = pa.record_batch({key: to_lists(x, [0, len(x)]) for key, x in arrays.items()}), pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, row.schema) as stream:
         stream.write_batch(row)
-    return pa.record_batch({"name": [name], "shard": pa.array([shard], pa.int32()), "content": [bytes(sink.getvalue())]})
+    return pa.record_batch(
+        {"name": [name], "shard": pa.array([shard], pa.int32()), "content": [bytes(sink.getvalue())]}
+    )
 
 
 def write_files(files: DataFrame, folder: str) -> None:
@@ -77,6 +80,24 @@ class MappedFolder:
         return path
 
 
+def _probe(keys: np.ndarray, shards: int, starts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which of the keys one shard has, and in which entries. Nearly every bucket is covered by one comparison."""
+    buckets = _bucket_of(keys, shards, len(starts) - 1)
+    places, ends = starts.take(buckets).astype(np.intp), starts.take(buckets + 1)
+    stretches = np.ndarray(
+        (len(hashes) - _PROBE_ENTRIES + 1, _PROBE_ENTRIES), hashes.dtype, hashes, 0, hashes.strides * 2
+    )
+    asking, matches = np.arange(len(keys)), []
+    while len(asking):
+        hits = np.flatnonzero(stretches[places] == keys[asking, None].astype(np.uint32))
+        row = hits // _PROBE_ENTRIES
+        entries = places[row] + hits - row * _PROBE_ENTRIES
+        matches.append(np.array([asking[row], entries])[:, entries < ends[row]])
+        goes_on = np.flatnonzero(places + _PROBE_ENTRIES < ends)
+        asking, places, ends = asking[goes_on], places[goes_on] + _PROBE_ENTRIES, ends[goes_on]
+    return np.hstack(matches)
+
+
 class HashArrays:
     """One table of a folder, for use inside a task. Shards are mapped when they are first needed."""
 
@@ -86,7 +107,7 @@ class HashArrays:
 
     def _arrays(self, shard: int) -> list[np.ndarray]:
         if shard not in self._mapped:
-            self._mapped[shard] = [np.zeros(size, np.uint8) for size in (2, 0, 0, 0)]
+            self._mapped[shard] = [np.zeros(size, np.uint8) for size in (2, _PROBE_ENTRIES, 0, 0)]
             for path in (self._path / f"shard={shard}").glob("part-*"):
                 with pa.memory_map(str(path)) as source:
                     row = pa.ipc.open_stream(source).read_next_batch()
@@ -98,19 +119,18 @@ class HashArrays:
         _, _, codes, counts = self._arrays(shard)
         return counts.reshape(-1, self._width).astype(np.int64), np.bincount(codes)
 
-    def lookup(self, keys: np.ndarray) -> np.ndarray:
-        """A row of counts for each hash, all zero if it is absent. Each shard is probed once, in hash order."""
-        wanted, of_key = np.unique(keys, return_inverse=True)
-        found = np.zeros((len(wanted), self._width), np.int64)
-        of_shard = shard_of(wanted, self._shards)
-        firsts = run_starts(of_shard)
-        for first, some in zip(firsts, np.split(wanted, firsts[1:])):
-            starts, hashes, codes, counts = self._arrays(of_shard[first])
-            buckets = _bucket_of(some, self._shards, len(starts) - 1)
-            begins = starts[buckets].astype(np.int64)
-            sizes = starts[buckets + 1] - begins
-            entries = ranges(begins, sizes)
-            hits = np.flatnonzero(hashes[entries] == np.repeat(some.astype(np.uint32), sizes))
-            asked = np.repeat(np.arange(first, first + len(some)), sizes)[hits]
-            found[asked] = counts.reshape(-1, self._width).take(codes[entries[hits]], axis=0)
-        return found.take(of_key, axis=0)
+    def lookup(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A table of counts, and each hash's row in it. Row 0, all zeros, stands for those that are absent."""
+        of_shard = shard_of(keys, self._shards).astype(np.min_scalar_type(self._shards))
+        order = np.argsort(of_shard, kind="stable")
+        rows, tables, size = np.zeros(len(keys), np.intp), [np.zeros((1, self._width), np.int64)], 1
+        for asking in filter(len, np.split(order, run_starts(of_shard[order])[1:])):
+            starts, hashes, codes, counts = self._arrays(of_shard[asking[0]])
+            found, entries = _probe(keys.take(asking), self._shards, starts, hashes)
+            table, picked = counts.reshape(-1, self._width), codes.take(entries).astype(np.intp)
+            if len(table) > len(picked):
+                table, picked = table.take(picked, axis=0), np.arange(len(picked))
+            rows[asking[found]] = size + picked
+            tables.append(table)
+            size += len(table)
+        return np.concatenate(tables, dtype=np.int64), rows

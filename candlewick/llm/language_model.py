@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm.arrays import hash_columns, offsets_of, ranges, row_sums
+from candlewick.llm.arrays import hash_columns, offsets_of, ranges, row_sums, scramble
 from candlewick.llm.hash_arrays import FILE_SCHEMA, HashArrays, MappedFolder, shard_file, write_files
 from candlewick.llm.tallies import BLOCK_SCHEMA, by_shard, deal, gather
 from candlewick.llm.text import SPACED_WORD, in_chunks, per_text, split_words
@@ -26,20 +26,34 @@ ORDER = 3
 SHARD_BYTES = 6_000_000
 UNIGRAM_SMOOTHING = 0.1
 
+_CACHE_BYTES = 200_000
 _CHUNK_BYTES = 3_000_000
 _VOCABULARY_CHUNK_BYTES = 12_000_000
 _END_HASH = 0
 _START_ID = 1
 _FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
-# A gram's counts: its own, then as a context the total after it and the words seen once, twice and more often.
+# A gram's own count, and as a context the total after it, the part of that from repeated words, and how many words
+# came twice and more often.
 _GRAM_COUNTS = 5
 
 
 def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of each text's words and of its end, as a ragged array."""
-    words = split_words(texts, SPACED_WORD)
-    return np.insert(words.hashes, words.offsets[1:], _END_HASH), offsets_of(np.diff(words.offsets) + 1)
+    tokens, sizes = [], []
+    for _, some in in_chunks(pa.array(texts, pa.large_binary()), _CACHE_BYTES):
+        words = split_words(some, SPACED_WORD)
+        tokens.append(np.insert(words.hashes, words.offsets[1:], _END_HASH))
+        sizes.append(np.diff(words.offsets) + 1)
+    return np.concatenate(tokens), offsets_of(np.concatenate(sizes))
+
+
+def _known_tokens(texts: list[bytes], vocabulary: HashArrays) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A row of count and id for each distinct token, and the ragged array of the row that each token has."""
+    tokens, offsets = _tokens(texts)
+    encoded = pa.array(tokens).dictionary_encode()
+    table, rows = vocabulary.lookup(hash_columns([encoded.dictionary.to_numpy()]))
+    return table.take(rows, axis=0), encoded.indices.to_numpy().astype(np.intp), offsets
 
 
 def _after_starts(ids: np.ndarray, offsets: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -53,9 +67,8 @@ def _after_starts(ids: np.ndarray, offsets: np.ndarray, order: int) -> tuple[np.
 
 def _count_words(batches: Iterable[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows, _ in in_chunks(batch["text"], _VOCABULARY_CHUNK_BYTES):
-            tokens = np.concatenate([_tokens(texts)[0] for _, texts in in_chunks(batch["text"][rows])])
-            yield deal(np.array(np.unique(tokens, return_counts=True), np.uint64), 1, shards)
+        for _, texts in in_chunks(batch["text"], _VOCABULARY_CHUNK_BYTES):
+            yield deal(np.array(np.unique(_tokens(texts)[0], return_counts=True), np.uint64), 1, shards)
 
 
 def _number_words(batches: Iterable[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
@@ -72,8 +85,8 @@ def _count_longest(
     vocabulary = HashArrays(words, "words", shards, 2)
     for batch in batches:
         for _, texts in in_chunks(batch["text"], _CHUNK_BYTES):
-            tokens, offsets = _tokens(texts)
-            padded, places = _after_starts(vocabulary.lookup(hash_columns([tokens]))[:, 1], offsets, order)
+            entries, of_token, offsets = _known_tokens(texts, vocabulary)
+            padded, places = _after_starts(entries[:, 1].take(of_token), offsets, order)
             grams = [padded[places - back] for back in reversed(range(order))]
             yield deal(np.array([*grams, np.ones(len(places), np.uint64)]), order, shards)
 
@@ -83,22 +96,33 @@ def _is_real(tally: np.ndarray, size: int) -> np.ndarray:
     return tally[1] != _START_ID if size > 1 else np.ones(tally.shape[1], bool)
 
 
-def _count_shorter(batches: Iterable[pa.RecordBatch], size: int, shards: int) -> Iterator[pa.RecordBatch]:
+def _count_shorter(batches: Iterable[pa.RecordBatch], size: int, order: int, shards: int) -> Iterator[pa.RecordBatch]:
+    """What each gram adds to the shorter grams that it ends in and starts with.
+
+    By plain counts, a gram is followed exactly as often as it is preceded. So the longest grams hand a context's total
+    to their ending, and those seen once, which are most, need no second record.
+    """
+    total_via_ending, width = size == order > 2, size - 1
     for _, _, tally in gather(batches, size):
-        is_real, counts, width = _is_real(tally, size), tally[size], size - 1
-        followers = counts[is_real]
+        is_real, counts = _is_real(tally, size), tally[size]
+        starting = np.flatnonzero(is_real & (counts > 1) if total_via_ending else is_real)
+        followers = counts[starting]
         shorter = np.zeros((width + _GRAM_COUNTS, len(counts) + len(followers)), np.uint64)
         endings, contexts = shorter[:, : len(counts)], shorter[:, len(counts) :]
         endings[:width], endings[width] = tally[1:size], np.where(is_real, 1, counts)
-        contexts[:width], contexts[width + 1] = tally[:width, is_real], followers
-        contexts[width + 2 :] = followers == 1, followers == 2, followers > 2
+        contexts[:width] = tally[:width].take(starting, axis=1)
+        contexts[width + 2 :] = followers * (followers > 1), followers == 2, followers > 2
+        if total_via_ending:
+            endings[width + 1] = counts
+        else:
+            contexts[width + 1] = followers
         yield deal(shorter, width, shards)
 
 
 def _store_grams(batches: Iterable[pa.RecordBatch], size: int, shards: int) -> Iterator[pa.RecordBatch]:
     for shard, keys, tally in gather(batches, size):
         is_real = _is_real(tally, size)
-        yield shard_file(f"grams{size}", shard, shards, keys[is_real], tally[size:, is_real])
+        yield shard_file(f"grams{size}", shard, shards, keys[is_real], tally[size:].compress(is_real, axis=1))
 
 
 def discounts(seen: list[int]) -> np.ndarray:
@@ -136,20 +160,36 @@ class KneserNeyModel:
         """The words and ends of text that the model was counted on."""
         return self.totals[0][1]
 
-    def _probabilities(self, tables: list[HashArrays], ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def _shares(self, size: int, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What each context gives to one count of a gram of this size, and what it leaves to the shorter grams."""
+        _, totals, repeated, twice, more = contexts.T
+        _, from_one, from_two, from_more = discounts(self.totals[size][2:])
+        per_count = (totals > 0) / np.maximum(totals, 1)
+        freed = from_one * (totals - repeated) + from_two * twice + from_more * more
+        return per_count, np.where(totals > 0, freed * per_count, 1)
+
+    def _discounted(self, size: int, grams: np.ndarray) -> np.ndarray:
+        return grams[:, 0] - discounts(self.totals[size][2:])[np.minimum(grams[:, 0], 3)]
+
+    def _probabilities(self, tables: list[HashArrays], ids: np.ndarray, of_token: np.ndarray, offsets: np.ndarray):
         """Each token's probability, built up from the uniform one over the vocabulary and one unknown word."""
-        padded, places = _after_starts(ids, offsets, self.order)
-        probabilities = np.full(len(ids), 1 / (self.totals[0][0] + 1))
+        ids = np.concatenate([np.arange(_START_ID + 1), ids]).astype(np.uint64)
+        of_place, places = _after_starts(of_token + _START_ID + 1, offsets, self.order)
+        of_place = of_place.view(np.intp)
+
         entries, total, once, twice = self.totals[1][:4]
-        contexts = np.array([[0, total, once, twice, entries - once - twice]])
-        for size in range(1, self.order + 1):
-            grams = tables[size].lookup(hash_columns(np.roll(padded, back) for back in reversed(range(size))))
-            discount, counts, totals = discounts(self.totals[size][2:]), grams[places, 0], contexts[:, 1]
-            mass = counts - discount[np.minimum(counts, 3)]
-            mass += probabilities * sum(discount[times] * contexts[:, times + 1] for times in (1, 2, 3))
-            probabilities = np.where(totals > 0, mass / np.maximum(totals, 1), probabilities)
-            contexts = grams.take(places - 1, axis=0)
-        return np.minimum(probabilities, 1)
+        per_count, left = self._shares(1, np.array([[0, total, total - once, twice, entries - once - twice]]))
+        grams, rows = tables[1].lookup(scramble(ids))
+        by_word = self._discounted(1, grams) * per_count + left / (self.totals[0][0] + 1)
+        rows = rows.take(of_place)
+        probabilities, keys, words = by_word.take(rows), scramble(ids).take(of_place), ids.take(of_place)
+        for size in range(2, self.order + 1):
+            (per_count, left), before = self._shares(size, grams), np.roll(rows, 1)
+            keys = scramble(np.roll(keys, 1) + words)
+            grams, rows = tables[size].lookup(keys)
+            probabilities *= left.take(before)
+            probabilities += self._discounted(size, grams).take(rows) * per_count.take(before)
+        return np.minimum(probabilities.take(places), 1)
 
     def score(self, text: Column) -> Column:
         """A struct of n_tokens, n_known, log10_probability, perplexity and unigram_log10_probability.
@@ -161,10 +201,10 @@ class KneserNeyModel:
 
         def measure(texts: list[bytes]) -> dict[str, np.ndarray]:
             tables[:] = tables or _open_tables(self.words, self.grams, self.order, self.shards)
-            tokens, offsets = _tokens(texts)
-            counts, ids = tables[0].lookup(hash_columns([tokens])).T
+            entries, of_token, offsets = _known_tokens(texts, tables[0])
+            counts = entries[:, 0].take(of_token)
             smoothed = (counts + UNIGRAM_SMOOTHING) / (self.train_tokens + UNIGRAM_SMOOTHING * (self.totals[0][0] + 1))
-            score = row_sums(np.log10(self._probabilities(tables, ids, offsets)), offsets)
+            score = row_sums(np.log10(self._probabilities(tables, entries[:, 1], of_token, offsets)), offsets)
             return {
                 "n_tokens": np.diff(offsets),
                 "n_known": row_sums(counts > 0, offsets),
@@ -207,7 +247,7 @@ def train_model(
     for size in range(order, 0, -1):
         blocks = by_shard(blocks, shards)
         files.append(blocks.mapInArrow(partial(_store_grams, size=size, shards=shards), FILE_SCHEMA))
-        blocks = blocks.mapInArrow(partial(_count_shorter, size=size, shards=shards), BLOCK_SCHEMA)
+        blocks = blocks.mapInArrow(partial(_count_shorter, size=size, order=order, shards=shards), BLOCK_SCHEMA)
     write_files(reduce(DataFrame.union, files), f"{path}/grams-{tag}")
     grams = MappedFolder(spark, f"{path}/grams-{tag}")
 

@@ -24,26 +24,32 @@ def merge(tally: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Add up equal records. Returns their hashes in order, and the tally in that order."""
     keys = hash_columns(tally[:width])
     order = np.argsort(keys)
-    firsts = run_starts(keys[order])
-    merged = np.empty((len(tally), len(firsts)), np.uint64)
-    for place, row in enumerate(tally):
-        merged[place] = row[order[firsts]] if place < width else np.add.reduceat(row[order], firsts)
-    return keys[order[firsts]], merged
+    keys = keys.take(order)
+    firsts = run_starts(keys)
+    merged = tally.take(order.take(firsts), axis=1)
+    repeats = np.flatnonzero(keys[1:] == keys[:-1])
+    into, sources = repeats - np.arange(len(repeats)), order.take(repeats + 1)
+    for total, counts in zip(merged[width:], tally[width:]):
+        np.add.at(total, into, counts.take(sources))
+    return keys.take(firsts), merged
 
 
 def deal(tally: np.ndarray, width: int, shards: int) -> pa.RecordBatch:
     """Merge a tally and cut it into one block for each shard.
 
-    Each byte position of each row is compressed by itself, and positions that are all zero are left out.
+    A block is ordered by its first row, which is kept as differences. Each byte position of each row is compressed
+    by itself, and positions that are all zero are left out.
     """
     keys, tally = merge(tally, width)
     of_shard = shard_of(keys, shards)
-    order = np.argsort(of_shard << 32 | (tally[0] & 0xFFFFFFFF).astype(np.int64))
+    firsts, codec = run_starts(of_shard), pa.Codec("zstd")
+    tally = tally.take(np.argsort(of_shard << 32 | (tally[0] & 0xFFFFFFFF).view(np.int64)), axis=1)
+    tally[0, 1:], tally[0, firsts] = np.diff(tally[0]), tally[0, firsts]
     planes = [
-        row[order].view(np.uint8).reshape(-1, 8)[:, : (int(row.max(initial=0)).bit_length() + 7) // 8].T.copy()
-        for row in tally
+        row.view(np.uint8).reshape(-1, 8)[
+            :, : (int(row.max(initial=0)).bit_length() + 7) // 8
+        ].T.copy() for row in tally
     ]
-    firsts, codec = run_starts(of_shard), pa.Codec("zstd")
     blocks = [
         [[codec.compress(plane[start:end], asbytes=True) for plane in row] for row in planes]
         for start, end in pairwise([*firsts, len(keys)])
@@ -72,6 +78,7 @@ def gather(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[tuple[int,
                 for position, plane in enumerate(row):
                     raw[place, :, position] = np.frombuffer(codec.decompress(plane, records), np.uint8)
             parts.append(raw.view(np.uint64)[:, :, 0])
+            parts[-1][0] = np.cumsum(parts[-1][0])
             unmerged += records
             if unmerged > _MERGE_RECORDS:
                 parts, unmerged = [merge(np.hstack(parts), width)[1]], 0
