@@ -19,7 +19,7 @@ from candlewick.llm.text import per_text
 from candlewick.sources.scratch import materialize
 
 MAX_DEPTH = 7
-LEAF_COST = 12
+LEAF_COST = 10
 SAMPLE_BLOCKS = 100_000
 
 

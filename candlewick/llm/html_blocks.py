@@ -35,12 +35,11 @@ _ENDED_BY = {
 # Tags, and words in a class, id or role, that mark page furniture or the article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_NAMES = frozenset(
-    "ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment "
-    "commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion "
-    "disqus foot footer gdpr header legal login masthead menu modal nav navbar navigation newsletter notice pager "
-    "pagination popup promo recommended related replies reply respond search share sharing side sidebar signup social "
-    "sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads alert aside banner complementary consent contentinfo copyright dialog disclaimer discussion feedback foot "
+    "gdpr header legal login masthead modal nav notice pager pagination popup promo recommended related replies reply "
+    "respond responses search share sharing side signup social subscribe toolbar topbar widget".split()
 )
+_FURNITURE_STEM = re.compile("advert|breadcrumb|comment(?!ary)|cookie|footer|menu|navbar|navig|newslet|sidebar|sponsor")
 _ARTICLE_NAMES = frozenset("article content entry main post story".split())
 
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -49,6 +48,7 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _CUT_OFF_MARKUP = re.compile(r"<(?:[a-zA-Z/!?]|$)")
 _LONG_REFERENCE = re.compile(r"&#0*([0-9]{8})[0-9]*")
 _WRAPPER_SHARE = 0.6
+_STORY_SHARE, _STORY_WORDS = 0.3, 80
 
 
 class Features(NamedTuple):
@@ -60,7 +60,7 @@ class Features(NamedTuple):
     previous_link_density: float
     next_words: float
     next_link_density: float
-    is_heading: float
+    heading_level: float
     is_prose: float
     in_furniture: float
     in_article: float
@@ -99,6 +99,7 @@ def _marked(element: _Element, attributes: dict[str, str]) -> _Element:
     words = [] if element.tag in ("html", "body") else _NAME.findall(_MODIFIER.sub("", described))
     names = {element.tag, *map(str.lower, words)}
     element.is_furniture = element.tag in _FURNITURE_TAGS or not names.isdisjoint(_FURNITURE_NAMES)
+    element.is_furniture |= any(map(_FURNITURE_STEM.search, names))
     element.is_header, element.is_named = "header" in names, bool(attributes.get("class"))
     element.style = zlib.crc32(f"/{element.tag}.{attributes.get('class', '')}".encode(), element.parent.style)
     element.parent.has_children = True
@@ -216,7 +217,7 @@ def _find_story(elements: list[_Element], headlines: list[_Element]) -> _Element
     page_words = elements[0].plain_words
 
     def around(headline: _Element) -> _Element:
-        element, much = headline, max(0.3 * (page_words - headline.plain_words), 1)
+        element, much = headline, min(max(_STORY_SHARE * (page_words - headline.plain_words), 1), _STORY_WORDS)
         while element.parent and element.plain_words - headline.plain_words < (1 if element.tag == "article" else much):
             element = element.parent
         return element
@@ -273,7 +274,7 @@ def text_blocks(html: str) -> list[tuple[str, Features]]:
             *measures[place + 1],
             *measures[place],
             *measures[place + 2],
-            is_heading,
+            int(element.tag[1]) if is_heading else 0,
             is_prose,
             element.furniture is not None,
             element.in_article,

@@ -7,7 +7,7 @@ your own crawl will do better on it.
 
 import random
 
-LAYOUT_PAGES = 320
+LAYOUT_PAGES = 800
 
 # How each part of a page opens and closes in the semantic and in the named style.
 _MARKUP = {
@@ -47,6 +47,10 @@ def _page(number: int) -> tuple[str, str]:
             return f"<{opening}>{inner}</{opening.split()[0]}>"
         return f"<div>{inner}</div>" if style == 2 or name == "advert" else f"<table><tr><td>{inner}</table>"
 
+    def heading(text: str) -> str:
+        level = chance.randint(2, 4)
+        return f"<h{level}>{text}</h{level}>"
+
     def linked_paragraph() -> str:
         words = keep(4, 50).split()
         cut = chance.randint(1, min(len(words) // 2, 8))
@@ -57,8 +61,8 @@ def _page(number: int) -> tuple[str, str]:
         lambda: f"<{paragraph}>{keep(15, chance.choice([60, 150, 900]))}</{paragraph}>": 8,
         lambda: f"<{paragraph}>{keep(1, 14)}</{paragraph}>": 4,
         linked_paragraph: 2,
-        lambda: f"<h2>{keep(1, 8)}</h2><p>{keep(5, 90)}</p>": 2,
-        lambda: f"<section><h2>{keep(1, 8)}</h2><p>{keep(2, 40)}</p></section>": 1,
+        lambda: f"{heading(keep(1, 8))}<p>{keep(5, 90)}</p>": 2,
+        lambda: f"<section>{heading(keep(1, 8))}<p>{keep(2, 40)}</p></section>": 1,
         lambda: f"<ul><li>{keep(1, 15)}<li>{keep(1, 5)}</ul>": 1.5,
         lambda: f"<blockquote><p>{keep(2, 40)}</p></blockquote>": 1,
         lambda: f"<table><tr><td>{keep(1, 3)}<td>{keep(1, 6)}</table>": 1,
@@ -68,19 +72,22 @@ def _page(number: int) -> tuple[str, str]:
         lambda: f'<p class="notice">{filler(3, 40)}</p>' * (style < 2): 1.5,
         lambda: part("form", f"<p>{filler(4, 20)}</p>"): 0.5,
         lambda: part("share", links(1, 6)): 1,
+        lambda: part("share", links(1, 1)): 1,
         lambda: links(3, 8): 0.5,
+        lambda: f'<div class="c{number}">{links(1, 8)}</div>': 1,
     }
     headline = f"<h1>{keep(1, 14)}</h1>" if chance.random() < 0.9 else ""
+    headline += part("share", links(1, 2), 0.25)
     pieces = [f"<{paragraph}>{keep(2, 12) if style < 2 and chance.random() < 0.3 else keep(40, 200)}</{paragraph}>"]
     pieces += [write() for write in chance.choices(list(passages), list(passages.values()), k=chance.randint(0, 9))]
     if chance.random() < 0.15:
         pieces = [f'<div class="row">{piece}</div>' for piece in pieces]
     body = f"<div>{''.join(pieces)}</div>" if chance.random() < 0.3 else "".join(pieces)
     remarks = "".join(f'<div><a href="/">{filler(1, 2)}</a><p>{filler(3, 50)}</p></div>' for _ in range(3))
-    comments = part("comments", f"<h3>{filler(1, 2)}</h3>{remarks}", 0.4)
+    comments = part("comments", heading(filler(1, 2)) + remarks, 0.4)
     inside, after = (comments, "") if chance.random() < 0.3 else ("", comments)
     column = part("article", headline + body + inside) + after
-    sidebar = part("sidebar", f"<h3>{filler(1, 3)}</h3><p>{filler(5, 40)}</p>{links(2, 8)}", 0.6)
+    sidebar = part("sidebar", f"{heading(filler(1, 3))}<p>{filler(5, 40)}</p>{links(2, 8)}", 0.6)
     columns = chance.sample([part("main", column) if chance.random() < 0.5 else column, sidebar], 2)
     page = [
         part("notice", f'<p>{filler(8, 40)} <a href="/">{filler(1, 2)}</a></p>', 0.4),
@@ -88,6 +95,7 @@ def _page(number: int) -> tuple[str, str]:
         part("menu", links(1, 2), 0.9),
         part("advert", filler(3, 25), 0.6),
         *columns,
+        part("menu", links(1, 2), 0.3),
         part("form", f"<p>{filler(4, 20)}</p><input><button>{filler(1, 2)}</button>", 0.3),
         f"<div><p>{filler(3, 35)}</p></div>" if chance.random() < 0.3 else "",
         part("footer", filler(3, 30) + (links(1, 2) if chance.random() < 0.5 else ""), 0.9),

@@ -10,7 +10,7 @@ from tests.llm.corpus import prose, with_clashing_columns
 
 FIRST, SECOND, REMARK = prose(1, 70), prose(2, 45), prose(3, 60)
 MENU = '<a href="/">Home</a> <a href="/news">News</a> <a href="/about">About us</a>'
-BODY = f'<p>{FIRST}</p><h2>Next</h2><p>Short one.<p>See <a href="/x">this page</a> for more of it.</p><p>{SECOND}</p>'
+BODY = f'<p>{FIRST}</p><h3>Next</h3><p>Short one.<p>See <a href="/x">this page</a> for more of it.</p><p>{SECOND}</p>'
 ARTICLE = ["A title", FIRST, "Next", "Short one.", "See this page for more of it.", SECOND]
 
 PAGES = {
@@ -32,6 +32,8 @@ PAGES = {
         {'</div><div class="r"><p>'.join(ARTICLE[1:])}</div></article>""",
     "two halves": f"""<div class="k1"><h1>A title</h1><p>{FIRST}</div><div class="k2">Buy it now</div>
         <div class="k1"><p>{"<p>".join(ARTICLE[2:])}</div><div class="k3"><p>All of this is ours</div>""",
+    "links around the text": f"<article><h1>A title</h1><div><p>{MENU}</div>{BODY}<a href=/s>Share</a></article>",
+    "more replies than text": f"<div><h1>A title</h1>{BODY}</div><div>{f'<div><p>{REMARK}</div>' * 20}</div>",
     "bare": f"<div>{MENU}</div><h1>A title</h1>{BODY}<footer>Ours</footer>",
 }
 
