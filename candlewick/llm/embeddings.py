@@ -170,7 +170,7 @@ def embedding_classes(vectors: DataFrame, min_cosine: float = MIN_COSINE, search
     entries = nodes.join(broadcast_if_small(spaces), "label").select("node", "space", "vector")
     entries = entries.mapInArrow(partial(_project, passes=passes), "key binary, node long, payload binary")
     compare = partial(_close_neighbours, window=search.window, min_cosine=min_cosine)
-    grouped = materialize(components(neighbour_links(entries, compare, search.window)).toDF("node", "group"))
+    grouped = components(neighbour_links(entries, compare, search.window)).toDF("node", "group")
 
     members = materialize(nodes.select("node", "vector", "copies").join(broadcast_if_small(grouped), "node"))
     links = _group_links(members, min_cosine, search.block_vectors)

@@ -195,7 +195,7 @@ def _confirmed_components(members: DataFrame, shingle_words: int, min_percent: i
     family = f"array_prepend(sequence({_FAN_OUT} * block + 1, {_FAN_OUT} * (block + 1)), (block - 1) div {_FAN_OUT})"
     partners = F.expr(f"filter({family}, other -> other < blocks AND (other != block OR blocks = 1))")
     links = materialize(over_tiles(members, block_of("node", "blocks"), partners, confirm, "a long, b long"))
-    found = materialize(components(links))
+    found = components(links)
     (crowded_shingles,) = groups.where("blocks > 2").agg(F.sum("shingles")).first()
     if not crowded_shingles:
         return found
@@ -206,7 +206,7 @@ def _confirmed_components(members: DataFrame, shingle_words: int, min_percent: i
         "component", F.coalesce("component", "node")
     )
     more = materialize(over_open_pairs(_still_open(crowd, own, load, min_percent), load, confirm, "a long, b long"))
-    return found if more.isEmpty() else materialize(components(more.union(found.select("component", "node"))))
+    return found if more.isEmpty() else components(more.union(found.select("component", "node")))
 
 
 def _classified(docs: DataFrame, shingle_words: int, min_percent: int, forest: Forest) -> DataFrame:
@@ -226,7 +226,7 @@ def _classified(docs: DataFrame, shingle_words: int, min_percent: int, forest: F
     entries = nodes.select("node", "signature").mapInArrow(partial(_plant, forest=forest), "key binary, node long")
     compare = partial(_plausible_pairs, forest=forest, min_percent=min_percent)
     plausible = neighbour_links(entries.withColumn("payload", F.lit(b"")), compare, forest.region_size)
-    grouped = nodes.join(components(plausible), "node").withColumnRenamed("component", "group")
+    grouped = nodes.join(broadcast_if_small(components(plausible)), "node").withColumnRenamed("component", "group")
     grouped = materialize(grouped.select("node", "group", "n_shingles", "first.id_hash", "first.text_hash"))
     members = materialize(texts.join(broadcast_if_small(grouped), ROW_KEY).drop("doc_id", *ROW_KEY).distinct())
     confirmed = _confirmed_components(members, shingle_words, min_percent, forest)
