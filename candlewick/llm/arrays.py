@@ -31,6 +31,11 @@ def hash_columns(columns: Iterable[np.ndarray]) -> np.ndarray:
     return hashes
 
 
+def narrow(values: np.ndarray) -> np.ndarray:
+    """Integers from 0 up in the smallest type that holds them, which is smaller to store and faster to reorder."""
+    return values.astype(np.min_scalar_type(values.max(initial=0)), copy=False)
+
+
 def offsets_of(sizes: Sequence[int] | np.ndarray) -> np.ndarray:
     """The offsets of rows with these sizes."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

@@ -14,7 +14,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm.arrays import hash_columns, run_starts, to_lists
+from candlewick.llm.arrays import hash_columns, narrow, run_starts, to_lists
 
 FILE_SCHEMA = "name string, shard int, content binary"
 
@@ -31,10 +31,6 @@ def _bucket_of(keys: np.ndarray, shards: int, buckets: int) -> np.ndarray:
     return (((keys >> 32) * np.uint64(shards) & 0xFFFFFFFF) * np.uint64(buckets) >> 32).astype(np.int64)
 
 
-def _narrow(values: np.ndarray) -> np.ndarray:
-    return values.astype(np.min_scalar_type(values.max(initial=0)))
-
-
 def shard_file(name: str, shard: int, shards: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
     """The file of one shard, as a row. `keys` are sorted, and `counts` has a column for each."""
     buckets = len(keys) // _BUCKET_ENTRIES + 1
@@ -43,10 +39,10 @@ def shard_file(name: str, shard: int, shards: int, keys: np.ndarray, counts: np.
     examples = np.zeros(len(combinations.dictionary), np.intp)
     examples[codes] = np.arange(len(codes))
     arrays = {
-        "starts": _narrow(np.searchsorted(_bucket_of(keys, shards, buckets), np.arange(buckets + 1))),
+        "starts": narrow(np.searchsorted(_bucket_of(keys, shards, buckets), np.arange(buckets + 1))),
         "hashes": np.pad(keys.astype(np.uint32), (0, _PROBE_ENTRIES)),
-        "codes": _narrow(codes),
-        "counts": _narrow(counts[:, examples].T.ravel()),
+        "codes": narrow(codes),
+        "counts": narrow(counts[:, examples].T.ravel()),
     }
     row, sink = pa.record_batch({key: to_lists(x, [0, len(x)]) for key, x in arrays.items()}), pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, row.schema) as stream:
@@ -84,15 +80,14 @@ def _probe(keys: np.ndarray, shards: int, starts: np.ndarray, hashes: np.ndarray
     """Which of the keys one shard has, and in which entries. Nearly every bucket is covered by one comparison."""
     buckets = _bucket_of(keys, shards, len(starts) - 1)
     places, ends = starts.take(buckets).astype(np.intp), starts.take(buckets + 1)
-    stretches = np.ndarray(
-        (len(hashes) - _PROBE_ENTRIES + 1, _PROBE_ENTRIES), hashes.dtype, hashes, 0, hashes.strides * 2
-    )
+    stretches = np.ndarray(len(hashes) - _PROBE_ENTRIES + 1, f"V{4 * _PROBE_ENTRIES}", hashes, strides=(4,))
     asking, matches = np.arange(len(keys)), []
     while len(asking):
-        hits = np.flatnonzero(stretches[places] == keys[asking, None].astype(np.uint32))
+        wanted = np.repeat(keys[asking].astype(np.uint32), _PROBE_ENTRIES)
+        hits = np.flatnonzero(stretches[places].view(np.uint32) == wanted)
         row = hits // _PROBE_ENTRIES
         entries = places[row] + hits - row * _PROBE_ENTRIES
-        matches.append(np.array([asking[row], entries])[:, entries < ends[row]])
+        matches.append(np.compress(entries < ends[row], [asking[row], entries], axis=1))
         goes_on = np.flatnonzero(places + _PROBE_ENTRIES < ends)
         asking, places, ends = asking[goes_on], places[goes_on] + _PROBE_ENTRIES, ends[goes_on]
     return np.hstack(matches)
@@ -107,7 +102,7 @@ class HashArrays:
 
     def _arrays(self, shard: int) -> list[np.ndarray]:
         if shard not in self._mapped:
-            self._mapped[shard] = [np.zeros(size, np.uint8) for size in (2, _PROBE_ENTRIES, 0, 0)]
+            self._mapped[shard] = [np.zeros(size, np.uint32) for size in (2, _PROBE_ENTRIES, 0, 0)]
             for path in (self._path / f"shard={shard}").glob("part-*"):
                 with pa.memory_map(str(path)) as source:
                     row = pa.ipc.open_stream(source).read_next_batch()

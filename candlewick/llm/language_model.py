@@ -229,8 +229,8 @@ def train_model(
 ) -> KneserNeyModel:
     """Count every n-gram up to `order` in the `text` of `docs`, into the new folder `path` or into scratch space.
 
-    There is a shard for every `shard_bytes` of text, so a task's memory does not grow with the corpus. A null text
-    counts as an empty one, and repeated rows count each time.
+    There is a shard for every `shard_bytes` of text, and a task needs some 40 times that much memory whatever the
+    corpus. Fewer shards score faster. A null text counts as an empty one, and repeated rows count each time.
     """
     if order < 1:
         raise ValueError("order must be 1 or more")
@@ -238,14 +238,14 @@ def train_model(
     path, tag = path or scratch_folder(spark), uuid4().hex
     shards = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // shard_bytes + 1
 
-    blocks = by_shard(texts.mapInArrow(partial(_count_words, shards=shards), BLOCK_SCHEMA), shards)
+    blocks = by_shard(texts.mapInArrow(partial(_count_words, shards=shards), BLOCK_SCHEMA), 1, shards)
     write_files(blocks.mapInArrow(partial(_number_words, shards=shards), FILE_SCHEMA), f"{path}/words-{tag}")
     words = MappedFolder(spark, f"{path}/words-{tag}")
 
     # All orders are written by one query, in which each shuffle is made once and read twice.
     files, blocks = [], texts.mapInArrow(partial(_count_longest, words=words, order=order, shards=shards), BLOCK_SCHEMA)
     for size in range(order, 0, -1):
-        blocks = by_shard(blocks, shards)
+        blocks = by_shard(blocks, size, shards)
         files.append(blocks.mapInArrow(partial(_store_grams, size=size, shards=shards), FILE_SCHEMA))
         blocks = blocks.mapInArrow(partial(_count_shorter, size=size, order=order, shards=shards), BLOCK_SCHEMA)
     write_files(reduce(DataFrame.union, files), f"{path}/grams-{tag}")

@@ -156,7 +156,7 @@ def _own_shingles(members: DataFrame, shingle_words: int, shingles: int) -> Data
             nodes, own = np.unique(summed_nodes[holders == 1].astype(np.int64), return_counts=True)
             yield pa.record_batch({"node": nodes, "own": own})
 
-    blocks = by_shard(members.select("node", "text").mapInArrow(tally, BLOCK_SCHEMA), shards)
+    blocks = by_shard(members.select("node", "text").mapInArrow(tally, BLOCK_SCHEMA), 1, shards)
     return materialize(blocks.mapInArrow(count, "node long, own long").groupBy("node").agg(F.sum("own").alias("own")))
 
 

@@ -3,68 +3,91 @@
 A tally is a matrix of 64-bit integers with one column per record. Its first `width` rows identify the record and the
 others are counts. Records are added up before the shuffle, dealt to shards by their hash, and travel as compressed
 blocks. A record that fills a third of the corpus therefore weighs no more on its shard than one entry per block.
+
+Dealing to very many shards at once would leave blocks of a record or two. So a tally is cut into `FAN_OUT` ranges of
+shards at most, and further shuffles narrow the ranges down.
 """
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from candlewick.llm.arrays import hash_columns, run_starts
+from candlewick.llm.arrays import hash_columns, narrow, run_starts
 from candlewick.llm.hash_arrays import shard_of
 
 BLOCK_SCHEMA = "shard int, records int, planes array<array<binary>>"
+FAN_OUT = 512
 
 _MERGE_RECORDS = 1 << 20
 
 
+def _range_sizes(shards: int) -> list[int]:
+    """How many shards a block may span in each shuffle."""
+    sizes = [1]
+    while sizes[0] * FAN_OUT < shards:
+        sizes.insert(0, sizes[0] * FAN_OUT)
+    return sizes
+
+
 def merge(tally: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Add up equal records. Returns their hashes in order, and the tally in that order."""
     keys = hash_columns(tally[:width])
     order = np.argsort(keys)
     keys = keys.take(order)
     firsts = run_starts(keys)
-    merged = tally.take(order.take(firsts), axis=1)
     repeats = np.flatnonzero(keys[1:] == keys[:-1])
-    into, sources = repeats - np.arange(len(repeats)), order.take(repeats + 1)
-    for total, counts in zip(merged[width:], tally[width:]):
-        np.add.at(total, into, counts.take(sources))
+    kept, added, into = order.take(firsts), order.take(repeats + 1), repeats - np.arange(len(repeats))
+    merged = np.empty((len(tally), len(firsts)), np.uint64)
+    for place, row in enumerate(map(narrow, tally)):
+        merged[place] = row[kept]
+        if place >= width:
+            np.add.at(merged[place], into, row[added].astype(np.uint64))
     return keys.take(firsts), merged
 
 
-def deal(tally: np.ndarray, width: int, shards: int) -> pa.RecordBatch:
-    """Merge a tally and cut it into one block for each shard.
+def deal(tally: np.ndarray, width: int, shards: int, shuffles_done: int = 0) -> pa.RecordBatch:
+    """Merge a tally and cut it into one block for each range of shards, addressed to any shard in it.
 
     A block is ordered by its first row, which is kept as differences. Each byte position of each row is compressed
     by itself, and positions that are all zero are left out.
     """
     keys, tally = merge(tally, width)
-    of_shard = shard_of(keys, shards)
-    firsts, codec = run_starts(of_shard), pa.Codec("zstd")
-    tally = tally.take(np.argsort(of_shard << 32 | (tally[0] & 0xFFFFFFFF).view(np.int64)), axis=1)
-    tally[0, 1:], tally[0, firsts] = np.diff(tally[0]), tally[0, firsts]
-    planes = [
-        row.view(np.uint8).reshape(-1, 8)[
-            :, : (int(row.max(initial=0)).bit_length() + 7) // 8
-        ].T.copy() for row in tally
-    ]
+    span = _range_sizes(shards)[shuffles_done]
+    of_range = shard_of(keys, shards) // span
+    firsts, codec = run_starts(of_range), pa.Codec("zstd")
+    lowest = of_range[firsts] * span
+    addresses = lowest + int(keys.sum() >> 32) % np.minimum(span, shards - lowest)
+
+    order = np.argsort(of_range << 32 | (tally[0] & 0xFFFFFFFF).view(np.int64))
+    rows = [narrow(row)[order] for row in tally]
+    rows[0][1:], rows[0][firsts] = np.diff(rows[0]), rows[0][firsts]
+    used = [(int(row.max(initial=0)).bit_length() + 7) // 8 for row in rows]
+    planes = [row.view(np.uint8).reshape(-1, row.itemsize)[:, :size].T.copy() for row, size in zip(rows, used)]
     blocks = [
         [[codec.compress(plane[start:end], asbytes=True) for plane in row] for row in planes]
         for start, end in pairwise([*firsts, len(keys)])
     ]
     return pa.record_batch(
         {
-            "shard": of_shard[firsts].astype(np.int32),
+            "shard": addresses.astype(np.int32),
             "records": np.diff(firsts, append=len(keys)).astype(np.int32),
             "planes": pa.array(blocks, pa.list_(pa.list_(pa.binary()))),
         }
     )
 
 
-def by_shard(blocks: DataFrame, shards: int) -> DataFrame:
-    """Shuffle blocks so that each partition holds exactly one shard."""
+def by_shard(blocks: DataFrame, width: int, shards: int) -> DataFrame:
+    """Shuffle blocks until each partition holds exactly one shard."""
+
+    def pass_on(batches: Iterable[pa.RecordBatch], shuffles_done: int) -> Iterator[pa.RecordBatch]:
+        return (deal(tally, width, shards, shuffles_done) for _, _, tally in gather(batches, width))
+
+    for done in range(1, len(_range_sizes(shards))):
+        blocks = blocks.repartitionById(shards, "shard").mapInArrow(partial(pass_on, shuffles_done=done), BLOCK_SCHEMA)
     return blocks.repartitionById(shards, "shard")
 
 

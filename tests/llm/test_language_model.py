@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from candlewick.llm import tallies
 from candlewick.llm.language_model import discounts, load_model, train_model
 from tests.llm.corpus import documents, prose, spaced_words, with_clashing_columns
 
@@ -58,11 +59,12 @@ UNSEEN = [None, "", "never seen", "w1", "É É", *map(skewed_text, range(78, 84)
 
 
 @pytest.mark.parametrize("order", [1, 2, 3, 4])
-def test_scores_equal_the_textbook_recursion(spark, order):
-    model = train_model(with_clashing_columns(documents(spark, enumerate(TRAINING))), order, shard_bytes=4000)
+def test_scores_equal_the_textbook_recursion(spark, monkeypatch, order):
+    monkeypatch.setattr(tallies, "FAN_OUT", 2 if order == 3 else tallies.FAN_OUT)
+    model = train_model(with_clashing_columns(documents(spark, enumerate(TRAINING))), order, shard_bytes=1600)
     probability = plain_model(TRAINING, order)
     found = scores(spark, model, UNSEEN)
-    assert model.shards > 1
+    assert model.shards > 2
     assert [row.log10_probability for row in found] == pytest.approx(
         [plain_score(probability, t, order) for t in UNSEEN]
     )
