@@ -95,6 +95,7 @@ def load_candles(
     else:
         tracked = None if allow_partial else warehouse.symbol_universe.read().count()
         held_back = {day: "incomplete" for day, count in symbols.items() if not allow_partial and count != tracked}
+    held_back |= {day: "unfinished" for day in warehouse.bronze_candles.dates_in_swap() if day in symbols}
     due = [day for day in symbols if day not in held_back]
     if due and not any_stamp and (mark := fact_mark(warehouse)) and as_utc(loaded_at) <= mark:
         raise ValueError(f"cannot load at {loaded_at}: the fact already holds a load at {mark}")
@@ -108,8 +109,10 @@ def load_candles(
 
 def load_bars(warehouse: Warehouse, loaded_at: datetime, dates: Sequence[date] | None = None) -> list[DateOutcome]:
     """Load the aggregator's bars, for all Bronze dates by default. A partial or absent day is normal."""
-    bronze = warehouse.bronze_bars.read_dates(dates)
-    return _reported("bars", _load_accepted(bronze, bar_gate, warehouse.raw_bars, loaded_at))
+    in_swap = warehouse.bronze_bars.dates_in_swap()
+    bronze = warehouse.bronze_bars.read_dates(dates).where(~on_dates("dt", in_swap))
+    waiting = [DateOutcome(day, "unfinished") for day in in_swap if dates is None or day in dates]
+    return _reported("bars", _load_accepted(bronze, bar_gate, warehouse.raw_bars, loaded_at) + waiting)
 
 
 def load_snapshots(warehouse: Warehouse, loaded_at: datetime, dates: Sequence[date] | None = None) -> list[DateOutcome]:

@@ -234,7 +234,8 @@ class Table:
         parse = date.fromisoformat if isinstance(before, date) else int
         due = [
             value
-            for value, paths in self.files_by_partition().items() if parse(value) < before and is_fragmented(paths)
+            for value, paths in self.files_by_partition().items()
+            if parse(value) < before and is_fragmented(paths)
         ]
         if due:
             rows = self.read_partitions(due)
@@ -260,6 +261,10 @@ class Table:
         self._mark_swap("")
         kept.clear()
 
+    def dates_in_swap(self) -> list[date]:
+        """The dates that may lack rows just now, because a swap is under way or was cut short."""
+        return list(map(date.fromisoformat, self._beside("kept").files_by_partition())) if self._pending_swap() else []
+
     def partitions_of(self, rows: DataFrame) -> list:
         """The values of the leading partition column in `rows`. It is a period of time, so they are few."""
         return [value for (value,) in rows.select(self.partition_by[0]).distinct().collect()]

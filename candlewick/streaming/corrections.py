@@ -38,6 +38,7 @@ def _recorded_near(ledger: Table, trades: DataFrame) -> DataFrame:
 def revise_bars(warehouse: Warehouse, feed: DataFrame, batch_id: int) -> None:
     """Add a batch's trades to the ledger, and rebuild their minutes from them and the ledger's earlier ones."""
     ledger = warehouse.trade_ledger
+    ledger.recover()
     with cached(_by_hour(decode_trades(spread_feed(feed))).drop("event_time")) as trades:
         earlier = _recorded_near(ledger, trades).where(f"batch_id != {batch_id}")
         earlier = earlier.join(trades.select(*BAR_KEY).distinct(), BAR_KEY, "left_semi").drop("batch_id")

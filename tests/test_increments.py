@@ -174,6 +174,7 @@ def test_compaction_changes_no_bar_and_repeats_no_alert(spark, tmp_path, monkeyp
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Table, "overwrite", lose_the_date)
         compact_stores(warehouse)
+    assert statuses(load_bars(warehouse, NOW)) == {day(0): "unfinished", day(1): "loaded"}
     aggregate(message(3), compact_every=timedelta(0))
     assert contents(warehouse.bronze_bars) == bars and warehouse.late_trades.read().count() == 2
     assert stored_files(warehouse.bronze_bars.partition(day(1))) == unfinished
