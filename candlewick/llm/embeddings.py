@@ -1,10 +1,11 @@
 """Near-duplicate embeddings by sorted projection passes (Charikar, "Similarity Estimation Techniques", 2002).
 
 Each pass orders a label's vectors by the signs of 64 random projections and compares every vector with a window of
-its neighbours. The pairs of all passes are united into groups. Vectors travel through the passes as one byte per
-component, with a bound on the error that this causes, so no pair in a window is lost to it. A window cannot hold a
-large group of near copies, so the links inside each group are then counted exactly, in double precision. Those near a
-large group's centre are all linked with each other by the triangle inequality, and need no comparison.
+its neighbours. Where more vectors share their leading signs than a window holds, as they do if a label leans one way,
+all of those are compared with each other. The pairs of all passes are united into groups. Vectors travel through the
+passes as one byte per component, with a bound on the error that this causes, so no pair is lost to it. The links
+inside each group are then counted exactly, in double precision. Those near a large group's centre are all linked with
+each other by the triangle inequality, and need no comparison.
 """
 
 import math
@@ -18,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.llm.arrays import from_binary, from_lists, offsets_of, run_starts, to_binary, to_lists
+from candlewick.llm.arrays import from_binary, from_lists, hash_columns, offsets_of, run_starts, to_binary, to_lists
+from candlewick.llm.crowds import join_crowds
 from candlewick.llm.frames import broadcast_if_small
 from candlewick.llm.graph import components, stars
 from candlewick.llm.neighbours import neighbour_links
@@ -36,18 +38,22 @@ _DOUBLE_ERROR = 1e-9
 class Passes:
     """The shape of the search.
 
-    A vector meets the `window` before and after it. There are as many passes as it takes to miss a pair at the
-    threshold with a chance of `miss_rate`, and groups are counted in blocks of about `block_vectors`.
+    A vector meets the `window` before and after it, and all that share its leading signs. There are as many passes as
+    it takes to miss a pair at the threshold with a chance of `miss_rate` at most. Crowds are compared, and groups
+    counted, in blocks of about `block_vectors`.
     """
 
     window: int = 256
     miss_rate: float = 1e-4
     block_vectors: int = 1_000
 
+    def signs(self, vectors: int) -> float:
+        """How many leading signs single out half a window among this many evenly spread vectors."""
+        return math.log2(max(vectors / self.window, 1)) + 1
+
     def needed(self, vectors: int, min_cosine: float) -> int:
-        """The passes for a label of this size: a pair meets if it shares the signs that single out one window."""
-        signs = math.log2(max(vectors / self.window, 1)) + 1
-        meets = (1 - math.acos(min_cosine) / math.pi) ** signs
+        """The passes for a label of this size: a pair meets if it shares the leading signs."""
+        meets = (1 - math.acos(min_cosine) / math.pi) ** self.signs(vectors)
         return 1 if vectors <= self.window or meets == 1 else math.ceil(math.log(self.miss_rate) / math.log1p(-meets))
 
 
@@ -66,8 +72,11 @@ def _fingerprints(vectors: pa.Array) -> pa.Array:
     return pa.array(digests, pa.binary())
 
 
-def _project(batches: Iterable[pa.RecordBatch], passes: int) -> Iterator[pa.RecordBatch]:
-    """An entry for each vector and pass: the pass, space and signs as key, and the coarse vector as payload."""
+def _project(batches: Iterable[pa.RecordBatch], passes: int, depth: int) -> Iterator[pa.RecordBatch]:
+    """An entry for each vector and pass: the pass, space and signs as key, and the coarse vector as payload.
+
+    Its prefix is a hash of the key up to the first `depth` signs.
+    """
     for batch in batches:
         sizes = batch["vector"].value_lengths().to_numpy()
         for size in np.unique(sizes):
@@ -80,7 +89,20 @@ def _project(batches: Iterable[pa.RecordBatch], passes: int) -> Iterator[pa.Reco
                 signs = np.packbits(units @ np.random.default_rng(number).normal(size=(size, _KEY_BITS)) > 0, axis=1)
                 order = np.column_stack([np.full(len(rows), number << 32 | int(size)), rows["space"].to_numpy()])
                 keys = to_binary(np.hstack([order.view(np.uint8), signs]))
-                yield pa.record_batch({"key": keys, "node": rows["node"], "payload": payload})
+                prefixes = hash_columns([*order.T, signs.view(">u8").ravel() >> (_KEY_BITS - depth)]).view(np.int64)
+                yield pa.record_batch({"key": keys, "prefix": prefixes, "node": rows["node"], "payload": payload})
+
+
+def _coarse_vectors(payloads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The unit vectors that these payloads hold, and a column of the bounds on their errors."""
+    coarse = payloads[:, 4:].view(np.int8).astype(np.float32)
+    return coarse / np.linalg.norm(coarse, axis=1, keepdims=True), payloads[:, :4].copy().view(np.float32)
+
+
+def _could_link(first: np.ndarray, second: np.ndarray, min_cosine: float) -> np.ndarray:
+    """For each payload of `first` and each of `second`, whether their true cosine can reach the threshold."""
+    (left, left_errors), (right, right_errors) = _coarse_vectors(first), _coarse_vectors(second)
+    return left @ right.T + left_errors + right_errors.T >= min_cosine - _FLOAT_ERROR
 
 
 def _close_neighbours(rows: pa.Table, start: int, window: int, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
@@ -89,13 +111,10 @@ def _close_neighbours(rows: pa.Table, start: int, window: int, min_cosine: float
     firsts, pairs = run_starts(orders), [np.zeros((2, 0), int)]
     for begin, end in zip(firsts, [*firsts[1:], len(rows)]):
         payloads = from_binary(rows["payload"][begin:end])
-        errors = payloads[:, :4].copy().view(np.float32)
-        coarse = payloads[:, 4:].view(np.int8).astype(np.float32)
-        coarse /= np.linalg.norm(coarse, axis=1, keepdims=True)
         for first in range(max(start - begin, 1), end - begin, window):
             later, near = slice(first, first + window), slice(max(first - window, 0), first + window)
-            highest = coarse[later] @ coarse[near].T + errors[later] + errors[near].T
-            found = np.array(np.nonzero(highest >= min_cosine - _FLOAT_ERROR)) + [[later.start], [near.start]]
+            is_close = _could_link(payloads[later], payloads[near], min_cosine)
+            found = np.array(np.nonzero(is_close)) + [[later.start], [near.start]]
             pairs.append(begin + found[:, (found[1] < found[0]) & (found[0] - found[1] <= window)])
     return tuple(np.hstack(pairs))
 
@@ -166,11 +185,14 @@ def embedding_classes(vectors: DataFrame, min_cosine: float = MIN_COSINE, search
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
     spaces = materialize(nodes.groupBy("label").agg(F.min("node").alias("space"), F.count("*").alias("size")))
 
-    passes = search.needed(spaces.agg(F.max("size")).first()[0] or 0, min_cosine)
+    largest = spaces.agg(F.max("size")).first()[0] or 0
+    project = partial(_project, passes=search.needed(largest, min_cosine), depth=math.floor(search.signs(largest)))
     entries = nodes.join(broadcast_if_small(spaces), "label").select("node", "space", "vector")
-    entries = entries.mapInArrow(partial(_project, passes=passes), "key binary, node long, payload binary")
+    entries = entries.mapInArrow(project, "key binary, prefix long, node long, payload binary")
     compare = partial(_close_neighbours, window=search.window, min_cosine=min_cosine)
-    grouped = components(neighbour_links(entries, compare, search.window)).toDF("node", "group")
+    grouped = components(neighbour_links(entries, compare, search.window))
+    could_link = partial(_could_link, min_cosine=min_cosine)
+    grouped = join_crowds(grouped, entries, could_link, search.window, search.block_vectors).toDF("node", "group")
 
     members = materialize(nodes.select("node", "vector", "copies").join(broadcast_if_small(grouped), "node"))
     links = _group_links(members, min_cosine, search.block_vectors)

@@ -35,6 +35,18 @@ def test_pairs_at_the_threshold_and_a_crowd_wider_than_the_window_equal_brute_fo
     assert set(tuples(found)) == brute_force(matrix, labels)
 
 
+def test_a_large_label_whose_vectors_share_a_direction_equals_brute_force(spark):
+    random = np.random.default_rng(2)
+    singles = random.normal(size=(2000, 63))
+    singles /= np.linalg.norm(singles, axis=1, keepdims=True)
+    spread = np.array([*singles, *(at_cosine(vector, 0.651, random) for vector in singles)])
+    # The shared component lifts strangers to a cosine of about 0.8, and the pairs to 0.9302.
+    matrix = np.column_stack([np.full(len(spread), 2.0), spread])
+    vectors = spark.createDataFrame([(place, vector, 0) for place, vector in enumerate(matrix.tolist())], VECTORS)
+    found = embedding_classes(vectors, search=Passes(window=8, block_vectors=400))
+    assert len(set(tuples(found)) ^ brute_force(matrix, np.zeros(len(matrix)))) == 0
+
+
 def test_odd_vectors_ids_and_columns(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(place, vector, 1) for place, vector in enumerate(unusable * 2, 100)]
