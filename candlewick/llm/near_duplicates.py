@@ -2,11 +2,12 @@
 
 1. Documents with equal shingle sets become one node, so copies cost no more than one text.
 2. Each tree sorts the nodes by its own rotation of their signatures. A node's candidates are the neighbours that
-   share its longest prefixes: a short prefix where the order is sparse, a long one where it is crowded.
+   share its longest prefixes: a short prefix where the order is sparse, a long one where it is crowded. All nodes
+   that share its first three values are candidates as well, however many they are.
 3. Candidates whose whole signatures could belong to a true pair are united into groups.
 4. Inside a group, every pair that could still change a component is confirmed on the full shingle sets.
 
-No link below the threshold is ever made. A lone pair exactly at 0.8 is missed about once in 50,000.
+No link below the threshold is ever made. A pair exactly at 0.8 is missed about once in 50,000, alone or in a crowd.
 """
 
 import math
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.llm.arrays import distinct, from_binary, hash_columns, offsets_of, owners, scramble, to_binary
+from candlewick.llm.crowds import join_crowds
 from candlewick.llm.frames import ROW_KEY, broadcast_if_small, keyed, row_key
 from candlewick.llm.graph import components, stars
 from candlewick.llm.neighbours import neighbour_links
@@ -46,7 +48,8 @@ class Forest:
 
     A signature has one byte of each of `hashes` MinHash values. A node's region is its shortest prefix, of
     `min_depth` or more, that fewer than `region_size` earlier nodes share. Groups are confirmed in blocks of about
-    `block_shingles`, in which a node counts as `min_node_shingles` at least.
+    `block_shingles`, in which a node counts as `min_node_shingles` at least. Nodes that share a prefix of
+    `full_depth` and overflow a region are all compared by signature, in blocks of about `block_signatures`.
     """
 
     trees: int = 16
@@ -55,6 +58,8 @@ class Forest:
     region_size: int = 16
     block_shingles: int = 250_000
     min_node_shingles: int = 500
+    full_depth: int = 3
+    block_signatures: int = 2_000
 
 
 def shingle_sets(texts: list[bytes], size: int) -> list[np.ndarray]:
@@ -94,6 +99,13 @@ def _plant(batches: Iterable[pa.RecordBatch], forest: Forest) -> Iterator[pa.Rec
             yield pa.record_batch({"key": to_binary(keys), "node": batch["node"]})
 
 
+def _prefixes(forest: Forest) -> Column:
+    """An array with a hash of the `signature`'s key in each tree, up to `full_depth`."""
+    twice = F.concat("signature", "signature")
+    starts = (tree * forest.hashes // forest.trees + 1 for tree in range(forest.trees))
+    return F.array(*[F.xxhash64(F.lit(start), F.substring(twice, start, forest.full_depth)) for start in starts])
+
+
 def prefix_neighbours(keys: np.ndarray, start: int, forest: Forest) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pair each sorted key from `start` on with the earlier keys of its region.
 
@@ -109,12 +121,24 @@ def prefix_neighbours(keys: np.ndarray, start: int, forest: Forest) -> Iterator[
         yield later - distance, later
 
 
-def _plausible_pairs(rows: pa.Table, start: int, forest: Forest, min_percent: int) -> tuple[np.ndarray, np.ndarray]:
+def _needed_agreements(hashes: int, min_percent: int) -> int:
     share = min_percent / 100
-    needed = forest.hashes * share - _MARGIN_DEVIATIONS * math.sqrt(forest.hashes * share * (1 - share))
-    keys = from_binary(rows["key"])
+    return math.floor(hashes * share - _MARGIN_DEVIATIONS * math.sqrt(hashes * share * (1 - share)))
+
+
+def _could_link(first: np.ndarray, second: np.ndarray, min_percent: int) -> np.ndarray:
+    """For each signature of `first` and each of `second`, whether they could belong to a true pair."""
+    hashes = first.shape[1]
+    agreements = np.zeros((len(first), len(second)), np.min_scalar_type(hashes))
+    for left, right in zip(first.T.copy(), second.T.copy()):
+        agreements += (left[:, None] == right).view(np.uint8)
+    return agreements >= _needed_agreements(hashes, min_percent)
+
+
+def _plausible_pairs(rows: pa.Table, start: int, forest: Forest, min_percent: int) -> tuple[np.ndarray, np.ndarray]:
+    keys, needed = from_binary(rows["key"]), _needed_agreements(forest.hashes, min_percent)
     pairs = [
-        np.array([first, second])[:, (keys[first, 1:] == keys[second, 1:]).sum(axis=1) >= math.floor(needed)]
+        np.array([first, second])[:, (keys[first, 1:] == keys[second, 1:]).sum(axis=1) >= needed]
         for first, second in prefix_neighbours(keys, start, forest)
     ]
     return tuple(np.hstack(pairs))
@@ -226,7 +250,10 @@ def _classified(docs: DataFrame, shingle_words: int, min_percent: int, forest: F
     entries = nodes.select("node", "signature").mapInArrow(partial(_plant, forest=forest), "key binary, node long")
     compare = partial(_plausible_pairs, forest=forest, min_percent=min_percent)
     plausible = neighbour_links(entries.withColumn("payload", F.lit(b"")), compare, forest.region_size)
-    grouped = nodes.join(broadcast_if_small(components(plausible)), "node").withColumnRenamed("component", "group")
+    prefixed = nodes.select(F.explode(_prefixes(forest)).alias("prefix"), "node", F.col("signature").alias("payload"))
+    could_link = partial(_could_link, min_percent=min_percent)
+    groups = join_crowds(components(plausible), prefixed, could_link, forest.region_size, forest.block_signatures)
+    grouped = nodes.join(broadcast_if_small(groups), "node").withColumnRenamed("component", "group")
     grouped = materialize(grouped.select("node", "group", "n_shingles", "first.id_hash", "first.text_hash"))
     members = materialize(texts.join(broadcast_if_small(grouped), ROW_KEY).drop("doc_id", *ROW_KEY).distinct())
     confirmed = _confirmed_components(members, shingle_words, min_percent, forest)

@@ -53,6 +53,22 @@ def test_pages_of_one_template_are_compared_only_with_those_they_could_match(spa
     assert still_open == {True: 120, False: 1}
 
 
+def test_pairs_in_a_crowd_that_shares_a_long_passage_equal_brute_force(spark):
+    def words(name, count):
+        return " ".join(f"{name}at{place}" for place in range(count))
+
+    def share_a_prefix(pair):
+        first, second = near_duplicates._sketch([text.encode() for text in pair], 2, 3)["signature"]
+        return first == second
+
+    # A pair is exactly 0.8 alike, and strangers are 0.5. With one tree, no other can make up for a crowded prefix.
+    starts = [f"{words('passage', 61)} {words(f'pair{number}', 20)}" for number in range(600)]
+    pairs = [[f"{start} {words(f'{side}{number}', 10)}" for side in "ab"] for number, start in enumerate(starts)]
+    texts = [text for pair in filter(share_a_prefix, pairs) for text in pair]
+    found = near_duplicate_classes(documents(spark, enumerate(texts)), 2, forest=Forest(trees=1, region_size=4))
+    assert len(set(tuples(found)) ^ set(brute_force(texts, 2))) == 0
+
+
 def test_the_threshold_short_texts_and_the_end_of_a_long_one(spark):
     long_text = " ".join(f"w{number}" for number in range(100_000))
     other_end = long_text[:400_000] + " " + prose(5, 40_000)
