@@ -27,7 +27,6 @@ from candlewick.llm.crowds import join_crowds
 from candlewick.llm.frames import ROW_KEY, broadcast_if_small, keyed, row_key
 from candlewick.llm.graph import components, stars
 from candlewick.llm.neighbours import neighbour_links
-from candlewick.llm.tallies import BLOCK_SCHEMA, by_shard, deal, gather
 from candlewick.llm.text import SPACED_WORD, in_chunks, per_text, split_words
 from candlewick.llm.tiles import block_of, over_open_pairs, over_tiles
 from candlewick.sources.scratch import materialize
@@ -39,7 +38,6 @@ _MARGIN_DEVIATIONS = 4.5
 _MATRIX_CELLS = 1 << 23
 _FAN_OUT = 8
 _TALLY_BYTES = 4_000_000
-_SHINGLES_PER_SHARD = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -164,24 +162,20 @@ def _confirm(tile: pa.RecordBatch, shingle_words: int, min_percent: int) -> dict
     return dict(zip("ab", stars(nodes[left], nodes[right])))
 
 
-def _own_shingles(members: DataFrame, shingle_words: int, shingles: int) -> DataFrame:
+def _own_shingles(members: DataFrame, shingle_words: int) -> DataFrame:
     """For each `node` that has any, the number of its shingles that no other member has."""
-    shards = shingles // _SHINGLES_PER_SHARD + 1
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in in_chunks(batch["text"], _TALLY_BYTES):
                 sets = shingle_sets(texts, shingle_words)
-                holders = np.repeat(batch["node"][rows].to_numpy(), list(map(len, sets))).astype(np.uint64)
-                yield deal(np.array([np.concatenate(sets), np.ones_like(holders), holders]), 1, shards)
+                nodes = np.repeat(batch["node"][rows].to_numpy(), list(map(len, sets)))
+                shingles, firsts, holders = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
+                yield pa.record_batch({"shingle": shingles.view(np.int64), "holders": holders, "node": nodes[firsts]})
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, _, (_, holders, summed_nodes) in gather(batches, 1):
-            nodes, own = np.unique(summed_nodes[holders == 1].astype(np.int64), return_counts=True)
-            yield pa.record_batch({"node": nodes, "own": own})
-
-    blocks = by_shard(members.select("node", "text").mapInArrow(tally, BLOCK_SCHEMA), 1, shards)
-    return materialize(blocks.mapInArrow(count, "node long, own long").groupBy("node").agg(F.sum("own").alias("own")))
+    counts = members.select("node", "text").mapInArrow(tally, "shingle long, holders long, node long")
+    counts = counts.groupBy("shingle").agg(F.sum("holders").alias("holders"), F.min("node").alias("node"))
+    return materialize(counts.where("holders = 1").groupBy("node").agg(F.count("*").alias("own")))
 
 
 def _still_open(crowd: DataFrame, own: DataFrame, load: Column, min_percent: int) -> DataFrame:
@@ -213,19 +207,17 @@ def _confirmed_components(members: DataFrame, shingle_words: int, min_percent: i
     """
     confirm = partial(_confirm, shingle_words=shingle_words, min_percent=min_percent)
     load = F.least(F.greatest("n_shingles", F.lit(forest.min_node_shingles)) / forest.block_shingles, F.lit(1))
-    sizes = [F.ceil(F.sum(load)).alias("blocks"), F.sum("n_shingles").alias("shingles")]
-    groups = materialize(members.groupBy("group").agg(*sizes))
+    groups = materialize(members.groupBy("group").agg(F.ceil(F.sum(load)).alias("blocks")))
     members = members.join(broadcast_if_small(groups), "group")
     family = f"array_prepend(sequence({_FAN_OUT} * block + 1, {_FAN_OUT} * (block + 1)), (block - 1) div {_FAN_OUT})"
     partners = F.expr(f"filter({family}, other -> other < blocks AND (other != block OR blocks = 1))")
     links = materialize(over_tiles(members, block_of("node", "blocks"), partners, confirm, "a long, b long"))
     found = components(links)
-    (crowded_shingles,) = groups.where("blocks > 2").agg(F.sum("shingles")).first()
-    if not crowded_shingles:
+    if groups.where("blocks > 2").isEmpty():
         return found
 
     crowd = members.where("blocks > 2")
-    own = _own_shingles(crowd, shingle_words, crowded_shingles)
+    own = _own_shingles(crowd, shingle_words)
     crowd = crowd.join(broadcast_if_small(found), "node", "left").withColumn(
         "component", F.coalesce("component", "node")
     )

@@ -69,6 +69,15 @@ def test_pairs_in_a_crowd_that_shares_a_long_passage_equal_brute_force(spark):
     assert len(set(tuples(found)) ^ set(brute_force(texts, 2))) == 0
 
 
+def test_own_shingles_are_added_up_by_an_aggregate_that_can_spill(spark, monkeypatch, capsys):
+    monkeypatch.setattr(near_duplicates, "materialize", lambda rows: rows)
+    members = spark.createDataFrame(enumerate(["a b c", "b d d", "a b", "e f", "f g h"]), "node long, text string")
+    own = near_duplicates._own_shingles(members, 1)
+    own.explain()
+    assert "HashAggregate(keys=[shingle" in capsys.readouterr().out
+    assert dict(own.collect()) == {0: 1, 1: 1, 3: 1, 4: 2}
+
+
 def test_the_threshold_short_texts_and_the_end_of_a_long_one(spark):
     long_text = " ".join(f"w{number}" for number in range(100_000))
     other_end = long_text[:400_000] + " " + prose(5, 40_000)
