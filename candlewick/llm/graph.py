@@ -44,24 +44,13 @@ def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield contracted(held)
 
 
-def _label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if held := list(batches):
-        links = pa.concat_batches(held)
-        roots, leaves = stars(links["a"].to_numpy(), links["b"].to_numpy())
-        own = np.unique(roots)
-        yield pa.record_batch({"node": np.concatenate([own, leaves]), "component": np.concatenate([own, roots])})
-
-
 def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """A stored row for each `node` in the stored columns `a` and `b`, with the least node of its `component`.
 
-    Each task first reduces its share of the links to stars. If the stars that remain fit one task, it joins them up.
-    Otherwise they are joined by passes over the whole cluster.
+    Each task first reduces its share of the links to stars. Those are joined by passes over the whole cluster.
     """
     links = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     tasks = links.count() // links_per_task + 1
     # A hub is the lower end of its links, so dealing by the higher end splits even the largest star.
     reduced = materialize(links.repartition(tasks, "b").mapInArrow(_contract, "a long, b long"))
-    if reduced.count() > links_per_task:
-        return materialize(connected_components(reduced))
-    return materialize(reduced.coalesce(1).mapInArrow(_label, "node long, component long"))
+    return materialize(connected_components(reduced))

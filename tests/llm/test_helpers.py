@@ -1,4 +1,5 @@
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -7,6 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from candlewick.llm import graph
 from candlewick.llm.frames import bounded_sample, draw, labelled_sample
 from candlewick.llm.graph import components, stars
 from candlewick.llm.neighbours import neighbour_links
@@ -48,6 +50,13 @@ def test_components_join_a_chain_that_is_spread_over_many_tasks(spark):
     assert dict(components(links, links_per_task=20).collect()) == dict.fromkeys(range(60), 0) | {70: 70, 71: 70}
 
 
+def test_even_a_few_links_are_joined_across_the_cluster(spark, monkeypatch):
+    monkeypatch.setattr(graph, "connected_components", passes := Mock(wraps=graph.connected_components))
+    links = spark.createDataFrame([(3, 2), (2, 1), (7, 8), (9, 9)], "a long, b long")
+    assert dict(components(links).collect()) == {1: 1, 2: 1, 3: 1, 7: 7, 8: 7}
+    passes.assert_called_once()
+
+
 @pytest.mark.parametrize("window", [3, 11])
 def test_neighbours_meet_across_partitions_and_batches(spark, small_partitions, window):
     def pair_at_full_distance(rows, start):
