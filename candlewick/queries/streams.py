@@ -16,6 +16,7 @@ from candlewick.operators.health import alert, heartbeat_status
 from candlewick.plans.health import check_health, readings_by_arrival
 from candlewick.queries.common import present, scratch_warehouse
 from candlewick.sources.dataset import read_table
+from candlewick.sources.partitioning import small_splits
 from candlewick.sources.scratch import materialize
 from candlewick.sources.table import Table
 from candlewick.sources.warehouse import Warehouse
@@ -56,7 +57,8 @@ def _stored(table: Table) -> DataFrame:
 def stream_forward_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frames that the receiver forwards, unchanged and keyed by symbol."""
     warehouse = scratch_warehouse(spark, data_dir, "trade_feed")
-    start_receiver(warehouse).awaitTermination()
+    with small_splits(spark):
+        start_receiver(warehouse).awaitTermination()
     return _stored(warehouse.forwarded_frames).drop("received_at", "dt")
 
 

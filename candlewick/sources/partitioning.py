@@ -1,9 +1,51 @@
-"""Keeping the cores busy on inputs that are too small for Spark to split."""
+"""Sizing the tasks of a scan: enough of them to keep the cores busy, and none too large to sort."""
 
-from pyspark.sql import Column, DataFrame
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# A candle or a trade takes 10 to 40 times as much room in a sort as in a Parquet file.
+MAX_SORTED_SPLIT_BYTES = 16 << 20
+
 _STRETCH_BITS = 8
+_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+
+_changing_splits = Lock()
+_open_blocks: Counter[SparkSession] = Counter()
+_own_splits: dict[SparkSession, str | None] = {}
+
+
+def _in_bytes(size: str) -> int:
+    number = size.strip().lower().removesuffix("b")
+    return int(number) if number.isdigit() else int(number[:-1]) << 10 * ("kmgtp".index(number[-1]) + 1)
+
+
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Give each task of the scans that run inside the block no more than it can sort in memory.
+
+    Blocks may overlap in several threads. The session gets its own setting back when the last one ends.
+    """
+    with _changing_splits:
+        if not _open_blocks[spark]:
+            _own_splits[spark] = spark.conf.get(_SPLIT_BYTES, None)
+            spark.conf.set(_SPLIT_BYTES, min(_in_bytes(spark.conf.get(_SPLIT_BYTES)), MAX_SORTED_SPLIT_BYTES))
+        _open_blocks[spark] += 1
+    try:
+        yield
+    finally:
+        with _changing_splits:
+            _open_blocks[spark] -= 1
+            if not _open_blocks[spark]:
+                del _open_blocks[spark]
+                if (own := _own_splits.pop(spark)) is None:
+                    spark.conf.unset(_SPLIT_BYTES)
+                else:
+                    spark.conf.set(_SPLIT_BYTES, own)
 
 
 def has_few_splits(scan: DataFrame) -> bool:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.times import floor_minutes, since_epoch, utc_date
 from candlewick.operators.sequences import with_running
+from candlewick.sources.scratch import cached
 from candlewick.sources.table import Table
 
 SLOT_MINUTES = 5
@@ -54,15 +55,18 @@ def record_counters(
     table.append_batch(slots.withColumns(totals | {"dt": utc_date("slot_start")}), batch_id)
 
 
-def record_receiver_counters(table: Table, frames: DataFrame, batch_id: int) -> None:
+def record_receiver_counters(table: Table, received: DataFrame, published: DataFrame, batch_id: int) -> None:
     """Store the frames `received` and `published` by each slot that one batch reaches, as `record_counters` does.
 
     `beat_at` is the arrival at which the published frames last reached a multiple of `FRAMES_PER_BEAT`.
     """
-    last = _last_slot(table, batch_id - 1)
-    instants = frames.groupBy("received_at").agg(
-        F.count("*").alias("received"), F.count("route_key").alias("published")
-    )
+    events = received.selectExpr("received_at", "false AS is_sent").union(published.selectExpr("received_at", "true"))
+    counts = F.count_if(~F.col("is_sent")).alias("received"), F.count_if("is_sent").alias("published")
+    with cached(events.groupBy("received_at").agg(*counts)) as instants:
+        table.append_batch(_receiver_slots(instants, _last_slot(table, batch_id - 1)), batch_id)
+
+
+def _receiver_slots(instants: DataFrame, last: DataFrame) -> DataFrame:
     minute = since_epoch("MINUTE", "received_at")
     running = with_running(instants, "so_far", F.sum, F.col("published"), keys=[], order="received_at", block=minute)
     since_beat = (F.col("so_far") + F.zeroifnull(last.select("published").scalar())) % FRAMES_PER_BEAT
@@ -74,7 +78,7 @@ def record_receiver_counters(table: Table, frames: DataFrame, batch_id: int) ->
         *[total.alias(name) for name, total in totals.items()]
     )
     so_far = {name: total.over(Window.orderBy("slot_start")) for name, total in totals.items()}
-    table.append_batch(slots.withColumns(so_far | {"dt": utc_date("slot_start")}), batch_id)
+    return slots.withColumns(so_far | {"dt": utc_date("slot_start")})
 
 
 def counter_after(table: Table, name: str, batch_id: int) -> int:

@@ -8,12 +8,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from candlewick.operators.trades import key_frames
+from candlewick.operators.trades import route_frames
 from candlewick.sources import files
 from candlewick.sources.broker import Topic
 from candlewick.sources.partitioning import spread_feed
 from candlewick.sources.schemas import TRADE_FEED
-from candlewick.sources.scratch import cached
 from candlewick.sources.warehouse import Warehouse
 from candlewick.streaming.counters import counter_after, record_receiver_counters
 from candlewick.streaming.heartbeat import beat
@@ -32,9 +31,10 @@ def start_receiver(
     sink, counters = topic or warehouse.forwarded_frames, warehouse.receiver_counters
 
     def forward(records: DataFrame, batch_id: int) -> None:
-        with cached(key_frames(spread_feed(records))) as frames:
-            sink.publish_batch(frames.where("route_key IS NOT NULL"), batch_id)
-            record_receiver_counters(counters, frames, batch_id)
+        frames = route_frames(spread_feed(records))
+        sink.publish_batch(frames, batch_id)
+        # The texts are too large to cache. Stored frames are counted from their files, and a topic's are keyed again.
+        record_receiver_counters(counters, records, frames if topic else sink.read_batch(batch_id), batch_id)
         beat(warehouse, JOB, counter_after(counters, "published", batch_id))
 
     stream = in_bounded_batches(warehouse.trade_feed) if feed is None else feed
