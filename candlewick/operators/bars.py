@@ -32,6 +32,28 @@ _MERGE = {
 }
 
 
+def partial_bars(trades: DataFrame, *also_by: Column, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
+    """One partial bar per symbol and minute of `trades`. `order` decides which trade opens and which closes it.
+
+    Spark sorts the trades to compare structs. Each enters that sort with every value once, and all else is
+    derived from them afterwards.
+    """
+    edge = F.struct(*dict.fromkeys([*order, "trade_id", "price"]))
+    # A feed is already nearly in order of minutes.
+    return trades.withColumn("opening", edge).groupBy("minute", "symbol", *also_by).agg(
+        F.expr("min(opening) AS opening"),
+        F.expr("max(opening) AS closing"),
+        F.expr("max(opening.price) AS high"),
+        F.expr("min(opening.price) AS low"),
+        F.expr("sum(qty) AS volume"),
+        F.expr("sum(opening.price * qty) AS quote_volume"),
+        F.expr("sum(1L) AS trades"),
+        F.expr("sum(IF(is_buyer_maker, 0, qty)) AS taker_base"),
+        F.expr("sum(IF(is_buyer_maker, 0, opening.price * qty)) AS taker_quote"),
+        F.expr("max(event_time_ms) AS newest_event_ms"),
+    )
+
+
 def single_trade_bars(trades: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
     """Each trade as a partial bar. `order` decides which trade opens and which closes a minute."""
     edge = f"struct({', '.join(dict.fromkeys([*order, 'trade_id', 'price']))})"
@@ -78,7 +100,7 @@ def finish_bars(partials: DataFrame) -> DataFrame:
 
 def ohlcv_bars(trades: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
     """One bar per symbol and minute that has a trade. Every trade counts, late and resent ones too."""
-    return finish_bars(merge_partial_bars(single_trade_bars(trades, order)))
+    return finish_bars(partial_bars(trades, order=order))
 
 
 def corrected_bars(trades: DataFrame) -> DataFrame:

@@ -1,3 +1,4 @@
+import re
 from decimal import Decimal
 
 from candlewick.operators.bars import corrected_bars, densify_bars, ohlcv_bars, repair_bars
@@ -23,6 +24,12 @@ def test_arrival_order_opens_and_closes_a_bar(spark):
     assert values(bar, "volume", "quote_volume", "trades", "taker_base", "taker_quote") == [(6, 590, 3, 4, 370)]
 
 
+def test_trades_are_sorted_with_each_value_once(spark, capsys):
+    ohlcv_bars(trades(spark, message(), message(1)).repartition(2)).explain("formatted")
+    first_sort = re.search(r"\) Sort\nInput \[\d+\]: (.*)", capsys.readouterr().out)[1]
+    assert sorted(re.findall(r"(\w+)#", first_sort)) == ["is_buyer_maker", "minute", "opening", "qty", "symbol"]
+
+
 def test_sums_are_rounded_only_at_the_end(spark):
     dust = [message(p="0.00000001", q="0.00002", m=True)] * 3
     assert values(ohlcv_bars(trades(spark, *dust)), "quote_volume", "taker_quote") == [(Decimal("1e-12"), 0)]
