@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from candlewick.operators.bars import finish_bars, merge_partial_bars, single_trade_bars
+from candlewick.operators.bars import finish_bars, partial_bars
 from candlewick.operators.lateness import GRACE_S
 from candlewick.operators.trades import decode_trades
 from candlewick.sources.warehouse import Warehouse
@@ -23,7 +23,7 @@ def start_watermark_bars(
 ) -> StreamingQuery:
     """Append each bar of `feed`, the landed one by default, once the watermark has passed its end."""
     trades = decode_trades(warehouse.trade_feed.read_stream() if feed is None else feed)
-    partials = single_trade_bars(trades).withColumn("event_time", F.timestamp_millis("newest_event_ms"))
-    watermarked = partials.withWatermark("event_time", f"{grace_s} seconds")
-    bars = finish_bars(merge_partial_bars(watermarked, F.window("event_time", "1 minute")))
+    timed = trades.withColumn("event_time", F.timestamp_millis("event_time_ms"))
+    watermarked = timed.withWatermark("event_time", f"{grace_s} seconds")
+    bars = finish_bars(partial_bars(watermarked, F.window("event_time", "1 minute")))
     return start(warehouse.watermark_bars.append_stream(bars), warehouse.checkpoint("watermark_bars"), every)

@@ -1,6 +1,7 @@
 """The streaming jobs across batch boundaries, restarts and crashes, against the SQL of their reports."""
 
 import random
+import re
 from datetime import timedelta
 
 import pytest
@@ -118,6 +119,16 @@ def test_watermark_bars_close_between_batches_and_then_drop_late_trades(warehous
     assert values(closed, "symbol", "minute", "trades") == [("AAA", at(), 2), ("BBB", at(60), 2)]
 
 
+def test_watermark_bars_derive_their_sums_only_after_sorting_the_trades(warehouse, capsys):
+    land(warehouse.trade_feed, records(message(0), message(1, q="2.0"), message(65)))
+    query = start_watermark_bars(warehouse)
+    query.awaitTermination()
+    query.explain(extended=True)
+    assert values(warehouse.watermark_bars.read(), "quote_volume") == [300]
+    derived_in = re.findall(r"(\w+) \[.* AS taker_base#", capsys.readouterr().out.split("== Analyzed")[0])
+    assert derived_in[-1] == "Aggregate"
+
+
 def test_the_receiver_forwards_each_frame_once(warehouse, dataset):
     drain_each(warehouse.trade_feed, BATCHES, lambda: start_receiver(warehouse))
     assert_stored(warehouse.forwarded_frames.read(), dataset, "stream_forward_feed")
