@@ -54,29 +54,10 @@ def partial_bars(trades: DataFrame, *also_by: Column, order: Sequence[str] = ARR
     )
 
 
-def single_trade_bars(trades: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
-    """Each trade as a partial bar. `order` decides which trade opens and which closes a minute."""
-    edge = f"struct({', '.join(dict.fromkeys([*order, 'trade_id', 'price']))})"
-    return trades.selectExpr(
-        *BAR_KEY,
-        f"{edge} AS opening",
-        f"{edge} AS closing",
-        "price AS high",
-        "price AS low",
-        "qty AS volume",
-        "price * qty AS quote_volume",
-        "1L AS trades",
-        "IF(is_buyer_maker, 0, qty) AS taker_base",
-        "IF(is_buyer_maker, 0, price * qty) AS taker_quote",
-        "event_time_ms AS newest_event_ms",
-    )
-
-
-def merge_partial_bars(partials: DataFrame, *also_by: Column) -> DataFrame:
+def merge_partial_bars(partials: DataFrame) -> DataFrame:
     """One partial bar per symbol and minute."""
     merged = [F.expr(f"{how}({name}) AS {name}") for name, how in _MERGE.items()]
-    # Spark sorts by the keys to merge structs, and a feed is already nearly in order of minutes.
-    return partials.groupBy("minute", "symbol", *also_by).agg(*merged)
+    return partials.groupBy("minute", "symbol").agg(*merged)
 
 
 def finish_bars(partials: DataFrame) -> DataFrame:

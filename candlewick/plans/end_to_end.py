@@ -5,11 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from candlewick.operators.completeness import SYMBOL_DAY
-from candlewick.operators.pages import PAGE_KEY, fetched_candles
+from candlewick.operators.pages import fetched_candles
 from candlewick.plans.audit import build_reconciliation
 from candlewick.plans.loads import load_bars, load_candles
 from candlewick.session import in_parallel
-from candlewick.sources.partitioning import spread
 from candlewick.sources.warehouse import Warehouse
 from candlewick.streaming.aggregator import start_aggregator
 from candlewick.streaming.replay import replay
@@ -22,7 +21,8 @@ def reconcile_end_to_end(warehouse: Warehouse, run_time: datetime, archive: Data
     """
 
     def candle_branch() -> None:
-        pages = spread(warehouse.candle_pages.read(), *PAGE_KEY)
+        # With the pages of a symbol-day in one task, its repeated candles are dropped without a shuffle of candles.
+        pages = warehouse.candle_pages.read().repartition(*SYMBOL_DAY)
         warehouse.bronze_candles.upsert(fetched_candles(pages), SYMBOL_DAY)
         load_candles(warehouse, run_time, force=True, allow_partial=True)
 

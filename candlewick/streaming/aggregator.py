@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlewick.functions.numbers import PRICE
-from candlewick.operators.bars import finish_bars, merge_partial_bars, single_trade_bars
+from candlewick.operators.bars import finish_bars, merge_partial_bars, partial_bars
 from candlewick.operators.lateness import GRACE_S, arrival, is_late, late_records, minute_closings
 from candlewick.operators.lookup import Lookup
 from candlewick.operators.trades import parse_feed, reject_future_trades, rejected_records, valid_trades
@@ -75,7 +75,7 @@ class Aggregator:
             closings = Lookup(caches.enter_context(cached(minute_closings(stamps, [self._grace_s]))), ["minute"])
             judged = closings.join(trades, salt_by="msg_offset").withColumn("is_late", is_late())
 
-            partials = merge_partial_bars(single_trade_bars(judged.where("NOT is_late")).unionByName(carried))
+            partials = merge_partial_bars(partial_bars(judged.where("NOT is_late")).unionByName(carried))
             bars = caches.enter_context(cached(closings.join(partials, salt_by="symbol")))
             closed = bars.where("closed_by IS NOT NULL")
             in_parallel(
