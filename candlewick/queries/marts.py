@@ -14,6 +14,7 @@ from candlewick.plans.loads import load_candles
 from candlewick.plans.marts import build_marts
 from candlewick.plans.star import Refresh, build_star
 from candlewick.queries.common import AS_OF, present, read_tables, scratch_warehouse
+from candlewick.sources.changes import count_changes, row_digest
 from candlewick.sources.dataset import read_table
 from candlewick.sources.scratch import materialize
 from candlewick.sources.warehouse import Warehouse
@@ -97,13 +98,13 @@ def warehouse_daily_run(spark: SparkSession, data_dir: str, now: datetime = AS_O
 
 def _dated_mart_rows(warehouse: Warehouse) -> DataFrame:
     """The table, date, symbol and a digest of all columns of each row of the marts that are kept by date."""
-    dates = {
-        "fact_ohlcv_1m": "to_date(string(date_key), 'yyyyMMdd')", "layer_reconciliation": "dt", "stream_coverage": "dt"
-    }
+    of_key = "make_date(date_key div 10000, date_key div 100 % 100, date_key % 100)"
+    dates = {"fact_ohlcv_1m": of_key, "layer_reconciliation": "dt", "stream_coverage": "dt"}
     tables = [
         warehouse.table(name)
         .read()
-        .selectExpr(f"'{name}' AS table_name", f"{day} AS dt", "symbol", "unhex(md5(string(struct(*)))) AS content")
+        .withColumn("content", row_digest(warehouse.table(name)))
+        .selectExpr(f"'{name}' AS table_name", f"{day} AS dt", "symbol", "content")
         for name, day in dates.items()
     ]
     return reduce(DataFrame.union, tables)
@@ -113,15 +114,6 @@ def marts_incremental_refresh(spark: SparkSession, data_dir: str, now: datetime
     """Build the marts, run the next day's job over them, and count the rows it added and removed per symbol-day."""
     warehouse = scratch_warehouse(spark, data_dir, *_DAILY_INPUTS).restore(data_dir, *_RAW_TABLES)
     build_marts(warehouse)
-    before = materialize(_dated_mart_rows(warehouse)).withColumn("is_after", F.lit(False))
+    before = materialize(_dated_mart_rows(warehouse))
     run_daily(warehouse, now, inventory=False)
-    both = before.union(_dated_mart_rows(warehouse).withColumn("is_after", F.lit(True)))
-    key = ["table_name", "dt", "symbol"]
-    rows = both.groupBy(*key, "content").agg(
-        F.count_if("is_after").alias("new"), F.count_if(~F.col("is_after")).alias("old")
-    )
-    return rows.groupBy(*key).agg(
-        F.sum("new").alias("row_count"),
-        F.expr("sum(IF(old = 0, new, 0)) AS new_rows"),
-        F.expr("sum(IF(new = 0, old, 0)) AS gone_rows"),
-    )
+    return count_changes(before, _dated_mart_rows(warehouse), ["table_name", "dt", "symbol"])

@@ -5,7 +5,7 @@ the other dates are read, and a digest of their rows tells a real change from a
 """
 
 import json
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 from hashlib import sha256
 from typing import NamedTuple
@@ -13,8 +13,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.operators.lookup import Lookup
 from candlewick.sources import files
-from candlewick.sources.scratch import cached
+from candlewick.sources.scratch import cached, materialize
 from candlewick.sources.table import Table
 from candlewick.sources.warehouse import Warehouse
 
@@ -47,11 +48,38 @@ class DateState(NamedTuple):
     newest: str | None
 
 
+def row_digest(table: Table) -> Column:
+    """A number that differs between any two rows of a table, whichever batches brought them."""
+    names = [name for name in table.schema if name != "batch_id"]
+    return F.xxhash64(*names, *map(F.isnull, names))
+
+
 def digest(table: Table) -> Column:
     """An aggregate that differs between any two sets of a table's rows, whichever batches brought them."""
-    names = [name for name in table.schema if name != "batch_id"]
-    hashes = F.xxhash64(*names, *map(F.isnull, names)).cast("decimal(28,0)")
-    return F.concat_ws(":", F.count("*"), F.sum(hashes))
+    return F.concat_ws(":", F.count("*"), F.sum(row_digest(table).cast("decimal(28,0)")))
+
+
+def count_changes(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
+    """For each `key`, its `row_count` afterwards, the `new_rows` with no equal row before, and the `gone_rows`.
+
+    Both sides hold the key and each row's digest as `content`. Groups are compared by their totals first, so only
+    the rows of those that are on both sides and differ are shuffled.
+    """
+    both = before.withColumn("is_after", F.lit(False)).unionByName(after.withColumn("is_after", F.lit(True)))
+    # Groups are found again by a hash, which matches null keys too.
+    both = both.withColumn("place", F.xxhash64(*key))
+    sides = F.count_if("is_after").alias("new"), F.count_if(~F.col("is_after")).alias("old")
+    drift = F.expr("sum(CAST(content AS decimal(19,0)) * IF(is_after, 1Y, -1Y)) AS drift")
+    groups = materialize(both.groupBy(*key, "place").agg(*sides, drift))
+    altered = Lookup(groups.where("new > 0 AND old > 0 AND (new != old OR drift != 0)").select("place"), ["place"])
+
+    by_row = altered.join(both, "left_semi").groupBy(*key, "content").agg(*sides).drop("content")
+    whole = altered.join(groups, "left_anti").select(*by_row.columns)
+    return by_row.union(whole).groupBy(*key).agg(
+        F.sum("new").alias("row_count"),
+        F.expr("sum(IF(old = 0, new, 0)) AS new_rows"),
+        F.expr("sum(IF(new = 0, old, 0)) AS gone_rows"),
+    )
 
 
 def file_stamps(table: Table) -> dict[date, str]:
