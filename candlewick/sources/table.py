@@ -8,7 +8,8 @@ Upserts and compactions rewrite rows that exist nowhere else. They first put the
 mark them as pending. Every later write finishes a pending swap before it starts its own.
 
 Writes shuffle rows into well-sized files. Rows that were mapped one to one from another table keep its
-layout, and are written with `rebalance=False` unless that table `mixes_dates`.
+layout, and are written with `rebalance=False` unless that table `mixes_dates`. The task that reads them then also
+sorts them, so they are read in small splits.
 """
 
 import re
@@ -24,6 +25,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from candlewick.operators.calendar import on_dates
 from candlewick.sources import files
+from candlewick.sources.partitioning import small_splits
 from candlewick.sources.schemas import Schema, ddl
 from candlewick.sources.scratch import cached
 
@@ -140,7 +142,8 @@ class Table:
         writer = self._writer(self._balanced(rows) if rebalance else rows)
         if self._pending_swap():
             self._mark_swap("")
-        writer.option("partitionOverwriteMode", "static").mode("overwrite").save(self.path)
+        with small_splits(self.spark):
+            writer.option("partitionOverwriteMode", "static").mode("overwrite").save(self.path)
 
     def clear(self) -> None:
         """Replace the whole table by no rows."""
