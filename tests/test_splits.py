@@ -1,7 +1,8 @@
 """However many files there are, a task that sorts rows for writing takes only a few of them."""
 
+from candlewick.plans.loads import load_candles
 from candlewick.sources.dataset import DATASET_SCHEMAS
-from tests.rows import candle, frame, values
+from tests.rows import NOW, candle, frame, values
 
 
 def export_a_file_per_candle(spark, folder, name):
@@ -17,3 +18,10 @@ def test_a_restore_sorts_small_splits(spark, warehouse, tmp_path):
     export_a_file_per_candle(spark, tmp_path, "raw_candles")
     sizes = rows_per_file(warehouse.restore(str(tmp_path), "raw_candles").raw_candles)
     assert sum(sizes) == 48 and max(sizes) <= 4
+
+
+def test_a_forced_load_sorts_small_splits(spark, warehouse, tmp_path):
+    export_a_file_per_candle(spark, tmp_path, "bronze_candles")
+    load_candles(warehouse.attach(str(tmp_path), "bronze_candles"), NOW, force=True, allow_partial=True)
+    sizes = rows_per_file(warehouse.raw_candles)
+    assert sum(sizes) == 48 and max(sizes) <= 4
