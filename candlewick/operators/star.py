@@ -13,8 +13,7 @@ from candlewick.sources.scratch import materialize
 
 def staging_candles(raw_candles: DataFrame) -> DataFrame:
     """Give every candle its dimension keys and the derived measures that all marts share."""
-    change = difference("close", "open")
-    return raw_candles.select(
+    return raw_candles.withColumn("change_abs", difference("close", "open")).select(
         "symbol",
         "minute",
         "dt",
@@ -22,8 +21,8 @@ def staging_candles(raw_candles: DataFrame) -> DataFrame:
         minute_of_day("minute").alias("minute_key"),
         *MEASURES,
         ratio("quote_volume", "volume").alias("vwap"),
-        change.alias("change_abs"),
-        ratio(change, "open").alias("change_pct"),
+        "change_abs",
+        ratio("change_abs", "open").alias("change_pct"),
         difference("high", "low").alias("range_abs"),
         F.expr("trades = 0 AS is_empty_minute"),
         "loaded_at",

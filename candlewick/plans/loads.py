@@ -18,7 +18,7 @@ from candlewick.operators.listings import flatten_listings, universe_snapshots
 from candlewick.operators.loading import typed_rows
 from candlewick.plans.star import fact_mark
 from candlewick.quality.gates import bar_gate, candle_gate, snapshot_gate
-from candlewick.sources.partitioning import spread
+from candlewick.sources.partitioning import small_splits, spread
 from candlewick.sources.scratch import materialize
 from candlewick.sources.table import MAX_DATES_PER_TASK, Table
 from candlewick.sources.warehouse import Warehouse
@@ -51,7 +51,9 @@ def _load_accepted(
         return "rejected" if not verdict.is_accepted else "failed" if verdict.overflows else "loaded"
 
     (name,) = target.partition_by
-    outcomes = [DateOutcome(verdict[name], status(verdict), verdict.row_count) for verdict in gate(bronze).collect()]
+    with small_splits(target.spark):
+        verdicts = gate(bronze).collect()
+    outcomes = [DateOutcome(verdict[name], status(verdict), verdict.row_count) for verdict in verdicts]
     accepted = [outcome.day for outcome in outcomes if outcome.status == "loaded"]
     if accepted:
         rows = typed_rows(bronze.where(on_dates(name, accepted)), target.schema, loaded_at)

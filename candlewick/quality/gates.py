@@ -5,20 +5,28 @@ rejects the whole date, because a date with a hole would make every total above
 `overflows` counts rows that are well formed, but too large to store once they are rounded.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions.numbers import AMOUNT, is_plain_decimal
+from candlewick.functions.times import plus_minutes
 from candlewick.sources.schemas import AMOUNTS, LIMITS, MEASURES
 
 _MISDATED = "CAST(minute AS date) != dt"
 _COUNT_TOO_LARGE = f"trades NOT BETWEEN {-(2**31)} AND {2**31 - 1}"
 
+# A fraction of at most this length has no room for more than 26 whole digits.
+_SHORT_FRACTION = 28
+
 
 def _any_not_plain(names: Sequence[str]) -> Column:
-    return ~F.least(*[is_plain_decimal(name) for name in names])
+    """One match settles a row of short, unsigned fractions. The numbers of any other row are matched one by one."""
+    is_short = F.expr(" AND ".join(f"octet_length({name}) <= {_SHORT_FRACTION}" for name in names))
+    fractions = " ".join([r"[0-9]+\.[0-9]+"] * len(names))
+    is_usual = is_short & F.expr(" || ' ' || ".join(names)).rlike(rf"\A{fractions}\z")
+    return F.when(is_usual, False).otherwise(~F.least(*[is_plain_decimal(name) for name in names]))
 
 
 def _any_null(names: Sequence[str]) -> Column:
@@ -27,34 +35,48 @@ def _any_null(names: Sequence[str]) -> Column:
 
 def _any_overflows(names: Sequence[str]) -> Column:
     """Only a number with all 26 whole digits and more than 12 decimals can be rounded up beyond an amount."""
-    return F.expr(" OR ".join(f"(length({name}) >= 40 AND try_cast({name} AS {AMOUNT}) IS NULL)" for name in names))
+    overflows = [f"(octet_length({name}) >= 40 AND try_cast({name} AS {AMOUNT}) IS NULL)" for name in names]
+    return F.expr(" OR ".join(overflows))
 
 
-def _verdicts(rows: DataFrame, by: Sequence[str], overflows: Column, **faults: Column) -> DataFrame:
+def _counts(rows: DataFrame, by: Sequence[str], overflows: Column, **faults: Column) -> DataFrame:
     named = [count.alias(name) for name, count in faults.items()]
-    counts = rows.groupBy(*by).agg(F.count("*").alias("row_count"), *named, F.count_if(overflows).alias("overflows"))
+    return rows.groupBy(*by).agg(F.count("*").alias("row_count"), *named, F.count_if(overflows).alias("overflows"))
+
+
+def _judged(counts: DataFrame, faults: Iterable[str]) -> DataFrame:
     return counts.withColumn("is_accepted", F.expr(" AND ".join(f"{name} = 0" for name in faults)))
 
 
+def _verdicts(rows: DataFrame, by: Sequence[str], overflows: Column, **faults: Column) -> DataFrame:
+    return _judged(_counts(rows, by, overflows, **faults), faults)
+
+
 def candle_gate(bronze_candles: DataFrame, by: Sequence[str] = ("dt",)) -> DataFrame:
-    """Reject dates with nulls, unreadable numbers, repeated minutes or minutes of another date."""
+    """Reject dates with nulls, unreadable numbers, repeated minutes or minutes of another date.
+
+    The minutes of a symbol's hour are the bits of one number, so repeats are counted without shuffling every candle.
+    Stray seconds stay with the hour, which keeps such times apart.
+    """
     flagged = bronze_candles.select(
         "dt",
         "symbol",
-        "minute",
+        plus_minutes("minute", -F.minute("minute")).alias("hour"),
+        F.expr("IF(symbol IS NULL OR minute IS NULL, 0L, shiftleft(1L, minute(minute))) AS minute_bit"),
+        F.expr(_MISDATED).alias("is_misdated"),
         _any_null(MEASURES).alias("has_null"),
         (F.expr(_COUNT_TOO_LARGE) | _any_not_plain(AMOUNTS)).alias("has_bad_number"),
         _any_overflows(AMOUNTS).alias("has_overflow"),
     )
-    return _verdicts(
-        flagged,
-        by,
-        F.col("has_overflow"),
-        null_rows=F.count_if("has_null"),
-        bad_number_rows=F.count_if("has_bad_number"),
-        surplus_rows=F.expr("count(*) - count(DISTINCT symbol, minute)"),
-        misdated_rows=F.count_if(F.expr(_MISDATED)),
-    )
+    faults = {
+        "null_rows": F.count_if("has_null"),
+        "bad_number_rows": F.count_if("has_bad_number"),
+        "surplus_rows": F.expr("count(*) - bit_count(bit_or(minute_bit))"),
+        "misdated_rows": F.count_if("is_misdated"),
+    }
+    hours = _counts(flagged, list(dict.fromkeys([*by, "symbol", "hour"])), F.col("has_overflow"), **faults)
+    totals = [F.sum(name).alias(name) for name in ("row_count", *faults, "overflows")]
+    return _judged(hours.groupBy(*by).agg(*totals), faults)
 
 
 def bar_gate(bronze_bars: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from candlewick.functions.numbers import AMOUNT
 from candlewick.operators.calendar import on_dates
 from candlewick.sources import files
 from candlewick.sources.partitioning import small_splits
@@ -321,4 +322,16 @@ class Table:
         order = [name for name in dict.fromkeys([*folders, *SORT_ORDER]) if name in rows.columns]
         if order:
             rows = rows.sortWithinPartitions(*order)
-        return rows.write.format("parquet").partitionBy(*folders).option("compression", COMPRESSION)
+        return rows.write.format("parquet").partitionBy(*folders).options(**self._file_options())
+
+    def _file_options(self) -> dict[str, object]:
+        """Spare Parquet the work on each value that does not pay.
+
+        Scans skip by keys and times, so amounts need no minimum and maximum. Doubles are too varied for a dictionary.
+        """
+        spared = {AMOUNT: "parquet.column.statistics.enabled", "double": "parquet.enable.dictionary"}
+        return {
+            "compression": COMPRESSION,
+            "parquet.size.statistics.enabled": False,
+            **{f"{spared[data_type]}#{name}": False for name, data_type in self.schema.items() if data_type in spared},
+        }
